@@ -26,11 +26,12 @@ def parse_counters(stats: Column | str) -> Column:
     """
     return using(
         counter_values(stats),
-        lambda values: F.when(F.forall(values, _is_counter), values.try_cast("array<bigint>")),
+        lambda values: F.when(F.forall(values, is_counter), values.try_cast("array<bigint>")),
     )
 
 
-def _is_counter(value: Column) -> Column:
+def is_counter(value: Column) -> Column:
+    """Whether a variant is JSON null, a number, or a string of digits, within the range of a bigint."""
     kind = F.schema_of_variant(value)
     return (
         F.when(value.try_cast("bigint").isNull(), F.is_variant_null(value))

@@ -15,7 +15,7 @@ from refrain.plans.analysis.messages import (
     message_lifetimes,
     top_repeated_messages,
 )
-from refrain.plans.analysis.models import repeat_prediction, volume_forecast
+from refrain.plans.analysis.models import message_themes, repeat_prediction, volume_forecast
 from refrain.plans.analysis.volume import (
     approx_distinct_messages,
     volume_case_correlation,
@@ -170,6 +170,7 @@ __all__ = [
     "merge_partials",
     "message_lifetimes",
     "message_sessions",
+    "message_themes",
     "parse_event_time",
     "partition_health",
     "raw_variants",

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrain.learning import forecast, repeats
+from refrain.learning import forecast, repeats, themes
 from refrain.learning.models import load_model, save_model
 from refrain.plans.inputs import landed_snapshots
 from refrain.sources.tables import read_table
@@ -33,3 +33,15 @@ def volume_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
     model = forecast.fit_volume_model(hours.where(F.col("hour_start") < cutoff))
     save_model(model, job_folder(spark, "forecast", out_dir) / "volume_model")
     return forecast.forecast_volume(model, hours.where(F.col("hour_start") >= cutoff))
+
+
+def message_themes(spark: SparkSession, data_dir: str, out_dir: str | None = None, theme_count: int = 16) -> DataFrame:
+    """Learn what the messages are about, and follow each theme's hourly volume next to the case counters.
+
+    Messages without a telling word have a null theme, so that every hour's events are all counted.
+    """
+    messages = materialize(themes.hourly_messages(read_table(spark, data_dir, "message_events")))
+    model = themes.fit_theme_model(messages, theme_count)
+    if model:
+        save_model(model, job_folder(spark, "themes", out_dir) / "theme_model")
+    return themes.hourly_theme_volume(themes.with_theme(messages, model), landed_snapshots(spark, data_dir))

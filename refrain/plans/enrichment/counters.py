@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrain.functions.counters import counter_values
+from refrain.functions.counters import counter_values, is_counter
 from refrain.operators.documents import to_documents
 from refrain.operators.enrich import check_overviews, first_records, with_counters
-from refrain.operators.rows import with_costly_column
-from refrain.schemas import COUNTERS
+from refrain.schemas import COUNTER_COLUMNS, COUNTERS
 from refrain.sources.tables import read_table
 
 
@@ -27,15 +26,22 @@ def snapshot_counters(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def flatten_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window result's eight counters as the service sent them, as text, to see why some are refused."""
-    results = with_costly_column(read_table(spark, data_dir, "enriched_windows"), "sent", counter_values("stats"))
-    texts = [F.col("sent")[place].cast("string").alias(name) for place, name in enumerate(COUNTERS)]
-    return results.select("write_id", *texts)
+    """Each good window result with its eight counters as columns, under the service's own names."""
+    results = with_counters(read_table(spark, data_dir, "enriched_windows")).where("ok")
+    counters = [F.col(column).alias(key) for key, column in COUNTER_COLUMNS.items()]
+    return results.select("write_id", "tweet_hash", "tweets", "event_time", *counters)
 
 
 def cast_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window result's eight counters as integers, all null if one cannot be converted."""
-    return with_counters(read_table(spark, data_dir, "enriched_windows")).select("write_id", "ok", *COUNTERS)
+    """Each counter of each window result converted on its own, which shows why a result is refused."""
+    results = read_table(spark, data_dir, "enriched_windows")
+    sent = results.select("write_id", F.posexplode(counter_values("stats")).alias("place", "sent"))
+    return sent.select(
+        "write_id",
+        F.get(F.lit(list(COUNTERS)), "place").alias("counter"),
+        is_counter(F.col("sent")).alias("ok"),
+        F.when(F.col("ok"), F.col("sent").try_cast("bigint")).alias("value"),
+    )
 
 
 def conform_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
-SELECT write_id, sent[1] AS total_cases_count, sent[2] AS total_deaths_count, sent[3] AS total_recovered_count,
-       sent[4] AS new_cases_count, sent[5] AS new_deaths_count, sent[6] AS new_recovered_count,
-       sent[7] AS active_cases_count, sent[8] AS critical_cases_count
-FROM enriched_windows LEFT JOIN checked_stats USING (stats)
+SELECT write_id, tweet_hash, tweets, event_time,
+       total_cases_count AS "TotalCases", total_deaths_count AS "TotalDeaths", total_recovered_count AS "TotalRecovered",
+       new_cases_count AS "NewCases", new_deaths_count AS "NewDeaths", new_recovered_count AS "NewRecovered",
+       active_cases_count AS "ActiveCases", critical_cases_count AS "Serious,Critical"
+FROM enriched_windows JOIN checked_stats USING (stats)
+WHERE ok

@@ -1,4 +1,4 @@
--- Each distinct statistics record with its counters as sent and as converted.
+-- Each distinct statistics record with its counters, converted one by one and as a whole.
 WITH objects AS (
     SELECT stats, CASE WHEN json_valid(stats) AND regexp_matches(stats, '^\s*\{')
                         AND NOT regexp_matches(regexp_replace(stats, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf')
@@ -15,10 +15,11 @@ converted AS (
             FOR n IN range(1, 9)] AS numbers
     FROM objects),
 judged AS (
-    SELECT *, list_bool_and([coalesce(kinds[n] = 'NULL' OR numbers[n] IS NOT NULL, false) FOR n IN range(1, 9)]) AS ok,
+    SELECT *, [coalesce(kinds[n] = 'NULL' OR numbers[n] IS NOT NULL, false) FOR n IN range(1, 9)] AS verdicts,
+           list_bool_and(verdicts) AS ok,
            CASE WHEN ok THEN numbers END AS counters
     FROM converted)
-SELECT stats, ok, [if(kinds[n] = 'DOUBLE', regexp_replace(sent[n], '\.0$', ''), sent[n]) FOR n IN range(1, 9)] AS sent,
+SELECT stats, numbers, verdicts, ok,
        counters[1] AS total_cases_count, counters[2] AS total_deaths_count, counters[3] AS total_recovered_count,
        counters[4] AS new_cases_count, counters[5] AS new_deaths_count, counters[6] AS new_recovered_count,
        counters[7] AS active_cases_count, counters[8] AS critical_cases_count
