@@ -34,8 +34,8 @@ def is_counter(value: Column) -> Column:
     """Whether a variant is JSON null, a number, or a string of digits, within the range of a bigint."""
     kind = F.schema_of_variant(value)
     return (
-        F.when(value.try_cast("bigint").isNull(), F.is_variant_null(value))
-        .when(kind == "BIGINT", True)
+        F.when(kind == "BIGINT", True)
+        .when(value.try_cast("bigint").isNull(), F.is_variant_null(value))
         .when(kind == "STRING", value.cast("string").rlike(_INTEGER_TEXT))
         .when(kind == "DOUBLE", value.cast("double") < 2.0**63)
         .otherwise(kind.startswith("DECIMAL"))

@@ -5,29 +5,39 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from refrain.functions.text import REPOST_MARKER, WHITE_SPACE
+from refrain.functions.text import REPOST_MARKER, WHITE_SPACE_RANGES
 
-LINK = f'(?:https?://|www\\.)[^{WHITE_SPACE}"]+'
+LINK = rf'(?:https?://|www\.)[^{WHITE_SPACE_RANGES}"]+'
 HASHTAG = r"#([\p{L}\p{M}\p{N}_]+)"
 
 
 def is_repost(raw: Column) -> Column:
     """Whether the raw text carries a repost marker."""
-    return raw.rlike(REPOST_MARKER)
+    return raw.contains("RT:") & raw.rlike(REPOST_MARKER)
+
+
+def may_have_link(raw: Column) -> Column:
+    """A cheap test that spares most texts the regular expression."""
+    return raw.contains("://") | raw.contains("www.")
 
 
 def links(raw: Column) -> Column:
     """The distinct links, sorted, with their case and trailing punctuation."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(raw, F.lit(LINK), 0)))
+    return _sorted_set(may_have_link(raw), F.regexp_extract_all(raw, F.lit(LINK), 0))
 
 
 def hashtags(raw: Column) -> Column:
     """The distinct lower-cased hashtags, sorted. A link's ``#fragment`` is not a hashtag."""
-    tags = F.regexp_extract_all(F.regexp_replace(raw, LINK, " "), F.lit(HASHTAG), 1)
-    return F.sort_array(F.array_distinct(F.transform(tags, lambda tag: F.lower(tag))))
+    without_links = F.when(may_have_link(raw), F.regexp_replace(raw, LINK, " ")).otherwise(raw)
+    tags = F.regexp_extract_all(without_links, F.lit(HASHTAG), 1)
+    return _sorted_set(raw.contains("#"), F.transform(tags, lambda tag: F.lower(tag)))
 
 
 def link_host(link: Column) -> Column:
     """The link's site without scheme, port or leading ``www.``; empty if it names none."""
     authority = F.regexp_extract(link, r"\A(?:https?://)?([^/?#:]*)", 1)
     return F.regexp_replace(F.translate(authority, ascii_uppercase, ascii_lowercase), r"\Awww\.", "")
+
+
+def _sorted_set(worth_looking: Column, found: Column) -> Column:
+    return F.when(worth_looking, F.sort_array(F.array_distinct(found))).otherwise(F.array())

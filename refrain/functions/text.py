@@ -13,6 +13,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same characters as the inside of a regex class. Java tests ranges much faster than a long list.
+WHITE_SPACE_RANGES = r"\t-\r\x1c-\x20\x85\p{Z}"
+
 # A letter, number or underscore. U+10000 is a letter already; spelling it out makes Java look behind
 # by whole code points instead of UTF-16 halves.
 WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
@@ -21,12 +24,12 @@ WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
 REPOST_MARKER = f"RT:(?<!{WORD_CHARACTER}RT:)"
 
 # Anything that starts like a link, even in the middle of a word.
-LOOSE_LINK = f"(?:http|www[^\n])[^{WHITE_SPACE}]+"
+LOOSE_LINK = rf"(?:http|www[^\n])[^{WHITE_SPACE_RANGES}]+"
 
 
 def strip_repost_markers(text: Column) -> Column:
     """Remove every ``RT:`` that starts a word."""
-    return F.regexp_replace(text, REPOST_MARKER, "")
+    return F.when(text.contains("RT:"), F.regexp_replace(text, REPOST_MARKER, "")).otherwise(text)
 
 
 def strip_hash_signs(text: Column) -> Column:

@@ -62,7 +62,7 @@ def with_even_slices(rows: DataFrame, position: Column, count: int | None = None
     count = count or min(4 * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
     placed = rows.withColumn("_position", position.cast("double"))
     shares = [step / count for step in range(1, count)]
-    cuts = sorted(set(placed.approxQuantile("_position", shares, 0.25 / count)))
+    cuts = sorted(set(placed.approxQuantile("_position", shares, 0.25 / count))) if shares else []
     if not cuts:
         return rows.withColumn(SLICE, F.lit(0))
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_bucket")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.lists import length_of
-from refrain.functions.times import period_end, period_start, plus_seconds
+from refrain.functions.times import format_time, period_end, period_start, plus_seconds
 
 GROUP = ("tweet_hash", "window_start")
 
@@ -37,9 +37,9 @@ class Tumbling:
     def end(self, time: Column | str = "event_ts") -> Column:
         return period_end(time, self.seconds)
 
-    def aggregate(self, events: DataFrame, *measures: Column) -> DataFrame:
-        """One row per hash and window, with the window's bounds and the given aggregates."""
-        keys = ["tweet_hash", self.start().alias("window_start")]
+    def aggregate(self, events: DataFrame, *measures: Column, by: Sequence[str] = ("tweet_hash",)) -> DataFrame:
+        """One row per key and window, with the window's bounds and the given aggregates."""
+        keys = [*by, self.start().alias("window_start")]
         if events.isStreaming:
             # Spark's watermark starts in 1970 and would drop older events even from the first batch.
             clock = F.greatest("event_ts", F.timestamp_seconds(F.lit(0)))
@@ -58,12 +58,12 @@ class Tumbling:
         return self.aggregate(events, arrivals["tweet"].alias("tweets"), first_arrival("event_time", order), *measures)
 
     def repeat_texts(self, events: DataFrame) -> DataFrame:
-        """Like ``list_texts`` in time order, for events whose hash is the hash of their text.
+        """Like ``list_texts`` in time order, for events made by the collect job.
 
-        All texts of a group are then equal, so the shuffle and the state hold one text and a count.
+        All texts of such a group are equal, so the shuffle and the state hold one text and a count.
         """
-        counted = self.count(events, F.min("tweet").alias("tweet"), F.min("event_time").alias("event_time"))
-        return spell_out_copies(counted)
+        earliest = format_time(F.min("event_ts")).alias("event_time")
+        return spell_out_copies(self.aggregate(events, F.count("*").alias("copies"), earliest, by=("tweet_hash", "tweet")))
 
     def latest_only(self, events: DataFrame) -> DataFrame:
         """The events in each hash's latest window. Found from the keys alone, before any list is built."""

@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refrain.functions.markup import link_host
+from refrain.functions.markup import link_host, links, may_have_link
 from refrain.functions.text import CLEANING_PASSES, clean
 from refrain.functions.times import MICROS, MINUTE, micros_between, period_number, utc_day
 from refrain.operators.centrality import rank_tags
 from refrain.operators.components import connected_components, node_id
 from refrain.operators.events import with_clean_text, with_markup
 from refrain.operators.groups import with_group_totals
+from refrain.operators.rows import with_costly_column
 from refrain.storage import materialize
 
-# Cheap tests that spare most lines the regular expressions and the hash.
-_MAY_HAVE_LINK = "contains(value, '://') OR contains(value, 'www.')"
-_MAY_HAVE_TWO_TAGS = "octet_length(value) - octet_length(replace(value, '#')) > 1"
-
 
 def cleaning_pass_effects(lines: DataFrame) -> DataFrame:
     """Per day and cleaning pass, the lines that it changed or emptied and the characters that it removed."""
@@ -85,19 +82,18 @@ def silent_periods(lines: DataFrame, min_seconds: int = 5 * MINUTE) -> DataFrame
 
 def linked_sites(lines: DataFrame) -> DataFrame:
     """Per day and host, the lines, reposts, messages and distinct links that point there."""
-    links = with_markup(lines.where(_MAY_HAVE_LINK)).withColumn("link", F.explode("links"))
-    hosts = links.groupBy(utc_day("received_at").alias("received_day"), link_host(F.col("link")).alias("host")).agg(
+    hosts = with_costly_column(_by_link(lines), "host", link_host(F.col("link"))).where("host != ''")
+    return hosts.groupBy(utc_day("received_at").alias("received_day"), "host").agg(
         F.count_distinct("line_id").alias("line_count"),
         F.count_distinct(F.when(F.col("is_repost"), F.col("line_id"))).alias("repost_count"),
         F.count_distinct("tweet_hash").alias("message_count"),
         F.count_distinct("link").alias("link_count"),
     )
-    return hosts.where("host != ''")
 
 
 def campaigns(lines: DataFrame) -> DataFrame:
     """For each message with a link, the campaign of all messages that a chain of shared links ties it to."""
-    postings = with_markup(lines.where(_MAY_HAVE_LINK)).where("tweet != ''").withColumn("link", F.explode("links"))
+    postings = _by_link(lines).where("tweet != ''")
     ties = materialize(postings.select("tweet_hash", node_id("link", "link").alias("b")).distinct())
     ties = ties.withColumn("a", node_id("message", "tweet_hash"))
     nodes = ties.selectExpr("stack(2, a, tweet_hash, b, NULL) AS (node, tweet_hash)").distinct()
@@ -114,5 +110,12 @@ def campaigns(lines: DataFrame) -> DataFrame:
 
 def central_hashtags(lines: DataFrame) -> DataFrame:
     """Each hashtag's PageRank among the tags used together. A message counts once, however often it comes."""
-    tag_sets = with_markup(lines.where(_MAY_HAVE_TWO_TAGS)).selectExpr("tweet_hash AS message", "hashtags AS tags")
+    two_signs = lines.where("octet_length(value) - octet_length(replace(value, '#')) > 1")
+    tag_sets = with_markup(two_signs).selectExpr("tweet_hash AS message", "hashtags AS tags")
     return rank_tags(tag_sets).withColumnRenamed("tag", "hashtag")
+
+
+def _by_link(lines: DataFrame) -> DataFrame:
+    """One row per line and distinct ``link`` in it."""
+    raw = F.col("value")
+    return with_markup(lines.where(may_have_link(raw))).withColumn("link", F.explode(links(raw)))

@@ -9,6 +9,9 @@ from refrain.operators.ordered import SLICE, max_before, previous, scan_in_order
 
 _QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 
+# A KLL sketch of this size takes about 200 KB, keeps true values, and is off by about 0.04 percent in rank.
+_SKETCH_SIZE = 8_192
+
 
 def hourly_partition_load(records: DataFrame, idle_seconds: int = 5) -> DataFrame:
     """Per partition and hour: records, bad records, skipped offsets, and silences between neighbours."""
@@ -56,19 +59,17 @@ def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def arrival_delays(records: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """Per partition and day, quantiles of the time from an event to its append, off by 1/accuracy in rank."""
+def arrival_delays(records: DataFrame) -> DataFrame:
+    """Per partition and day, estimated quantiles and the exact maximum of the time from an event to its append."""
     delay = micros_between("event_ts", "appended_at")
     days = accepted(decode_records(records)).groupBy("topic_partition", utc_day("appended_at").alias("appended_day"))
-    summed = days.agg(
+    sketched = days.agg(
         F.count("*").alias("record_count"),
-        F.percentile_approx(delay, list(_QUANTILES.values()), accuracy).alias("quantiles"),
-        F.min(delay).alias("min_us"),
+        F.kll_sketch_agg_bigint(delay, _SKETCH_SIZE).alias("sketch"),
         F.max(delay).alias("max_us"),
     )
-    # The estimator works in doubles, which could push a delay of centuries past the exact extremes.
-    estimates = [f"least(greatest(quantiles[{place}], min_us), max_us) AS {name}" for place, name in enumerate(_QUANTILES)]
-    return summed.selectExpr("topic_partition", "appended_day", "record_count", *estimates, "max_us")
+    estimates = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in _QUANTILES.items()]
+    return sketched.select("topic_partition", "appended_day", "record_count", *estimates, "max_us")
 
 
 def archive_summary(archive: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ class KeyedTable:
         """
         if order:
             rows = last_per_key(rows, self.keys, order)
-        self._log.append(rows.withColumn(_REMOVED, F.lit(remove)), token)
+        self._log.append(rows.withColumn(_REMOVED, F.lit(remove).eqNullSafe(True)), token)
         if len(self._live()) > self.compact_after:
             self.compact()
 

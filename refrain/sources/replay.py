@@ -14,6 +14,9 @@ from refrain.storage import Folder
 
 _DELIVERY = "delivery"
 
+# Small row groups let many tasks share a delivery that is made of only a few files.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 class Replay:
     """Rows cut into numbered deliveries, which land one at a time in a folder that a stream watches.
@@ -28,7 +31,7 @@ class Replay:
         self._schema = numbered.drop(_DELIVERY).schema
         if not self._waiting.exists():
             unfinished = folder.unfinished()
-            numbered.write.partitionBy(_DELIVERY).parquet(unfinished.path)
+            numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(_DELIVERY).parquet(unfinished.path)
             unfinished.publish_as(self._waiting)
 
     @classmethod

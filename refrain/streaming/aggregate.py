@@ -25,8 +25,8 @@ class AggregateOptions:
     """How the aggregate job groups events.
 
     ``idle_seconds`` closes windows by the slowest active partition instead of the newest event.
-    ``content_hashes`` promises that equal hashes mean equal texts, as the collect job ensures, so that an
-    open window keeps a count instead of a list. ``strict`` fails on a bad record instead of setting it aside.
+    ``content_hashes`` promises that the collect job made the events, so that equal hashes mean equal texts and
+    an open window can keep a count instead of a list. ``strict`` fails on a bad record instead of setting it aside.
     """
 
     window_seconds: int = 20

@@ -24,6 +24,8 @@ _STREAM_OPTIONS = {
     # State lives on the executors' disks, not their heaps, and a commit uploads only what changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Only this encoding gets the statistics by which a scan skips time ranges.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -100,7 +102,7 @@ class StreamRunner:
         def on_batch(batch: DataFrame, number: int) -> None:
             nonlocal may_be_retry
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(batch) if reused or may_be_retry else nullcontext():
+            with cached(batch) if reused else nullcontext():
                 if may_be_retry:
                     # A handler skips the writes it has made before, but Spark's state needs the batch to run.
                     batch.count()

@@ -49,16 +49,23 @@ BAD_VALUES = [
 ODD_COUNTERS = [None, 12.9, -12.9, 1e3, 1e30, 2**63 - 1, 2**63, "+12", " 7 ", "-0", "7\t", "1,234", "12.9", "", True, [1]]
 
 
-def write_tables(folder: Path, **tables: list[tuple]) -> str:
-    """Write a data folder with the given rows. The tables that are not named are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_tables(folder: Path, files: int = 1, **tables: list[tuple]) -> str:
+    """Write a data folder with the given rows, dealt out over some files. The other tables are empty."""
     for name, ddl in TABLES.items():
-        schema = to_arrow_schema(as_struct(ddl))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        for number in range(files):
+            write_rows(folder / f"{name}.parquet" / f"part-{number}.parquet", ddl, tables.get(name, [])[number::files])
     return str(folder)
 
 
+def write_rows(file: Path, ddl: str, rows: list[tuple]) -> None:
+    """Write one Parquet file, which appears only when it is complete."""
+    schema = to_arrow_schema(as_struct(ddl))
+    hidden = file.with_name(f".{file.name}")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), hidden)
+    hidden.rename(file)
+
+
 class AwkwardRows:
     """Draws the rows of all tables from a seed."""
 
