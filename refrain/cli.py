@@ -12,6 +12,7 @@ from refrain import plans
 from refrain.app import JOBS, document_store, running
 from refrain.session import build_session
 from refrain.settings import Settings, load_settings
+from refrain.sinks.keyed import KeyedTable
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,6 +46,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("statement", nargs="?", help="default: all documents")
     query.set_defaults(command=_query)
 
+    compact = commands.add_parser(
+        "compact", parents=[configured, adjustable], help="compact a Parquet store and list the folders it can spare"
+    )
+    compact.set_defaults(command=_compact)
+
     run = commands.add_parser("run", parents=[adjustable, reporting], help="run a job over a folder of recorded tables")
     run.add_argument("job", choices=plans.__all__, metavar="job", help="one of the jobs that 'list' shows")
     run.add_argument("data_dir")
@@ -71,12 +77,22 @@ def _query(options: argparse.Namespace) -> None:
     _report(spark.sql(options.statement) if options.statement else spark.table(settings.table_name), options)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    settings = _settings(options)
+    store = document_store(build_session("refrain compact", settings.spark), settings)
+    if not isinstance(store, KeyedTable):
+        raise SystemExit(f"a {settings.store.format} store looks after its own files")
+    store.compact()
+    for path in store.superseded():
+        print(path)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = getattr(plans, options.job)
     settings = {key: value for assignment in options.set for key, value in assignment.items()}
     known = list(inspect.signature(job).parameters)[2:]
     if unknown := settings.keys() - set(known):
-        raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}; it has {', '.join(known) or 'none'}")
+        raise SystemExit(f"{options.job} has no setting {min(unknown)}; it has {', '.join(known) or 'none'}")
     _report(job(build_session(f"refrain {options.job}"), options.data_dir, **settings), options)
 
 

@@ -17,6 +17,19 @@ def parse_time(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(_TIME_TEXT)), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def parse_foreign_time(text: Column) -> Column:
+    """The instant of a text in ISO 8601 with up to nine fraction digits, or in 13 digits of epoch milliseconds.
+
+    A time without an offset is UTC. Anything that leaves the time of day open gives null.
+    """
+    local = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?"
+    return (
+        F.when(text.rlike(rf"{local}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+        .when(text.rlike(rf"{local}(?:Z|[+-]\d\d:\d\d)\z"), text.try_cast("timestamp"))
+        .when(text.rlike(r"\A\d{13}\z"), F.timestamp_millis(text.try_cast("bigint")))
+    )
+
+
 def format_time(time: Column | str) -> Column:
     """The time text of an instant, always with six fraction digits."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

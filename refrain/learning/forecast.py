@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.times import HOUR, MICROS, period_number
@@ -41,10 +41,12 @@ def hourly_features(events: DataFrame, snapshots: Snapshots, start: datetime, en
     )
     known = hours.join(volumes, "hour", "left")
 
-    def just_before(hour: str):
+    def just_before(hour: str) -> Column:
         return F.expr(f"timestamp_micros(({hour}) * {HOUR * MICROS} - 1)")
 
-    opened = snapshots.attach_as_of(known, just_before("hour - 1")).selectExpr(*known.columns, "total_cases_count AS cases_before")
+    opened = snapshots.attach_as_of(known, just_before("hour - 1")).selectExpr(
+        *known.columns, "total_cases_count AS cases_before"
+    )
     return snapshots.attach_as_of(opened, just_before("hour")).selectExpr(
         f"timestamp_seconds(hour * {HOUR}) AS hour_start",
         "zeroifnull(event_count) AS event_count",

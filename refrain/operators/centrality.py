@@ -32,7 +32,9 @@ class _Graph(NamedTuple):
         return handed_on.groupBy(F.coalesce("member", "target").alias("tag")).agg(F.sum("amount").alias("amount"))
 
 
-def rank_tags(tag_sets: DataFrame, iterations: int = 20, damping: float = 0.85, short_set: int = SHORT_SET) -> DataFrame:
+def rank_tags(
+    tag_sets: DataFrame, iterations: int = 20, damping: float = 0.85, short_set: int = SHORT_SET
+) -> DataFrame:
     """The ``strength`` (sum of weights) and ``score`` of every ``tag`` that has a neighbour.
 
     ``tag_sets`` has a ``message`` and its sorted, distinct ``tags``, none of which holds a ``#``.
@@ -79,7 +81,8 @@ def _relayed(tag_sets: DataFrame) -> _Graph:
     uses = tag_sets.selectExpr("message", f"{digest} AS set_id", "tags").selectExpr(
         "message", "set_id", "explode(tags) AS tag"
     )
-    named = with_group_totals(uses.withColumn("use", F.struct("message", "tag")), "use", "set_id", sets=(F.sum, "set_id"))
+    keyed = uses.withColumn("use", F.struct("message", "tag"))
+    named = with_group_totals(keyed, "use", spread_by="set_id", sets=(F.sum, "set_id"))
     seats = materialize(named.selectExpr("set_id", "tag", "concat('#', sets) AS target"))
 
     relays = materialize(seats.selectExpr("target", "tag AS member").distinct())

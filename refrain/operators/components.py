@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     labels = levels.pop().withColumnRenamed("parent", "component")
     for parents in reversed(levels):
         above = materialize(labels).withColumnRenamed("node", "parent")
-        labels = parents.join(above, "parent", "left").select("node", F.coalesce("component", "parent").alias("component"))
+        labels = parents.join(above, "parent", "left").selectExpr("node", "coalesce(component, parent) AS component")
     return labels
 
 

@@ -11,7 +11,7 @@ from refrain.functions.times import format_time, parse_time, plus_seconds, utc_d
 from refrain.operators.enrich import Snapshots, with_counters
 from refrain.operators.groups import last_per_key
 from refrain.operators.ordered import SLICE, count_before, following, max_before, scan_in_order, with_even_slices
-from refrain.operators.windows import TWENTY_SECONDS, Tumbling, spell_out_copies
+from refrain.operators.windows import TWENTY_SECONDS, Tumbling, in_latest_window, spell_out_copies
 from refrain.schemas import COUNTERS, DOCUMENT_FIELDS
 from refrain.storage import materialize
 
@@ -44,7 +44,7 @@ def documents_from_events(
     events: DataFrame, order: Sequence[str], snapshots: Snapshots, windows: Tumbling = TWENTY_SECONDS
 ) -> DataFrame:
     """Each hash's document from all its events, with the counters as of its last window's end."""
-    latest = windows.list_texts(windows.latest_only(events), order)
+    latest = windows.list_texts(in_latest_window(events.withColumn("window_start", windows.start())), order)
     return to_documents(snapshots.attach_as_of(latest, "window_end"))
 
 
@@ -81,7 +81,7 @@ def expired_documents(documents: DataFrame, keep_seconds: int) -> DataFrame:
 
 def version_history(writes: DataFrame) -> DataFrame:
     """Number the good writes of each hash, link each to its successor, and flag steps back in time."""
-    good = with_counters(with_even_slices(writes, F.col("write_id"))).where("ok")
+    good = with_counters(with_even_slices(writes, "write_id")).where("ok")
     narrow = good.select(
         "write_id",
         F.col("tweet_hash").alias("hash"),

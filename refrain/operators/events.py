@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from refrain.functions import markup
 from refrain.functions.json_values import parse_object
 from refrain.functions.text import clean, content_hash
-from refrain.functions.times import format_time, parse_time
+from refrain.functions.times import format_time, parse_foreign_time, parse_time
 from refrain.operators.rows import require, with_costly_column
 from refrain.schemas import EVENT, EVENT_FIELDS
 
@@ -62,6 +62,19 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("status != 'ok'").drop(*EVENT_FIELDS, "event_ts")
 
 
+def salvaged(decoded: DataFrame) -> DataFrame:
+    """The bad records that can be mended without guessing, as good events with their former ``status``.
+
+    A time in a foreign format is rewritten, and a missing hash is replaced by the hash of the text.
+    """
+    mended = {
+        "tweet_hash": F.coalesce("tweet_hash", content_hash("tweet")),
+        "event_time": format_time(parse_foreign_time(F.col("event_time"))),
+    }
+    candidates = decoded.where("status IN ('no_hash', 'bad_time')").drop("value", "event_ts")
+    return candidates.withColumns(mended).dropna(subset=list(mended))
+
+
 def with_event_time(events: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``event_ts``, the instant that ``event_time`` spells. With ``strict``, an unreadable one fails."""
     timed = with_costly_column(events, "event_ts", parse_time("event_time"))

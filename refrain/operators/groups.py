@@ -46,6 +46,12 @@ def with_group_totals(
     return salted.join(combined, [key, "_salt"]).drop("_salt")
 
 
+def aggregate_cases(rows: DataFrame, keys: Sequence[str], cases: Sequence[str]) -> DataFrame:
+    """One row per group and case, from a single pass. Each case is a SQL list of like-named aggregates."""
+    results = F.array(*[F.expr(f"struct({case})") for case in cases])
+    return rows.groupBy(*keys).agg(results.alias("_cases")).select(*keys, F.inline("_cases"))
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if their counted size allows it, else for a shuffle join."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")

@@ -5,6 +5,7 @@ slice is scanned on its own, and one summary row per slice carries the result ac
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -54,19 +55,36 @@ def _running(value: Column, total: Callable[[Column], Column], combine: Callable
     return Measure(value, lambda column, _position: total(column), look, combine)
 
 
-def with_even_slices(rows: DataFrame, position: Column, count: int | None = None) -> DataFrame:
-    """Add ``SLICE``, cutting the numeric ``position`` at its quantiles into slices of similar size.
+def with_even_slices(rows: DataFrame, column: str, then: str | None = None, count: int | None = None) -> DataFrame:
+    """Add ``SLICE``, cutting a column of times or numbers at its quantiles into slices of similar size.
 
-    This costs one pass over that column, so call it before any costly step.
+    A value that fills several slices by itself is cut further by the column ``then``. Finding the quantiles
+    takes a pass over the column, so call this before any costly step.
     """
     count = count or min(4 * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
-    placed = rows.withColumn("_position", position.cast("double"))
+    cuts = _quantiles(rows, column, count)
+    sliced = _with_bucket(rows, column, cuts, SLICE)
+    crowded = [value for value, slices in Counter(cuts).items() if slices > 1]
+    if not (then and crowded):
+        return sliced
+    # A crowded value is a cut itself, so its rows come first in their slice.
+    is_tied = F.col(column).cast("double").isin(crowded)
+    finer = _with_bucket(sliced, then, _quantiles(rows.where(is_tied), then, count), "_tie")
+    step = F.when(is_tied, F.col("_tie")).otherwise(count)
+    return finer.withColumn(SLICE, F.col(SLICE) * (count + 1) + step).drop("_tie")
+
+
+def _quantiles(rows: DataFrame, column: str, count: int) -> list[float]:
     shares = [step / count for step in range(1, count)]
-    cuts = sorted(set(placed.approxQuantile("_position", shares, 0.25 / count))) if shares else []
+    return rows.select(F.col(column).cast("double")).approxQuantile(column, shares, 0.1 / count) if shares else []
+
+
+def _with_bucket(rows: DataFrame, column: str, cuts: list[float], name: str) -> DataFrame:
     if not cuts:
-        return rows.withColumn(SLICE, F.lit(0))
-    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_bucket")
-    return slicer.transform(placed).withColumn(SLICE, F.col("_bucket").cast("int")).drop("_position", "_bucket")
+        return rows.withColumn(name, F.lit(0))
+    buckets = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_position", outputCol=name)
+    placed = buckets.transform(rows.withColumn("_position", F.col(column).cast("double")))
+    return placed.withColumn(name, F.col(name).cast("int")).drop("_position")
 
 
 def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:

@@ -22,7 +22,8 @@ def drop_retries(records: DataFrame, earlier: DataFrame | None = None, retry_sec
     periods = sightings.groupBy("source_id", period_number("appended_at", retry_seconds).alias("period")).agg(
         F.min_by("record", F.struct(*RECORD_ORDER)).alias("record"), F.max("appended_at").alias("last_at")
     )
-    pause = micros_between(F.lag("last_at").over(Window.partitionBy("source_id").orderBy("period")), "record.appended_at")
+    tried_at = F.lag("last_at").over(Window.partitionBy("source_id").orderBy("period"))
+    pause = micros_between(tried_at, "record.appended_at")
     first_tries = periods.withColumn("pause_us", pause).where(
         f"record IS NOT NULL AND (pause_us IS NULL OR pause_us > {retry_seconds * MICROS})"
     )

@@ -51,7 +51,8 @@ def probe_key_filter(rows: DataFrame, key: str, key_filter: DataFrame, answer: s
     sample = key_filter.select("block_count").first()
     block_count = sample.block_count if sample else 1
     all_set = reduce(and_, [F.col(word).bitwiseAND(mask) == mask for word, mask in _masks(key).items()])
-    probed = rows.select("*", _block(key, block_count)).join(broadcast_if_small(key_filter, block_count), "block", "left")
+    blocks = broadcast_if_small(key_filter, block_count)
+    probed = rows.select("*", _block(key, block_count)).join(blocks, "block", "left")
     return probed.select(*rows.columns, all_set.eqNullSafe(True).alias(answer))
 
 

@@ -26,7 +26,9 @@ _STEP = "at_us bigint, event_id bigint, copies bigint"
 _NEVER_US = 2**63 - 1
 
 
-def throttle(events: DataFrame, pauses: DataFrame, pause_seconds: int = 20, flood_copies: int = FLOOD_COPIES) -> DataFrame:
+def throttle(
+    events: DataFrame, pauses: DataFrame, pause_seconds: int = 20, flood_copies: int = FLOOD_COPIES
+) -> DataFrame:
     """Walk the events from the ``pauses`` left by earlier ones. See ``passed_events`` and ``open_pauses``.
 
     Messages with more than ``flood_copies`` events are walked in slices; the result is the same.
@@ -60,9 +62,9 @@ def open_pauses(walked: DataFrame) -> DataFrame:
 
 def _whole_steps(events: DataFrame, pauses: DataFrame) -> DataFrame:
     """Each message as a single slice. A step without an event id is the state to start from."""
-    arrivals = events.selectExpr("tweet_hash", "0L AS slice", "unix_micros(arrived_at) AS at_us", "event_id", "1L AS copies")
-    states = pauses.selectExpr("tweet_hash", "0L AS slice", "passed_us AS at_us", "held AS copies")
-    return arrivals.unionByName(states, allowMissingColumns=True)
+    arrivals = events.selectExpr("tweet_hash", "unix_micros(arrived_at) AS at_us", "event_id", "1L AS copies")
+    states = pauses.selectExpr("tweet_hash", "passed_us AS at_us", "held AS copies")
+    return arrivals.unionByName(states, allowMissingColumns=True).selectExpr("*", "0L AS slice")
 
 
 def _sliced_steps(events: DataFrame, pauses: DataFrame, pause_seconds: int) -> DataFrame:

@@ -41,7 +41,7 @@ def python_function(function: Callable[[Any], Any], output_type: DataType | str)
         if pa.types.is_nested(values.type):
             return pa.array(map(function, values.to_pylist()), arrow_type)
         distinct = values.dictionary_encode(null_encoding="encode")
-        return pa.array(map(function, distinct.dictionary.to_pylist()), arrow_type).take(distinct.indices)
+        return pa.array(map(function, _python_values(distinct.dictionary)), arrow_type).take(distinct.indices)
 
     return F.arrow_udf(apply, declared)
 
@@ -93,7 +93,7 @@ def walk_groups(
 
     def walk_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         record = namedtuple("Record", names, rename=True)
-        values = chain.from_iterable(zip(*[column.to_pylist() for column in batch.columns]) for batch in batches)
+        values = chain.from_iterable(zip(*map(_python_values, batch.columns)) for batch in batches)
         grouped = groupby(map(record._make, values), key=lambda row: row[:key_count])
         results = ((*key, *result) for key, group in grouped for result in walk(group))
         for chunk in batched(results, _ROWS_PER_BATCH):
@@ -141,3 +141,10 @@ def accumulate_windows(
 
 def _typed(fields: Mapping[str, Column] | Column, schema: Schema) -> list[Column]:
     return [fields[field.name].cast(field.dataType).alias(field.name) for field in as_struct(schema)]
+
+
+def _python_values(column: pa.Array) -> list:
+    """Like ``to_pylist``, but many times faster for the types that pandas converts without loss."""
+    if pa.types.is_integer(column.type) or pa.types.is_string(column.type):
+        return column.to_pandas(integer_object_nulls=True).tolist()
+    return column.to_pylist()

@@ -38,8 +38,11 @@ class Tumbling:
         return period_end(time, self.seconds)
 
     def aggregate(self, events: DataFrame, *measures: Column, by: Sequence[str] = ("tweet_hash",)) -> DataFrame:
-        """One row per key and window, with the window's bounds and the given aggregates."""
-        keys = [*by, self.start().alias("window_start")]
+        """One row per key and window, with the window's bounds and the given aggregates.
+
+        Events that already have their ``window_start`` keep it, and with it the partitioning of an earlier join.
+        """
+        keys = [*by, "window_start" if "window_start" in events.columns else self.start().alias("window_start")]
         if events.isStreaming:
             # Spark's watermark starts in 1970 and would drop older events even from the first batch.
             clock = F.greatest("event_ts", F.timestamp_seconds(F.lit(0)))
@@ -57,19 +60,13 @@ class Tumbling:
         arrivals = F.sort_array(F.collect_list(F.struct(*order, "tweet")))
         return self.aggregate(events, arrivals["tweet"].alias("tweets"), first_arrival("event_time", order), *measures)
 
-    def repeat_texts(self, events: DataFrame) -> DataFrame:
-        """Like ``list_texts`` in time order, for events made by the collect job.
+    def count_texts(self, events: DataFrame) -> DataFrame:
+        """For events made by the collect job: per window, the ``tweet``, its ``copies`` and the first ``event_time``.
 
-        All texts of such a group are equal, so the shuffle and the state hold one text and a count.
+        All texts of such a group are equal, so the shuffle and the state need no list. See ``spell_out_copies``.
         """
         earliest = format_time(F.min("event_ts")).alias("event_time")
-        return spell_out_copies(self.aggregate(events, F.count("*").alias("copies"), earliest, by=("tweet_hash", "tweet")))
-
-    def latest_only(self, events: DataFrame) -> DataFrame:
-        """The events in each hash's latest window. Found from the keys alone, before any list is built."""
-        placed = events.withColumn("window_start", self.start())
-        latest = placed.groupBy("tweet_hash").agg(F.max("window_start").alias("window_start"))
-        return placed.join(latest, list(GROUP), "left_semi").drop("window_start")
+        return self.aggregate(events, F.count("*").alias("copies"), earliest, by=("tweet_hash", "tweet"))
 
 
 TWENTY_SECONDS = Tumbling()
@@ -80,6 +77,15 @@ def first_arrival(column: str, order: Sequence[str]) -> Column:
     return F.min_by(column, F.struct(*order)).alias(column)
 
 
+def in_latest_window(rows: DataFrame) -> DataFrame:
+    """The rows with their hash's greatest ``window_start``.
+
+    That is found from the keys alone, so the texts of a flood's many windows never meet in one task.
+    """
+    latest = rows.groupBy("tweet_hash").agg(F.max("window_start").alias("window_start"))
+    return rows.join(latest, list(GROUP), "left_semi")
+
+
 def spell_out_copies(groups: DataFrame) -> DataFrame:
     """Replace ``tweet`` and ``copies`` by ``tweets``, which holds the text once per copy."""
     tweets = F.array_repeat("tweet", F.col("copies").cast("int"))

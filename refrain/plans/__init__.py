@@ -30,7 +30,7 @@ from refrain.plans.enrichment.counters import (
     snapshot_first_row,
     snapshot_source,
 )
-from refrain.plans.enrichment.joins import custom_service_map, enrich_as_of, enrich_latest
+from refrain.plans.enrichment.joins import counter_staleness, custom_service_map, enrich_as_of, enrich_latest
 from refrain.plans.ingest.cleaning import (
     clean_text,
     cleaning_effects,
@@ -90,11 +90,12 @@ from refrain.plans.store.upkeep import (
     top_stored_messages,
     validate_store,
 )
-from refrain.plans.topic.monitoring import approx_delay_quantiles, consumer_lag, partition_health
+from refrain.plans.topic.monitoring import approx_delay_quantiles, consumer_lag, partition_health, retry_limit_sweep
 from refrain.plans.topic.streams import (
     archive_topic,
     dedupe_redeliveries,
     resume_from_offsets,
+    salvage_records,
     sink_translate,
     source_translate,
     topic_sink,
@@ -137,6 +138,7 @@ __all__ = [
     "conform_record",
     "consumer_lag",
     "content_hash",
+    "counter_staleness",
     "custom_aggregate",
     "custom_map",
     "custom_service_map",
@@ -182,7 +184,9 @@ __all__ = [
     "repost_origins",
     "result_scan",
     "resume_from_offsets",
+    "retry_limit_sweep",
     "running_message_totals",
+    "salvage_records",
     "sink_translate",
     "sliding_repeat_counts",
     "snapshot_counters",

@@ -1,4 +1,5 @@
-WITH RECURSIVE pairs AS MATERIALIZED (SELECT DISTINCT tweet_hash, tweet FROM message_events WHERE tweet_hash IS NOT NULL),
+WITH RECURSIVE pairs AS MATERIALIZED (
+    SELECT DISTINCT tweet_hash, tweet FROM message_events WHERE tweet_hash IS NOT NULL),
 ties AS MATERIALIZED (
     SELECT unnest([tweet_hash, hub]) AS tweet_hash, unnest([hub, tweet_hash]) AS neighbour
     FROM (SELECT tweet_hash, min(tweet_hash) OVER (PARTITION BY tweet) AS hub FROM pairs WHERE tweet IS NOT NULL)),

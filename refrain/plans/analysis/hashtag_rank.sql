@@ -3,7 +3,8 @@ edges AS MATERIALIZED (
     SELECT this.hashtag, other.hashtag AS neighbour, count(DISTINCT this.tweet_hash) AS weight
     FROM uses AS this JOIN uses AS other ON other.line_id = this.line_id AND other.hashtag != this.hashtag
     GROUP BY ALL),
-tags AS MATERIALIZED (SELECT hashtag, sum(weight)::BIGINT AS strength, count(*) OVER () AS n FROM edges GROUP BY hashtag),
+tags AS MATERIALIZED (
+    SELECT hashtag, sum(weight)::BIGINT AS strength, count(*) OVER () AS n FROM edges GROUP BY hashtag),
 scores AS (
     SELECT 0 AS iteration, hashtag, 1 / n AS score FROM tags
     UNION ALL

@@ -1,4 +1,5 @@
-WITH RECURSIVE pairs AS MATERIALIZED (SELECT DISTINCT tweet_hash, unnest(links) AS link FROM line_markup WHERE tweet != ''),
+WITH RECURSIVE pairs AS MATERIALIZED (
+    SELECT DISTINCT tweet_hash, unnest(links) AS link FROM line_markup WHERE tweet != ''),
 ties AS MATERIALIZED (
     SELECT unnest([tweet_hash, hub]) AS tweet_hash, unnest([hub, tweet_hash]) AS neighbour
     FROM (SELECT tweet_hash, min(tweet_hash) OVER (PARTITION BY link) AS hub FROM pairs)),

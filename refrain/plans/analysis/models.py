@@ -26,10 +26,13 @@ def repeat_prediction(
     return scored.select("tweet_hash", "window_start", "copies", "repeated", "probability")
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """One-hour-ahead forecasts for the day from ``cutoff`` on, by a model of the three days before."""
     events, snapshots = read_table(spark, data_dir, "message_events"), landed_snapshots(spark, data_dir)
-    hours = materialize(forecast.hourly_features(events, snapshots, cutoff - timedelta(days=3), cutoff + timedelta(days=1)))
+    start, end = cutoff - timedelta(days=3), cutoff + timedelta(days=1)
+    hours = materialize(forecast.hourly_features(events, snapshots, start, end))
     model = forecast.fit_volume_model(hours.where(F.col("hour_start") < cutoff))
     save_model(model, job_folder(spark, "forecast", out_dir) / "volume_model")
     return forecast.forecast_volume(model, hours.where(F.col("hour_start") >= cutoff))

@@ -1,7 +1,6 @@
 """How much traffic there is, and how it moves with the case counters."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refrain.plans.inputs import landed_snapshots
 from refrain.reports import volume
@@ -31,7 +30,7 @@ def approx_distinct_messages(spark: SparkSession, data_dir: str, out_dir: str |
     sketches = KeyedTable(job_folder(spark, "distinct", out_dir) / "sketches", volume.HOURLY_SKETCH, ["hour_start"])
     sketches.upsert(volume.hourly_sketches(read_table(spark, data_dir, "message_events")))
     hours, days = (
-        volume.estimate_distinct_messages(sketches.read(), volume.GRAINS[grain]).select(F.lit(grain).alias("grain"), "*")
+        volume.estimate_distinct_messages(sketches.read(), volume.GRAINS[grain]).selectExpr(f"'{grain}' AS grain", "*")
         for grain in ("hour", "day")
     )
     return hours.unionByName(days)

@@ -9,10 +9,10 @@ from refrain.functions.lists import length_of
 from refrain.operators.events import usable_events
 from refrain.operators.user_code import with_service_answer
 from refrain.operators.windows import TWENTY_SECONDS
-from refrain.plans.inputs import archived_events, daily_events, landed_snapshots
+from refrain.plans.inputs import archived_events, daily_replay, landed_snapshots
+from refrain.reports.volume import hourly_counter_age
 from refrain.schemas import COUNTERS, SNAPSHOT
 from refrain.sinks.batches import BatchTable
-from refrain.sources.replay import Replay
 from refrain.sources.snapshots import SnapshotFeed
 from refrain.sources.tables import read_table
 from refrain.storage import job_folder
@@ -25,11 +25,16 @@ def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_snapshots(spark, data_dir).attach_as_of(counted, "window_end")
 
 
+def counter_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how much traffic got no counters or ones over half an hour old, because snapshots failed."""
+    return hourly_counter_age(read_table(spark, data_dir, "message_events"), landed_snapshots(spark, data_dir))
+
+
 def enrich_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each window, as it closes, the newest snapshot landed by then, while more keep landing."""
     folder = job_folder(spark, "enrich", out_dir)
-    events = daily_events(data_dir, folder, texts=False)
-    overviews = Replay.by_day(read_table(spark, data_dir, "stat_snapshots"), "snapshot_ts", folder / "overviews")
+    events = daily_replay(data_dir, "message_events", folder, without=["tweet"])
+    overviews = daily_replay(data_dir, "stat_snapshots", folder)
     snapshots = SnapshotFeed(spark, overviews.source)
     enriched = BatchTable(folder / "windows", f"tweet_hash string, window_start timestamp, copies bigint, {SNAPSHOT}")
 

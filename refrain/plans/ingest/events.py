@@ -3,7 +3,6 @@
 import unicodedata
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refrain.functions.json_values import encode_object
 from refrain.functions.times import format_time

@@ -1,5 +1,7 @@
 """The inputs that many plans share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refrain.operators.enrich import Snapshots
@@ -12,6 +14,16 @@ from refrain.storage import Folder
 
 SEED = "seed"
 
+# The column that says when each table's rows arrived.
+_ARRIVAL = {
+    "raw_lines": "received_at",
+    "topic_records": "appended_at",
+    "message_events": "arrived_at",
+    "stat_snapshots": "snapshot_ts",
+    "enriched_windows": "write_id",
+    "typed_records": "typed_id",
+}
+
 
 def archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived events that can be windowed, as a table."""
@@ -23,15 +35,14 @@ def streamed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_events(stream_table(spark, data_dir, "message_events"))
 
 
-def daily_events(data_dir: str, folder: Folder, texts: bool = True) -> Replay:
-    """A replay of the archived events, a day of arrivals at a time. Without ``texts`` it is far smaller."""
-    events = read_table(folder.spark, data_dir, "message_events")
-    return Replay.by_day(events if texts else events.drop("tweet"), "arrived_at", folder / "input")
+def daily_replay(data_dir: str, table: str, folder: Folder, without: Sequence[str] = ()) -> Replay:
+    """A replay of a recorded table, a day of arrivals at a time, ``without`` columns that the job does not need."""
+    return Replay.by_day(read_table(folder.spark, data_dir, table).drop(*without), _ARRIVAL[table], folder / table)
 
 
-def daily_records(data_dir: str, folder: Folder) -> Replay:
-    """A replay of the recorded topic, a day of appends at a time."""
-    return Replay.by_day(read_table(folder.spark, data_dir, "topic_records"), "appended_at", folder / "input")
+def ordered_replay(data_dir: str, table: str, folder: Folder, without: Sequence[str] = ()) -> Replay:
+    """Like ``daily_replay``, but cut by volume, for jobs that need the order of arrival and no particular cuts."""
+    return Replay.in_order(read_table(folder.spark, data_dir, table).drop(*without), _ARRIVAL[table], folder / table)
 
 
 def landed_snapshots(spark: SparkSession, data_dir: str) -> Snapshots:

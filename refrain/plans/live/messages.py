@@ -1,11 +1,11 @@
 """Following single messages through the stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refrain.operators.events import usable_events
-from refrain.plans.inputs import daily_events, streamed_events
+from refrain.plans.inputs import ordered_replay, streamed_events
 from refrain.schemas import EVENT_ORDER
-from refrain.sources.replay import Replay
 from refrain.sources.tables import read_table
 from refrain.storage import job_folder
 from refrain.streaming.filters import start_first_seen, start_throttle
@@ -34,7 +34,7 @@ def burst_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def running_message_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each message's lifetime totals, which the store forgets whenever a new window replaces the last."""
     folder = job_folder(spark, "totals", out_dir)
-    replay = daily_events(data_dir, folder)
+    replay = ordered_replay(data_dir, "message_events", folder)
     with StreamRunner(folder / "progress") as runner:
         totals = start_totals(usable_events(replay.stream()), EVENT_ORDER, folder / "totals", runner)
         replay.play(runner.drain)
@@ -44,17 +44,17 @@ def running_message_totals(spark: SparkSession, data_dir: str, out_dir: str | No
 def message_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each message's waves of copies, cut by a minute of silence rather than by window boundaries."""
     folder = job_folder(spark, "sessions", out_dir)
-    replay = daily_events(data_dir, folder, texts=False)
+    replay = ordered_replay(data_dir, "message_events", folder, without=["tweet"])
     with StreamRunner(folder / "progress") as runner:
         sessions = start_sessions(usable_events(replay.stream()), EVENT_ORDER, folder / "sessions", runner)
         replay.play(runner.drain)
-    return sessions.read().selectExpr("tweet_hash", "first_ts", "last_ts", "copies", "first_arrival.event_id AS first_event_id")
+    return sessions.read().withColumn("first_event_id", F.col("first_arrival.event_id")).drop("first_arrival")
 
 
 def first_seen_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first copy of each message that the store does not know yet."""
     folder = job_folder(spark, "first-seen", out_dir)
-    replay = daily_events(data_dir, folder)
+    replay = ordered_replay(data_dir, "message_events", folder)
     stored = read_table(spark, data_dir, "stored_documents").selectExpr("hash AS tweet_hash")
     events = usable_events(replay.stream()).select("tweet_hash", "event_id", "arrived_at", "tweet", "event_time")
     with StreamRunner(folder / "progress") as runner:
@@ -66,7 +66,7 @@ def first_seen_messages(spark: SparkSession, data_dir: str, out_dir: str | None
 def suppress_repeats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Thin out floods for downstream readers: after a copy passes, its message pauses for 20 seconds."""
     folder = job_folder(spark, "throttle", out_dir)
-    replay = daily_events(data_dir, folder, texts=False)
+    replay = ordered_replay(data_dir, "message_events", folder, without=["tweet"])
     with StreamRunner(folder / "progress") as runner:
         passed = start_throttle(usable_events(replay.stream()), folder / "passed", runner)
         replay.play(runner.drain)
@@ -76,7 +76,7 @@ def suppress_repeats(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def repost_origins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each repost with the latest plain posting of the same message in the ten minutes before it."""
     folder = job_folder(spark, "reposts", out_dir)
-    replay = Replay.by_day(read_table(spark, data_dir, "raw_lines").drop("feed_id"), "received_at", folder / "input")
+    replay = ordered_replay(data_dir, "raw_lines", folder)
     with StreamRunner(folder / "progress") as runner:
         matches = start_repost_matching(replay.stream(), folder / "matches", runner)
         replay.play(runner.drain)

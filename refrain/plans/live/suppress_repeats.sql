@@ -1,5 +1,6 @@
 WITH RECURSIVE numbered AS MATERIALIZED (
-    SELECT event_id, tweet_hash, arrived_at, row_number() OVER (PARTITION BY tweet_hash ORDER BY arrived_at, event_id) AS n
+    SELECT event_id, tweet_hash, arrived_at,
+           row_number() OVER (PARTITION BY tweet_hash ORDER BY arrived_at, event_id) AS n
     FROM usable_events),
 hops AS MATERIALIZED (
     SELECT this.tweet_hash, this.n, later.n AS next_n

@@ -1,7 +1,8 @@
 -- Each distinct statistics record with its counters, converted one by one and as a whole.
 WITH objects AS (
     SELECT stats, CASE WHEN json_valid(stats) AND regexp_matches(stats, '^\s*\{')
-                        AND NOT regexp_matches(regexp_replace(stats, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf')
+                        AND NOT regexp_matches(regexp_replace(stats, '"(\\.|[^"\\])*"', '0', 'g'),
+                                               '(?i),\s*[}\]]|nan|inf')
                        THEN stats END AS object
     FROM (SELECT stats FROM stat_snapshots UNION SELECT stats FROM enriched_windows)),
 converted AS (

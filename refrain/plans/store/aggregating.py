@@ -6,11 +6,10 @@ from refrain.app import document_store, running
 from refrain.operators.documents import documents_from_events, documents_from_lines
 from refrain.operators.events import accepted, decode_records, rejected
 from refrain.operators.redeliveries import drop_retries
-from refrain.plans.inputs import daily_records, landed_snapshots, seeded_store
+from refrain.plans.inputs import daily_replay, landed_snapshots, ordered_replay, seeded_store
 from refrain.schemas import DOCUMENT, DOCUMENT_FIELDS, RECORD_ORDER
 from refrain.settings import folder_settings
 from refrain.sinks.keyed import KeyedTable
-from refrain.sources.replay import Replay
 from refrain.sources.snapshots import SnapshotFeed
 from refrain.sources.tables import read_table, table_source
 from refrain.storage import cached, job_folder
@@ -21,7 +20,7 @@ from refrain.streaming.runner import StreamRunner
 def aggregate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the topic day by day through the aggregate job, into the existing store, and return that store."""
     folder = job_folder(spark, "aggregate", out_dir)
-    store, replay = seeded_store(data_dir, folder), daily_records(data_dir, folder)
+    store, replay = seeded_store(data_dir, folder), daily_replay(data_dir, "topic_records", folder)
     settings = folder_settings(
         folder,
         topic=replay.source,
@@ -36,7 +35,7 @@ def aggregate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the raw lines through both jobs, joined by a topic, and return the store that they fill."""
     folder = job_folder(spark, "both-jobs", out_dir)
-    replay = Replay.by_day(read_table(spark, data_dir, "raw_lines"), "received_at", folder / "input")
+    replay = ordered_replay(data_dir, "raw_lines", folder)
     settings = folder_settings(folder, lines=replay.source, snapshots=table_source(data_dir, "stat_snapshots"))
     with running(spark, settings) as jobs:
         replay.play(jobs.drain)
@@ -46,7 +45,7 @@ def end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def window_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a document for every window of every message, and rewrite it when late events come."""
     folder = job_folder(spark, "history", out_dir)
-    replay = daily_records(data_dir, folder)
+    replay = ordered_replay(data_dir, "topic_records", folder)
     snapshots = SnapshotFeed(spark, table_source(data_dir, "stat_snapshots"))
     with StreamRunner(folder / "progress") as runner:
         history = start_window_history(

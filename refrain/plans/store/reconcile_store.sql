@@ -4,7 +4,8 @@ WITH in_topic AS (
     GROUP BY tweet_hash, window_start
     QUALIFY window_start = max(window_start) OVER (PARTITION BY tweet_hash)),
 in_store AS (
-    SELECT hash, time_bucket(INTERVAL 20 SECOND, document_ts) AS stored_window, coalesce(len(content), 0) AS stored_copies
+    SELECT hash, time_bucket(INTERVAL 20 SECOND, document_ts) AS stored_window,
+           coalesce(len(content), 0) AS stored_copies
     FROM timed_documents)
 SELECT hash,
        CASE WHEN in_store.hash IS NULL THEN 'missing'

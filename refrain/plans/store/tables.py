@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from refrain.functions.lists import entries_to_map
 from refrain.operators.documents import to_documents
 from refrain.operators.enrich import with_counters
-from refrain.plans.inputs import SEED, seeded_store
+from refrain.plans.inputs import SEED, ordered_replay, seeded_store
 from refrain.schemas import DOCUMENT, DOCUMENT_FIELDS, TABLES
 from refrain.sinks.batches import BATCH
 from refrain.sinks.catalog import declare_external_table, table_name_for
 from refrain.sinks.keyed import KeyedTable
 from refrain.sinks.store import insert_stream, upsert_stream
-from refrain.sources.replay import Replay
 from refrain.sources.tables import read_table, stream_table
 from refrain.storage import job_folder
 from refrain.streaming.runner import StreamRunner
@@ -22,7 +21,7 @@ def upsert_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Upsert the enriched window results into the existing store, and say what became of each hash."""
     folder = job_folder(spark, "upsert", out_dir)
     store = seeded_store(data_dir, folder)
-    replay = Replay.by_sequence(read_table(spark, data_dir, "enriched_windows"), "write_id", folder / "input")
+    replay = ordered_replay(data_dir, "enriched_windows", folder)
     documents = to_documents(with_counters(replay.stream()), "write_id", "ok", "stats")
     with StreamRunner(folder / "progress") as runner:
         upsert_stream(documents, store, ["write_id"], folder / "quarantine", runner, valid=F.col("ok"))
@@ -37,7 +36,7 @@ def upsert_composite_key(spark: SparkSession, data_dir: str, out_dir: str | None
     """Upsert typed records under the two-column key of name and day, and return each key's last record."""
     folder = job_folder(spark, "composite-key", out_dir)
     table = KeyedTable(folder / "records", TABLES["typed_records"], ["s", "on_day"])
-    replay = Replay.by_sequence(read_table(spark, data_dir, "typed_records"), "typed_id", folder / "input")
+    replay = ordered_replay(data_dir, "typed_records", folder)
     with StreamRunner(folder / "progress") as runner:
         upsert_stream(replay.stream(), table, ["typed_id"], folder / "quarantine", runner)
         replay.play(runner.drain)

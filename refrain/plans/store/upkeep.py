@@ -59,8 +59,8 @@ def expire_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
     with cached(documents.expired_documents(store.read(), keep_hours * HOUR)) as expired:
         archive.upsert(expired)
         store.upsert(expired, remove=True)
-    kept, moved = store.read().withColumn("kept_in", F.lit("store")), archive.read().withColumn("kept_in", F.lit("archive"))
-    return kept.unionByName(moved, allowMissingColumns=True).select("hash", "kept_in", "archive_day", "content", "timestamp")
+    kept = store.read().selectExpr("hash", "'store' AS kept_in", "date(NULL) AS archive_day", "content", "timestamp")
+    return kept.union(archive.read().selectExpr("hash", "'archive'", "archive_day", "content", "timestamp"))
 
 
 def document_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

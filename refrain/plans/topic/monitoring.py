@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refrain.reports.topic import arrival_delays, hourly_partition_load, lag_at_commits
+from refrain.reports.topic import arrival_delays, hourly_partition_load, lag_at_commits, retries_by_pause
 from refrain.sources.tables import read_table
 
 
@@ -19,3 +19,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the worst delay with which events reach each partition, per day."""
     return arrival_delays(read_table(spark, data_dir, "topic_records"))
+
+
+def retry_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many producer retries each candidate memory span would catch and miss, to choose one."""
+    return retries_by_pause(read_table(spark, data_dir, "topic_records"))

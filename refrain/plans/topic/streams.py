@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from refrain.endpoint import Endpoint
 from refrain.functions.lists import length_of
 from refrain.functions.text import content_hash
+from refrain.operators.events import decode_records, salvaged
+from refrain.plans.inputs import ordered_replay
 from refrain.reports.topic import archive_summary
 from refrain.schemas import EVENT, EVENT_FIELDS
 from refrain.sinks.topic import publish
-from refrain.sources.replay import Replay
 from refrain.sources.tables import read_table, stream_table, table_source
 from refrain.sources.topic import read_events, read_published, read_records
 from refrain.storage import job_folder
@@ -26,7 +27,8 @@ def topic_source(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     folder = job_folder(spark, "mirror", out_dir)
     records = read_records(spark, table_source(data_dir, "topic_records"))
     with StreamRunner(folder / "progress") as runner:
-        mirror = runner.to_files("mirror", records.select("topic_partition", "topic_offset", "value"), folder / "records")
+        placed_values = records.select("topic_partition", "topic_offset", "value")
+        mirror = runner.to_files("mirror", placed_values, folder / "records")
     return mirror.read()
 
 
@@ -68,12 +70,22 @@ def resume_from_offsets(
 def dedupe_redeliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The topic without the producer's retries. Messages that were really sent twice both stay."""
     folder = job_folder(spark, "retries", out_dir)
-    records = read_table(spark, data_dir, "topic_records").select("record_id", "source_id", "appended_at", "value")
-    replay = Replay.by_day(records, "appended_at", folder / "input")
+    replay = ordered_replay(data_dir, "topic_records", folder, without=["topic_partition", "topic_offset"])
     with StreamRunner(folder / "progress") as runner:
         kept = start_retry_filter(replay.stream(), folder / "records", runner)
         replay.play(runner.drain)
-    return kept.read()
+    return kept.read().select("record_id", "source_id", "appended_at", "value")
+
+
+def salvage_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mend the records that the jobs quarantine for a foreign time format or a missing hash, and republish them."""
+    folder = job_folder(spark, "salvage", out_dir)
+    topic = Endpoint("text", (folder / "topic").path)
+    decoded = decode_records(stream_table(spark, data_dir, "topic_records"))
+    events = salvaged(decoded).select("record_id", "status", *EVENT_FIELDS)
+    with StreamRunner(folder / "progress") as runner:
+        publish(events, topic, runner)
+    return read_published(spark, topic, events.schema)
 
 
 def archive_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from refrain.functions.times import utc_day
 from refrain.operators.events import usable_events
-from refrain.operators.windows import GROUP, TWENTY_SECONDS, Tumbling, first_arrival
-from refrain.plans.inputs import archived_events, daily_events, daily_records
+from refrain.operators.windows import TWENTY_SECONDS, Tumbling, first_arrival
+from refrain.plans.inputs import archived_events, daily_replay
 from refrain.schemas import EVENT_ORDER
 from refrain.sinks.batches import BatchTable
 from refrain.sources.topic import read_events
@@ -21,7 +21,7 @@ def watermark_closed_windows(
 ) -> DataFrame:
     """Emit each message's window once, after waiting ``delay_seconds`` for disordered events."""
     folder = job_folder(spark, "closed-windows", out_dir)
-    replay = daily_events(data_dir, folder, texts=False)
+    replay = daily_replay(data_dir, "message_events", folder, without=["tweet"])
     windows = Tumbling(window_seconds, delay_seconds)
     counted = windows.count(usable_events(replay.stream()), first_arrival("event_time", EVENT_ORDER))
     with StreamRunner(folder / "progress") as runner:
@@ -33,7 +33,7 @@ def watermark_closed_windows(
 def checkpoint_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the windowed aggregation once per day, carrying open windows from run to run in its checkpoint."""
     folder = job_folder(spark, "daily-runs", out_dir)
-    replay = daily_events(data_dir, folder)
+    replay = daily_replay(data_dir, "message_events", folder)
     listed = TWENTY_SECONDS.list_texts(usable_events(replay.stream()), EVENT_ORDER).drop("window_end")
     closed = FileTable((folder / "windows").create(), listed.withColumn("run_day", F.current_date()).schema)
     for day in replay.deliveries():
@@ -42,10 +42,12 @@ def checkpoint_resume(spark: SparkSession, data_dir: str, out_dir: str | None =
     return closed.read()
 
 
-def idle_partition(spark: SparkSession, data_dir: str, out_dir: str | None = None, idle_seconds: float = 5) -> DataFrame:
+def idle_partition(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, idle_seconds: float = 5
+) -> DataFrame:
     """Close windows by the slowest active partition: a lagging one loses nothing, a silent one blocks nothing."""
     folder = job_folder(spark, "partition-clocks", out_dir)
-    replay = daily_records(data_dir, folder)
+    replay = daily_replay(data_dir, "topic_records", folder)
     events = read_events(spark, replay.source).select("tweet_hash", "event_ts", "topic_partition", "appended_at")
     closed = BatchTable(folder / "windows", "tweet_hash string, window_start timestamp, copies bigint, closed_day date")
 
@@ -71,7 +73,7 @@ def repair_late_windows(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _windows_with_late_events(data_dir: str, folder: Folder) -> WindowTables:
-    replay = daily_events(data_dir, folder)
+    replay = daily_replay(data_dir, "message_events", folder)
     with StreamRunner(folder / "progress") as runner:
         tables = start_windows_with_late_events(usable_events(replay.stream()), EVENT_ORDER, folder, runner)
         replay.play(runner.drain)

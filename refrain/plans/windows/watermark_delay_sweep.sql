@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, max(event_ts) OVER (ORDER BY arrived_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    SELECT *,
+           max(event_ts) OVER (ORDER BY arrived_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
     FROM usable_events),
 delays AS (SELECT unnest([0, 1, 5, 20, 60, 600, 3600, 86400])::BIGINT AS delay_seconds),
 losses AS (

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.times import MICROS, micros_between
 from refrain.operators.events import usable_events
-from refrain.operators.ordered import SLICE, max_before, scan_in_order, with_even_slices
+from refrain.operators.groups import aggregate_cases
+from refrain.operators.ordered import max_before, scan_in_order, with_even_slices
 from refrain.operators.windows import TWENTY_SECONDS, Tumbling
 from refrain.schemas import EVENT_ORDER
 
@@ -21,20 +22,16 @@ def losses_by_delay(
 
     How far an event's window was overdue does not depend on the delay, so one pass serves all of them.
     """
-    usable = usable_events(with_even_slices(events, F.unix_micros("arrived_at")))
-    marked = scan_in_order(
-        usable.select("tweet_hash", "event_ts", *EVENT_ORDER, SLICE), [], EVENT_ORDER, high_mark=max_before(F.col("event_ts"))
-    )
+    usable = usable_events(with_even_slices(events, *EVENT_ORDER))
+    marked = scan_in_order(usable, [], EVENT_ORDER, high_mark=max_before(F.col("event_ts")))
     overdue = micros_between(windows.end(), "high_mark")
     groups = windows.count(marked, *[F.count_if(overdue >= delay * MICROS).alias(f"lost_{delay}") for delay in delays])
-
-    def losses(delay: int) -> Column:
-        return F.expr(
-            f"""struct({delay}L AS delay_seconds,
-                       zeroifnull(sum(copies)) AS event_count,
-                       zeroifnull(sum(lost_{delay})) AS lost_events,
-                       count_if(lost_{delay} > 0) AS damaged_groups,
-                       count_if(lost_{delay} = copies) AS lost_groups)"""
-        )
-
-    return groups.agg(F.array(*map(losses, delays)).alias("delays")).select(F.inline("delays"))
+    losses = [
+        f"""{delay}L AS delay_seconds,
+            zeroifnull(sum(copies)) AS event_count,
+            zeroifnull(sum(lost_{delay})) AS lost_events,
+            count_if(lost_{delay} > 0) AS damaged_groups,
+            count_if(lost_{delay} = copies) AS lost_groups"""
+        for delay in delays
+    ]
+    return aggregate_cases(groups, [], losses)

@@ -9,7 +9,7 @@ from refrain.functions.times import MICROS, MINUTE, micros_between, period_numbe
 from refrain.operators.centrality import rank_tags
 from refrain.operators.components import connected_components, node_id
 from refrain.operators.events import with_clean_text, with_markup
-from refrain.operators.groups import with_group_totals
+from refrain.operators.groups import aggregate_cases, with_group_totals
 from refrain.operators.rows import with_costly_column
 from refrain.storage import materialize
 
@@ -21,18 +21,18 @@ def cleaning_pass_effects(lines: DataFrame) -> DataFrame:
     )
     effects = []
     for number, cleaning_pass in enumerate(CLEANING_PASSES, start=1):
-        staged = staged.withColumn("text", cleaning_pass(F.col("text"))).withColumn(f"length_{number}", F.length("text"))
+        text = cleaning_pass(F.col("text"))
+        staged = staged.withColumn("text", text).withColumn(f"length_{number}", F.length("text"))
         # A pass only ever removes, so it changed a text exactly if it shortened it.
         before, after = f"length_{number - 1}", f"length_{number}"
         effects.append(
-            f"""struct({number} AS pass_no,
-                       count(*) AS line_count,
-                       count_if({after} < {before}) AS changed_lines,
-                       count_if({after} = 0 AND {before} > 0) AS emptied_lines,
-                       sum({before} - {after}) AS removed_chars)"""
+            f"""{number} AS pass_no,
+                count(*) AS line_count,
+                count_if({after} < {before}) AS changed_lines,
+                count_if({after} = 0 AND {before} > 0) AS emptied_lines,
+                sum({before} - {after}) AS removed_chars"""
         )
-    per_day = staged.groupBy("received_day").agg(F.array(*map(F.expr, effects)).alias("passes"))
-    return per_day.select("received_day", F.inline("passes"))
+    return aggregate_cases(staged, ["received_day"], effects)
 
 
 def folded_variants(lines: DataFrame) -> DataFrame:

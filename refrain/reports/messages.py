@@ -44,7 +44,9 @@ def alias_groups(events: DataFrame) -> DataFrame:
 def hourly_leaders(events: DataFrame, places: int = 10) -> DataFrame:
     """Each hour's most repeated messages, with their share of that hour's events."""
     hourly = usable_events(events).withColumn("hour_start", period_start("event_ts", HOUR))
-    counts = hourly.groupBy("hour_start", "tweet_hash").agg(first_arrival("tweet", EVENT_ORDER), F.count("*").alias("copies"))
+    counts = hourly.groupBy("hour_start", "tweet_hash").agg(
+        first_arrival("tweet", EVENT_ORDER), F.count("*").alias("copies")
+    )
     leaders = top_per_group(counts, ["hour_start"], [F.desc("copies"), "tweet_hash"], places)
     return leaders.join(hourly.groupBy("hour_start").count(), "hour_start").selectExpr(
         "hour_start", "place", "tweet_hash", "tweet", "copies", "copies / count AS traffic_share"

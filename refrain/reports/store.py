@@ -35,7 +35,9 @@ def compare_with_topic(documents: DataFrame, events: DataFrame, windows: Tumblin
         .agg(F.max("window_start").alias("topic_window"), F.max_by("copies", "window_start").alias("topic_copies"))
     )
     in_store = documents.select(
-        "hash", windows.start(parse_time("timestamp")).alias("stored_window"), length_of("content").alias("stored_copies")
+        "hash",
+        windows.start(parse_time("timestamp")).alias("stored_window"),
+        length_of("content").alias("stored_copies"),
     )
     status = """CASE WHEN stored_copies IS NULL THEN 'missing'
                      WHEN topic_copies IS NULL THEN 'orphan'

@@ -1,11 +1,17 @@
 """Reports for those who run the topic. A partition is far too large for one task, so all work in slices."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.times import HOUR, MICROS, MINUTE, micros_between, period_number, period_start, utc_day
 from refrain.operators.events import accepted, decode_records
+from refrain.operators.groups import aggregate_cases
 from refrain.operators.ordered import SLICE, max_before, previous, scan_in_order, with_even_slices
+from refrain.schemas import RECORD_ORDER
+
+CANDIDATE_RETRY_SECONDS = (1, 10, 60, 600, 3_600, 86_400)
 
 _QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 
@@ -15,7 +21,7 @@ _SKETCH_SIZE = 8_192
 
 def hourly_partition_load(records: DataFrame, idle_seconds: int = 5) -> DataFrame:
     """Per partition and hour: records, bad records, skipped offsets, and silences between neighbours."""
-    decoded = decode_records(with_even_slices(records, F.col("topic_offset")))
+    decoded = decode_records(with_even_slices(records, "topic_offset"))
     narrow = decoded.selectExpr("topic_partition", "topic_offset", "appended_at", "status != 'ok' AS is_bad", SLICE)
     place = ["topic_offset", "appended_at"]
     linked = scan_in_order(narrow, ["topic_partition"], place, before=previous(F.struct(*place)))
@@ -72,6 +78,20 @@ def arrival_delays(records: DataFrame) -> DataFrame:
     return sketched.select("topic_partition", "appended_day", "record_count", *estimates, "max_us")
 
 
+def retries_by_pause(records: DataFrame, limits: Sequence[int] = CANDIDATE_RETRY_SECONDS) -> DataFrame:
+    """For each limit in seconds, how many repeats of a ``source_id`` come within it, and how many later."""
+    identified = records.where("source_id IS NOT NULL").select("source_id", *RECORD_ORDER)
+    sliced = with_even_slices(identified, *RECORD_ORDER)
+    linked = scan_in_order(sliced, ["source_id"], RECORD_ORDER, tried_at=previous(F.col("appended_at")))
+    outcomes = [
+        f"""{limit}L AS retry_seconds,
+            count_if(pause_us <= {limit * MICROS}) AS caught_retries,
+            count_if(pause_us > {limit * MICROS}) AS missed_retries"""
+        for limit in limits
+    ]
+    return aggregate_cases(linked.withColumn("pause_us", micros_between("tried_at", "appended_at")), [], outcomes)
+
+
 def archive_summary(archive: DataFrame) -> DataFrame:
     """What each day and hour of the archive holds."""
     return archive.groupBy("event_day", "event_hour").agg(

@@ -1,9 +1,9 @@
 """Message volume over time, alone and next to the case counters."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from refrain.functions.times import DAY, HOUR, MINUTE, period_number, period_start, plus_seconds
+from refrain.functions.times import DAY, HOUR, MICROS, MINUTE, micros_between, period_number, period_start, plus_seconds
 from refrain.operators.enrich import Snapshots
 from refrain.operators.events import usable_events
 from refrain.operators.windows import TWENTY_SECONDS
@@ -25,13 +25,14 @@ def volume_by_grain(events: DataFrame) -> DataFrame:
     groups = TWENTY_SECONDS.count(usable_events(events), F.expr("count_if(coalesce(tweet, '') = '') AS empties"))
     same_day = Window.partitionBy("tweet_hash", period_number("window_start", DAY)).orderBy("window_start")
     starts = {grain: period_start("window_start", seconds) for grain, seconds in GRAINS.items()}
+    is_new = {grain: F.isnull("seen_at") | (start > F.col("seen_at")) for grain, start in starts.items()}
     windows = (
         groups.withColumn("seen_at", F.lag("window_start").over(same_day))
         .groupBy("window_start")
         .agg(
             F.sum("copies").alias("copies"),
             F.sum("empties").alias("empties"),
-            *[F.count_if(F.isnull("seen_at") | (start > F.col("seen_at"))).alias(grain) for grain, start in starts.items()],
+            *[F.count_if(is_new[grain]).alias(grain) for grain in GRAINS],
         )
     )
     periods = [
@@ -41,14 +42,20 @@ def volume_by_grain(events: DataFrame) -> DataFrame:
     return (
         windows.select("copies", "empties", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")
-        .agg(F.sum("copies").alias("event_count"), F.sum("newcomers").alias("message_count"), F.sum("empties").alias("empty_count"))
+        .agg(
+            F.sum("copies").alias("event_count"),
+            F.sum("newcomers").alias("message_count"),
+            F.sum("empties").alias("empty_count"),
+        )
         .withColumn("repeat_share", F.expr("(event_count - message_count) / event_count"))
     )
 
 
 def hourly_volume_with_counters(events: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Per hour with events: its volume, the total cases and deaths at its end, and their growth within it."""
-    hours = _by_hour(events).agg(F.count("*").alias("event_count"), F.count_distinct("tweet_hash").alias("message_count"))
+    hours = _by_hour(events).agg(
+        F.count("*").alias("event_count"), F.count_distinct("tweet_hash").alias("message_count")
+    )
     opened = snapshots.attach_as_of(hours, "hour_start").selectExpr(
         *hours.columns, "total_cases_count AS cases_before", "total_deaths_count AS deaths_before"
     )
@@ -61,19 +68,36 @@ def hourly_volume_with_counters(events: DataFrame, snapshots: Snapshots) -> Data
     )
 
 
+def hourly_counter_age(events: DataFrame, snapshots: Snapshots, stale_seconds: int = 30 * MINUTE) -> DataFrame:
+    """Per hour, the events whose window ended with no snapshot or a stale one, and the greatest age met."""
+    windows = usable_events(events).groupBy(TWENTY_SECONDS.start().alias("window_start")).count()
+    window_end = TWENTY_SECONDS.end("window_start")
+    aged = snapshots.attach_as_of(windows, window_end).withColumn("age_us", micros_between("snapshot_ts", window_end))
+    return aged.groupBy(period_start("window_start", HOUR).alias("hour_start")).agg(
+        F.sum("count").alias("event_count"),
+        F.expr("sum(if(age_us IS NULL, count, 0)) AS bare_events"),
+        F.expr(f"sum(if(age_us > {stale_seconds * MICROS}, count, 0)) AS stale_events"),
+        F.max("age_us").alias("greatest_age_us"),
+    )
+
+
 def lagged_correlation(hourly: DataFrame, max_lag_hours: int = 6) -> DataFrame:
     """For each shift, Pearson's correlation of ``event_count`` with ``cases_added`` that many hours earlier."""
     hours = materialize(hourly.select("hour_start", "event_count", "cases_added"))
     lags = F.explode(F.sequence(F.lit(-max_lag_hours), F.lit(max_lag_hours))).alias("lag_hours")
     growth = hours.where("cases_added IS NOT NULL").select("hour_start", "cases_added", lags)
     shifted = growth.withColumn("hour_start", plus_seconds("hour_start", F.col("lag_hours") * HOUR))
+    pairs = shifted.join(hours.drop("cases_added"), "hour_start").selectExpr(
+        "lag_hours", "event_count AS x", "cases_added AS y"
+    )
+    # A row without values keeps each lag in the result, even one that has no pairs.
+    padded = pairs.unionByName(hours.sparkSession.range(1).select(lags), allowMissingColumns=True)
     # Spark's own corr fails on a constant side instead of giving null.
-    coefficient = """if(min(event_count) < max(event_count) AND min(cases_added) < max(cases_added),
-                        try_divide(covar_pop(event_count, cases_added), stddev_pop(event_count) * stddev_pop(cases_added)),
-                        NULL) AS correlation"""
-    paired = shifted.join(hours.drop("cases_added"), "hour_start").groupBy("lag_hours").agg(F.count("*").alias("pairs"), F.expr(coefficient))
-    every_lag = hours.sparkSession.range(1).select(lags)
-    return every_lag.join(paired, "lag_hours", "left").selectExpr("lag_hours", "zeroifnull(pairs) AS pair_count", "correlation")
+    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    return padded.groupBy("lag_hours").agg(
+        F.count("x").alias("pair_count"),
+        F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS correlation"),
+    )
 
 
 def hourly_sketches(events: DataFrame) -> DataFrame:
@@ -91,5 +115,5 @@ def estimate_distinct_messages(sketches: DataFrame, period_seconds: int) -> Data
     )
 
 
-def _by_hour(events: DataFrame):
+def _by_hour(events: DataFrame) -> GroupedData:
     return usable_events(events).groupBy(period_start("event_ts", HOUR).alias("hour_start"))

@@ -61,8 +61,9 @@ class BatchTable:
 
     def publish(self, rows: DataFrame, name: str) -> None:
         """Write ``rows`` out of sight, then show them under the batch ``name``."""
-        unfinished = self.folder.unfinished()
-        rows = rows.select(*self.schema.names).to(self.schema)
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.folder.path} lack the columns {sorted(missing)}")
+        unfinished, rows = self.folder.unfinished(), rows.to(self.schema)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.save(unfinished.path, self.file_format, partitionBy=self.partition_by)

@@ -46,6 +46,10 @@ def publish_once(rows: DataFrame, identity: str, topic: Endpoint, runner: Stream
     def publish_new(batch: DataFrame, token: str) -> None:
         with cached(batch.distinct()) as distinct:
             new = published.absent(distinct, before=token)
-            run_together(runner.spark, lambda: values.append(to_values(new), token), lambda: published.upsert(new, token))
+            run_together(
+                runner.spark,
+                lambda: values.append(to_values(new), token),
+                lambda: published.upsert(new, token),
+            )
 
     runner.each_batch("publish-once", rows, publish_new)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from refrain.operators.ordered import SLICE, with_even_slices
 from refrain.storage import Folder
 
 _DELIVERY = "delivery"
+_ROWS_PER_DELIVERY = 2_000_000_000
 
 # Small row groups let many tasks share a delivery that is made of only a few files.
 _ROW_GROUP_BYTES = 2 * 2**20
@@ -31,7 +33,8 @@ class Replay:
         self._schema = numbered.drop(_DELIVERY).schema
         if not self._waiting.exists():
             unfinished = folder.unfinished()
-            numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(_DELIVERY).parquet(unfinished.path)
+            writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.parquet(unfinished.path, partitionBy=_DELIVERY)
             unfinished.publish_as(self._waiting)
 
     @classmethod
@@ -40,9 +43,10 @@ class Replay:
         return cls(rows, period_number(time, DAY), folder)
 
     @classmethod
-    def by_sequence(cls, rows: DataFrame, number: str, folder: Folder, deliveries: int = 3) -> Replay:
-        """Deliveries of similar size, in ascending order of the column ``number``."""
-        return cls(with_even_slices(rows, F.col(number), deliveries), F.col(SLICE), folder)
+    def in_order(cls, rows: DataFrame, column: str, folder: Folder) -> Replay:
+        """Two or more deliveries of similar and bounded size, in ascending order of a time or a number."""
+        deliveries = max(2, math.ceil(rows.count() / _ROWS_PER_DELIVERY))
+        return cls(with_even_slices(rows, column, count=deliveries), F.col(SLICE), folder)
 
     @property
     def source(self) -> Endpoint:

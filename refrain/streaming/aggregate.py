@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from refrain.operators.documents import STORED_NAMES, to_documents
 from refrain.operators.events import accepted, decode_records, rejected
-from refrain.operators.windows import TWENTY_SECONDS, Tumbling
+from refrain.operators.windows import TWENTY_SECONDS, Tumbling, in_latest_window, spell_out_copies
 from refrain.schemas import DOCUMENT
 from refrain.session import run_together
 from refrain.sinks.batches import BatchTable
 from refrain.sinks.keyed import KeyedTable
 from refrain.sinks.store import Store
 from refrain.sources.snapshots import SnapshotFeed
-from refrain.storage import Folder
+from refrain.storage import Folder, cached
 from refrain.streaming.gate import WindowGate
 from refrain.streaming.runner import StreamRunner
 
@@ -53,11 +53,14 @@ def start_aggregate(
     decoded = decode_records(records, options.strict)
 
     def summarize(events: DataFrame) -> DataFrame:
-        return windows.repeat_texts(events) if options.content_hashes else windows.list_texts(events, order)
+        return windows.count_texts(events) if options.content_hashes else windows.list_texts(events, order)
 
     def save(results: DataFrame, token: str) -> None:
-        documents = to_documents(snapshots.current().attach_newest(results), "window_end")
-        store.upsert(documents, token, order=["window_end"])
+        with cached(results):
+            if results.count():
+                latest = in_latest_window(results)
+                listed = spell_out_copies(latest) if options.content_hashes else latest
+                store.upsert(to_documents(snapshots.current().attach_newest(listed)), token)
 
     if options.idle_seconds is None:
         runner.each_batch("aggregate", summarize(accepted(decoded)), save)

@@ -33,7 +33,9 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return last.select("group_name", "topic_partition", "next_offset")
 
 
-def take_over(records: DataFrame, commits: DataFrame, group: str, folder: Folder, start: str = "committed") -> FileTable:
+def take_over(
+    records: DataFrame, commits: DataFrame, group: str, folder: Folder, start: str = "committed"
+) -> FileTable:
     """Decode a stream of records into a table, from where a consumer ``group`` stopped, and save how far it got.
 
     With ``start`` at ``earliest`` the group's commits are ignored. Positions saved by an earlier run always

@@ -6,7 +6,7 @@ slowest active partition instead, and hands late events over.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.times import MICROS
@@ -35,7 +35,7 @@ class WindowGate:
         """Give ``on_closed`` the events of the windows that each micro-batch closes, as a plain table.
 
         Their ``closed_at`` is the stream's own time then: the last append or, without partitions, the newest
-        event. ``on_late`` gets the events whose window had closed before, with ``window_end`` and the
+        event. ``on_late`` gets the events whose window had closed before, with their ``window_end`` and the
         ``watermark_ts`` that they missed.
         """
         events = events.withColumn("window_end", self.windows.end())
@@ -44,33 +44,46 @@ class WindowGate:
 
         def route(batch: DataFrame, token: str) -> None:
             clocks.append(self._advance(clocks.read_last(before=token), batch), token)
-            marks = clocks.read_last().selectExpr("max(previous_us)", "max(watermark_us)", "max(heard_us)").first()
-            previous, watermark, now = (F.timestamp_micros(F.lit(mark).cast("bigint")) for mark in marks)
-            late, closed = ((F.col("window_end") <= mark).eqNullSafe(True) for mark in (previous, watermark))
-
-            on_time = batch.where(~late).unionByName(waiting.read_last(before=token))
-            writes = [
-                lambda: on_closed(on_time.where(closed).drop("window_end").withColumn("closed_at", now), token),
-                lambda: waiting.append(on_time.where(~closed), token),
-            ]
-            if on_late:
-                writes.append(lambda: on_late(batch.where(late).withColumn("watermark_ts", previous), token))
-            run_together(runner.spark, *writes)
+            previous, watermark, now = _readings(clocks.read_last(), "previous_us", "watermark_us", "heard_us")
+
+            late = batch.where(_closed_by(previous)).withColumn("watermark_ts", previous)
+            on_time = batch.where(~_closed_by(previous)).unionByName(waiting.read_last(before=token))
+            closing = on_time.where(_closed_by(watermark)).drop("window_end").withColumn("closed_at", now)
+            run_together(
+                runner.spark,
+                lambda: on_closed(closing, token),
+                lambda: waiting.append(on_time.where(~_closed_by(watermark)), token),
+                lambda: on_late and on_late(late, token),
+            )
 
         runner.each_batch("gate", events, route, reused=True)
 
     def _advance(self, clocks: DataFrame, batch: DataFrame) -> DataFrame:
         """The clocks after ``batch``: one row per topic partition, each with the old and new watermark."""
         lane, heard = ("0L", "event_ts") if self.idle_seconds is None else ("topic_partition", "appended_at")
-        idle_us, delay_us = int((self.idle_seconds or 0) * MICROS), self.windows.delay_seconds * MICROS
+        ticks = batch.selectExpr(
+            f"{lane} AS lane", "unix_micros(event_ts) AS newest_us", f"unix_micros({heard}) AS heard_us"
+        )
         lanes = (
-            batch.selectExpr(f"{lane} AS lane", "unix_micros(event_ts) AS newest_us", f"unix_micros({heard}) AS heard_us")
-            .unionByName(clocks, allowMissingColumns=True)
+            ticks.unionByName(clocks, allowMissingColumns=True)
             .groupBy("lane")
             .agg(*[F.max(name).alias(name) for name in ("newest_us", "heard_us", "watermark_us")])
         )
         judged = lanes.selectExpr(
-            "*", "max(watermark_us) OVER () AS previous_us", f"heard_us >= max(heard_us) OVER () - {idle_us} AS active"
+            "*",
+            "max(watermark_us) OVER () AS previous_us",
+            f"heard_us >= max(heard_us) OVER () - {int((self.idle_seconds or 0) * MICROS)} AS active",
         )
-        slowest = f"min(if(active, newest_us, NULL)) OVER () - {delay_us}"
+        slowest = f"min(if(active, newest_us, NULL)) OVER () - {self.windows.delay_seconds * MICROS}"
         return judged.withColumn("watermark_us", F.expr(f"greatest(previous_us, {slowest})"))
+
+
+def _readings(clocks: DataFrame, *columns: str) -> list[Column]:
+    """The greatest value of each column, as a constant instant."""
+    values = clocks.select(*map(F.max, columns)).first()
+    return [F.timestamp_micros(F.lit(value).cast("bigint")) for value in values]
+
+
+def _closed_by(watermark: Column) -> Column:
+    """Whether an event's window is closed. While there is no watermark, none is."""
+    return (F.col("window_end") <= watermark).eqNullSafe(True)

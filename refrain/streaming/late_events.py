@@ -48,7 +48,7 @@ def repair_history(
     Whole groups are replaced rather than extended, so repairing again changes nothing.
     """
     damaged = windows.count(tables.late.read()).select(*GROUP, F.col("copies").alias("late_copies"))
-    affected = events.withColumn("window_start", windows.start()).join(damaged, list(GROUP)).drop("window_start")
+    affected = events.withColumn("window_start", windows.start()).join(damaged, list(GROUP))
     tables.history.upsert(windows.list_texts(affected, order, F.max("late_copies").alias("late_copies")))
     emitted = (length_of("tweets") - F.col("late_copies")).alias("emitted_copies")
     return tables.history.read().where("late_copies > 0").select(*GROUP, "tweets", "event_time", emitted, "late_copies")

@@ -67,4 +67,4 @@ def _changes(pieces: DataFrame, stored: DataFrame, gap_seconds: int) -> DataFram
         )
     )
     keys = F.explode(F.array_union(F.array("session_ts"), "stored_keys"))
-    return merged.where("changed").withColumn("first_ts", keys).withColumn("superseded", F.expr("first_ts != session_ts"))
+    return merged.where("changed").withColumn("first_ts", keys).selectExpr("*", "first_ts != session_ts AS superseded")

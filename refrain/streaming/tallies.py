@@ -19,7 +19,8 @@ def start_sliding_repeats(
     events: DataFrame, folder: Folder, runner: StreamRunner, seconds: int = 60, step_seconds: int = 20
 ) -> KeyedTable:
     """Keep the sliding windows in which a message came more than once."""
-    return _keep_current("sliding", sliding_counts(events, seconds, step_seconds).where("copies > 1"), GROUP, folder, runner)
+    repeats = sliding_counts(events, seconds, step_seconds).where("copies > 1")
+    return _keep_current("sliding", repeats, GROUP, folder, runner)
 
 
 def start_totals(events: DataFrame, order: Sequence[str], folder: Folder, runner: StreamRunner) -> KeyedTable:
@@ -50,7 +51,12 @@ def start_burst_alerts(
 
 
 def _keep_current(
-    name: str, updates: DataFrame, keys: Sequence[str], folder: Folder, runner: StreamRunner, remove: Column | bool = False
+    name: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    folder: Folder,
+    runner: StreamRunner,
+    remove: Column | bool = False,
 ) -> KeyedTable:
     table = KeyedTable(folder, updates.schema, keys)
     runner.each_batch(name, updates, lambda batch, token: table.upsert(batch, token, remove=remove), mode="update")

@@ -37,22 +37,29 @@ def start_trending_hashtags(lines: DataFrame, folder: Folder, runner: StreamRunn
         "line_id", period_start("received_at", HOUR).alias("hour_start"), hashtags(F.col("value")).alias("hashtags")
     )
 
-    def rank(batch: DataFrame, token: str) -> None:
-        with cached(batch.distinct()) as distinct, cached(counted_lines.absent(distinct, before=token)) as new:
+    def rerank(changed: DataFrame, token: str) -> None:
+        leaders = ranking.matching(changed, ["hour_start"], before=token).drop("place")
+        contenders = changed.unionByName(leaders).groupBy(*counts.keys).agg(F.max("line_count").alias("line_count"))
+        ranking.upsert(top_per_group(contenders, ["hour_start"], [F.desc("line_count"), "hashtag"], places), token)
+
+    def count(batch: DataFrame, token: str) -> None:
+        with cached(batch.distinct()) as distinct:
+            new = counted_lines.absent(distinct, before=token)
             uses = new.selectExpr("hour_start", "explode(hashtags) AS hashtag", "1L AS line_count")
             with cached(_add_up(uses, counts, token, "line_count")) as changed:
                 counts.upsert(changed, token)
-                leaders = ranking.matching(changed, ["hour_start"], before=token).drop("place")
-                field = changed.unionByName(leaders).groupBy(*counts.keys).agg(F.max("line_count").alias("line_count"))
-                best = top_per_group(field, ["hour_start"], [F.desc("line_count"), "hashtag"], places)
-                run_together(runner.spark, lambda: ranking.upsert(best, token), lambda: counted_lines.upsert(new, token))
+                run_together(runner.spark, lambda: rerank(changed, token), lambda: counted_lines.upsert(new, token))
 
-    runner.each_batch("hashtags", tagged, rank)
+    runner.each_batch("hashtags", tagged, count)
     return ranking
 
 
 def start_term_watch(
-    events: DataFrame, snapshots: SnapshotFeed, folder: Folder, runner: StreamRunner, terms: Sequence[str] = HEALTH_TERMS
+    events: DataFrame,
+    snapshots: SnapshotFeed,
+    folder: Folder,
+    runner: StreamRunner,
+    terms: Sequence[str] = HEALTH_TERMS,
 ) -> KeyedTable:
     """Keep how many events and distinct messages mention each term per hour, next to the new cases by then."""
     results = KeyedTable(folder, _TERM_COUNTS, ["hour_start", "term"])

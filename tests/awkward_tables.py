@@ -13,12 +13,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from refrain.schemas import COUNTER_COLUMNS, TABLES, as_struct
+from refrain.schemas import COUNTER_COLUMNS, EVENT_FIELDS, TABLES, as_struct
 
 MIDNIGHT = datetime(2024, 2, 28, tzinfo=UTC)
 
-HASHES = ["hot"] * 6 + ["a", "A", "a ", "", "-1", "10", "9", "é", "é", "～", "😷"]
-TEXTS = ["mask", "mask", "MASK up", "fevers", "_fever", "anti-fever", "𝐀mask", "masK", "vacciné", "", None, "ß"]
+HASHES = ["hot"] * 6 + ["a", "A", "a ", "", "-1", "10", "9", "é", "e\u0301", "～", "😷"]
+TEXTS = ["mask", "mask", "MASK up", "fevers", "_fever", "anti-fever", "𝐀mask", "mas\u212a", "vaccine\u0301", "", None]
 BAD_TIMES = [
     None,
     "",
@@ -30,23 +30,30 @@ BAD_TIMES = [
     " 2024-02-28 00:00:00",
     "2024-02-28 00:00:00.",
     "2024-02-28 00:00:00.1234567",
+    "2024-02-28T01:30:00.5+01:30",
+    "1709078400001",
     "0000-01-01 00:00:00",
     "２０２４-02-28 00:00:00",
 ]
 ANCIENT_TIMES = ["0001-01-02 00:00:00", "1582-10-10 12:00:00.5", "1969-12-31 23:59:59.999999", "1970-01-01 00:00:00"]
 LINE_PARTS = [
-    *["RT:", "RT: ", "aRT:", "𝐀RT:", "²RT:", "éRT:", "R#T:", '"', "\n", "\r", "\r\n", "﻿", "\\"],
-    *[" ", " ", " ", " ", " ", "\x1f", "\x85", "​", "word", "other", "😷"],
+    *["RT:", "RT: ", "aRT:", "𝐀RT:", "²RT:", "e\u0301RT:", "R#T:", '"', "\n", "\r", "\r\n", "\ufeff", "\\"],
+    *[" ", " ", " ", "\u00a0", "\u2028", "\x1f", "\x85", "\u200b", "word", "other", "😷"],
     *["#tag ", "#Tag", "#b#c ", "#ΟΔΟΣ ", "#İz ", "#_1 ", "#", "#😷", "#ａ ", "#𝐚 "],
-    *["http://a.example/1 ", "https://WWW.A.example:80?x ", "www.b.example#f ", "http:///x ", "http ", "awww ", "HTTP://x"],
+    *["http://a.example/1 ", "https://WWW.A.example:80?x ", "www.b.example#f "],
+    *["http:///x ", "http ", "awww ", "HTTP://x"],
 ]
 BAD_VALUES = [
     *[None, "", " ", "null", "7", '"text"', "[]", "{}", "{", "{'tweet_hash':'a'}", '{"tweet_hash":NaN}'],
-    *['{"tweet_hash":"a",}', '{"tweet_hash":"a"} x', '{"tweet_hash":"a"}]', '{"tweet_hash":"a"},{}', '[{"tweet_hash":"a"}]'],
-    *['{"tweet_hash":"a\tb"}', '{"tweet":"\\q,"tweet_hash":"a"}', '{"Tweet_Hash":"a"}', '{"tweet_hash":"a","tweet_hash":null}'],
+    *['{"tweet_hash":"a",}', '{"tweet_hash":"a"} x', '{"tweet_hash":"a"}]', '{"tweet_hash":"a"},{}'],
+    *['[{"tweet_hash":"a"}]', '{"tweet_hash":"a\tb"}', '{"tweet":"\\q,"tweet_hash":"a"}'],
+    *['{"Tweet_Hash":"a"}', '{"tweet_hash":"a","tweet_hash":null}'],
     '{"tweet_hash":"b","tweet_hash":12345678901234567,"tweet":{"x": [1, true]},"event_time":"2024-02-28 00:00:01"}',
 ]
-ODD_COUNTERS = [None, 12.9, -12.9, 1e3, 1e30, 2**63 - 1, 2**63, "+12", " 7 ", "-0", "7\t", "1,234", "12.9", "", True, [1]]
+ODD_COUNTERS = [
+    *[None, 12.9, -12.9, 1e3, 1e30, 2**63 - 1, 2**63],
+    *["+12", " 7 ", "-0", "7\t", "1,234", "12.9", "", True, [1]],
+]
 
 
 def write_tables(folder: Path, files: int = 1, **tables: list[tuple]) -> str:
@@ -105,8 +112,8 @@ class AwkwardRows:
     def instant(self) -> datetime:
         """Mostly on or a microsecond beside a window boundary near one of three midnights."""
         seconds = self.pick([-1200, -620, -600, -300, -80, -60, -40, -20, -5, 0, 0, 20, 40, 100, 600, 3600])
-        offset = timedelta(days=self.pick([0, 1, 2]), seconds=seconds, microseconds=self.pick([0, 0, 0, -1, 1, 7_500_000]))
-        return MIDNIGHT + offset
+        micros = self.pick([0, 0, 0, -1, 1, 7_500_000])
+        return MIDNIGHT + timedelta(days=self.pick([0, 1, 2]), seconds=seconds, microseconds=micros)
 
     def time_text(self, near: datetime) -> str | None:
         chance = self.random.random()
@@ -129,7 +136,7 @@ class AwkwardRows:
 
     def record(self, number: int) -> tuple:
         at = self.instant()
-        value = json.dumps(dict(zip(("tweet_hash", "tweet", "event_time"), self.event(at))), ensure_ascii=number % 2 == 0)
+        value = json.dumps(dict(zip(EVENT_FIELDS, self.event(at))), ensure_ascii=number % 2 == 0)
         value = BAD_VALUES[number] if number < len(BAD_VALUES) else value
         source_id = self.pick([None, 1, self.pick(range(60)), self.pick(range(60)), 1000 + number])
         return number, self.pick([0, 0, 1, 2]), number * 7 % 1201, at, source_id, value

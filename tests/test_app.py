@@ -49,7 +49,8 @@ def command_line(spark, monkeypatch):
 
 def test_environment_overrides_base_key_by_key():
     settings = load_settings("dev", {"aggregate": {"delay_seconds": 9}})
-    assert (settings.aggregate.window_seconds, settings.aggregate.idle_seconds, settings.aggregate.delay_seconds) == (20, 5, 9)
+    options = settings.aggregate
+    assert (options.window_seconds, options.idle_seconds, options.delay_seconds) == (20, 5, 9)
     assert (settings.topic.format, load_settings().topic.format) == ("kafka", "text")
 
 
@@ -127,7 +128,8 @@ def test_aggregate_job_can_wait_for_a_lagging_partition(spark, folder, tmp_path,
         jobs.drain()
     stored = document_store(spark, settings).read().select("hash", "content", "timestamp")
     assert rows_of(stored) == [("slow", ("2", "4"), time_text(2))]
-    assert rows_of(spark.read.parquet(f"{settings.work_dir}/quarantine").select("record_id", "status")) == [(3, "no_hash")]
+    quarantined = spark.read.parquet(f"{settings.work_dir}/quarantine")
+    assert rows_of(quarantined.select("record_id", "status")) == [(3, "no_hash")]
 
 
 def test_strict_aggregate_job_fails_on_a_bad_record(spark, folder, sources):

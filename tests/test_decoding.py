@@ -30,7 +30,12 @@ def test_times_become_whole_milliseconds(spark):
 
 
 def test_time_texts_survive_clock_changes_and_old_calendars(spark):
-    texts = ["2024-03-10 02:30:00.000000", "2024-11-03 04:00:00.000001", "1969-12-31 23:59:59.999999", "1582-10-10 00:00:00.100000"]
+    texts = [
+        "2024-03-10 02:30:00.000000",
+        "2024-11-03 04:00:00.000001",
+        "1969-12-31 23:59:59.999999",
+        "1582-10-10 00:00:00.100000",
+    ]
     check(spark, lambda value: format_time(parse_time(value)), dict(zip(texts, texts)))
 
 
@@ -43,7 +48,8 @@ def test_record_statuses(spark):
         '{"tweet_hash":"h","event_time":"yesterday"}': ("bad_time", "h", None),
         '{"Tweet_hash":"h","tweet":"t"}': ("no_hash", None, "t"),
         "{}": ("no_hash", None, None),
-        **dict.fromkeys([f"{{{good}", f"{{{good}}} x", f"{{{good}}},{{}}", f"[{{{good}}}]", "null", "", None], ("bad_json", None, None)),
+        **dict.fromkeys([f"{{{good}", f"{{{good}}} x", f"{{{good}}},{{}}"], ("bad_json", None, None)),
+        **dict.fromkeys([f"[{{{good}}}]", "null", "", None], ("bad_json", None, None)),
     }
     decoded = decode_records(spark.createDataFrame([(value,) for value in cases], "value string"))
     assert {row.value: (row.status, row.tweet_hash, row.tweet) for row in decoded.collect()} == cases
@@ -66,7 +72,8 @@ def test_counter_conversion(spark):
         return json.dumps(dict.fromkeys(COUNTER_COLUMNS, 1)).removesuffix("1}") + last + "}"
 
     accepted = {"12.9": 12, "-12.9": -12, "1e3": 1000, '"+12"': 12, '" 7 "': 7, "null": None, str(2**63 - 1): 2**63 - 1}
-    refused = ['"1,234"', '"12.9"', '""', '"NaN"', "NaN", '"7\\n"', "true", "[1]", "{}", str(2**63), "9.223372036854775808e18"]
+    too_large = [str(2**63), "9.223372036854775808e18"]
+    refused = ['"1,234"', '"12.9"', '""', '"NaN"', "NaN", '"7\\n"', "true", "[1]", "{}", *too_large]
     cases = {record(sent): [1] * 7 + [value] for sent, value in accepted.items()}
     check(spark, parse_counters, cases | dict.fromkeys([*map(record, refused), '{"TotalCases":1}', None]))
 
@@ -89,5 +96,6 @@ def test_strict_mode_fails_on_bad_input_only(spark, awkward_data, empty_data, jo
 def test_bad_records_are_quarantined_with_value_and_status(spark, awkward_data, tmp_path, job):
     job(spark, awkward_data, str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("record_id", "value", "status")
-    bad = "SELECT record_id, value, status FROM decoded_records JOIN topic_records USING (record_id) WHERE status != 'ok'"
+    bad = """SELECT record_id, value, status FROM decoded_records JOIN topic_records USING (record_id)
+             WHERE status != 'ok'"""
     assert rows_of(quarantined) == sql_rows(awkward_data, bad)

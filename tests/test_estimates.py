@@ -69,7 +69,9 @@ def test_heavy_hitter_summary_stays_small_across_restarts(spark, folder, tmp_pat
 
 def test_store_membership(spark, data):
     exact = sql_rows(
-        data, "SELECT tweet_hash, count(*), tweet_hash IN (SELECT hash FROM stored_documents) FROM usable_events GROUP BY 1"
+        data,
+        """SELECT tweet_hash, count(*), tweet_hash IN (SELECT hash FROM stored_documents)
+           FROM usable_events GROUP BY tweet_hash""",
     )
     found = rows_of(plans.approx_store_membership(spark, data))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
@@ -83,5 +85,6 @@ def test_key_filter_is_small_and_rarely_wrong(spark, folder):
     saved = BatchTable(folder, KEY_FILTER)
     saved.append(build_key_filter(keys.where("stored"), "key"))
     assert sum(file.stat().st_size for file in Path(folder.path).rglob("*") if file.is_file()) <= 3 * 200_000
-    accepted = dict(probe_key_filter(keys, "key", saved.read(), "maybe").where("maybe").groupBy("stored").count().collect())
+    probed = probe_key_filter(keys, "key", saved.read(), "maybe")
+    accepted = dict(probed.where("maybe").groupBy("stored").count().collect())
     assert accepted[True] == 200_000 and accepted[False] <= 0.005 * 200_000

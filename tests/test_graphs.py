@@ -37,7 +37,8 @@ def test_long_chain_needs_few_levels(spark, monkeypatch):
 
 
 def rank_by_hand(tag_sets, iterations):
-    weights = Counter(pair for _, pair in {(message, pair) for message, tags in tag_sets for pair in permutations(tags, 2)})
+    pairs = {(message, pair) for message, tags in tag_sets for pair in permutations(tags, 2)}
+    weights = Counter(pair for _, pair in pairs)
     strengths = Counter()
     for (tag, _), weight in weights.items():
         strengths[tag] += weight
@@ -61,4 +62,5 @@ def test_relays_give_the_same_ranks_as_pairs(spark, short_set):
 def test_line_with_very_many_tags_is_not_expanded_into_pairs(spark):
     tags = sorted(f"t{n}" for n in range(30_000))
     ranked = rank_tags(spark.createDataFrame([("spam", tags)], "message string, tags array<string>"), 2)
-    assert tuple(ranked.select(F.count("*"), F.min("strength"), F.sum("score")).first()) == (30_000, 29_999, pytest.approx(1))
+    summary = ranked.select(F.count("*"), F.min("strength"), F.sum("score")).first()
+    assert tuple(summary) == (30_000, 29_999, pytest.approx(1))

@@ -22,12 +22,13 @@ def test_sliced_scan_equals_one_pass_per_key(spark, slices):
         earlier = [row for row in rows if row[0] == key and row[1] < position]
         later = [row[1] for row in rows if row[0] == key and row[1] > position]
         best = max((row[2] for row in earlier if row[2] is not None), default=None)
-        expected.append((key, position, len(earlier), best, earlier[-1][1] if earlier else None, min(later, default=None)))
+        before = earlier[-1][1] if earlier else None
+        expected.append((key, position, len(earlier), best, before, min(later, default=None)))
 
     position = F.col("position")
     table = spark.createDataFrame(rng.sample(rows, len(rows)), "key string, position bigint, value int")
     scanned = ordered.scan_in_order(
-        ordered.with_even_slices(table, position, slices),
+        ordered.with_even_slices(table, "position", count=slices),
         ["key"],
         ["position"],
         earlier=ordered.count_before(),
@@ -38,10 +39,11 @@ def test_sliced_scan_equals_one_pass_per_key(spark, slices):
     assert rows_of(scanned.drop("value")) == sorted(expected)
 
 
-def test_slices_are_even_despite_outliers(spark):
-    rows = spark.range(10_000).selectExpr("if(id = 0, 9000000000000000000, id) AS position")
-    sizes = ordered.with_even_slices(rows, F.col("position"), 20).groupBy(ordered.SLICE).count()
-    assert sizes.select(F.max("count")).first()[0] <= 800
+def test_slices_are_even_and_ordered_despite_outliers_and_ties(spark):
+    position = "CASE WHEN id = 1 THEN 9000000000000000000 WHEN id % 3 = 0 THEN 5000 ELSE id END AS position"
+    sliced = ordered.with_even_slices(spark.range(10_000).selectExpr(position, "id"), "position", "id", count=20)
+    slices = [row[2] for row in rows_of(sliced)]
+    assert slices == sorted(slices) and max(Counter(slices).values()) <= 800
 
 
 def test_group_totals_reach_every_row(spark):

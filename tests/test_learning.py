@@ -18,7 +18,7 @@ from tests.comparing import rows_of, sql_rows
 
 NOON = CUTOFF.replace(tzinfo=None) + timedelta(hours=12)
 WINDOWS = """SELECT tweet_hash, window_start, count(*),
-                    coalesce(lead(window_start) OVER (PARTITION BY tweet_hash ORDER BY window_start) = window_end, false)
+                    (lead(window_start) OVER (PARTITION BY tweet_hash ORDER BY window_start) = window_end) IS TRUE
              FROM usable_events GROUP BY tweet_hash, window_start, window_end"""
 HOURS = "SELECT date_trunc('hour', event_ts), count(*) FROM usable_events GROUP BY ALL"
 

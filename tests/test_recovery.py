@@ -65,11 +65,17 @@ IGNORE_CUTS = [
     "suppress_repeats",
     "topic_exactly_once",
     "trending_hashtags",
+    "upsert_composite_key",
+    "upsert_sink",
     "watch_term_counts",
     "window_history_upsert",
 ]
 
 
+def in_equal_parts(rows, column, folder):
+    return Replay(rows, F.ntile(5).over(Window.orderBy(column, rows.columns[0])), folder)
+
+
 @pytest.fixture(scope="module")
 def after_crashes(spark, awkward_data, tmp_path_factory):
     """Each table's second write goes through and then kills its job, which is started again until it finishes."""
@@ -94,6 +100,7 @@ def after_crashes(spark, awkward_data, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchTable, "publish", publish_and_crash)
+        patch.setattr(Replay, "in_order", in_equal_parts)
         patch.setattr(tables, "BACKLOG_BATCH_BYTES", 1)
         return side_by_side(spark, WRITE_IN_STEPS, run)
 
@@ -117,14 +124,12 @@ def after_second_run(spark, awkward_data, tmp_path_factory):
 @pytest.fixture(scope="module")
 def after_other_cuts(spark, awkward_data):
     """Ordered streams are cut into equal parts, also between rows of one instant, and the others file by file."""
-
-    def in_equal_parts(rows, time, folder):
-        return Replay(rows, F.ntile(5).over(Window.orderBy(time, rows.columns[0])), folder)
-
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Replay, "by_day", in_equal_parts)
+        patch.setattr(Replay, "in_order", in_equal_parts)
         patch.setattr(tables, "BACKLOG_BATCH_BYTES", 1)
-        return side_by_side(spark, IGNORE_CUTS, lambda session, job: getattr(plans, job)(session, awkward_data).toArrow())
+        return side_by_side(
+            spark, IGNORE_CUTS, lambda session, job: getattr(plans, job)(session, awkward_data).toArrow()
+        )
 
 
 @pytest.mark.parametrize("job", WRITE_IN_STEPS)

@@ -36,7 +36,7 @@ def test_failed_write_stays_invisible(spark, folder, pairs):
     table = BatchTable(folder, PAIR)
     table.append(pairs(("a", 1)))
     with pytest.raises(PySparkException):
-        table.append(spark.range(0, 100, 1, 4).selectExpr("'b' AS k", "if(id < 99, id, raise_error('lost')) AS v"), "try")
+        table.append(spark.range(100).selectExpr("'b' AS k", "if(id < 99, id, raise_error('lost')) AS v"), "try")
     assert rows_of(spark.read.parquet(folder.path).select("k", "v")) == [("a", 1)]
     table.append(pairs(("b", 2)), "try")
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]

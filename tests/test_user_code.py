@@ -29,7 +29,8 @@ def test_sources_and_sinks_take_typed_mappings(spark, folder, tmp_path):
     inbox = Inbox(spark, tmp_path / "lines", TABLES["raw_lines"])
     inbox.add((1, 1, at(0), "a=1"), (2, 1, at(0), "a=2"))
     split = python_function(lambda line: tuple(line.split("=")), "k string, v string")
-    pairs = read_lines(spark, Endpoint("parquet", str(inbox.folder)), lambda lines: split(lines["value"]), "k string, v int")
+    source = Endpoint("parquet", str(inbox.folder))
+    pairs = read_lines(spark, source, lambda lines: split(lines["value"]), "k string, v int")
     store = KeyedTable(folder / "store", "name string, doubled bigint", ["name"])
 
     def double(rows):
@@ -93,7 +94,9 @@ def test_accumulator_sees_a_stream_in_arrival_order(spark, folder, tmp_path):
     inbox = Inbox(spark, tmp_path / "events", "tweet_hash string, n int, tweet string, event_ts timestamp")
     words = []
     with StreamRunner(folder / "progress") as runner:
-        WindowGate().start(inbox.stream, lambda closed, _: words.extend(rows_of(accumulate_windows(closed, spelling, ["n"]))), runner)
+        WindowGate().start(
+            inbox.stream, lambda closed, _: words.extend(rows_of(accumulate_windows(closed, spelling, ["n"]))), runner
+        )
         inbox.add(("h", 2, "a", at(1)), ("h", 1, "c", at(9)))
         runner.drain()
         inbox.add(("h", 3, "t", at(0)), ("h", 4, "s", at(20)))
