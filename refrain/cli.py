@@ -97,8 +97,8 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list(_options: argparse.Namespace) -> None:
-    for name in plans.__all__:
-        print(f"{name:26}{inspect.getdoc(getattr(plans, name)).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(getattr(plans, name)).splitlines()[0] for name in plans.__all__}
+    print("\n".join(f"{name:26}{summary}" for name, summary in summaries.items()))
 
 
 def _settings(options: argparse.Namespace) -> Settings:

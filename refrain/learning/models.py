@@ -11,9 +11,8 @@ def save_model(model: PipelineModel, folder: Folder) -> None:
     """Save the model as the folder's next version. Earlier versions stay."""
     versions = folder.names(_PREFIX)
     number = int(versions[-1].removeprefix(_PREFIX)) + 1 if versions else 1
-    unfinished = folder.unfinished()
-    model.save(unfinished.path)
-    unfinished.publish_as(folder / f"{_PREFIX}{number:06d}")
+    with folder.building(f"{_PREFIX}{number:06d}") as version:
+        model.save(version.path)
 
 
 def load_model(folder: Folder) -> PipelineModel:

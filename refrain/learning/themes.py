@@ -5,11 +5,13 @@ directions in which the most common words occur together (latent semantic analys
 Those clusters then teach a naive Bayes model the rest of the vocabulary, and that model assigns the themes.
 """
 
+import math
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, PCA, CountVectorizer, Normalizer, VectorSlicer
+from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer, VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,11 @@ from refrain.functions.text import clean
 from refrain.functions.times import HOUR, period_start, plus_seconds
 from refrain.operators.enrich import Snapshots
 from refrain.operators.events import usable_events
+from refrain.session import shuffle_partitions
 from refrain.storage import cached
 
 _WORD = r"[\p{L}\p{M}]{2,}"
-_VOCABULARY = 50_000
+_VOCABULARY = 30_000
 _CORE_VOCABULARY = 512
 
 # A word says something about themes if it is in at least this many messages, and at most this share of them.
@@ -40,26 +43,18 @@ def fit_theme_model(messages: DataFrame, themes: int = 16, seed: int = 1) -> Pip
 
     Gives ``None`` if the messages share too few words to have themes.
     """
-    with cached(_with_words(messages.select("message").distinct().sortWithinPartitions("message"))) as texts:
-        most_messages = max(_FEWEST_MESSAGES, int(texts.count() * _GREATEST_SHARE))
-        vectorizer = CountVectorizer(
-            inputCol="words", outputCol="bag", vocabSize=_VOCABULARY, minDF=_FEWEST_MESSAGES, maxDF=most_messages
-        ).fit(texts)
-        vocabulary_size = vectorizer.transform(texts).schema["bag"].metadata["ml_attr"]["num_attrs"]
-        if vocabulary_size < 2:
+    # A fixed layout of the rows makes the seeded clustering repeatable.
+    spread = messages.select("message").repartition(shuffle_partitions(messages.sparkSession), "message")
+    with cached(_with_words(spread.distinct().sortWithinPartitions("message"))) as texts:
+        rarity = _telling_words(texts)
+        if len(rarity) < 2:
             return None
-        core_size = min(_CORE_VOCABULARY, vocabulary_size)
-        clustering = [
-            VectorSlicer(inputCol="bag", outputCol="core", indices=list(range(core_size))),
-            IDF(inputCol="core", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="unit"),
-            PCA(k=min(themes, core_size), inputCol="unit", outputCol="projected"),
-            Normalizer(inputCol="projected", outputCol="features"),
-            KMeans(k=themes, seed=seed, maxIter=12, predictionCol="label"),
-        ]
-        with cached(vectorizer.transform(texts).where(_has_known_words()).select("bag")) as bags:
-            clustered = Pipeline(stages=clustering).fit(bags).transform(bags)
-            return PipelineModel([vectorizer, NaiveBayes(featuresCol="bag", smoothing=0.1).fit(clustered)])
+        vectorizer = CountVectorizerModel.from_vocabulary(list(rarity), inputCol="words", outputCol="bag")
+        bags = vectorizer.transform(texts).where(_has_known_words())
+        with cached(_project(bags, list(rarity.values())[:_CORE_VOCABULARY], themes)) as points:
+            clusters = KMeans(k=themes, seed=seed, maxIter=12, predictionCol="label").fit(points)
+            classifier = NaiveBayes(featuresCol="bag", smoothing=0.1, rawPredictionCol="", probabilityCol="")
+            return PipelineModel([vectorizer, classifier.fit(clusters.transform(points))])
 
 
 def with_theme(messages: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -89,6 +84,27 @@ def hourly_theme_volume(themed: DataFrame, snapshots: Snapshots) -> DataFrame:
     return enriched.select(*volume.columns, "total_cases_count", "new_cases_count")
 
 
+def _telling_words(texts: DataFrame) -> dict[str, float]:
+    """The vocabulary, most common word first, with each word's inverse document frequency."""
+    total = texts.count()
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    telling = counts.where(F.col("count").between(_FEWEST_MESSAGES, max(_FEWEST_MESSAGES, total * _GREATEST_SHARE)))
+    vocabulary = telling.orderBy(F.desc("count"), "word").take(_VOCABULARY)
+    return {word: math.log1p(total / count) for word, count in vocabulary}
+
+
+def _project(bags: DataFrame, core_weights: list[float], dimensions: int) -> DataFrame:
+    """Each ``bag`` with ``features``, its direction among the principal components of the core words."""
+    stages = [
+        VectorSlicer(inputCol="bag", outputCol="core", indices=list(range(len(core_weights)))),
+        ElementwiseProduct(inputCol="core", outputCol="weighted", scalingVec=core_weights),
+        Normalizer(inputCol="weighted", outputCol="unit"),
+        PCA(inputCol="unit", outputCol="projected", k=min(dimensions, len(core_weights))),
+        Normalizer(inputCol="projected", outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(bags).transform(bags).select("bag", "features")
+
+
 def _with_words(messages: DataFrame) -> DataFrame:
     return messages.withColumn("words", F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(_WORD), 0)))
 

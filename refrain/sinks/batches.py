@@ -19,8 +19,8 @@ class BatchTable:
 
     A write goes to a hidden folder and is renamed when it is complete, so readers never see half of it.
     The token names the write: repeating it does nothing, and reading ``before`` it shows the table as that
-    write found it. Together these make a retried micro-batch harmless. Nothing is ever overwritten or
-    removed. A table has one writer at a time.
+    write found it. Together these make a retried micro-batch harmless. Nothing is ever overwritten.
+    A table has one writer at a time.
     """
 
     def __init__(self, folder: Folder, schema: Schema, partition_by: Sequence[str] = (), file_format: str = "parquet"):
@@ -28,6 +28,7 @@ class BatchTable:
         self.schema = as_struct(schema).toNullable()
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self._written: dict[str, Folder] = {}
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add the table's columns of ``rows``, unless a write with this ``token`` is already there."""
@@ -42,7 +43,7 @@ class BatchTable:
         return self.load(self.batches(before)).drop(BATCH)
 
     def read_last(self, before: str | None = None) -> DataFrame:
-        """The rows of the last write only, for state that each micro-batch hands to the next."""
+        """The rows of the last write only."""
         return self.load(self.batches(before)[-1:]).drop(BATCH)
 
     def batches(self, before: str | None = None) -> list[str]:
@@ -63,11 +64,26 @@ class BatchTable:
         """Write ``rows`` out of sight, then show them under the batch ``name``."""
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"rows for {self.folder.path} lack the columns {sorted(missing)}")
-        unfinished, rows = self.folder.unfinished(), rows.to(self.schema)
+        rows = rows.to(self.schema)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.save(unfinished.path, self.file_format, partitionBy=self.partition_by)
-        unfinished.publish_as(self.folder / f"{BATCH}={name}")
+        with self.folder.building(f"{BATCH}={name}") as batch:
+            rows.write.save(batch.path, self.file_format, partitionBy=self.partition_by)
+        self._written[name] = batch
+
+    def discard(self, batches: Sequence[str]) -> None:
+        """Remove those of the named batches that this very object wrote. Those of earlier runs stay."""
+        for name in batches:
+            if name in self._written:
+                self._written.pop(name).discard()
+
+
+class HandOver(BatchTable):
+    """Rows that each micro-batch hands to the next. Only the last two writes matter, the older for a retry."""
+
+    def append(self, rows: DataFrame, token: str | None = None) -> None:
+        super().append(rows, token)
+        self.discard(self.batches()[:-2])
 
 
 def _token_of(batch: str) -> str:

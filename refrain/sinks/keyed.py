@@ -102,27 +102,27 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """The folders that no read or retry needs any more, oldest first, for a retention job to remove."""
-        batches = self._log.batches()
-        needed = len(_from_last_compaction(batches[:-1])) + 1
-        return [f"{self.folder.path}/{BATCH}={name}" for name in batches[:-needed]]
+        return [f"{self.folder.path}/{BATCH}={name}" for name in self._superseded()]
 
     def declare(self, name: str, recreate: bool = False) -> None:
         """Make the table queryable by ``name`` in SQL. Every query sees the writes finished by then.
 
         An existing declaration is kept unless ``recreate`` is set, which never touches the rows.
         """
-        spark = self.folder.spark
         check_supported(self.schema)
         if self.is_new():
-            self.upsert(no_rows(spark, self.schema))
-        spark.sql(
+            self.upsert(no_rows(self.folder.spark, self.schema))
+        create = "CREATE OR REPLACE VIEW" if recreate else "CREATE VIEW IF NOT EXISTS"
+        files = quoted("parquet", self.folder.uri)
+        self.folder.spark.sql(
             f"""
-            {"CREATE OR REPLACE VIEW" if recreate else "CREATE VIEW IF NOT EXISTS"} {quoted(*name.split("."))} AS
+            {create} {quoted(*name.split("."))} AS
             SELECT {", ".join(map(quoted, self.schema.names))}
             FROM (
                 SELECT *, row_number() OVER (
                     PARTITION BY {", ".join(map(quoted, self.keys))} ORDER BY {BATCH} DESC) AS _recency
-                FROM {quoted("parquet", self.folder.uri)})
+                FROM {files}
+                WHERE {BATCH} >= (SELECT coalesce(max({BATCH}), '') FROM {files} WHERE {BATCH} LIKE '%{_COMPACTED}'))
             WHERE _recency = 1 AND NOT {_REMOVED}
             """
         )
@@ -130,10 +130,23 @@ class KeyedTable:
     def _live(self, before: str | None = None) -> list[str]:
         return _from_last_compaction(self._log.batches(before))
 
+    def _superseded(self) -> list[str]:
+        batches = self._log.batches()
+        needed = len(_from_last_compaction(batches[:-1])) + 1
+        return batches[:-needed]
+
     def _present(self, versions: DataFrame) -> DataFrame:
         return versions.where(f"NOT {_REMOVED}").select(*self.schema.names)
 
 
+class KeyedState(KeyedTable):
+    """A keyed table that only its own stream reads, and which can therefore drop what it has compacted."""
+
+    def compact(self) -> None:
+        super().compact()
+        self._log.discard(self._superseded())
+
+
 def _from_last_compaction(batches: list[str]) -> list[str]:
     start = max((place for place, name in enumerate(batches) if name.endswith(_COMPACTED)), default=0)
     return batches[start:]

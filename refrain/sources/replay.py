@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from refrain.endpoint import Endpoint
 from refrain.functions.times import DAY, period_number
 from refrain.operators.ordered import SLICE, with_even_slices
+from refrain.session import default_options
 from refrain.storage import Folder
 
 _DELIVERY = "delivery"
@@ -18,6 +19,7 @@ _ROWS_PER_DELIVERY = 2_000_000_000
 
 # Small row groups let many tasks share a delivery that is made of only a few files.
 _ROW_GROUP_BYTES = 2 * 2**20
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 class Replay:
@@ -32,10 +34,8 @@ class Replay:
         numbered = rows.withColumn(_DELIVERY, delivery).drop(SLICE)
         self._schema = numbered.drop(_DELIVERY).schema
         if not self._waiting.exists():
-            unfinished = folder.unfinished()
-            writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-            writer.parquet(unfinished.path, partitionBy=_DELIVERY)
-            unfinished.publish_as(self._waiting)
+            with folder.building("waiting") as cut, default_options(folder.spark, _WRITE_WITHOUT_SORTING):
+                numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(cut.path, partitionBy=_DELIVERY)
 
     @classmethod
     def by_day(cls, rows: DataFrame, time: str, folder: Folder) -> Replay:
@@ -80,7 +80,7 @@ class Replay:
 
     def _land(self, number: int) -> None:
         name = f"{_DELIVERY}={number}"
-        (self._waiting / name).publish_as(self._landed / name)
+        (self._waiting / name).move_to(self._landed / name)
 
 
 def _numbers(folder: Folder) -> list[int]:

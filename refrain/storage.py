@@ -19,6 +19,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._made_here = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -37,7 +38,7 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    @cached_property
+    @property
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._location).toString()
@@ -54,19 +55,35 @@ class Folder:
         if not self.exists():
             return []
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        if not len(paths):
+            return []
         # Fetched as one text, "{path,path}", because every call into the JVM is slow.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-        names = f",{listing}".split(f",{self.uri}/")[1:]
+        names = f",{listing}".split(f",{paths[0].getParent()}/")[1:]
         return sorted(name for name in names if name.startswith(prefix))
 
-    def unfinished(self) -> Folder:
-        """A new subfolder that readers ignore, to be written and then published."""
-        return self / "_unfinished" / uuid.uuid4().hex
+    @contextmanager
+    def building(self, name: str) -> Iterator[Folder]:
+        """Give a hidden folder to write to, and rename it to the subfolder ``name`` if the block succeeds.
+
+        Readers see all of it or nothing. Afterwards the given object stands for the finished subfolder.
+        """
+        built = self / "_unfinished" / uuid.uuid4().hex
+        built._made_here = True
+        yield built
+        built.move_to(self / name)
 
-    def publish_as(self, target: Folder) -> None:
-        """Give this finished folder its public name, so that readers see all of it or nothing."""
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder in one step. It never replaces an existing one."""
         if target.exists() or not self._files.rename(self._location, target._location):
-            raise OSError(f"cannot publish {self.path} as {target.path}")
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+        self.path, self._location = target.path, target._location
+
+    def discard(self) -> None:
+        """Remove a folder that ``building`` made in this run. Any other folder is refused."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._files.delete(self._location, True)
 
     @classmethod
     def shared(cls, spark: SparkSession) -> Folder:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from refrain.operators.documents import STORED_NAMES, to_documents
 from refrain.operators.events import accepted, decode_records, rejected
+from refrain.operators.groups import last_per_key
 from refrain.operators.windows import TWENTY_SECONDS, Tumbling, in_latest_window, spell_out_copies
 from refrain.schemas import DOCUMENT
 from refrain.session import run_together
@@ -55,12 +56,15 @@ def start_aggregate(
     def summarize(events: DataFrame) -> DataFrame:
         return windows.count_texts(events) if options.content_hashes else windows.list_texts(events, order)
 
+    def latest(results: DataFrame) -> DataFrame:
+        if options.content_hashes:
+            return spell_out_copies(last_per_key(results, ["tweet_hash"], ["window_start"]))
+        return in_latest_window(results)
+
     def save(results: DataFrame, token: str) -> None:
         with cached(results):
             if results.count():
-                latest = in_latest_window(results)
-                listed = spell_out_copies(latest) if options.content_hashes else latest
-                store.upsert(to_documents(snapshots.current().attach_newest(listed)), token)
+                store.upsert(to_documents(snapshots.current().attach_newest(latest(results))), token)
 
     if options.idle_seconds is None:
         runner.each_batch("aggregate", summarize(accepted(decoded)), save)

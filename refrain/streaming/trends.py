@@ -11,7 +11,7 @@ from refrain.functions.times import HOUR, period_start, plus_seconds
 from refrain.operators.groups import top_per_group
 from refrain.operators.sketches import FREQUENT_ITEMS, add_to_frequent_items
 from refrain.session import run_together
-from refrain.sinks.batches import BatchTable
+from refrain.sinks.batches import HandOver
 from refrain.sinks.keyed import KeyedTable
 from refrain.sources.snapshots import SnapshotFeed
 from refrain.storage import Folder, cached
@@ -84,12 +84,12 @@ def start_term_watch(
     return results
 
 
-def start_heavy_hitters(events: DataFrame, folder: Folder, runner: StreamRunner, capacity: int = 2_000) -> BatchTable:
+def start_heavy_hitters(events: DataFrame, folder: Folder, runner: StreamRunner, capacity: int = 2_000) -> HandOver:
     """Keep a summary of at most ``capacity`` hashes, in which no count is short by over 1/capacity of all events.
 
     The table's last write is the current summary; ``sketches.frequent_items`` reads it.
     """
-    summaries = BatchTable(folder, FREQUENT_ITEMS)
+    summaries = HandOver(folder, FREQUENT_ITEMS)
 
     def absorb(batch: DataFrame, token: str) -> None:
         summaries.append(add_to_frequent_items(batch, summaries.read_last(before=token), capacity), token)

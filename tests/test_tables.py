@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from refrain import plans, storage
 from refrain.endpoint import Endpoint
 from refrain.schemas import DOCUMENT, TABLES
-from refrain.sinks.batches import BatchTable
+from refrain.sinks.batches import BatchTable, HandOver
 from refrain.sinks.catalog import declare_external_table, table_name_for
-from refrain.sinks.keyed import KeyedTable
+from refrain.sinks.keyed import KeyedState, KeyedTable
 from refrain.sinks.store import open_store
 from tests.comparing import rows_of, sql_rows
 
@@ -68,6 +68,24 @@ def test_compaction_keeps_rows_and_the_last_retry(folder, pairs):
     assert not any(f"{path}/" in file for path in table.superseded() for file in needed)
 
 
+def test_state_tables_remove_only_their_own_old_writes(folder, pairs):
+    HandOver(folder / "carried", PAIR).append(pairs(("earlier run", 0)), "old")
+    carried, keyed = HandOver(folder / "carried", PAIR), KeyedState(folder / "keyed", PAIR, ["k"], compact_after=1)
+    for number in range(4):
+        carried.append(pairs(("a", number)), f"batch{number}")
+        keyed.upsert(pairs((f"k{number % 3}", number)), f"batch{number}")
+    assert [name.partition("-")[2] for name in carried.batches()] == ["old", "batch2", "batch3"]
+    assert len(keyed.folder.names("write_batch=")) == 3
+    assert rows_of(keyed.read(before="batch3")) == [("k0", 0), ("k1", 1), ("k2", 2)]
+    with pytest.raises(PermissionError):
+        carried.folder.discard()
+
+
+def test_rows_must_have_all_columns(folder, pairs):
+    with pytest.raises(ValueError, match="lack the columns"):
+        BatchTable(folder, PAIR).append(pairs(("a", 1)).drop("v"))
+
+
 def test_declared_store_shows_later_upserts(spark, folder, pairs):
     table, name = KeyedTable(folder, PAIR, ["k"]), table_name_for(folder, "pairs")
     table.declare(name)
