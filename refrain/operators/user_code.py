@@ -3,6 +3,7 @@
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, chain, groupby
 from typing import Any, Protocol
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from refrain.operators.ordered import SLICE, with_even_slices
 from refrain.operators.windows import GROUP, TWENTY_SECONDS, Tumbling
 from refrain.schemas import Schema, as_struct
 
@@ -109,6 +111,8 @@ class Accumulator:
 
     ``start`` makes a state, a tuple of ``state_type``. ``add`` takes the state and an event, a named tuple
     of the ``inputs``, and returns the next state. ``finish`` maps the final states to ``result_type``.
+    ``merge`` joins the states of two consecutive runs of events. If it is given, a large group is folded in
+    slices by many tasks.
     """
 
     inputs: Sequence[str]
@@ -117,6 +121,7 @@ class Accumulator:
     start: Callable[[], tuple]
     add: Callable[[tuple, Any], tuple]
     finish: RecordMapping
+    merge: Callable[[tuple, tuple], tuple] | None = None
 
 
 def accumulate_windows(
@@ -126,15 +131,22 @@ def accumulate_windows(
 
     An aggregate that does not depend on order is cheaper as a column passed to ``Tumbling.aggregate``.
     """
+    state_type = as_struct(accumulator.state_type)
+    state_size = len(state_type)
 
     def fold(group: Iterator[tuple]) -> Iterator[tuple]:
-        state = accumulator.start()
-        for event in group:
-            state = accumulator.add(state, event)
-        yield state
-
-    placed = events.withColumn("window_us", F.unix_micros(windows.start()))
-    states = walk_groups(placed, ["tweet_hash", "window_us"], order, accumulator.inputs, fold, accumulator.state_type)
+        yield reduce(accumulator.add, group, accumulator.start())
+
+    def merge(slices: Iterator[tuple]) -> Iterator[tuple]:
+        yield reduce(accumulator.merge, (row[-state_size:] for row in slices))
+
+    keys, placed = ["tweet_hash", "window_us"], events.withColumn("window_us", F.unix_micros(windows.start()))
+    if accumulator.merge is None:
+        states = walk_groups(placed, keys, order, accumulator.inputs, fold, state_type)
+    else:
+        sliced = with_even_slices(placed, *order[:2])
+        partial_states = walk_groups(sliced, [*keys, SLICE], order, accumulator.inputs, fold, state_type)
+        states = walk_groups(partial_states, keys, [SLICE], state_type.names, merge, state_type)
     states = states.withColumn("window_start", F.timestamp_micros("window_us"))
     return states.select(*GROUP, *_typed(accumulator.finish(states), accumulator.result_type))
 

@@ -42,15 +42,20 @@ class Tumbling:
 
         Events that already have their ``window_start`` keep it, and with it the partitioning of an earlier join.
         """
-        keys = [*by, "window_start" if "window_start" in events.columns else self.start().alias("window_start")]
-        if events.isStreaming:
-            # Spark's watermark starts in 1970 and would drop older events even from the first batch.
-            clock = F.greatest("event_ts", F.timestamp_seconds(F.lit(0)))
-            events = events.withColumn("_clock", clock).withWatermark("_clock", f"{self.delay_seconds} seconds")
-            keys.append(F.window("_clock", f"{self.seconds} seconds"))
-        grouped = events.groupBy(*keys).agg(*measures).drop("window")
+        if "window_start" not in events.columns:
+            events = self._place(events)
+        grouped = events.groupBy(*by, *_window_keys(events)).agg(*measures).drop("window")
         return grouped.withColumn("window_end", plus_seconds("window_start", self.seconds))
 
+    def once_each(self, events: DataFrame, identity: str) -> DataFrame:
+        """Keep one event per window and value of ``identity``, and all events that have none.
+
+        A stream forgets a window's identities when it closes, since any further copy is late anyway.
+        """
+        placed = self._place(events)
+        identified = placed.where(F.isnotnull(identity)).dropDuplicates([identity, *_window_keys(placed)])
+        return identified.unionByName(placed.where(F.isnull(identity)))
+
     def count(self, events: DataFrame, *measures: Column) -> DataFrame:
         """One row per hash and window with its number of ``copies``, and any further aggregates."""
         return self.aggregate(events, F.count("*").alias("copies"), *measures)
@@ -68,10 +73,26 @@ class Tumbling:
         earliest = format_time(F.min("event_ts")).alias("event_time")
         return self.aggregate(events, F.count("*").alias("copies"), earliest, by=("tweet_hash", "tweet"))
 
+    def _place(self, events: DataFrame) -> DataFrame:
+        placed = events.withColumn("window_start", self.start())
+        if not events.isStreaming:
+            return placed
+        # Spark's watermark starts in 1970 and would drop older events even from the first batch.
+        return (
+            placed.withColumn("_clock", F.greatest("event_ts", F.timestamp_seconds(F.lit(0))))
+            .withWatermark("_clock", f"{self.delay_seconds} seconds")
+            .withColumn("window", F.window("_clock", f"{self.seconds} seconds"))
+        )
+
 
 TWENTY_SECONDS = Tumbling()
 
 
+def _window_keys(events: DataFrame) -> list[str]:
+    """A stream's state is also keyed by Spark's own ``window``, by which the watermark clears it."""
+    return ["window_start", "window"] if events.isStreaming else ["window_start"]
+
+
 def first_arrival(column: str, order: Sequence[str]) -> Column:
     """The aggregate that keeps ``column`` of the group's first row in ``order``, even if it is null."""
     return F.min_by(column, F.struct(*order)).alias(column)

@@ -32,15 +32,13 @@ def publish(
     runner.start("publish", values.writeStream.format(topic.format).options(**topic.options), topic.path)
 
 
-def publish_once(rows: DataFrame, identity: str, topic: Endpoint, runner: StreamRunner) -> None:
+def publish_once(rows: DataFrame, identity: str, topic: Folder, runner: StreamRunner) -> None:
     """Publish one row per value of the column ``identity``, however far apart its copies come.
 
     The published identities are kept in a table, of which a micro-batch reads only the range that it
     covers. Each micro-batch appears in the topic whole and once, also when it is retried.
     """
-    if topic.format != "text":
-        raise ValueError(f"a {topic.format} topic cannot take a whole micro-batch in one step; use a folder")
-    values = BatchTable(Folder(runner.spark, topic.path).create(), "value string", file_format="text")
+    values = BatchTable(topic.create(), "value string", file_format="text")
     published = runner.keyed_state("published", rows.select(identity).schema, [identity])
 
     def publish_new(batch: DataFrame, token: str) -> None:

@@ -25,15 +25,20 @@ from refrain.streaming.runner import StreamRunner
 class AggregateOptions:
     """How the aggregate job groups events.
 
-    ``idle_seconds`` closes windows by the slowest active partition instead of the newest event.
-    ``content_hashes`` promises that the collect job made the events, so that equal hashes mean equal texts and
-    an open window can keep a count instead of a list. ``strict`` fails on a bad record instead of setting it aside.
+    Attributes:
+        window_seconds: The length of a window.
+        delay_seconds: How long a window waits for disordered events.
+        idle_seconds: If set, windows close by the slowest partition heard from within this time.
+        content_hashes: The collect job made the events, so an open window can keep a count instead of a list.
+        identity: If set, the JSON field by which repeated deliveries of one event are counted once.
+        strict: Fail on a bad record instead of setting it aside.
     """
 
     window_seconds: int = 20
     delay_seconds: int = 0
     idle_seconds: float | None = None
     content_hashes: bool = False
+    identity: str | None = None
     strict: bool = False
 
 
@@ -51,9 +56,13 @@ def start_aggregate(
     ``order`` names the columns that give the records' arrival order. Bad records go to ``quarantine``.
     """
     windows = Tumbling(options.window_seconds, options.delay_seconds)
+    if options.identity:
+        records = records.withColumn("identity", F.get_json_object("value", f"$['{options.identity}']"))
     decoded = decode_records(records, options.strict)
 
     def summarize(events: DataFrame) -> DataFrame:
+        if options.identity:
+            events = windows.once_each(events, "identity")
         return windows.count_texts(events) if options.content_hashes else windows.list_texts(events, order)
 
     def latest(results: DataFrame) -> DataFrame:

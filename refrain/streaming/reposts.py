@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrain.functions.times import MICROS, MINUTE, micros_between, period_number, plus_seconds
+from refrain.functions.times import MICROS, MINUTE, micros_between, plus_seconds
 from refrain.operators.events import with_markup
 from refrain.operators.groups import last_per_key
-from refrain.operators.ordered import SLICE, max_before, scan_in_order
+from refrain.operators.ordered import max_before, scan_in_order, with_even_slices
 from refrain.session import run_together
 from refrain.sinks.keyed import KeyedTable
 from refrain.storage import Folder, cached
 from refrain.streaming.runner import StreamRunner
 
 _MATCH = "line_id bigint, tweet_hash string, origin_line_id bigint, delay_us bigint"
-_SLICE_SECONDS = 20
 
 
 def start_repost_matching(
@@ -42,7 +41,7 @@ def match_reposts(postings: DataFrame, look_back_seconds: int) -> DataFrame:
     The latest posting is carried along the message's timeline, so no pairs are formed.
     """
     plain = F.when(~F.col("is_repost"), F.struct("received_at", "line_id"))
-    sliced = postings.withColumn(SLICE, period_number("received_at", _SLICE_SECONDS))
+    sliced = with_even_slices(postings, "received_at")
     scanned = scan_in_order(sliced, ["tweet_hash"], ["received_at", "is_repost"], origin=max_before(plain))
     delay = micros_between("origin.received_at", "received_at")
     in_reach = delay <= look_back_seconds * MICROS

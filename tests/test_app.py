@@ -105,12 +105,21 @@ def test_plain_lines_get_the_wall_clock_and_are_read_once(spark, folder, tmp_pat
     assert all(began <= datetime.fromisoformat(f"{event.event_time}Z") <= datetime.now(UTC) for event in events)
 
 
-def test_exactly_once_is_refused_where_it_cannot_hold(spark, folder, sources):
-    once = {"exactly_once": True}
+def test_exactly_once_needs_line_ids(spark, folder):
+    settings = folder_settings(folder, lines=Endpoint("text", folder.path), collect={"exactly_once": True})
     with pytest.raises(ValueError, match="line_id"):
-        drain(spark, folder_settings(folder, lines=Endpoint("text", folder.path), collect=once), "collect")
-    with pytest.raises(ValueError, match="kafka topic"):
-        drain(spark, folder_settings(folder, topic=Endpoint("kafka"), collect=once, **sources), "collect")
+        drain(spark, settings, "collect")
+
+
+def test_aggregate_job_counts_a_redelivered_id_once(spark, folder, sources):
+    settings = folder_settings(folder, aggregate={"identity": "line_id"}, **sources)
+    topic = Path((folder / "topic").create().path)
+    for number, events in enumerate([[(1, 9), (None, 9), (None, 9)], [(1, 9), (2, 3)], [(2, 3), (3, 20)], [(1, 9)]]):
+        values = [{"line_id": line, "tweet_hash": "h", "event_time": time_text(second)} for line, second in events]
+        (topic / f"{number}.txt").write_text("\n".join(map(json.dumps, values)))
+        drain(spark, settings, "aggregate")
+    stored = document_store(spark, settings).read().selectExpr("size(content)", "timestamp")
+    assert rows_of(stored) == [(4, time_text(3))]
 
 
 def test_aggregate_job_can_wait_for_a_lagging_partition(spark, folder, tmp_path, sources):

@@ -1,5 +1,6 @@
 import json
 import unicodedata
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -18,6 +19,15 @@ from tests.awkward_tables import write_tables
 from tests.comparing import rows_of, sql_rows
 from tests.helpers import Inbox, at, seen_at
 
+SPELLING = Accumulator(
+    inputs=["tweet"],
+    state_type="letters array<string>",
+    result_type="word string",
+    start=lambda: ([],),
+    add=lambda state, event: (state[0] + [event.tweet],),
+    finish=lambda states: {"word": F.array_join(states["letters"], "")},
+)
+
 
 def test_mapping_needs_both_function_and_schema(spark):
     rows = spark.range(1)
@@ -82,20 +92,20 @@ def test_service_client_is_opened_and_closed_once_per_task(spark):
     assert (opened.value, closed.value) == (2, 2)
 
 
-def test_accumulator_sees_a_stream_in_arrival_order(spark, folder, tmp_path):
-    spelling = Accumulator(
-        inputs=["tweet"],
-        state_type="letters array<string>",
-        result_type="word string",
-        start=lambda: ([],),
-        add=lambda state, event: (state[0] + [event.tweet],),
-        finish=lambda states: {"word": F.array_join(states["letters"], "")},
+def test_accumulator_with_merge_folds_one_large_group_in_order(spark):
+    events = spark.range(3_000).selectExpr(
+        "'h' AS tweet_hash", "id div 2000 AS arrival", "id", "string(id) AS tweet", "timestamp_seconds(0) AS event_ts"
     )
+    sliced = replace(SPELLING, merge=lambda left, right: (left[0] + right[0],))
+    assert accumulate_windows(events, sliced, ["arrival", "id"]).first().word == "".join(map(str, range(3_000)))
+
+
+def test_accumulator_sees_a_stream_in_arrival_order(spark, folder, tmp_path):
     inbox = Inbox(spark, tmp_path / "events", "tweet_hash string, n int, tweet string, event_ts timestamp")
     words = []
     with StreamRunner(folder / "progress") as runner:
         WindowGate().start(
-            inbox.stream, lambda closed, _: words.extend(rows_of(accumulate_windows(closed, spelling, ["n"]))), runner
+            inbox.stream, lambda closed, _: words.extend(rows_of(accumulate_windows(closed, SPELLING, ["n"]))), runner
         )
         inbox.add(("h", 2, "a", at(1)), ("h", 1, "c", at(9)))
         runner.drain()
