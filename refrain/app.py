@@ -10,7 +10,7 @@ from refrain.schemas import DOCUMENT
 from refrain.settings import Settings
 from refrain.sinks.store import Store, open_store
 from refrain.sources.lines import read_lines
-from refrain.sources.snapshots import SnapshotFeed
+from refrain.sources.snapshots import open_snapshots
 from refrain.sources.topic import arrival_order, read_records
 from refrain.storage import Folder
 from refrain.streaming.aggregate import start_aggregate
@@ -65,7 +65,7 @@ def _start_aggregate(settings: Settings, work: Folder, runner: StreamRunner) ->
     start_aggregate(
         read_records(runner.spark, settings.topic),
         arrival_order(settings.topic),
-        SnapshotFeed(runner.spark, settings.snapshots),
+        open_snapshots(runner.spark, settings.snapshots),
         store,
         work / "quarantine",
         runner,

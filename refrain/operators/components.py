@@ -22,7 +22,7 @@ def node_id(kind: str, value: Column | str) -> Column:
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Give every ``node`` of the edges ``(a, b)`` a ``component``, which is one node of that component.
 
-    Each task contracts bounded chunks of edges to stars around their smallest nodes. A node that ends up
+    Each task shrinks bounded chunks of edges to stars around their smallest nodes. A node that ends up
     in several stars ties their centres together, and those ties are the next, smaller graph: it has fewer
     nodes and never more edges. With ids in random order, as ``node_id`` makes them, even a long chain
     shrinks by a constant factor per level. Any split of the edges is valid, so a hub's edges may be
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     levels = []
     while True:
         chunks = edges.select("a", "b").hint("rebalance", "b")
-        stars = materialize(chunks.mapInArrow(partial(_contract, edges_per_chunk), "node binary, centre binary"))
+        stars = materialize(chunks.mapInArrow(partial(_shrink_to_stars, edges_per_chunk), "node binary, centre binary"))
         parents = stars.groupBy("node").agg(F.min("centre").alias("parent"))
         levels.append(parents)
         ties = stars.join(parents, "node").where("centre != parent")
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
-def _contract(edges_per_chunk: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shrink_to_stars(edges_per_chunk: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches, edges_per_chunk):
         ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks)
         nodes = ends.unique().sort()

@@ -46,6 +46,13 @@ def with_group_totals(
     return salted.join(combined, [key, "_salt"]).drop("_salt")
 
 
+def in_shared_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not null and occurs in another row too."""
+    shared = rows.groupBy(key).count().where("count > 1").select(key)
+    # Adaptive execution splits a skewed join only if both sides come straight from a shuffle of their own.
+    return rows.join(shared.hint("rebalance"), key, "left_semi")
+
+
 def aggregate_cases(rows: DataFrame, keys: Sequence[str], cases: Sequence[str]) -> DataFrame:
     """One row per group and case, from a single pass. Each case is a SQL list of like-named aggregates."""
     results = F.array(*[F.expr(f"struct({case})") for case in cases])

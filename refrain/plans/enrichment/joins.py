@@ -13,7 +13,7 @@ from refrain.plans.inputs import archived_events, daily_replay, landed_snapshots
 from refrain.reports.volume import hourly_counter_age
 from refrain.schemas import COUNTERS, SNAPSHOT
 from refrain.sinks.batches import BatchTable
-from refrain.sources.snapshots import SnapshotFeed
+from refrain.sources.snapshots import open_snapshots
 from refrain.sources.tables import read_table
 from refrain.storage import job_folder
 from refrain.streaming.runner import StreamRunner
@@ -35,13 +35,13 @@ def enrich_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     folder = job_folder(spark, "enrich", out_dir)
     events = daily_replay(data_dir, "message_events", folder, without=["tweet"])
     overviews = daily_replay(data_dir, "stat_snapshots", folder)
-    snapshots = SnapshotFeed(spark, overviews.source)
+    snapshots = open_snapshots(spark, overviews.source)
     enriched = BatchTable(folder / "windows", f"tweet_hash string, window_start timestamp, copies bigint, {SNAPSHOT}")
 
     def save(closed: DataFrame, token: str) -> None:
         enriched.append(snapshots.current().attach_newest(closed), token)
 
-    with StreamRunner(folder / "progress") as runner:
+    with events, StreamRunner(folder / "progress") as runner:
         runner.each_batch("windows", TWENTY_SECONDS.count(usable_events(events.stream())), save)
         events.play(runner.drain, alongside=overviews)
     return enriched.read()

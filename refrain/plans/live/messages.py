@@ -35,7 +35,7 @@ def running_message_totals(spark: SparkSession, data_dir: str, out_dir: str | No
     """Each message's lifetime totals, which the store forgets whenever a new window replaces the last."""
     folder = job_folder(spark, "totals", out_dir)
     replay = ordered_replay(data_dir, "message_events", folder)
-    with StreamRunner(folder / "progress") as runner:
+    with replay, StreamRunner(folder / "progress") as runner:
         totals = start_totals(usable_events(replay.stream()), EVENT_ORDER, folder / "totals", runner)
         replay.play(runner.drain)
     return totals.read()
@@ -45,7 +45,7 @@ def message_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Each message's waves of copies, cut by a minute of silence rather than by window boundaries."""
     folder = job_folder(spark, "sessions", out_dir)
     replay = ordered_replay(data_dir, "message_events", folder, without=["tweet"])
-    with StreamRunner(folder / "progress") as runner:
+    with replay, StreamRunner(folder / "progress") as runner:
         sessions = start_sessions(usable_events(replay.stream()), EVENT_ORDER, folder / "sessions", runner)
         replay.play(runner.drain)
     return sessions.read().withColumn("first_event_id", F.col("first_arrival.event_id")).drop("first_arrival")
@@ -57,7 +57,7 @@ def first_seen_messages(spark: SparkSession, data_dir: str, out_dir: str | None
     replay = ordered_replay(data_dir, "message_events", folder)
     stored = read_table(spark, data_dir, "stored_documents").selectExpr("hash AS tweet_hash")
     events = usable_events(replay.stream()).select("tweet_hash", "event_id", "arrived_at", "tweet", "event_time")
-    with StreamRunner(folder / "progress") as runner:
+    with replay, StreamRunner(folder / "progress") as runner:
         firsts = start_first_seen(events, EVENT_ORDER, stored, folder / "messages", runner)
         replay.play(runner.drain)
     return firsts.read()
@@ -67,7 +67,7 @@ def suppress_repeats(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Thin out floods for downstream readers: after a copy passes, its message pauses for 20 seconds."""
     folder = job_folder(spark, "throttle", out_dir)
     replay = ordered_replay(data_dir, "message_events", folder, without=["tweet"])
-    with StreamRunner(folder / "progress") as runner:
+    with replay, StreamRunner(folder / "progress") as runner:
         passed = start_throttle(usable_events(replay.stream()), folder / "passed", runner)
         replay.play(runner.drain)
     return passed.read()
@@ -77,7 +77,7 @@ def repost_origins(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Each repost with the latest plain posting of the same message in the ten minutes before it."""
     folder = job_folder(spark, "reposts", out_dir)
     replay = ordered_replay(data_dir, "raw_lines", folder)
-    with StreamRunner(folder / "progress") as runner:
+    with replay, StreamRunner(folder / "progress") as runner:
         matches = start_repost_matching(replay.stream(), folder / "matches", runner)
         replay.play(runner.drain)
     return matches.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refrain.operators.sketches import frequent_items
 from refrain.plans.inputs import streamed_events
-from refrain.sources.snapshots import SnapshotFeed
+from refrain.sources.snapshots import open_snapshots
 from refrain.sources.tables import stream_table, table_source
 from refrain.storage import job_folder
 from refrain.streaming.runner import StreamRunner
@@ -26,7 +26,7 @@ def watch_term_counts(
 ) -> DataFrame:
     """How often each watched term is mentioned per hour, next to the day's new cases at that time."""
     folder = job_folder(spark, "terms", out_dir)
-    snapshots = SnapshotFeed(spark, table_source(data_dir, "stat_snapshots"))
+    snapshots = open_snapshots(spark, table_source(data_dir, "stat_snapshots"))
     with StreamRunner(folder / "progress") as runner:
         counts = start_term_watch(streamed_events(spark, data_dir), snapshots, folder / "counts", runner, terms)
     return counts.read()

@@ -10,7 +10,7 @@ from refrain.plans.inputs import daily_replay, landed_snapshots, ordered_replay,
 from refrain.schemas import DOCUMENT, DOCUMENT_FIELDS, RECORD_ORDER
 from refrain.settings import folder_settings
 from refrain.sinks.keyed import KeyedTable
-from refrain.sources.snapshots import SnapshotFeed
+from refrain.sources.snapshots import open_snapshots
 from refrain.sources.tables import read_table, table_source
 from refrain.storage import cached, job_folder
 from refrain.streaming.aggregate import start_window_history
@@ -27,7 +27,7 @@ def aggregate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
         snapshots=table_source(data_dir, "stat_snapshots"),
         aggregate={"content_hashes": False},
     )
-    with running(spark, settings, "aggregate") as jobs:
+    with replay, running(spark, settings, "aggregate") as jobs:
         replay.play(jobs.drain)
     return store.read()
 
@@ -37,7 +37,7 @@ def end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     folder = job_folder(spark, "both-jobs", out_dir)
     replay = ordered_replay(data_dir, "raw_lines", folder)
     settings = folder_settings(folder, lines=replay.source, snapshots=table_source(data_dir, "stat_snapshots"))
-    with running(spark, settings) as jobs:
+    with replay, running(spark, settings) as jobs:
         replay.play(jobs.drain)
     return document_store(spark, settings).read()
 
@@ -46,8 +46,8 @@ def window_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Keep a document for every window of every message, and rewrite it when late events come."""
     folder = job_folder(spark, "history", out_dir)
     replay = ordered_replay(data_dir, "topic_records", folder)
-    snapshots = SnapshotFeed(spark, table_source(data_dir, "stat_snapshots"))
-    with StreamRunner(folder / "progress") as runner:
+    snapshots = open_snapshots(spark, table_source(data_dir, "stat_snapshots"))
+    with replay, StreamRunner(folder / "progress") as runner:
         history = start_window_history(
             replay.stream(), RECORD_ORDER, snapshots, folder / "history", folder / "quarantine", runner
         )

@@ -23,7 +23,7 @@ def upsert_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store = seeded_store(data_dir, folder)
     replay = ordered_replay(data_dir, "enriched_windows", folder)
     documents = to_documents(with_counters(replay.stream()), "write_id", "ok", "stats")
-    with StreamRunner(folder / "progress") as runner:
+    with replay, StreamRunner(folder / "progress") as runner:
         upsert_stream(documents, store, ["write_id"], folder / "quarantine", runner, valid=F.col("ok"))
         replay.play(runner.drain)
 
@@ -37,7 +37,7 @@ def upsert_composite_key(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = job_folder(spark, "composite-key", out_dir)
     table = KeyedTable(folder / "records", TABLES["typed_records"], ["s", "on_day"])
     replay = ordered_replay(data_dir, "typed_records", folder)
-    with StreamRunner(folder / "progress") as runner:
+    with replay, StreamRunner(folder / "progress") as runner:
         upsert_stream(replay.stream(), table, ["typed_id"], folder / "quarantine", runner)
         replay.play(runner.drain)
     return table.read().select("s", "on_day", "typed_id", "i64", "amount", "instant", "xs")

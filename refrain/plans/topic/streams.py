@@ -71,7 +71,7 @@ def dedupe_redeliveries(spark: SparkSession, data_dir: str, out_dir: str | None
     """The topic without the producer's retries. Messages that were really sent twice both stay."""
     folder = job_folder(spark, "retries", out_dir)
     replay = ordered_replay(data_dir, "topic_records", folder, without=["topic_partition", "topic_offset"])
-    with StreamRunner(folder / "progress") as runner:
+    with replay, StreamRunner(folder / "progress") as runner:
         kept = start_retry_filter(replay.stream(), folder / "records", runner)
         replay.play(runner.drain)
     return kept.read().select("record_id", "source_id", "appended_at", "value")

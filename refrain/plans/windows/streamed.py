@@ -24,7 +24,7 @@ def watermark_closed_windows(
     replay = daily_replay(data_dir, "message_events", folder, without=["tweet"])
     windows = Tumbling(window_seconds, delay_seconds)
     counted = windows.count(usable_events(replay.stream()), first_arrival("event_time", EVENT_ORDER))
-    with StreamRunner(folder / "progress") as runner:
+    with replay, StreamRunner(folder / "progress") as runner:
         closed = runner.to_files("windows", counted.drop("window_end"), folder / "windows")
         replay.play(runner.drain)
     return closed.read()
@@ -35,10 +35,15 @@ def checkpoint_resume(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = job_folder(spark, "daily-runs", out_dir)
     replay = daily_replay(data_dir, "message_events", folder)
     listed = TWENTY_SECONDS.list_texts(usable_events(replay.stream()), EVENT_ORDER).drop("window_end")
-    closed = FileTable((folder / "windows").create(), listed.withColumn("run_day", F.current_date()).schema)
-    for day in replay.deliveries():
-        with StreamRunner(folder / "progress") as runner:
-            runner.to_files("windows", listed.withColumn("run_day", F.date_from_unix_date(F.lit(day))), closed.folder)
+
+    def closed_on(day: int) -> DataFrame:
+        return listed.withColumn("run_day", F.date_from_unix_date(F.lit(day)))
+
+    closed = FileTable((folder / "windows").create(), closed_on(0).schema)
+    with replay:
+        for day in replay.deliveries():
+            with StreamRunner(folder / "progress") as runner:
+                runner.to_files("windows", closed_on(day), closed.folder)
     return closed.read()
 
 
@@ -54,7 +59,7 @@ def idle_partition(
     def save(released: DataFrame, token: str) -> None:
         closed.append(TWENTY_SECONDS.count(released, utc_day(F.max("closed_at")).alias("closed_day")), token)
 
-    with StreamRunner(folder / "progress") as runner:
+    with replay, StreamRunner(folder / "progress") as runner:
         WindowGate(idle_seconds=idle_seconds).start(events, save, runner)
         replay.play(runner.drain)
     return closed.read()
@@ -74,7 +79,7 @@ def repair_late_windows(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _windows_with_late_events(data_dir: str, folder: Folder) -> WindowTables:
     replay = daily_replay(data_dir, "message_events", folder)
-    with StreamRunner(folder / "progress") as runner:
+    with replay, StreamRunner(folder / "progress") as runner:
         tables = start_windows_with_late_events(usable_events(replay.stream()), EVENT_ORDER, folder, runner)
         replay.play(runner.drain)
     return tables

@@ -37,12 +37,12 @@ def cleaning_pass_effects(lines: DataFrame) -> DataFrame:
 
 def folded_variants(lines: DataFrame) -> DataFrame:
     """The messages that cleaning made from several raw forms, each with its most common form."""
-    forms = lines.where("value IS NOT NULL").groupBy("value", "feed_id").agg(F.count_distinct("line_id").alias("lines"))
+    distinct = lines.where("value IS NOT NULL").select("line_id", "feed_id", "value").distinct()
     # One row per raw form and one per feed, so that both are counted without collecting either in a set.
     tallies = (
-        with_clean_text(forms)
+        with_clean_text(distinct)
         .groupingSets([["tweet_hash", "value"], ["tweet_hash", "feed_id"]], "tweet_hash", "value", "feed_id")
-        .agg(F.sum("lines").alias("lines"))
+        .agg(F.count("*").alias("lines"))
     )
     messages = tallies.groupBy("tweet_hash").agg(
         F.expr("sum(lines) FILTER (WHERE value IS NOT NULL) AS line_count"),

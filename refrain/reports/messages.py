@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from refrain.functions.times import HOUR, period_number, period_start
 from refrain.operators.components import connected_components, node_id
 from refrain.operators.events import usable_events
-from refrain.operators.groups import top_per_group, with_group_totals
+from refrain.operators.groups import in_shared_groups, top_per_group, with_group_totals
 from refrain.operators.windows import TWENTY_SECONDS, Tumbling, first_arrival
 from refrain.schemas import EVENT_ORDER
 from refrain.storage import materialize
@@ -24,10 +24,13 @@ def ambiguous_hashes(events: DataFrame) -> DataFrame:
 
 
 def alias_groups(events: DataFrame) -> DataFrame:
-    """For each hash, the group of all hashes that a chain of shared texts connects it with."""
+    """For each hash, the group of all hashes that a chain of shared texts connects it with.
+
+    Most texts have a single hash and link nothing, so they never enter the graph.
+    """
     pairs = materialize(_pairs(events).select("tweet_hash", "event_count", node_id("text", "tweet").alias("b")))
     node = node_id("hash", "tweet_hash")
-    labels = connected_components(pairs.where("b IS NOT NULL").withColumn("a", node))
+    labels = connected_components(in_shared_groups(pairs, "b").withColumn("a", node))
     hashes = pairs.groupBy("tweet_hash").agg(F.sum("event_count").alias("event_count")).withColumn("node", node)
     labelled = hashes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     totalled = with_group_totals(

@@ -29,26 +29,35 @@ EVENT_ORDER = ("arrived_at", "event_id")
 RECORD_ORDER = ("appended_at", "record_id")
 
 TABLES = {
+    # Lines as landed from the connections. Rows with one line_id are copies.
     "raw_lines": "line_id bigint, feed_id bigint, received_at timestamp, value string",
+    # The topic's JSON values. A producer's retries share a source_id.
     "topic_records": (
         "record_id bigint, topic_partition bigint, topic_offset bigint, appended_at timestamp, "
         "source_id bigint, value string"
     ),
+    # The positions that consumer groups saved in the topic.
     "offset_commits": (
         "commit_id bigint, group_name string, topic_partition bigint, next_offset bigint, "
         "committed_at timestamp"
     ),
+    # An archive of decoded events, with the hashes that their producers gave them.
     "message_events": f"event_id bigint, arrived_at timestamp, {EVENT}",
+    # Pieces of window results, saved before merging. Rows with one partial_id are copies.
     "window_partials": (
         "partial_id bigint, window_start timestamp, tweet_hash string, tweets array<string>, "
         "event_time string"
     ),
+    # Window results with their statistics record, as written. Rows with one write_id are copies.
     "enriched_windows": (
         "write_id bigint, window_end timestamp, tweet_hash string, tweets array<string>, "
         "event_time string, stats string"
     ),
+    # The store as earlier runs left it, one document per hash.
     "stored_documents": DOCUMENT,
+    # Statistics overviews, one JSON record per row. Position 0 covers all areas.
     "stat_snapshots": "entry_id bigint, snapshot_ts timestamp, row_pos int, stats string",
+    # Records with every type that a sink table supports, keyed by s and on_day.
     "typed_records": (
         "typed_id bigint, s string, i8 tinyint, b boolean, i16 smallint, i32 int, i64 bigint, f float, "
         "d double, ch string, big decimal(38,0), amount decimal(38,18), instant timestamp, on_day date, "

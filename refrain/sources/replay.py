@@ -37,6 +37,14 @@ class Replay:
             with folder.building("waiting") as cut, default_options(folder.spark, _WRITE_WITHOUT_SORTING):
                 numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(cut.path, partitionBy=_DELIVERY)
 
+    def __enter__(self) -> Replay:
+        return self
+
+    def __exit__(self, *_failure) -> None:
+        """Give a scratch folder its space back. The streams that watch the replay must have stopped by now."""
+        if self._landed.made_by_this_run:
+            self._landed.discard()
+
     @classmethod
     def by_day(cls, rows: DataFrame, time: str, folder: Folder) -> Replay:
         """One delivery per UTC day of the column ``time``, numbered by days since the epoch."""

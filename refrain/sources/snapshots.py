@@ -1,16 +1,35 @@
-"""Statistics overviews, which a fetcher lands as files while the jobs run."""
+"""Where running jobs get their statistics: from landed files, or by asking a service."""
 
+import json
 import time
+from pkgutil import resolve_name
+from typing import Protocol
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from refrain.endpoint import Endpoint
 from refrain.operators.enrich import Snapshots
+from refrain.operators.user_code import Service
 from refrain.schemas import TABLES
 
 
-class SnapshotFeed:
-    """Gives each micro-batch the snapshots landed by then.
+class SnapshotFeed(Protocol):
+    """Gives each micro-batch the snapshots that are known by then."""
+
+    def current(self) -> Snapshots: ...
+
+
+def open_snapshots(spark: SparkSession, source: Endpoint) -> SnapshotFeed:
+    """The feed at ``source``. For the format ``service``, the option ``client`` names a ``module:factory``."""
+    if source.format == "service":
+        options = dict(source.options)
+        return AskedSnapshots(spark, resolve_name(options.pop("client"))(**options))
+    return LandedSnapshots(spark, source)
+
+
+class LandedSnapshots:
+    """Overviews that a fetcher lands as files while the jobs run.
 
     They are read again as soon as a file is added, and after ``max_age_seconds`` in case one was rewritten.
     """
@@ -26,3 +45,14 @@ class SnapshotFeed:
             self._files, self._snapshots = files, Snapshots(overviews)
             self._stale_at = time.monotonic() + self._max_age_seconds
         return self._snapshots
+
+
+class AskedSnapshots:
+    """A service's current statistics record, asked for once per micro-batch rather than once per row."""
+
+    def __init__(self, spark: SparkSession, client: Service):
+        self._spark, self._client = spark, client
+
+    def current(self) -> Snapshots:
+        overview = self._spark.sql("SELECT 0L AS entry_id, current_timestamp() AS snapshot_ts, 0 AS row_pos")
+        return Snapshots(overview.withColumn("stats", F.lit(json.dumps(dict(self._client.get())))))

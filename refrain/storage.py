@@ -19,10 +19,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._made_here = False
+        self.made_by_this_run = False
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child.made_by_this_run = self.made_by_this_run
+        return child
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
@@ -69,7 +71,7 @@ class Folder:
         Readers see all of it or nothing. Afterwards the given object stands for the finished subfolder.
         """
         built = self / "_unfinished" / uuid.uuid4().hex
-        built._made_here = True
+        built.made_by_this_run = True
         yield built
         built.move_to(self / name)
 
@@ -80,8 +82,8 @@ class Folder:
         self.path, self._location = target.path, target._location
 
     def discard(self) -> None:
-        """Remove a folder that ``building`` made in this run. Any other folder is refused."""
-        if not self._made_here:
+        """Remove a folder that ``building`` or ``scratch`` made in this run. Any other folder is refused."""
+        if not self.made_by_this_run:
             raise PermissionError(f"{self.path} was not made by this run")
         self._files.delete(self._location, True)
 
@@ -97,6 +99,7 @@ class Folder:
     def scratch(cls, spark: SparkSession, name: str) -> Folder:
         """Make a new folder under the shared one. It is removed when the application ends."""
         folder = (cls.shared(spark) / f"refrain-{name}-{uuid.uuid4().hex}").create()
+        folder.made_by_this_run = True
         folder._files.deleteOnExit(folder._location)
         return folder
 

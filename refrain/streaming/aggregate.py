@@ -96,7 +96,7 @@ def start_window_history(
     """Keep a document per hash and window, and extend it whenever more of its events arrive.
 
     No window ever closes, so the store itself is the state. A micro-batch reads back only the stretch of
-    time that it touches.
+    time that it touches. Micro-batches must come in arrival order.
     """
     history = KeyedTable(folder, f"window_end timestamp, {DOCUMENT}", ["window_end", "hash"])
     decoded = decode_records(records)

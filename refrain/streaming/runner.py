@@ -30,11 +30,13 @@ _STREAM_OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
-# Mounted file systems rename atomically, and the default manager starts a process for each rename on them.
 _MOUNTED_OPTIONS = {
+    # Mounted file systems rename atomically, and the default manager starts a process for each rename on them.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # Hadoop already keeps and checks a checksum for every file there.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 

@@ -21,6 +21,14 @@ def overview(number, total_cases):
     return number, at(number), 0, json.dumps(dict.fromkeys(COUNTER_COLUMNS, total_cases))
 
 
+class SteadyCounters:
+    def __init__(self, value):
+        self.value = value
+
+    def get(self):
+        return {"Area": "all", **dict.fromkeys(COUNTER_COLUMNS, self.value)}
+
+
 def drain(spark, settings, job):
     with running(spark, settings, job) as jobs:
         jobs.drain()
@@ -80,6 +88,14 @@ def test_running_jobs_pick_up_snapshots_and_answer_sql(spark, folder, lines, ove
         assert rows_of(spark.sql(query)) == [(("hi",), time_text(20), 8)]
 
 
+def test_counters_can_come_from_a_service_client(spark, folder, lines, sources):
+    service = Endpoint("service", options={"client": f"{__name__}:SteadyCounters", "value": "+12"})
+    settings = folder_settings(folder, lines=sources["lines"], snapshots=service)
+    lines.add((1, 1, at(1), "hi"), (2, 1, at(20), "later"))
+    drain(spark, settings, "all")
+    assert [row[3:] for row in rows_of(document_store(spark, settings).read())] == [(12,) * 8]
+
+
 @pytest.mark.parametrize(("exactly_once", "copies"), [(False, 3), (True, 2)])
 def test_jobs_stop_and_resume_independently(spark, folder, lines, sources, exactly_once, copies):
     settings = folder_settings(folder, collect={"exactly_once": exactly_once}, **sources)
@@ -173,6 +189,9 @@ def test_command_line_streams_and_queries(command_line, tmp_path, lines, overvie
     shown = capsys.readouterr().out
     assert "[good morning]" in shown and "good night" not in shown
 
+    command_line("compact", *environment)
+    assert any(entry.name.endswith(".compacted") for entry in (tmp_path / "store").iterdir())
+
 
 def test_command_line_runs_a_job_by_name(spark, command_line, awkward_data, tmp_path, capsys):
     command_line("list")
