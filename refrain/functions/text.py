@@ -29,7 +29,7 @@ LOOSE_LINK = rf"(?:http|www[^\n])[^{WHITE_SPACE_RANGES}]+"
 
 def strip_repost_markers(text: Column) -> Column:
     """Remove every ``RT:`` that starts a word."""
-    return F.when(text.contains("RT:"), F.regexp_replace(text, REPOST_MARKER, "")).otherwise(text)
+    return _remove(text, REPOST_MARKER, where=text.contains("RT:"))
 
 
 def strip_hash_signs(text: Column) -> Column:
@@ -39,7 +39,7 @@ def strip_hash_signs(text: Column) -> Column:
 
 def strip_links(text: Column) -> Column:
     """Remove ``http…`` and ``www…`` up to the next white space."""
-    return F.regexp_replace(text, LOOSE_LINK, "")
+    return _remove(text, LOOSE_LINK, where=text.contains("http") | text.contains("www"))
 
 
 def strip_quotes(text: Column) -> Column:
@@ -82,3 +82,8 @@ def mentions(text: Column, term: str) -> Column:
     """Whether ``term`` stands in the text as a whole word, ignoring ASCII case."""
     literal = re.escape(term)
     return text.rlike(f"(?i){literal}(?<!{WORD_CHARACTER}{literal})(?!{WORD_CHARACTER})")
+
+
+def _remove(text: Column, pattern: str, where: Column) -> Column:
+    """Remove all matches. ``where`` is a plain search that spares most texts the far slower pattern."""
+    return F.when(where, F.regexp_replace(text, pattern, "")).otherwise(text)

@@ -1,6 +1,6 @@
 """From raw lines to events, and from topic values back to events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions import markup
@@ -23,11 +23,14 @@ def with_markup(lines: DataFrame) -> DataFrame:
     return with_clean_text(lines.where(raw.isNotNull())).withColumns(found)
 
 
+def event_time_of(lines: DataFrame) -> Column:
+    """The time text of each line's ``received_at`` or, without that column, of the wall clock."""
+    return format_time("received_at" if "received_at" in lines.columns else F.current_timestamp()).alias("event_time")
+
+
 def lines_to_events(lines: DataFrame, *keep: str) -> DataFrame:
-    """One event per readable line, timed by ``received_at`` or, without that column, by the wall clock."""
-    received = F.col("received_at") if "received_at" in lines.columns else F.current_timestamp()
-    cleaned = with_clean_text(lines.where("value IS NOT NULL"))
-    return cleaned.select(*keep, "tweet_hash", "tweet", format_time(received).alias("event_time"))
+    """One event per readable line, after the columns to ``keep``."""
+    return with_clean_text(lines.where("value IS NOT NULL")).select(*keep, "tweet_hash", "tweet", event_time_of(lines))
 
 
 def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:

@@ -10,9 +10,10 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later filters reuse the value instead of computing it again.
 
     Catalyst copies a projected expression into each filter that it pushes down, which would parse the
-    same JSON several times. It does not look through a generator.
+    same JSON several times. It does not look through a generator, so the value is computed exactly once,
+    even if nothing uses it.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
 def require(rows: DataFrame, condition: Column, complaint: Column) -> DataFrame:

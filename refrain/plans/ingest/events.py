@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refrain.functions.json_values import encode_object
 from refrain.functions.times import format_time
-from refrain.operators.events import decode_records, lines_to_events, rejected, with_event_time
+from refrain.operators.events import decode_records, event_time_of, lines_to_events, rejected, with_event_time
 from refrain.operators.user_code import python_function
 from refrain.schemas import EVENT_FIELDS
 from refrain.sinks.keyed import KeyedTable
@@ -20,9 +20,9 @@ def event_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wall-clock time text that each readable line gets when its own time is not passed on."""
+    """The wall-clock time text that each line gets when its own time is not passed on."""
     untimed = read_table(spark, data_dir, "raw_lines").select("line_id", "value")
-    return lines_to_events(untimed, "line_id").select("line_id", "event_time")
+    return untimed.select("*", event_time_of(untimed))
 
 
 def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refrain.functions.markup import link_host, links, may_have_link
+from refrain.functions.markup import hashtags, link_host, links, may_have_link
 from refrain.functions.text import CLEANING_PASSES, clean
 from refrain.functions.times import MICROS, MINUTE, micros_between, period_number, utc_day
 from refrain.operators.centrality import rank_tags
@@ -111,7 +111,8 @@ def campaigns(lines: DataFrame) -> DataFrame:
 def central_hashtags(lines: DataFrame) -> DataFrame:
     """Each hashtag's PageRank among the tags used together. A message counts once, however often it comes."""
     two_signs = lines.where("octet_length(value) - octet_length(replace(value, '#')) > 1")
-    tag_sets = with_markup(two_signs).selectExpr("tweet_hash AS message", "hashtags AS tags")
+    tagged = with_costly_column(two_signs, "tags", hashtags(F.col("value")))
+    tag_sets = with_clean_text(tagged).selectExpr("tweet_hash AS message", "tags")
     return rank_tags(tag_sets).withColumnRenamed("tag", "hashtag")
 
 

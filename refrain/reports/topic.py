@@ -21,18 +21,24 @@ _SKETCH_SIZE = 8_192
 
 def hourly_partition_load(records: DataFrame, idle_seconds: int = 5) -> DataFrame:
     """Per partition and hour: records, bad records, skipped offsets, and silences between neighbours."""
-    decoded = decode_records(with_even_slices(records, "topic_offset"))
-    narrow = decoded.selectExpr("topic_partition", "topic_offset", "appended_at", "status != 'ok' AS is_bad", SLICE)
+    hour = period_start("appended_at", HOUR).alias("hour_start")
+    load = (
+        decode_records(records)
+        .groupBy("topic_partition", hour)
+        .agg(F.count("*").alias("record_count"), F.count_if(F.col("status") != "ok").alias("bad_records"))
+    )
+
+    # The sort works on offsets and times alone, and never reads the values.
     place = ["topic_offset", "appended_at"]
-    linked = scan_in_order(narrow, ["topic_partition"], place, before=previous(F.struct(*place)))
+    sliced = with_even_slices(records, "topic_offset")
+    linked = scan_in_order(sliced, ["topic_partition"], place, before=previous(F.struct(*place)))
     silence = F.greatest(micros_between("before.appended_at", "appended_at"), F.lit(0))
-    return linked.groupBy("topic_partition", period_start("appended_at", HOUR).alias("hour_start")).agg(
-        F.count("*").alias("record_count"),
-        F.count_if("is_bad").alias("bad_records"),
+    gaps = linked.groupBy("topic_partition", hour).agg(
         F.expr("sum(greatest(topic_offset - before.topic_offset - 1, 0)) AS skipped_offsets"),
         F.count_if(silence > idle_seconds * MICROS).alias("idle_spells"),
         F.max(silence).alias("longest_silence_us"),
     )
+    return load.join(gaps, ["topic_partition", "hour_start"])
 
 
 def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:

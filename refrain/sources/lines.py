@@ -1,12 +1,13 @@
 """Streams of raw message lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refrain.endpoint import Endpoint
 from refrain.operators.user_code import RecordMapping, translate
 from refrain.schemas import TABLES, Schema
 
+_WITHOUT_FINAL_RETURN = "if(endswith(value, chr(13)), left(value, length(value) - 1), value)"
+
 
 def read_lines(
     spark: SparkSession, source: Endpoint, mapping: RecordMapping | None = None, schema: Schema | None = None
@@ -18,7 +19,7 @@ def read_lines(
     format holds landed lines, which also have a ``line_id``, a ``feed_id`` and ``received_at``.
     """
     if source.format == "text":
-        lines = source.stream(spark, lineSep="\n").select(F.regexp_replace("value", r"\r\z", "").alias("value"))
+        lines = source.stream(spark, lineSep="\n").selectExpr(f"{_WITHOUT_FINAL_RETURN} AS value")
     elif source.format == "socket":
         lines = source.stream(spark, includeTimestamp=True).withColumnRenamed("timestamp", "received_at")
     else:

@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from refrain.functions.times import MICROS
 from refrain.operators.windows import TWENTY_SECONDS, Tumbling
 from refrain.session import run_together
+from refrain.storage import cached
 from refrain.streaming.runner import BatchHandler, StreamRunner
 
 _CLOCK = "lane bigint, newest_us bigint, heard_us bigint, previous_us bigint, watermark_us bigint"
 
 
+def _ignore(_events: DataFrame, _token: str) -> None:
+    """Let late events go."""
+
+
 @dataclass(frozen=True)
 class WindowGate:
     """Holds events back until their window closes, then releases all of a window's events at once.
@@ -30,7 +35,7 @@ class WindowGate:
     idle_seconds: float | None = None
 
     def start(
-        self, events: DataFrame, on_closed: BatchHandler, runner: StreamRunner, on_late: BatchHandler | None = None
+        self, events: DataFrame, on_closed: BatchHandler, runner: StreamRunner, on_late: BatchHandler = _ignore
     ) -> None:
         """Give ``on_closed`` the events of the windows that each micro-batch closes, as a plain table.
 
@@ -43,18 +48,18 @@ class WindowGate:
         waiting = runner.carried_state("waiting", events.schema)
 
         def route(batch: DataFrame, token: str) -> None:
-            clocks.append(self._advance(clocks.read_last(before=token), batch), token)
-            previous, watermark, now = _readings(clocks.read_last(), "previous_us", "watermark_us", "heard_us")
-
-            late = batch.where(_closed_by(previous)).withColumn("watermark_ts", previous)
-            on_time = batch.where(~_closed_by(previous)).unionByName(waiting.read_last(before=token))
-            closing = on_time.where(_closed_by(watermark)).drop("window_end").withColumn("closed_at", now)
-            run_together(
-                runner.spark,
-                lambda: on_closed(closing, token),
-                lambda: waiting.append(on_time.where(~_closed_by(watermark)), token),
-                lambda: on_late and on_late(late, token),
-            )
+            with cached(self._advance(clocks.read_last(before=token), batch)) as advanced:
+                previous, watermark, now = _readings(advanced, "previous_us", "watermark_us", "heard_us")
+                late = batch.where(_closed_by(previous)).withColumn("watermark_ts", previous)
+                on_time = batch.where(~_closed_by(previous)).unionByName(waiting.read_last(before=token))
+                closing = on_time.where(_closed_by(watermark)).drop("window_end").withColumn("closed_at", now)
+                run_together(
+                    runner.spark,
+                    lambda: on_closed(closing, token),
+                    lambda: on_late(late, token),
+                    lambda: waiting.append(on_time.where(~_closed_by(watermark)), token),
+                    lambda: clocks.append(advanced, token),
+                )
 
         runner.each_batch("gate", events, route, reused=True)
 

@@ -1,6 +1,7 @@
 """Times, JSON values and counters. The damaged inputs are made up for the tests."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 from hypothesis import given, settings
@@ -39,6 +40,13 @@ def test_time_texts_survive_clock_changes_and_old_calendars(spark):
     check(spark, lambda value: format_time(parse_time(value)), dict(zip(texts, texts)))
 
 
+def test_lines_without_a_time_get_the_wall_clock(spark, awkward_data):
+    began = datetime.now(UTC)
+    stamped = rows_of(plans.ingest_time(spark, awkward_data))
+    assert [row[:2] for row in stamped] == sql_rows(awkward_data, "SELECT line_id, value FROM raw_lines")
+    assert all(began <= datetime.fromisoformat(f"{row[2]}Z") <= datetime.now(UTC) for row in stamped)
+
+
 def test_record_statuses(spark):
     good = '"tweet_hash":"h","event_time":"2024-01-01 00:00:05"'
     cases = {
