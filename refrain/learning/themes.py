@@ -89,7 +89,8 @@ def _telling_words(texts: DataFrame) -> dict[str, float]:
     total = texts.count()
     counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     telling = counts.where(F.col("count").between(_FEWEST_MESSAGES, max(_FEWEST_MESSAGES, total * _GREATEST_SHARE)))
-    vocabulary = telling.orderBy(F.desc("count"), "word").take(_VOCABULARY)
+    # Every partition offers a whole vocabulary of candidates, so their number is fixed first.
+    vocabulary = telling.repartition(8).orderBy(F.desc("count"), "word").take(_VOCABULARY)
     return {word: math.log1p(total / count) for word, count in vocabulary}
 
 

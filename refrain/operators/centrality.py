@@ -10,11 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrain.operators.groups import broadcast_if_small, with_group_totals
+from refrain.operators.groups import broadcast_if_small, is_small, measure_texts, with_group_totals
 from refrain.storage import materialize
 
 SHORT_SET = 8
-_ITERATIONS_PER_CUT = 4
 
 
 class _Graph(NamedTuple):
@@ -42,19 +41,21 @@ def rank_tags(
     graph = _graph(materialize(tag_sets.where("size(tags) > 1").distinct()), short_set)
     weights = graph.gather(graph.links.withColumnRenamed("weight", "amount"))
     strengths = materialize(weights.withColumnRenamed("amount", "strength"))
-    tag_count = max(strengths.count(), 1)
-    shares = materialize(
-        graph.links.join(broadcast_if_small(strengths, tag_count), "tag").selectExpr(
-            "tag", "target", "weight / strength AS share"
-        )
-    )
+    tag_count, tag_bytes = measure_texts(strengths, "tag")
+    even_share = 1 / max(tag_count, 1)
+
+    def with_values(links: DataFrame, per_tag: DataFrame) -> DataFrame:
+        return links.join(broadcast_if_small(per_tag, tag_count, tag_bytes), "tag")
 
-    scores = strengths.select("tag", F.lit(1 / tag_count).alias("score"))
-    new_score = ((1 - damping) / tag_count + damping * F.col("amount")).alias("score")
+    shares = materialize(with_values(graph.links, strengths).selectExpr("tag", "target", "weight / strength AS share"))
+    scores = strengths.select("tag", F.lit(even_share).alias("score"))
+    new_score = ((1 - damping) * even_share + damping * F.col("amount")).alias("score")
+    # Scores too large to broadcast are written every time, which lets adaptive execution split a hub's links.
+    iterations_per_cut = 4 if is_small(tag_count, tag_bytes) else 1
     for iteration in range(1, iterations + 1):
-        sent = shares.join(broadcast_if_small(scores, tag_count), "tag").selectExpr("target", "share * score AS amount")
+        sent = with_values(shares, scores).selectExpr("target", "share * score AS amount")
         scores = graph.gather(sent).select("tag", new_score)
-        if iteration % _ITERATIONS_PER_CUT == 0 and iteration < iterations:
+        if iteration % iterations_per_cut == 0 and iteration < iterations:
             scores = materialize(scores)
     return strengths.join(scores, "tag")
 

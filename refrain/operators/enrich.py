@@ -91,7 +91,7 @@ class Snapshots:
     @cached_property
     def _timeline(self) -> DataFrame:
         most_rows = self._grid[0] * (_CELLS_PER_SNAPSHOT + 2)
-        if most_rows <= groups.BROADCAST_ROWS:
+        if groups.is_small(most_rows):
             ranges = self.rows.withColumn("_until", F.lead("snapshot_ts").over(Window.orderBy("snapshot_ts")))
         else:
             by_day = self.rows.withColumn(SLICE, period_number("snapshot_ts", DAY))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from refrain.session import shuffle_partitions
 
-# The most narrow rows (a key and a few numbers) that are sent to every executor.
-BROADCAST_ROWS = 500_000
+# The most that is sent to every executor, and a generous size for a row of up to a dozen numbers.
+BROADCAST_BYTES = 64 * 2**20
+_ROW_BYTES = 128
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -59,6 +60,16 @@ def aggregate_cases(rows: DataFrame, keys: Sequence[str], cases: Sequence[str])
     return rows.groupBy(*keys).agg(results.alias("_cases")).select(*keys, F.inline("_cases"))
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if their counted size allows it, else for a shuffle join."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")
+def is_small(row_count: int, text_bytes: int = 0) -> bool:
+    """Whether so many rows of numbers, with so many bytes of text among them, may be broadcast."""
+    return row_count * _ROW_BYTES + text_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int, text_bytes: int = 0) -> DataFrame:
+    """Mark ``rows`` for broadcast if their measured size allows it, else for a shuffle join."""
+    return F.broadcast(rows) if is_small(row_count, text_bytes) else rows.hint("merge")
+
+
+def measure_texts(rows: DataFrame, column: str) -> tuple[int, int]:
+    """The number of rows, and the bytes in their text ``column``."""
+    return tuple(rows.select(F.count("*"), F.zeroifnull(F.sum(F.octet_length(column)))).first())

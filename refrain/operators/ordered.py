@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from refrain.session import shuffle_partitions
 
 SLICE = "_slice"
-_MOST_SLICES = 16_384
+
+# Finer quantiles than these would make the summaries that find them too large to merge.
+_MOST_SLICES = 4_096
+_FINEST_RANK_ERROR = 1e-4
 
 
 class Measure(NamedTuple):
@@ -76,7 +79,8 @@ def with_even_slices(rows: DataFrame, column: str, then: str | None = None, coun
 
 def _quantiles(rows: DataFrame, column: str, count: int) -> list[float]:
     shares = [step / count for step in range(1, count)]
-    return rows.select(F.col(column).cast("double")).approxQuantile(column, shares, 0.1 / count) if shares else []
+    error = max(0.1 / count, _FINEST_RANK_ERROR)
+    return rows.select(F.col(column).cast("double")).approxQuantile(column, shares, error) if shares else []
 
 
 def _with_bucket(rows: DataFrame, column: str, cuts: list[float], name: str) -> DataFrame:

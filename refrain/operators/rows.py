@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from refrain.schemas import Schema, as_struct
 
@@ -26,9 +27,12 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").limit(0)
 
 
-def within_span_of(rows: DataFrame, column: str) -> Column:
-    """The condition that ``column`` lies in the range that it covers in ``rows``.
+def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The smallest and greatest value of a column of times or bigints, as constants.
 
-    Put on a stored table, it lets the Parquet scan skip everything that a micro-batch cannot touch.
+    Unlike subqueries, constants reach a Parquet scan, which then skips everything outside the span.
     """
-    return F.col(column).between(rows.select(F.min(column)).scalar(), rows.select(F.max(column)).scalar())
+    is_time = isinstance(rows.schema[column].dataType, TimestampType)
+    number = F.unix_micros(column) if is_time else F.col(column)
+    low, high = (F.lit(value).cast("bigint") for value in rows.select(F.min(number), F.max(number)).first())
+    return (F.timestamp_micros(low), F.timestamp_micros(high)) if is_time else (low, high)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.times import MICROS, period_number
-from refrain.operators.groups import broadcast_if_small, last_per_key
+from refrain.operators.groups import broadcast_if_small, last_per_key, measure_texts
 from refrain.operators.user_code import walk_groups
 
 PAUSE = "tweet_hash string, passed_us bigint, held bigint"
@@ -34,9 +34,9 @@ def throttle(
     Messages with more than ``flood_copies`` events are walked in slices; the result is the same.
     """
     floods = events.groupBy("tweet_hash").count().where(F.col("count") > flood_copies).select("tweet_hash")
-    flood_count = floods.count()
+    flood_count, hash_bytes = measure_texts(floods, "tweet_hash")
     if flood_count:
-        floods = broadcast_if_small(floods, flood_count)
+        floods = broadcast_if_small(floods, flood_count, hash_bytes)
         calm = [rows.join(floods, "tweet_hash", "left_anti") for rows in (events, pauses)]
         flooding = [rows.join(floods, "tweet_hash", "left_semi") for rows in (events, pauses)]
         steps = _whole_steps(*calm).unionByName(_sliced_steps(*flooding, pause_seconds))

@@ -15,8 +15,8 @@ CANDIDATE_RETRY_SECONDS = (1, 10, 60, 600, 3_600, 86_400)
 
 _QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 
-# A KLL sketch of this size takes about 200 KB, keeps true values, and is off by about 0.04 percent in rank.
-_SKETCH_SIZE = 8_192
+# A KLL sketch of this size takes about 100 KB, keeps true values, and is off by under 0.1 percent in rank.
+_SKETCH_SIZE = 4_096
 
 
 def hourly_partition_load(records: DataFrame, idle_seconds: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from refrain.operators.groups import last_per_key
-from refrain.operators.rows import no_rows, within_span_of
+from refrain.operators.rows import no_rows, span_of
 from refrain.schemas import Schema, as_struct
 from refrain.sinks.batches import BATCH, BatchTable
 from refrain.sinks.catalog import check_supported, quoted
@@ -80,7 +80,7 @@ class KeyedTable:
             return no_rows(rows.sparkSession, self.schema)
         if where is None:
             ranged = isinstance(self.schema[on[0]].dataType, LongType | TimestampType)
-            where = within_span_of(rows, on[0]) if ranged else F.lit(True)
+            where = F.col(on[0]).between(*span_of(rows, on[0])) if ranged else F.lit(True)
         found = self._log.load(live).where(where).join(rows.select(*on).distinct(), on, "left_semi")
         return self._present(found if len(live) == 1 else last_per_key(found, self.keys, [BATCH]))
 

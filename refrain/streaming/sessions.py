@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refrain.functions.times import MICROS, micros_between, period_number, plus_seconds
+from refrain.operators.rows import span_of
 from refrain.sinks.keyed import KeyedTable
 from refrain.storage import Folder, cached
 from refrain.streaming.runner import StreamRunner
@@ -26,7 +27,8 @@ def start_sessions(
 
     def absorb(batch: DataFrame, token: str) -> None:
         with cached(_pieces(batch, order, gap_seconds)) as pieces:
-            within_reach = F.col("last_ts") >= pieces.select(plus_seconds(F.min("first_ts"), -gap_seconds)).scalar()
+            earliest, _ = span_of(pieces, "first_ts")
+            within_reach = F.col("last_ts") >= plus_seconds(earliest, -gap_seconds)
             stored = sessions.matching(pieces, ["tweet_hash"], before=token, where=within_reach)
             sessions.upsert(_changes(pieces, stored, gap_seconds), token, remove=F.col("superseded"))
 

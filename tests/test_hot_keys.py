@@ -85,5 +85,5 @@ def test_throttle_equals_one_walk_per_message(spark, flood_copies, span_seconds)
 
 @pytest.mark.parametrize("job", ["enrich_as_of", "resume_from_offsets", "hashtag_rank"])
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_data, monkeypatch, job):
-    monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)
     assert_same_table(getattr(plans, job)(spark, awkward_data).toArrow(), run_sql(awkward_data, statements()[job]))

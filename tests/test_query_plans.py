@@ -5,7 +5,9 @@ import re
 import pytest
 
 from refrain import plans
+from refrain.operators.groups import in_shared_groups
 from refrain.sinks.keyed import KeyedTable
+from refrain.storage import Folder
 
 
 @pytest.fixture
@@ -21,6 +23,18 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def rows_scanned(node):
+    """The rows that an executed plan has read from Parquet."""
+    name = node.nodeName()
+    if name.startswith("Scan parquet"):
+        return node.metrics().apply("numOutputRows").value()
+    if name == "AdaptiveSparkPlan":
+        return rows_scanned(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return rows_scanned(node.plan())
+    return sum(rows_scanned(node.children().apply(place)) for place in range(node.children().size()))
+
+
 @pytest.mark.parametrize(
     ("job", "most_shuffles"),
     [
@@ -76,3 +90,25 @@ def test_few_changes_do_not_shuffle_the_store(spark, folder, plan_of):
     table.upsert(spark.range(1_000))
     table.upsert(spark.range(5))
     assert shuffles(plan_of(table.read())) == 0
+
+
+@pytest.mark.parametrize("key", ["id", "timestamp_seconds(id)"])
+def test_lookup_skips_the_stretches_that_it_cannot_touch(spark, folder, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    stored = session.range(0, 100_000, 1, 10).selectExpr(f"{key} AS key")
+    table = KeyedTable(Folder(session, folder.path), stored.schema, ["key"])
+    table.upsert(stored)
+    found = table.matching(session.range(55_000, 55_003).selectExpr(f"{key} AS key"))
+    assert len(found.collect()) == 3
+    assert rows_scanned(found._jdf.queryExecution().executedPlan()) == 10_000
+
+
+def test_join_with_a_hot_group_is_split(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    shared = in_shared_groups(session.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 4 = 0, id, -1) AS key"), "key")
+    assert len(shared.collect()) == 30_000
+    assert "skew=true" in plan_of(shared)
