@@ -36,8 +36,8 @@ def lines_to_events(lines: DataFrame, *keep: str) -> DataFrame:
 def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
     """Add the event in each record's JSON ``value``, its ``event_ts`` and a ``status``.
 
-    The status is ``bad_json``, ``no_hash``, ``bad_time`` or ``ok``. With ``strict``, anything but ``ok``
-    fails the job.
+    The status is ``bad_json``, ``no_hash``, ``bad_time`` or ``ok``. Only bad records keep their raw
+    ``value``. With ``strict``, they fail the job.
     """
     parsed = with_costly_column(records, "_event", parse_object("value", EVENT))
     fields = parsed.select("*", *[f"_event.{name}" for name in EVENT_FIELDS])
@@ -48,7 +48,8 @@ def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
         .when(F.isnull("event_ts"), "bad_time")
         .otherwise("ok")
     )
-    decoded = timed.withColumn("status", status).drop("_event")
+    evidence = F.when(F.isnull("event_ts"), F.col("value"))
+    decoded = timed.withColumns({"status": status, "value": evidence}).drop("_event")
     if strict:
         complaint = F.format_string("bad topic record (%s): %s", "status", "value")
         return require(decoded, F.col("status") == "ok", complaint)

@@ -51,4 +51,4 @@ def repair_history(
     affected = events.withColumn("window_start", windows.start()).join(damaged, list(GROUP))
     tables.history.upsert(windows.list_texts(affected, order, F.max("late_copies").alias("late_copies")))
     emitted = (length_of("tweets") - F.col("late_copies")).alias("emitted_copies")
-    return tables.history.read().where("late_copies > 0").select(*GROUP, "tweets", "event_time", emitted, "late_copies")
+    return tables.history.matching(damaged).select(*GROUP, "tweets", "event_time", emitted, "late_copies")

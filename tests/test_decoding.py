@@ -59,8 +59,8 @@ def test_record_statuses(spark):
         **dict.fromkeys([f"{{{good}", f"{{{good}}} x", f"{{{good}}},{{}}"], ("bad_json", None, None)),
         **dict.fromkeys([f"[{{{good}}}]", "null", "", None], ("bad_json", None, None)),
     }
-    decoded = decode_records(spark.createDataFrame([(value,) for value in cases], "value string"))
-    assert {row.value: (row.status, row.tweet_hash, row.tweet) for row in decoded.collect()} == cases
+    decoded = decode_records(spark.createDataFrame(list(zip(cases, cases)), "sent string, value string"))
+    assert {row.sent: (row.status, row.tweet_hash, row.tweet) for row in decoded.collect()} == cases
 
 
 @settings(max_examples=8, deadline=None, database=None)
