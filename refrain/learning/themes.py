@@ -50,8 +50,9 @@ def fit_theme_model(messages: DataFrame, themes: int = 16, seed: int = 1) -> Pip
         if len(rarity) < 2:
             return None
         vectorizer = CountVectorizerModel.from_vocabulary(list(rarity), inputCol="words", outputCol="bag")
-        bags = vectorizer.transform(texts).where(_has_known_words())
-        with cached(_project(bags, list(rarity.values())[:_CORE_VOCABULARY], themes)) as points:
+        bags = vectorizer.transform(texts).select("bag")
+        core_weights = list(rarity.values())[:_CORE_VOCABULARY]
+        with cached(bags), cached(_project(bags.where(_has_known_words()), core_weights, themes)) as points:
             clusters = KMeans(k=themes, seed=seed, maxIter=12, predictionCol="label").fit(points)
             classifier = NaiveBayes(featuresCol="bag", smoothing=0.1, rawPredictionCol="", probabilityCol="")
             return PipelineModel([vectorizer, classifier.fit(clusters.transform(points))])
