@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import signal
+import threading
 import tomllib
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from refrain import plans
 from refrain.app import JOBS, document_store, running
@@ -67,7 +69,17 @@ def _stream(options: argparse.Namespace) -> None:
         if options.drain:
             jobs.drain()
         else:
-            spark.streams.awaitAnyTermination()
+            _wait_until_stopped(spark)
+
+
+def _wait_until_stopped(spark: SparkSession) -> None:
+    """Return on Ctrl-C or a termination signal, and raise as soon as a query fails."""
+    stop = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    while not stop.is_set():
+        if spark.streams.awaitAnyTermination(timeout=1):
+            return
 
 
 def _query(options: argparse.Namespace) -> None:
