@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrain.storage import materialize
+from refrain.storage import materialize, release
 
 EDGES_PER_CHUNK = 500_000
 
@@ -26,32 +26,46 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     in several stars ties their centres together, and those ties are the next, smaller graph: it has fewer
     nodes and never more edges. With ids in random order, as ``node_id`` makes them, even a long chain
     shrinks by a constant factor per level. Any split of the edges is valid, so a hub's edges may be
-    spread over many tasks.
+    spread over many tasks. Nodes may be of any type that sorts.
     """
-    levels = []
+    kind = edges.schema["a"].dataType.simpleString()
+
+    def shrink(graph: DataFrame) -> DataFrame:
+        chunks = graph.select("a", "b").hint("rebalance", "b")
+        return materialize(chunks.mapInArrow(partial(_shrink_to_stars, edges_per_chunk), f"node {kind}, centre {kind}"))
+
+    levels = [shrink(edges)]
     while True:
-        chunks = edges.select("a", "b").hint("rebalance", "b")
-        stars = materialize(chunks.mapInArrow(partial(_shrink_to_stars, edges_per_chunk), "node binary, centre binary"))
-        parents = stars.groupBy("node").agg(F.min("centre").alias("parent"))
-        levels.append(parents)
-        ties = stars.join(parents, "node").where("centre != parent")
-        edges = materialize(ties.selectExpr("centre AS a", "parent AS b").distinct())
-        if edges.isEmpty():
+        ties = levels[-1].join(_parents(levels[-1]), "node").where("centre != parent")
+        ties = materialize(ties.selectExpr("centre AS a", "parent AS b").distinct())
+        settled = ties.isEmpty()
+        if not settled:
+            levels.append(shrink(ties))
+        release(ties)
+        if settled:
             break
 
-    labels = levels.pop().withColumnRenamed("parent", "component")
-    for parents in reversed(levels):
-        above = materialize(labels).withColumnRenamed("node", "parent")
-        labels = parents.join(above, "parent", "left").selectExpr("node", "coalesce(component, parent) AS component")
+    written = [levels.pop()]
+    labels = _parents(written[0]).withColumnRenamed("parent", "component")
+    for stars in reversed(levels):
+        above = materialize(labels.withColumnRenamed("node", "parent"))
+        release(*written)
+        written = [stars, above]
+        labels = _parents(stars).join(above, "parent", "left")
+        labels = labels.selectExpr("node", "coalesce(component, parent) AS component")
     return labels
 
 
+def _parents(stars: DataFrame) -> DataFrame:
+    return stars.groupBy("node").agg(F.min("centre").alias("parent"))
+
+
 def _shrink_to_stars(edges_per_chunk: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches, edges_per_chunk):
         ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks)
         nodes = ends.unique().sort()
         a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-        yield pa.record_batch({"node": nodes, "centre": nodes.take(_smallest_connected(a, b, len(nodes)))})
+        yield pa.record_batch({"node": nodes, "centre": nodes.take(smallest_connected(a, b, len(nodes)))})
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -66,7 +80,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pending
 
 
-def _smallest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def smallest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the smallest node that each is connected with."""
     root = np.arange(node_count)
     while not np.array_equal(root_a := root[a], root_b := root[b]):

@@ -7,10 +7,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refrain.session import is_local
+from refrain.session import default_options, is_local
+
+# Once a step is written, nothing reads its shuffle files again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 class Folder:
@@ -114,9 +119,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
     """
-    table = Folder.scratch(rows.sparkSession, "step") / "rows"
-    rows.write.parquet(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+    spark = rows.sparkSession
+    folder = Folder.scratch(spark, "step")
+    with default_options(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet((folder / "rows").path)
+    step = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    _STEP_FOLDERS[step] = folder
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again."""
+    for step in steps:
+        _STEP_FOLDERS.pop(step).discard()
 
 
 @contextmanager
