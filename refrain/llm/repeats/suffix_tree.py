@@ -67,7 +67,7 @@ def _later_occurrences(suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
     leaf_count = len(suffixes.stem)
     nodes = np.stack([onward.ancestors(window - lead) * leaf_count + backward.ancestors(lead) for lead in range(reach)])
 
-    passage, doc_id = nodes[suffixes.lead, suffixes.piece], suffixes.doc_id[suffixes.piece]
+    passage, doc_id = nodes[suffixes.lead, suffixes.piece] * reach + suffixes.lead, suffixes.doc_id[suffixes.piece]
     order = np.lexsort((doc_id, passage))
     first, size = arrays.run_lengths(arrays.run_heads(passage[order]))
     earliest = np.empty(len(order), np.int64)
