@@ -8,7 +8,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrain.llm.documents import let, row_key, without_keys
+from refrain.functions.lists import using
+from refrain.llm.documents import row_key, without_keys
 from refrain.operators.groups import broadcast_if_small
 from refrain.storage import materialize
 
@@ -79,10 +80,10 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame:
 
     by_doc = aligned.groupBy("key").agg(F.collect_list(F.struct("item", "length", "shift")).alias("alignments"))
     suspects = texts.join(broadcast_if_small(by_doc, aligned.count()), "key")
-    facing = let(_words("text"), lambda words: F.transform("alignments", lambda at: _with_facing_words(words, at)))
+    facing = using(_words("text"), lambda words: F.transform("alignments", lambda at: _with_facing_words(words, at)))
     compared = suspects.select("key", F.inline(facing)).join(broadcast_if_small(items, item_words), "item")
     same = F.zip_with("words", "facing", lambda expected, found: expected.eqNullSafe(found).cast("int"))
-    return compared.select("key", "item", F.explode(let(same, lambda flags: _verified(flags, seeds))).alias("overlap"))
+    return compared.select("key", "item", F.explode(using(same, lambda flags: _verified(flags, seeds))).alias("overlap"))
 
 
 def _words(text: str) -> Column:
@@ -131,4 +132,4 @@ def _verified(same: Column, seeds: Seeds) -> Column:
         inside = F.get("facing", start).isNotNull() & F.get("facing", start + width - 1).isNotNull()
         return inside & (agreeing(start) >= needed)
 
-    return let(F.filter(F.sequence(F.lit(0), length - width), overlaps), described)
+    return using(F.filter(F.sequence(F.lit(0), length - width), overlaps), described)

@@ -1,7 +1,5 @@
 """Column expressions and joins that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +40,3 @@ def spare_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

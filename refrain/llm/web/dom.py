@@ -32,6 +32,8 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Whole ids and classes that outweigh those words, as in "post comments-open".
+_ARTICLE_NAMES = frozenset("article entry main post story".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?)""", re.S
@@ -113,8 +115,10 @@ class _TreeBuilder:
             self.end_block()
         if tag in _VOID or tag in _FRAME or tag in _UNPARSED:
             return
-        words, hidden = _declared(attributes) if attributes else ([], False)
-        furniture = hidden or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
+        names, hidden = _declared(attributes) if attributes else ("", False)
+        words = sorted({word.lower() for word in _LETTERS.findall(_NUMBERED.sub(" ", names))}) if names else []
+        named_so = not _FURNITURE_WORDS.isdisjoint(words) and _ARTICLE_NAMES.isdisjoint(names.split())
+        furniture = hidden or tag in _FURNITURE or named_so
         if tag in _INLINE or tag in _WIDGETS or self._muted_by and self._muted_by[0] in _WIDGETS:
             self._in_link |= tag == "a"
             if (tag == self._muted_by[0] if self._muted_by else furniture) and not attributes.endswith("/"):
@@ -151,12 +155,12 @@ class _TreeBuilder:
         self.open_elements[min(len(self.open_elements), MAX_DEPTH) - 1].children.append(node)
 
 
-def _declared(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's id, class and role, without numbers, and whether the element is hidden."""
-    words, hidden = set(), False
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("id", "class", "role"):
-            words.update(word.lower() for word in _LETTERS.findall(_NUMBERED.sub(" ", value)))
-        hidden |= name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", "")
-    return sorted(words), hidden
+def _declared(attributes: str) -> tuple[str, bool]:
+    """An element's id, classes and role with spaces between them, and whether the element is hidden."""
+    names, hidden = [], False
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        attribute = attribute.lower()
+        if attribute in ("id", "class", "role"):
+            names.append(value.strip("\"'"))
+        hidden |= attribute == "hidden" or attribute == "style" and "display:none" in value.lower().replace(" ", "")
+    return " ".join(names), hidden

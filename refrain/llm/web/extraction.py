@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from refrain.llm import arrays
 from refrain.llm.arrays import Batches
-from refrain.llm.web.dom import Node, parse
+from refrain.llm.web.article import article_blocks
+from refrain.llm.web.dom import parse
 from refrain.llm.web.wrappers import TEMPLATE_ARTICLES, Slot, digest
 from refrain.operators.groups import broadcast_if_small, measure_texts
 from refrain.storage import materialize
@@ -22,10 +23,6 @@ _TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.s
 _HOSTS_IN_MEMORY = 256
 _ROWS_PER_BATCH = 256
 _MERGE_LANES = 32
-_LINK_BOXES = frozenset("div ol section table ul".split())
-_CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-# The article lies in the deepest container that has this share of its parent's prose.
-_ARTICLE_SHARE = 0.8
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -78,7 +75,7 @@ def _fold_pages(batches: Batches) -> Batches:
         recent: dict[str, Slot] = {}
         for host, html in _rows(batches, "host", "html"):
             tree = parse(html)
-            page = Slot.of_page(tree, digest(max(_article_blocks(tree, set()), key=len, default="")))
+            page = Slot.of_page(tree, digest("\n".join(article_blocks(tree))))
             wrapper = recent[host] = recent.pop(host, page)
             if wrapper is not page:
                 wrapper.absorb(page)
@@ -110,70 +107,7 @@ def _extract(batches: Batches) -> Batches:
     def article(html: str, wrapper: str | None) -> str:
         tree = parse(html)
         template = set(wrapper_of(wrapper).template_nodes(Slot.of_page(tree, ""))) if wrapper else set()
-        return "\n".join(_article_blocks(tree, template))
+        return "\n".join(article_blocks(tree, template))
 
     pages = _rows(batches, "page_id", "url", "html", "wrapper")
     return _batches(_TEXTS, ((page_id, url, article(html, wrapper)) for page_id, url, html, wrapper in pages))
-
-
-class _Content:
-    """What is left of a node without template and furniture, and how many characters of unlinked ``prose`` that is."""
-
-    def __init__(self, node: Node, template: set[Node], frames: set[Node], in_article: bool = False):
-        self.node, self.children = node, []
-        in_article |= node.tag in ("article", "main")
-        for child in node.children:
-            if not child.furniture or child in frames:
-                kept = [child]
-            else:
-                # An article's own header holds its title.
-                titled = in_article and "header" in child.label.split()
-                kept = [below for below in child.walk() if below.tag == "h1"] if titled else []
-            contents = (_Content(each, template, frames, in_article) for each in kept if each not in template)
-            self.children += [content for content in contents if content.node.text or content.children]
-        self.prose = len(node.text) - node.linked + sum(child.prose for child in self.children)
-        self.linked = node.linked + sum(child.linked for child in self.children)
-
-    def outermost(self, tag: str) -> list["_Content"]:
-        return [self] if self.node.tag == tag else [found for child in self.children for found in child.outermost(tag)]
-
-    def blocks(self) -> list[str]:
-        """The texts in page order, without lists and boxes that are hardly more than links."""
-        if self.node.text:
-            return [self.node.text]
-        prosaic = (child for child in self.children if child.node.tag not in _LINK_BOXES or child.linked <= 4 * child.prose)
-        return [block for child in prosaic for block in child.blocks()]
-
-
-def _article_blocks(tree: Node, template: set[Node]) -> list[str]:
-    region = _Content(tree, template, _frames(tree))
-    declared = False
-    for tag in ("main", "article"):
-        candidates = region.outermost(tag)
-        if candidates and 4 * (largest := max(candidates, key=lambda found: found.prose)).prose >= region.prose * declared:
-            region, declared = largest, True
-    while not declared and region.children:
-        largest = max(region.children, key=lambda child: child.prose)
-        beside = {child.node.tag for child in region.children if child is not largest}
-        if largest.node.tag not in _CONTAINERS or largest.prose < _ARTICLE_SHARE * region.prose or beside & {"h1", "p"}:
-            break
-        region = largest
-    return region.blocks()
-
-
-def _frames(tree: Node) -> set[Node]:
-    """The page's ``main`` element, or else its first ``article`` with a title, and all that enclose it.
-
-    These are no furniture whatever they are called, like a form around the whole page or a "with-sidebar" layout.
-    """
-    parents, framed = {}, None
-    for node in tree.walk():
-        parents |= dict.fromkeys(node.children, node)
-        if node.tag == "main" or node.tag == "article" and any(below.tag == "h1" for below in node.walk()):
-            framed = node
-            break
-    frames = set()
-    while framed:
-        frames.add(framed)
-        framed = parents.get(framed)
-    return frames
