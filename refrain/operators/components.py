@@ -26,33 +26,27 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     in several stars ties their centres together, and those ties are the next, smaller graph: it has fewer
     nodes and never more edges. With ids in random order, as ``node_id`` makes them, even a long chain
     shrinks by a constant factor per level. Any split of the edges is valid, so a hub's edges may be
-    spread over many tasks. Nodes may be of any type that sorts.
+    spread over many tasks. The last level is the one that fits into a single chunk. Nodes may be of any type
+    that sorts, and the result is materialized.
     """
     kind = edges.schema["a"].dataType.simpleString()
 
-    def shrink(graph: DataFrame) -> DataFrame:
-        chunks = graph.select("a", "b").hint("rebalance", "b")
-        return materialize(chunks.mapInArrow(partial(_shrink_to_stars, edges_per_chunk), f"node {kind}, centre {kind}"))
+    def shrink(chunks: DataFrame) -> DataFrame:
+        return chunks.mapInArrow(partial(_shrink_to_stars, edges_per_chunk), f"node {kind}, centre {kind}")
 
-    levels = [shrink(edges)]
-    while True:
+    graph, levels = materialize(edges.select("a", "b")), []
+    while graph.count() > edges_per_chunk:
+        levels.append(materialize(shrink(graph.hint("rebalance", "b"))))
+        release(graph)
         ties = levels[-1].join(_parents(levels[-1]), "node").where("centre != parent")
-        ties = materialize(ties.selectExpr("centre AS a", "parent AS b").distinct())
-        settled = ties.isEmpty()
-        if not settled:
-            levels.append(shrink(ties))
-        release(ties)
-        if settled:
-            break
-
-    written = [levels.pop()]
-    labels = _parents(written[0]).withColumnRenamed("parent", "component")
+        graph = materialize(ties.selectExpr("centre AS a", "parent AS b").distinct())
+
+    labels = materialize(shrink(graph.coalesce(1)).toDF("node", "component"))
+    release(graph)
     for stars in reversed(levels):
-        above = materialize(labels.withColumnRenamed("node", "parent"))
-        release(*written)
-        written = [stars, above]
-        labels = _parents(stars).join(above, "parent", "left")
-        labels = labels.selectExpr("node", "coalesce(component, parent) AS component")
+        above, inherited = labels, _parents(stars).join(labels.toDF("parent", "component"), "parent", "left")
+        labels = materialize(inherited.selectExpr("node", "coalesce(component, parent) AS component"))
+        release(above, stars)
     return labels
 
 
