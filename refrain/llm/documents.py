@@ -22,10 +22,17 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(docs).alias("key"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
 
+def counted_for_join(written: DataFrame) -> DataFrame:
+    """Count the rows of a narrow table, so that a join broadcasts them only if they are few.
+
+    Otherwise both sides come straight from a shuffle, where adaptive execution splits a hot key.
+    """
+    return broadcast_if_small(written, written.count())
+
+
 def sized_for_join(rows: DataFrame) -> DataFrame:
-    """Write narrow ``rows`` once and count them, so that a join broadcasts them only if they are few."""
-    rows = materialize(rows)
-    return broadcast_if_small(rows, rows.count())
+    """Write narrow ``rows`` once, and then treat them as ``counted_for_join`` does."""
+    return counted_for_join(materialize(rows))
 
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from refrain.llm import arrays
 from refrain.llm.arrays import ROW_KEY, Batches
-from refrain.llm.documents import keyed_bytes, row_key, sized_for_join, spare_name
+from refrain.llm.documents import counted_for_join, keyed_bytes, row_key, sized_for_join, spare_name
 from refrain.llm.jaccard.signatures import SLOT_BITS, ShingleSets, Similarity
 from refrain.operators.components import connected_components, smallest_connected
 from refrain.operators.groups import top_per_group
@@ -68,21 +68,18 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, block_sets: int) -> D
     texts = keyed_bytes(docs)
     described = materialize(arrays.map_batches(texts, partial(_describe_sets, similarity), _SETS))
     sets = described.where("slot IS NULL").drop("slot")
-    filled = sets.where("size > 0")
 
-    families = _families(texts, described, similarity).withColumnRenamed("component", "family")
-    chosen = filled.groupBy("digest", "node", "size").agg(F.min("key").alias("key")).join(families, "node")
+    families = counted_for_join(_families(texts, described, similarity).toDF("node", "family"))
+    chosen = sets.join(families, "node").groupBy("digest", "node", "size", "family").agg(F.min("key").alias("key"))
     members = materialize(texts.join(sized_for_join(chosen), "key").drop("key").dropDuplicates(["digest"]))
-    components = _verified_components(members, similarity, block_sets).withColumnRenamed("node", "digest")
+    components = counted_for_join(_verified_components(members, similarity, block_sets).toDF("digest", "component"))
     release(members)
 
-    # A shuffle of its own on the right side lets adaptive execution split each join at a hot key.
-    grouped = filled.join(components.hint("rebalance"), "digest", "left")
-    grouped = materialize(grouped.select("key", "size", F.coalesce("component", "digest").alias("group")))
-    first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))
-    leaders = grouped.groupBy("group").agg(first["key"].alias("leader"))
-    linked = grouped.join(leaders.hint("rebalance"), "group").drop("group")
-    return linked.unionByName(sets.where("size = 0").selectExpr("key", "size", "key AS leader"))
+    group = F.when(F.col("size") > 0, F.coalesce("component", "digest")).alias("group")
+    grouped = sets.join(components, "digest", "left").select("key", "size", group)
+    first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"].alias("leader")
+    leaders = grouped.groupBy("group").agg(first, F.count("*").alias("rows")).where("rows > 1")
+    return grouped.join(sized_for_join(leaders), "group", "left").selectExpr("key", "size", "coalesce(leader, key) AS leader")
 
 
 def _families(texts: DataFrame, described: DataFrame, similarity: Similarity) -> DataFrame:
@@ -104,15 +101,14 @@ def _verified_components(members: DataFrame, similarity: Similarity, block_sets:
 
     blocked = _in_blocks(members, "family", block_sets)
     split = blocked.where("blocks > 1")
+    if split.isEmpty():
+        return connected_components(links_within(blocked.withColumnRenamed("family", "group")))
+
     # A few sets visit every block of their family, which connects the blocks of a dense family at once.
     pivots = top_per_group(split, ["family"], ["digest"], _PIVOTS).drop("place")
     visited = blocked.unionByName(pivots.withColumn("block", _each_below(F.col("blocks"))))
     found = connected_components(links_within(visited.withColumn("group", F.xxhash64("family", "block"))))
-    if split.isEmpty():
-        return found
-
-    found = materialize(found)
-    labelled = split.drop("block", "blocks").join(found.withColumnRenamed("node", "digest"), "digest", "left")
+    labelled = split.drop("block", "blocks").join(counted_for_join(found.toDF("digest", "component")), "digest", "left")
     more = links_within(_unconnected_blocks(labelled, block_sets))
     return connected_components(more.union(found.select("component", "node")))
 
@@ -128,7 +124,8 @@ def _each_below(count: Column) -> Column:
 def _in_blocks(members: DataFrame, by: str, block_sets: int) -> DataFrame:
     """Deal the sets with the same ``by`` into so many ``blocks`` that each ``block`` is of bounded size."""
     needs = members.groupBy(by).agg(F.ceil(_places() / block_sets).alias("blocks"))
-    return members.join(needs.hint("rebalance"), by).withColumn("block", F.pmod("node", "blocks"))
+    dealt = members.join(sized_for_join(needs.where("blocks > 1")), by, "left").fillna({"blocks": 1})
+    return dealt.withColumn("block", F.pmod("node", "blocks"))
 
 
 def _unconnected_blocks(members: DataFrame, block_sets: int) -> DataFrame:
@@ -138,8 +135,8 @@ def _unconnected_blocks(members: DataFrame, block_sets: int) -> DataFrame:
     """
     large = members.where("component IS NOT NULL").groupBy("component").agg(_places().alias("places"))
     large = large.where(F.col("places") >= block_sets).select("component", F.col("component").alias("core"))
-    united = members.join(large.hint("rebalance"), "component", "left").withColumn("unit", F.struct("family", "core"))
-    blocked = materialize(_in_blocks(united, "unit", block_sets).select("unit", "blocks", "block", "digest", "text"))
+    united = members.join(sized_for_join(large), "component", "left").withColumn("unit", F.struct("family", "core"))
+    blocked = _in_blocks(united, "unit", block_sets)
 
     units = blocked.select("unit.family", "unit", "blocks").distinct()
     others = units.selectExpr("family", "unit AS other_unit", "blocks AS other_blocks")
@@ -152,7 +149,7 @@ def _unconnected_blocks(members: DataFrame, block_sets: int) -> DataFrame:
     )
     sides = F.array(F.struct("unit", "block"), F.expr("struct(other_unit AS unit, other_block AS block)"))
     invited = meetings.select(F.xxhash64(sides).alias("group"), F.inline(sides))
-    return blocked.join(invited, ["unit", "block"])
+    return blocked.join(sized_for_join(invited), ["unit", "block"])
 
 
 def _describe_sets(similarity: Similarity, batches: Batches) -> Batches:
