@@ -1,5 +1,7 @@
 """Saved models: a folder with one numbered subfolder per fit."""
 
+from typing import Protocol, Self
+
 from pyspark.ml import PipelineModel
 
 from refrain.storage import Folder
@@ -7,7 +9,16 @@ from refrain.storage import Folder
 _PREFIX = "version-"
 
 
-def save_model(model: PipelineModel, folder: Folder) -> None:
+class Model(Protocol):
+    """Anything that saves and loads itself the way Spark's models do."""
+
+    def save(self, path: str) -> None: ...
+
+    @classmethod
+    def load(cls, path: str) -> Self: ...
+
+
+def save_model(model: Model, folder: Folder) -> None:
     """Save the model as the folder's next version. Earlier versions stay."""
     versions = folder.names(_PREFIX)
     number = int(versions[-1].removeprefix(_PREFIX)) + 1 if versions else 1
@@ -15,9 +26,9 @@ def save_model(model: PipelineModel, folder: Folder) -> None:
         model.save(version.path)
 
 
-def load_model(folder: Folder) -> PipelineModel:
+def load_model[Kind: Model](folder: Folder, kind: type[Kind] = PipelineModel) -> Kind:
     """The newest version in the folder."""
     versions = folder.names(_PREFIX)
     if not versions:
         raise FileNotFoundError(f"no model has been saved in {folder.path}")
-    return PipelineModel.load((folder / versions[-1]).path)
+    return kind.load((folder / versions[-1]).path)

@@ -1,34 +1,66 @@
 """Finding the themes of the messages without labels.
 
-Short texts share too few words to be clustered as they are. So messages are first projected onto the main
-directions in which the most common words occur together (latent semantic analysis) and clustered there.
-Those clusters then teach a naive Bayes model the rest of the vocabulary, and that model assigns the themes.
+Short texts share too few words to be clustered as they are. So messages are first placed along the main
+directions of the graph between messages and words (regularized spectral clustering) and clustered there. Those
+clusters then teach a naive Bayes model, which assigns the themes. The vocabulary is a table throughout, so it
+may be of any size.
 """
 
-import math
+from __future__ import annotations
+
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer, VectorSlicer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Normalizer, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.functions.text import clean
 from refrain.functions.times import HOUR, period_start, plus_seconds
 from refrain.operators.enrich import Snapshots
 from refrain.operators.events import usable_events
+from refrain.operators.groups import top_per_group
 from refrain.session import shuffle_partitions
-from refrain.storage import cached
+from refrain.storage import cached, materialize, release
 
 _WORD = r"[\p{L}\p{M}]{2,}"
-_VOCABULARY = 30_000
-_CORE_VOCABULARY = 512
+_SPARE_DIRECTIONS = 4
+_STEPS_PER_ROUND = 4
+_SMOOTHING = 0.1
+
+
+@dataclass(frozen=True)
+class ThemeOptions:
+    """How themes are learned.
+
+    Attributes:
+        fewest_messages: A word says something about themes if it is in at least so many messages,
+        greatest_share: and in at most this share of them.
+        spectral_rounds: The rounds, of four steps between words and messages each, that find the main directions.
+        cluster_rounds: The most rounds of k-means.
+        seed: The same messages and seed give the same themes.
+    """
+
+    fewest_messages: int = 3
+    greatest_share: float = 0.1
+    spectral_rounds: int = 3
+    cluster_rounds: int = 12
+    seed: int = 1
+
+
+@dataclass(frozen=True)
+class ThemeModel:
+    """``counts`` has the number of messages, ``count``, for each telling ``word`` and ``theme``."""
+
+    counts: DataFrame
+
+    def save(self, path: str) -> None:
+        self.counts.write.parquet(path)
 
-# A word says something about themes if it is in at least this many messages, and at most this share of them.
-_FEWEST_MESSAGES = 3
-_GREATEST_SHARE = 0.1
+    @classmethod
+    def load(cls, path: str) -> ThemeModel:
+        return cls(SparkSession.active().read.parquet(path))
 
 
 def hourly_messages(events: DataFrame) -> DataFrame:
@@ -38,42 +70,66 @@ def hourly_messages(events: DataFrame) -> DataFrame:
     return counted.groupBy("hour_start", message).agg(F.sum("count").alias("copies"))
 
 
-def fit_theme_model(messages: DataFrame, themes: int = 16, seed: int = 1) -> PipelineModel | None:
+def fit_theme_model(messages: DataFrame, themes: int = 16, options: ThemeOptions = ThemeOptions()) -> ThemeModel | None:
     """Learn up to so many themes from the distinct values of ``message``, so that a flood counts once.
 
     Gives ``None`` if the messages share too few words to have themes.
     """
+    texts = messages.select("message").distinct()
+    most_messages = max(options.fewest_messages, texts.count() * options.greatest_share)
+    uses = _word_uses(texts)
+    telling = uses.groupBy("word").count().where(F.col("count").between(options.fewest_messages, most_messages))
+    uses = materialize(uses.join(telling.hint("rebalance"), "word").withColumnRenamed("count", "of_word"))
+    use_count, word_count, text_count = uses.select(F.count("*"), *map(F.count_distinct, ("word", "text"))).first()
+    if word_count < 2:
+        return None
+
+    # Adding the mean degree on both sides keeps small islands of messages from taking over the main directions.
+    lengths = uses.groupBy("text").agg(F.count("*").alias("of_text"))
+    weight = f"pow((of_word + {use_count / word_count}D) * (of_text + {use_count / text_count}D), -0.5) AS weight"
+    edges = materialize(uses.join(lengths, "text").selectExpr("text", "xxhash64(word) AS word", weight))
+    places = _main_directions(edges, themes, options)
+
     # A fixed layout of the rows makes the seeded clustering repeatable.
-    spread = messages.select("message").repartition(shuffle_partitions(messages.sparkSession), "message")
-    with cached(_with_words(spread.distinct().sortWithinPartitions("message"))) as texts:
-        rarity = _telling_words(texts)
-        if len(rarity) < 2:
-            return None
-        vectorizer = CountVectorizerModel.from_vocabulary(list(rarity), inputCol="words", outputCol="bag")
-        bags = vectorizer.transform(texts).select("bag")
-        core_weights = list(rarity.values())[:_CORE_VOCABULARY]
-        with cached(bags), cached(_project(bags.where(_has_known_words()), core_weights, themes)) as points:
-            clusters = KMeans(k=themes, seed=seed, maxIter=12, predictionCol="label").fit(points)
-            classifier = NaiveBayes(featuresCol="bag", smoothing=0.1, rawPredictionCol="", probabilityCol="")
-            return PipelineModel([vectorizer, classifier.fit(clusters.transform(points))])
-
-
-def with_theme(messages: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add each message's ``theme`` and that theme's ``keywords``; nulls if the model knows none of its words."""
+    places = places.repartition(shuffle_partitions(messages.sparkSession), "text").sortWithinPartitions("text")
+    vectors = VectorAssembler(inputCols=places.columns[1:], outputCol="place").transform(places)
+    points = Normalizer(inputCol="place", outputCol="features").transform(vectors).select("text", "features")
+    k_means = KMeans(k=themes, seed=options.seed, maxIter=options.cluster_rounds, predictionCol="theme")
+    with cached(points):
+        clusters = k_means.fit(points)
+        counts = materialize(uses.join(clusters.transform(points), "text").groupBy("word", "theme").count())
+    release(uses, edges)
+    return ThemeModel(counts)
+
+
+def with_theme(messages: DataFrame, model: ThemeModel | None, keyword_count: int = 8) -> DataFrame:
+    """Add each message's ``theme`` and that theme's ``keywords``; nulls if the model knows none of its words.
+
+    Keywords are the words that are most typical of a theme: frequent there and rare elsewhere.
+    """
     if model is None:
         return messages.withColumns({"theme": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")})
-    theme = F.when(_has_known_words(), F.col("prediction").cast("int"))
-    scored = model.transform(_with_words(messages)).select(*messages.columns, theme.alias("theme"))
-    return scored.withColumn("keywords", F.get(F.lit(theme_keywords(model)), "theme"))
+    totals = dict(model.counts.groupBy("theme").sum("count").collect())
+    in_theme = {theme: f"sum(if(theme = {theme}, count, 0)) AS in_{theme}" for theme in totals}
+    words = model.counts.groupBy("word").agg(F.sum("count").alias("overall"), *map(F.expr, in_theme.values()))
+    smoothed_words = _SMOOTHING * words.count()
 
+    def fit(theme: int, total: int) -> str:
+        return f"ln({total}) + sum(ln((in_{theme} + {_SMOOTHING}D) / {total + smoothed_words}D))"
 
-def theme_keywords(model: PipelineModel, count: int = 8) -> list[str]:
-    """For each theme, the words that are most typical of it: frequent there and rare elsewhere."""
-    vectorizer, classifier = model.stages
-    in_theme = np.exp(classifier.theta.toArray())
-    overall = np.exp(classifier.pi.toArray()) @ in_theme
-    best = np.argsort(-in_theme * np.log(in_theme / overall), axis=1, kind="stable")[:, :count]
-    return [" ".join(words) for words in np.array(vectorizer.vocabulary, dtype=object)[best]]
+    likelihoods = ", ".join(f"struct({fit(theme, total)} AS fit, {theme} AS theme)" for theme, total in totals.items())
+    known = _word_uses(messages.select("message").distinct()).join(words.hint("rebalance"), "word")
+    assigned = known.groupBy("text").agg(F.expr(f"array_max(array({likelihoods})).theme").alias("theme"))
+
+    share = F.col("count") / F.get(F.lit([totals.get(theme, 1) for theme in range(max(totals) + 1)]), "theme")
+    typical = share * F.log(share * sum(totals.values()) / F.col("overall"))
+    best = top_per_group(model.counts.join(words, "word"), ["theme"], [F.desc(typical), "word"], keyword_count)
+    keywords = [[] for _ in range(max(totals) + 1)]
+    for theme, _, word in sorted(best.select("theme", "place", "word").collect()):
+        keywords[theme].append(word)
+
+    themed = messages.withColumn("text", F.xxhash64("message")).join(assigned, "text", "left").drop("text")
+    return themed.withColumn("keywords", F.get(F.lit(list(map(" ".join, keywords))), "theme"))
 
 
 def hourly_theme_volume(themed: DataFrame, snapshots: Snapshots) -> DataFrame:
@@ -85,31 +141,43 @@ def hourly_theme_volume(themed: DataFrame, snapshots: Snapshots) -> DataFrame:
     return enriched.select(*volume.columns, "total_cases_count", "new_cases_count")
 
 
-def _telling_words(texts: DataFrame) -> dict[str, float]:
-    """The vocabulary, most common word first, with each word's inverse document frequency."""
-    total = texts.count()
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(_FEWEST_MESSAGES, max(_FEWEST_MESSAGES, total * _GREATEST_SHARE)))
-    # Every partition offers a whole vocabulary of candidates, so their number is fixed first.
-    vocabulary = telling.repartition(8).orderBy(F.desc("count"), "word").take(_VOCABULARY)
-    return {word: math.log1p(total / count) for word, count in vocabulary}
-
+def _word_uses(texts: DataFrame) -> DataFrame:
+    """A row for each ``word`` of each message, which is named by its hash in ``text``."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(_WORD), 0))
+    return texts.select(F.xxhash64("message").alias("text"), F.explode(words).alias("word"))
 
-def _project(bags: DataFrame, core_weights: list[float], dimensions: int) -> DataFrame:
-    """Each ``bag`` with ``features``, its direction among the principal components of the core words."""
-    stages = [
-        VectorSlicer(inputCol="bag", outputCol="core", indices=list(range(len(core_weights)))),
-        ElementwiseProduct(inputCol="core", outputCol="weighted", scalingVec=core_weights),
-        Normalizer(inputCol="weighted", outputCol="unit"),
-        PCA(inputCol="unit", outputCol="projected", k=min(dimensions, len(core_weights))),
-        Normalizer(inputCol="projected", outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(bags).transform(bags).select("bag", "features")
 
+def _main_directions(edges: DataFrame, count: int, options: ThemeOptions) -> DataFrame:
+    """Each ``text`` with its coordinates along the first singular vectors of ``(text, word, weight)``.
 
-def _with_words(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("words", F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(_WORD), 0)))
-
+    Random vectors over the words are multiplied back and forth, and made orthonormal after every round.
+    """
 
-def _has_known_words() -> Column:
-    return F.size(F.unwrap_udt("bag")["values"]) > 0
+    def across(vectors: DataFrame, to: str) -> DataFrame:
+        side, *axes = vectors.columns
+        return edges.join(vectors, side).groupBy(to).agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
+
+    start = (f"hash(word, {options.seed}, {axis}) / 2e9 AS x{axis}" for axis in range(count + _SPARE_DIRECTIONS))
+    words, written = edges.select("word").distinct().selectExpr("word", *start), []
+    for _ in range(options.spectral_rounds):
+        for _ in range(_STEPS_PER_ROUND):
+            words = across(across(words.hint("rebalance"), "text"), "word")
+        words = materialize(words)
+        release(*written)
+        words, written = _principal_axes(words, count + _SPARE_DIRECTIONS), [words]
+    texts = materialize(across(words, "text"))
+    release(*written)
+    return _principal_axes(texts, count)
+
+
+def _principal_axes(vectors: DataFrame, count: int) -> DataFrame:
+    """Turn the columns after the first into up to ``count`` orthonormal ones, the weightiest direction first."""
+    key, *axes = vectors.columns
+    rows = vectors.select(*axes, F.posexplode(F.array(*axes)).alias("row", "factor"))
+    products = rows.groupBy("row").agg(*(F.expr(f"sum(factor * {axis})") for axis in axes))
+    weights, directions = np.linalg.eigh(np.array(sorted(products.collect()))[:, 1:])
+    kept = np.flatnonzero(weights > 1e-10 * weights[-1])[::-1][:count]
+    # The sign of a direction is arbitrary, so it is fixed.
+    turned = (directions[:, kept] * np.where(directions[:, kept].sum(axis=0) < 0, -1, 1) / np.sqrt(weights[kept])).T
+    sums = (" + ".join(f"{axis} * {factor:.17e}" for axis, factor in zip(axes, factors)) for factors in turned)
+    return vectors.selectExpr(key, *(f"{terms} AS x{axis}" for axis, terms in enumerate(sums)))

@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from refrain import plans
 from refrain.learning import themes
@@ -90,7 +92,23 @@ def test_saved_theme_model_sorts_unseen_messages_into_the_planted_themes(spark,
     ddl = "planted string, message string"
     save_model(themes.fit_theme_model(spark.createDataFrame(list(messages(200)), ddl), themes=4), folder)
     unseen = spark.createDataFrame([*messages(50), ("none", "the 😷"), ("none", "")], ddl)
-    outcomes = themes.with_theme(unseen, load_model(folder)).groupBy("planted", "keywords").count().collect()
+    outcomes = themes.with_theme(unseen, load_model(folder, themes.ThemeModel))
+    outcomes = outcomes.groupBy("planted", "keywords").count().collect()
     assert {row.keywords for row in outcomes if row.planted == "none"} == {None}
     hits = [row["count"] for row in outcomes if row.keywords and row.keywords.count(row.planted) == 8]
     assert sum(hits) >= 0.95 * 200
+
+
+def test_themes_are_found_in_the_rare_words_of_a_large_vocabulary(spark):
+    rng = random.Random(5)
+    endings = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    # Made-up texts. The themes show only in words that few messages have, and each filler word is far more common.
+    rows = [
+        (stem, " ".join([stem + ending for ending in rng.sample(endings, 20)] + rng.sample(endings[:600], 2)))
+        for stem in ["sea", "farm", "hill", "sky"] * 2_500
+    ]
+    messages = spark.createDataFrame(rows, "planted string, message string")
+    model = themes.fit_theme_model(messages, themes=4)
+    assert model.counts.select("word").distinct().count() > 30_000
+    largest = themes.with_theme(messages, model).groupBy("planted", "theme").count().orderBy(F.desc("count")).take(4)
+    assert len({row.theme for row in largest}) == 4 and sum(row["count"] for row in largest) >= 0.95 * len(rows)
