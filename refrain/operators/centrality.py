@@ -1,8 +1,9 @@
 """PageRank over tags that are used together.
 
 The weight between two tags is the number of messages that have both in one of their tag sets. Short sets
-are spelled out as pairs, a bounded number per tag. A long set is never expanded: its tags send their
-scores to one relay node, which hands the sum to each of them, and each tag takes its own share off again.
+are spelled out as pairs, a bounded number per tag. Long sets are never expanded. Tags that stand in exactly the
+same sets of a message form a class: they pool their scores, the pools go to all classes with a set in common,
+each class hands what it got to its tags, and each tag takes its own share off again.
 """
 
 from typing import NamedTuple
@@ -11,24 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.operators.groups import broadcast_if_small, is_small, measure_texts, with_group_totals
-from refrain.storage import materialize
+from refrain.storage import materialize, release
 
 SHORT_SET = 8
 
 
-class _Graph(NamedTuple):
-    """``links`` (tag, target, weight) lead to tags or relays; ``relays`` (target, member) lead on to tags."""
+class TagGraph(NamedTuple):
+    """``links`` (tag, target, weight) lead to tags or pools. Each of the ``relays`` (target, member) leads on."""
 
     links: DataFrame
-    relays: DataFrame | None
+    relays: tuple[DataFrame, ...] = ()
 
     def gather(self, sent: DataFrame) -> DataFrame:
-        """Per tag, the sum of each ``amount`` sent to a ``target`` that is the tag or one of its relays."""
+        """Per tag, the sum of each ``amount`` sent to a ``target`` that is the tag or leads to it."""
         received = sent.groupBy("target").agg(F.sum("amount").alias("amount"))
-        if self.relays is None:
-            return received.withColumnRenamed("target", "tag")
-        handed_on = received.join(self.relays, "target", "left")
-        return handed_on.groupBy(F.coalesce("member", "target").alias("tag")).agg(F.sum("amount").alias("amount"))
+        for relay in self.relays:
+            handed_on = received.join(relay, "target", "left")
+            by_target = handed_on.groupBy(F.coalesce("member", "target").alias("target"))
+            received = by_target.agg(F.sum("amount").alias("amount"))
+        return received.withColumnRenamed("target", "tag")
 
 
 def rank_tags(
@@ -38,7 +40,8 @@ def rank_tags(
 
     ``tag_sets`` has a ``message`` and its sorted, distinct ``tags``, none of which holds a ``#``.
     """
-    graph = _graph(materialize(tag_sets.where("size(tags) > 1").distinct()), short_set)
+    tag_sets = materialize(tag_sets.where("size(tags) > 1").distinct())
+    graph = tag_graph(tag_sets, short_set)
     weights = graph.gather(graph.links.withColumnRenamed("weight", "amount"))
     strengths = materialize(weights.withColumnRenamed("amount", "strength"))
     tag_count, tag_bytes = measure_texts(strengths, "tag")
@@ -52,20 +55,26 @@ def rank_tags(
     new_score = ((1 - damping) * even_share + damping * F.col("amount")).alias("score")
     # Scores too large to broadcast are written every time, which lets adaptive execution split a hub's links.
     iterations_per_cut = 4 if is_small(tag_count, tag_bytes) else 1
+    written = tag_sets
     for iteration in range(1, iterations + 1):
         sent = with_values(shares, scores).selectExpr("target", "share * score AS amount")
         scores = graph.gather(sent).select("tag", new_score)
         if iteration % iterations_per_cut == 0 and iteration < iterations:
             scores = materialize(scores)
-    return strengths.join(scores, "tag")
+            release(written)
+            written = scores
+    ranked = materialize(strengths.join(scores, "tag"))
+    release(written, shares, strengths, *graph.relays)
+    return ranked
 
 
-def _graph(tag_sets: DataFrame, short_set: int) -> _Graph:
+def tag_graph(tag_sets: DataFrame, short_set: int = SHORT_SET) -> TagGraph:
+    """The graph over which the tags of distinct ``tag_sets`` send each other their scores."""
     wordy = tag_sets.where(F.size("tags") > short_set).select("message").distinct()
     if wordy.isEmpty():
-        return _Graph(_paired(tag_sets), None)
+        return TagGraph(_paired(tag_sets))
     relayed = _relayed(tag_sets.join(wordy, "message", "left_semi"))
-    return _Graph(_paired(tag_sets.join(wordy, "message", "left_anti")).unionByName(relayed.links), relayed.relays)
+    return TagGraph(_paired(tag_sets.join(wordy, "message", "left_anti")).unionByName(relayed.links), relayed.relays)
 
 
 def _paired(short_sets: DataFrame) -> DataFrame:
@@ -73,11 +82,8 @@ def _paired(short_sets: DataFrame) -> DataFrame:
     return pairs.where("tag != target").groupBy("tag", "target").agg(F.count_distinct("message").alias("weight"))
 
 
-def _relayed(tag_sets: DataFrame) -> _Graph:
-    """Tags that stand in exactly the same sets of a message have the same neighbours, and share a relay.
-
-    The relay is named by the sum of those sets' 96-bit digests, and is fed by the union of the sets.
-    """
+def _relayed(tag_sets: DataFrame) -> TagGraph:
+    """A class is named by the sum of its sets' 96-bit digests, so a fixed number of sets has boundedly many."""
     digest = "CAST(xxhash64(message, tags) AS decimal(38, 0)) * 4294967296 + hash(message, tags)"
     uses = tag_sets.selectExpr("message", f"{digest} AS set_id", "tags").selectExpr(
         "message", "set_id", "explode(tags) AS tag"
@@ -86,8 +92,11 @@ def _relayed(tag_sets: DataFrame) -> _Graph:
     named = with_group_totals(keyed, "use", spread_by="set_id", sets=(F.sum, "set_id"))
     seats = materialize(named.selectExpr("set_id", "tag", "concat('#', sets) AS target"))
 
-    relays = materialize(seats.selectExpr("target", "tag AS member").distinct())
-    feeds = seats.select("set_id", "target").distinct().join(seats.select("set_id", "tag"), "set_id")
-    into_relays = feeds.selectExpr("tag", "target", "1L AS weight").distinct()
-    own_shares = relays.groupBy("member").count().selectExpr("member AS tag", "member AS target", "-count AS weight")
-    return _Graph(into_relays.unionByName(own_shares), relays)
+    members = materialize(seats.selectExpr("target", "tag AS member").distinct())
+    classes = seats.select("set_id", "target").distinct()
+    neighbours = classes.join(classes.withColumnRenamed("target", "member"), "set_id")
+    between = materialize(neighbours.select("target", "member").distinct())
+    release(seats)
+    into_pools = members.selectExpr("member AS tag", "target", "1L AS weight")
+    own_shares = members.groupBy("member").count().selectExpr("member AS tag", "member AS target", "-count AS weight")
+    return TagGraph(into_pools.unionByName(own_shares), (between, members))

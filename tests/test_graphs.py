@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refrain.operators import components
-from refrain.operators.centrality import rank_tags
+from refrain.operators.centrality import rank_tags, tag_graph
 
 
 def groups_of(spark, edges, edges_per_chunk):
@@ -59,6 +59,16 @@ def test_relays_give_the_same_ranks_as_pairs(spark, short_set):
     assert {row.tag: (row.strength, row.score) for row in ranked.collect()} == rank_by_hand(tag_sets, 5)
 
 
+def test_links_of_overlapping_long_sets_grow_in_proportion_to_the_tags(spark):
+    def graph_size(tag_count):
+        rng = random.Random(1)
+        sets = [("spam", sorted(f"t{n}" for n in range(tag_count) if rng.random() < 0.5)) for _ in range(6)]
+        graph = tag_graph(spark.createDataFrame(sets, "message string, tags array<string>"))
+        return graph.links.count() + sum(relay.count() for relay in graph.relays)
+
+    assert graph_size(4_000) - graph_size(1_000) <= 3 * 3_000
+
+
 def test_line_with_very_many_tags_is_not_expanded_into_pairs(spark):
     tags = sorted(f"t{n}" for n in range(30_000))
     ranked = rank_tags(spark.createDataFrame([("spam", tags)], "message string, tags array<string>"), 2)
