@@ -1,5 +1,7 @@
 """The JSON that travels through topics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,13 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# A quick test for a number with a fraction or an exponent, and a scan that finds each one outside the strings.
+_MAY_HAVE_FRACTION = r'(?:"\s*:|[\[,])\s*-?\d+[.eE]'
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
+)
+
 
 def encode_object(*fields: Column | str) -> Column:
     """One JSON object with the given fields. Null fields are written as ``null``, never left out."""
@@ -27,15 +36,44 @@ def encode_object(*fields: Column | str) -> Column:
 def parse_object(text: Column | str, fields: str) -> Column:
     """A struct holding ``fields`` (DDL), or null unless the text is exactly one standard JSON object.
 
-    ``from_json`` stops at the first closing brace and cannot tell ``{}`` from rubbish. So the text is
-    parsed as the first item of a list whose second item is an end mark: the parser reaches that mark
-    in second place only if the text was one whole value.
+    ``from_json`` stops at the first closing brace and cannot tell ``{}`` from rubbish. So the text is parsed
+    between two marks in a list, which has just these three items only if the text was one whole value. The mark
+    is the text's own digest, which the text cannot contain.
     """
-    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":true}}]}}'))
-    schema = f"{_FRAME} array<struct<{fields}, {_FRAME} boolean>>, damage string"
+    schema = f"{_FRAME} array<struct<{fields}, {_FRAME} string>>, damage string"
+
+    def between(mark: Column) -> Column:
+        item = F.concat(F.lit(f'{{"{_FRAME}":"'), mark, F.lit('"}'))
+        framed = F.concat(F.lit(f'{{"{_FRAME}":['), item, F.lit(","), text, F.lit(","), item, F.lit("]}"))
+
+        def middle_item(parsed: Column) -> Column:
+            items = parsed[_FRAME]
+            whole = parsed["damage"].isNull() & (F.get(items, 0)[_FRAME] == mark) & (F.get(items, 2)[_FRAME] == mark)
+            return F.when(whole, F.get(items, 1))
+
+        return using(F.from_json(framed, schema, _STANDARD_JSON), middle_item)
+
+    return using(F.md5(text), between)
+
+
+def parse_texts(text: Column, names: Sequence[str]) -> Column:
+    """Like ``parse_object`` for string fields. Any other value gives its compact JSON, with numbers as written.
+
+    The parser would pass fractions through a double and lose digits, so they travel as marked strings.
+    """
+    fields = ", ".join(f"`{name}` string" for name in names)
+
+    def guarded_by(mark: Column) -> Column:
+        quoted = F.regexp_replace(text, F.lit(_NEXT_FRACTION), F.format_string('$1"<%1$s$2>%1$s"', mark))
+        marks = F.format_string('"?<%1$s|>%1$s"?', mark)
+
+        def unmarked(value: Column) -> Column:
+            return F.when(mark.isNull(), value).otherwise(F.regexp_replace(value, marks, ""))
+
+        def restored(parsed: Column) -> Column:
+            return F.when(parsed.isNotNull(), F.struct(*(unmarked(parsed[name]).alias(name) for name in names)))
 
-    def first_item(parsed: Column) -> Column:
-        items = parsed[_FRAME]
-        return F.when(parsed["damage"].isNull() & F.get(items, 1)[_FRAME], F.get(items, 0))
+        prepared = F.when(mark.isNull(), text).otherwise(quoted)
+        return using(using(prepared, lambda value: parse_object(value, fields)), restored)
 
-    return using(F.from_json(framed, schema, _STANDARD_JSON), first_item)
+    return using(F.when(text.rlike(_MAY_HAVE_FRACTION), F.md5(text)), guarded_by)

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions import markup
-from refrain.functions.json_values import parse_object
+from refrain.functions.json_values import parse_texts
 from refrain.functions.text import clean, content_hash
 from refrain.functions.times import format_time, parse_foreign_time, parse_time
 from refrain.operators.rows import require, with_costly_column
-from refrain.schemas import EVENT, EVENT_FIELDS
+from refrain.schemas import EVENT_FIELDS
 
 
 def with_clean_text(lines: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
     The status is ``bad_json``, ``no_hash``, ``bad_time`` or ``ok``. Only bad records keep their raw
     ``value``. With ``strict``, they fail the job.
     """
-    parsed = with_costly_column(records, "_event", parse_object("value", EVENT))
+    parsed = with_costly_column(records, "_event", parse_texts(F.col("value"), EVENT_FIELDS))
     fields = parsed.select("*", *[f"_event.{name}" for name in EVENT_FIELDS])
     timed = with_costly_column(fields, "event_ts", F.when(F.isnotnull("tweet_hash"), parse_time("event_time")))
     status = (

@@ -11,7 +11,7 @@ from refrain.operators.user_code import python_function
 from refrain.schemas import EVENT_FIELDS
 from refrain.sinks.keyed import KeyedTable
 from refrain.sources.tables import read_table
-from refrain.storage import job_folder
+from refrain.storage import job_folder, materialize
 
 
 def event_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,7 @@ def json_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Each topic record's event and status. Bad records are quarantined or, with ``strict``, fail the job."""
     decoded = decode_records(read_table(spark, data_dir, "topic_records"), strict)
     if not strict:
+        decoded = materialize(decoded)
         bad = rejected(decoded)
         KeyedTable(job_folder(spark, "decode", out_dir) / "quarantine", bad.schema, ["record_id"]).upsert(bad)
     return decoded.select("record_id", "status", *EVENT_FIELDS, "event_ts")
