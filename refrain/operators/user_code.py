@@ -156,7 +156,7 @@ def _typed(fields: Mapping[str, Column] | Column, schema: Schema) -> list[Column
 
 
 def _python_values(column: pa.Array) -> list:
-    """Like ``to_pylist``, but many times faster for the types that pandas converts without loss."""
-    if pa.types.is_integer(column.type) or pa.types.is_string(column.type):
-        return column.to_pandas(integer_object_nulls=True).tolist()
+    """Like ``to_pylist``, but many times faster for the columns that NumPy takes without loss."""
+    if pa.types.is_string(column.type) or pa.types.is_integer(column.type) and not column.null_count:
+        return column.to_numpy(zero_copy_only=False).tolist()
     return column.to_pylist()

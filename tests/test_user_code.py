@@ -3,6 +3,7 @@ import unicodedata
 from dataclasses import replace
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from refrain import plans
@@ -111,3 +112,16 @@ def test_accumulator_sees_a_stream_in_arrival_order(spark, folder, tmp_path):
         runner.drain()
         inbox.add(("h", 3, "t", at(0)), ("h", 4, "s", at(20)))
     assert words == [("h", seen_at(0), "cat")]
+
+
+def test_null_texts_stay_null_whatever_string_type_pandas_uses(spark):
+    def is_null(text):
+        # The option holds from the task's second batch on, and is put back after its last row.
+        pd.set_option("future.infer_string", text != "last")
+        return text is None
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    texts = session.sql("SELECT explode(array('a', 'b', NULL, 'last')) AS text")
+    found = texts.select(python_function(is_null, "boolean")("text"))
+    assert [row[0] for row in found.collect()] == [False, False, True, False]
