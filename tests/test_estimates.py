@@ -1,5 +1,6 @@
 """Approximate answers stay within their bounds of the exact ones."""
 
+import json
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -45,6 +46,18 @@ def test_delay_quantiles(spark, data):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
+def test_delay_quantiles_of_a_group_far_larger_than_the_sketch(spark, tmp_path):
+    count, value = 200_000, json.dumps({"tweet_hash": "h", "event_time": "2024-01-01 00:00:00"})
+    spark.range(0, count, 1, 4).selectExpr(
+        "0L AS topic_partition",
+        f"timestamp_micros(1704067200000000 + id * 7919 % {count} + 1) AS appended_at",
+        f"'{value}' AS value",
+    ).write.parquet(str(tmp_path / "topic_records.parquet"))
+    (row,) = rows_of(plans.approx_delay_quantiles(spark, str(tmp_path)))
+    assert (row[2], row[6]) == (count, count)
+    assert row[3:6] == pytest.approx([share * count for share in (0.5, 0.9, 0.99)], abs=0.002 * count + 1)
+
+
 def test_heavy_hitters(spark, data):
     exact = dict(sql_rows(data, "SELECT tweet_hash, count(*) FROM usable_events GROUP BY ALL"))
     total, found = sum(exact.values()), rows_of(plans.approx_heavy_hitters(spark, data))
