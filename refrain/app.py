@@ -33,8 +33,8 @@ class RunningJobs:
 
 
 def document_store(spark: SparkSession, settings: Settings) -> Store:
-    """The store of one document per hash."""
-    return open_store(spark, settings.store, DOCUMENT, ["hash"])
+    """The store of one document per key."""
+    return open_store(spark, settings.store, DOCUMENT, settings.store_key)
 
 
 @contextmanager
@@ -42,7 +42,9 @@ def running(spark: SparkSession, settings: Settings, job: str = "all") -> Iterat
     """Run ``collect``, ``aggregate`` or ``all`` for the length of the block, resuming from saved progress."""
     if job not in JOBS:
         raise ValueError(f"unknown job {job!r}; choose from {', '.join(JOBS)}")
-    work = Folder(spark, settings.work_dir) if settings.work_dir else Folder.shared(spark) / "refrain"
+    if not settings.work_dir:
+        raise ValueError("set work_dir to a lasting folder that every executor can reach")
+    work = Folder(spark, settings.work_dir)
     if settings.topic.format == "text":
         Folder(spark, settings.topic.path).create()
     jobs = RunningJobs({})
@@ -61,7 +63,8 @@ def _start_collect(settings: Settings, _work: Folder, runner: StreamRunner) -> N
 
 def _start_aggregate(settings: Settings, work: Folder, runner: StreamRunner) -> None:
     store = document_store(runner.spark, settings)
-    store.declare(settings.table_name, recreate=True)
+    if settings.table_name:
+        store.declare(settings.table_name, recreate=True)
     start_aggregate(
         read_records(runner.spark, settings.topic),
         arrival_order(settings.topic),

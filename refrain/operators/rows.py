@@ -1,11 +1,16 @@
 """Small row-level building blocks."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from refrain.schemas import Schema, as_struct
 
+_STRETCHES = 32
+
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later filters reuse the value instead of computing it again.
@@ -32,7 +37,33 @@ def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
 
     Unlike subqueries, constants reach a Parquet scan, which then skips everything outside the span.
     """
-    is_time = isinstance(rows.schema[column].dataType, TimestampType)
-    number = F.unix_micros(column) if is_time else F.col(column)
-    low, high = (F.lit(value).cast("bigint") for value in rows.select(F.min(number), F.max(number)).first())
-    return (F.timestamp_micros(low), F.timestamp_micros(high)) if is_time else (low, high)
+    number = _as_number(rows, column)
+    low, high = rows.select(F.min(number), F.max(number)).first()
+    return _constant(rows, column, low), _constant(rows, column, high)
+
+
+def near_values_of(rows: DataFrame, column: str) -> Column:
+    """A filter of a few constant ranges that holds for every value of a column of times or bigints.
+
+    One stray old value adds a range of its own and does not widen the others.
+    """
+    number = _as_number(rows, column)
+    low, high = rows.select(F.min(number), F.max(number)).first()
+    ranges = [(low, high)]
+    if low != high:
+        stretch = F.floor((number.cast("double") - low) * (_STRETCHES / (high - low))).alias("stretch")
+        ranges = rows.groupBy(stretch).agg(F.min(number), F.max(number)).drop("stretch").collect()
+    return reduce(or_, (F.col(column).between(*(_constant(rows, column, end) for end in ends)) for ends in ranges))
+
+
+def _is_time(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, TimestampType)
+
+
+def _as_number(rows: DataFrame, column: str) -> Column:
+    return F.unix_micros(column) if _is_time(rows, column) else F.col(column)
+
+
+def _constant(rows: DataFrame, column: str, number: int | None) -> Column:
+    literal = f"bigint({'NULL' if number is None else number})"
+    return F.expr(f"timestamp_micros({literal})" if _is_time(rows, column) else literal)

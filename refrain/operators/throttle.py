@@ -1,136 +1,117 @@
 """Passing one copy of a message and holding back the rest for a pause.
 
 Which copy passes depends on the one that passed before, so a message's copies must be walked in order. A
-flood is too long for one task and is cut into time slices. A slice is entered at one of the instants of
-its first pause, so each slice works out in parallel where every such entry would leave it. Chaining those
-few answers gives each slice its true starting state, and then all slices are walked in parallel.
+flood is too long for one task, so time is cut into slices. A slice is entered at one of the instants of its
+first pause, and each slice works out in parallel where every such entry would leave it. Chaining those few
+answers gives each slice its true starting state, and then all slices are walked in parallel.
 """
 
-from collections import deque
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.times import MICROS, period_number
-from refrain.operators.groups import broadcast_if_small, last_per_key, measure_texts
-from refrain.operators.user_code import walk_groups
+from refrain.operators.rows import with_costly_column
 
 PAUSE = "tweet_hash string, passed_us bigint, held bigint"
-FLOOD_COPIES = 200_000
 
 _PAUSES_PER_SLICE = 30
-_STEP = "at_us bigint, event_id bigint, copies bigint"
-_NEVER_US = 2**63 - 1
 
+# The state in which each possible entry leaves a slice. A step's `next` is the first step after its pause.
+_EXITS = f"""
+    transform(
+        transform(
+            sequence(0, least(steps[0].next, size(steps) - 1)),
+            entry -> aggregate(
+                sequence(1, least(size(steps), {_PAUSES_PER_SLICE})),
+                steps[entry],
+                (step, hop) -> coalesce(get(steps, step.next), step))),
+        (last, entry) -> named_struct(
+            'entry_us', steps[entry].at_us, 'passed_us', last.at_us, 'held', copies - last.earlier - 1))
+"""
+# Of neighbouring entries with the same exit, the latest stands for all.
+_DISTINCT_EXITS = "filter(exits, (exit, place) -> NOT exit.passed_us <=> get(exits, place + 1).passed_us)"
+
+# The state before each of a message's slices, and after the last. A pause may outlast all steps of a slice.
+_STATES = """
+    aggregate(slices, array(initial), (states, part) -> array_append(states, coalesce(
+        get(
+            transform(
+                filter(part.exits, exit -> (exit.entry_us < element_at(states, -1).passed_us + {pause}) IS NOT TRUE),
+                exit -> named_struct('passed_us', exit.passed_us, 'held', exit.held)),
+            0),
+        named_struct(
+            'passed_us', element_at(states, -1).passed_us, 'held', element_at(states, -1).held + part.copies))))
+"""
+
+# The steps of a slice that pass, from the state before it.
+_PASSING = f"""
+    array_compact(aggregate(
+        sequence(1, least(size(steps), {_PAUSES_PER_SLICE})),
+        array(get(filter(steps, step -> (step.at_us < passed_us + {{pause}}) IS NOT TRUE), 0)),
+        (passing, hop) -> array_append(passing, get(steps, element_at(passing, -1).next))))
+"""
 
-def throttle(
-    events: DataFrame, pauses: DataFrame, pause_seconds: int = 20, flood_copies: int = FLOOD_COPIES
-) -> DataFrame:
+
+def throttle(events: DataFrame, pauses: DataFrame, pause_seconds: int = 20) -> DataFrame:
     """Walk the events from the ``pauses`` left by earlier ones. See ``passed_events`` and ``open_pauses``.
 
-    Messages with more than ``flood_copies`` events are walked in slices; the result is the same.
+    Returns a row per message and slice with the state before it and its ``passing`` steps, and one without a
+    slice for the state at the end.
     """
-    floods = events.groupBy("tweet_hash").count().where(F.col("count") > flood_copies).select("tweet_hash")
-    flood_count, hash_bytes = measure_texts(floods, "tweet_hash")
-    if flood_count:
-        floods = broadcast_if_small(floods, flood_count, hash_bytes)
-        calm = [rows.join(floods, "tweet_hash", "left_anti") for rows in (events, pauses)]
-        flooding = [rows.join(floods, "tweet_hash", "left_semi") for rows in (events, pauses)]
-        steps = _whole_steps(*calm).unionByName(_sliced_steps(*flooding, pause_seconds))
-    else:
-        steps = _whole_steps(events, pauses)
-    state_first = [F.isnotnull("event_id"), "at_us", "event_id"]
-    walk = partial(_walk, pause_seconds * MICROS)
-    return walk_groups(steps, ["tweet_hash", "slice"], state_first, ["at_us", "event_id", "copies"], walk, _STEP)
+    pause_us = pause_seconds * MICROS
+    slices = _slices(events, pause_seconds)
+    exits = with_costly_column(slices, "exits", F.expr(_EXITS))
+    parts = exits.selectExpr("tweet_hash", f"struct(slice, copies, {_DISTINCT_EXITS} AS exits) AS part")
+    messages = parts.unionByName(pauses, allowMissingColumns=True).groupBy("tweet_hash").agg(
+        F.sort_array(F.collect_list("part")).alias("slices"),
+        F.expr("named_struct('passed_us', max(passed_us), 'held', coalesce(max(held), 0))").alias("initial"),
+    )
+    states = messages.withColumn("initial", F.col("initial").cast("struct<passed_us:bigint,held:bigint>")).selectExpr(
+        "tweet_hash", f"inline(arrays_zip(slices.slice, {_STATES.format(pause=pause_us)})) AS (slice, state)"
+    )
+    started = states.select("tweet_hash", "slice", "state.*").join(slices, ["tweet_hash", "slice"], "left")
+    passing = F.expr(_PASSING.format(pause=pause_us)).alias("passing")
+    return started.select("tweet_hash", "slice", "passed_us", "held", passing)
 
 
 def passed_events(walked: DataFrame) -> DataFrame:
     """The events that passed, each with the number suppressed since the one that passed before."""
-    return walked.where("event_id IS NOT NULL").selectExpr(
-        "event_id", "tweet_hash", "timestamp_micros(at_us) AS arrived_at", "copies AS suppressed_before"
-    )
+    described = """
+        transform(passing, (step, place) -> named_struct(
+            'event_id', step.event_id,
+            'tweet_hash', tweet_hash,
+            'arrived_at', timestamp_micros(step.at_us),
+            'suppressed_before', step.earlier - coalesce(get(passing, place - 1).earlier + 1, -held)))
+    """
+    return walked.selectExpr(f"inline({described})")
 
 
 def open_pauses(walked: DataFrame) -> DataFrame:
     """When each message last passed, and how many of its copies were held back since."""
-    last = last_per_key(walked.where("event_id IS NULL"), ["tweet_hash"], ["slice"])
-    return last.selectExpr("tweet_hash", "at_us AS passed_us", "copies AS held")
+    return walked.where("slice IS NULL").select("tweet_hash", "passed_us", "held")
 
 
-def _whole_steps(events: DataFrame, pauses: DataFrame) -> DataFrame:
-    """Each message as a single slice. A step without an event id is the state to start from."""
-    arrivals = events.selectExpr("tweet_hash", "unix_micros(arrived_at) AS at_us", "event_id", "1L AS copies")
-    states = pauses.selectExpr("tweet_hash", "passed_us AS at_us", "held AS copies")
-    return arrivals.unionByName(states, allowMissingColumns=True).selectExpr("*", "0L AS slice")
+def still_needed(pauses: DataFrame, pause_seconds: int = 20) -> DataFrame:
+    """Leave out the pauses that are over and hold nothing back. Later events fare the same without them."""
+    now_us = pauses.select(F.max("passed_us")).scalar()
+    return pauses.where((F.col("held") > 0) | (F.col("passed_us") + pause_seconds * MICROS > now_us))
 
 
-def _sliced_steps(events: DataFrame, pauses: DataFrame, pause_seconds: int) -> DataFrame:
-    """One step per message and instant, and the state to start from for each slice."""
-    pause_us = pause_seconds * MICROS
+def _slices(events: DataFrame, pause_seconds: int) -> DataFrame:
+    """Per message and slice, its ``copies`` and one of its ``steps`` per instant, with the copies ``earlier`` in it."""
     instants = events.groupBy(
         "tweet_hash",
         period_number("arrived_at", pause_seconds * _PAUSES_PER_SLICE).alias("slice"),
         F.unix_micros("arrived_at").alias("at_us"),
     ).agg(F.min("event_id").alias("event_id"), F.count("*").alias("copies"))
-    outcomes = walk_groups(
-        instants,
-        ["tweet_hash", "slice"],
-        [F.desc("at_us")],
-        ["at_us", "copies"],
-        partial(_outcomes, pause_us),
-        "entry_us bigint, passed_us bigint, held bigint",
+    in_slice = "PARTITION BY tweet_hash, slice ORDER BY at_us"
+    through_pause = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {pause_seconds * MICROS - 1} FOLLOWING"
+    steps = instants.selectExpr(
+        "*",
+        f"sum(copies) OVER ({in_slice}) - copies AS earlier",
+        f"int(count(*) OVER ({in_slice} {through_pause})) AS next",
     )
-    states = walk_groups(
-        outcomes.unionByName(pauses, allowMissingColumns=True),
-        ["tweet_hash"],
-        ["slice", "entry_us"],
-        ["slice", "entry_us", "passed_us", "held"],
-        partial(_chain, pause_us),
-        f"slice bigint, {_STEP}",
+    return steps.groupBy("tweet_hash", "slice").agg(
+        F.sort_array(F.collect_list(F.struct("at_us", "event_id", "earlier", "next"))).alias("steps"),
+        F.sum("copies").alias("copies"),
     )
-    return instants.unionByName(states)
-
-
-def _walk(pause_us: int, steps: Iterator) -> Iterator[tuple]:
-    """The passing events of one slice, and then its final state."""
-    passed_us, held = None, 0
-    for step in steps:
-        if step.event_id is None:
-            passed_us, held = step.at_us, step.copies
-        elif passed_us is None or step.at_us >= passed_us + pause_us:
-            yield step.at_us, step.event_id, held
-            passed_us, held = step.at_us, step.copies - 1
-        else:
-            held += step.copies
-    yield passed_us, None, held
-
-
-def _outcomes(pause_us: int, newest_first: Iterator) -> Iterator[tuple]:
-    """Each final state that a slice can reach, with the latest entry that leads to it.
-
-    The last outcome, in which nothing passes, covers a pause that outlasts all of the slice's events.
-    """
-    within_pause, successor, copies = deque(), None, 0
-    for instant in newest_first:
-        while within_pause and within_pause[0][0] >= instant.at_us + pause_us:
-            successor = within_pause.popleft()
-        copies += instant.copies
-        within_pause.append((instant.at_us, successor[1] if successor else (instant.at_us, copies - 1)))
-    if successor:
-        within_pause.appendleft(successor)
-    for state, entries in groupby(within_pause, key=lambda entry: entry[1]):
-        yield next(entries)[0], *state
-    yield _NEVER_US, None, copies
-
-
-def _chain(pause_us: int, outcomes: Iterator) -> Iterator[tuple]:
-    """The state at the start of each slice. A stored pause sorts first, as a slice with one outcome."""
-    passed_us, held = None, 0
-    for number, choices in groupby(outcomes, key=lambda outcome: outcome.slice):
-        if passed_us is not None:
-            yield number, passed_us, None, held
-        taken = next(choice for choice in choices if passed_us is None or choice.entry_us >= passed_us + pause_us)
-        passed_us, held = (passed_us, held + taken.held) if taken.passed_us is None else (taken.passed_us, taken.held)

@@ -5,6 +5,8 @@ Without it they work in a scratch folder under ``spark.checkpoint.dir``. Where S
 returns, a file ``<job>.sql`` beside its code does, and the tests compare the two.
 """
 
+import inspect
+
 from refrain.plans.analysis.messages import (
     approx_store_membership,
     hash_alias_groups,
@@ -118,105 +120,4 @@ from refrain.plans.windows.streamed import (
     watermark_closed_windows,
 )
 
-__all__ = [
-    "aggregate_job",
-    "append_sink",
-    "approx_delay_quantiles",
-    "approx_distinct_messages",
-    "approx_heavy_hitters",
-    "approx_store_membership",
-    "archive_topic",
-    "assign_event_time",
-    "backfill_documents",
-    "burst_alerts",
-    "cast_counters",
-    "checkpoint_resume",
-    "clean_text",
-    "cleaning_effects",
-    "collect_job",
-    "collect_texts",
-    "conform_record",
-    "consumer_lag",
-    "content_hash",
-    "counter_staleness",
-    "custom_aggregate",
-    "custom_map",
-    "custom_service_map",
-    "declare_table",
-    "dedupe_redeliveries",
-    "document_versions",
-    "end_to_end",
-    "enrich_as_of",
-    "enrich_latest",
-    "epoch_millis",
-    "event_envelope",
-    "expire_documents",
-    "extract_markup",
-    "feed_outages",
-    "fill_missing_counters",
-    "first_event_time",
-    "first_seen_messages",
-    "flatten_snapshot",
-    "format_event_time",
-    "hash_alias_groups",
-    "hash_consistency",
-    "hashtag_rank",
-    "idle_partition",
-    "ingest_time",
-    "json_decode",
-    "json_encode",
-    "key_by_content",
-    "late_data_drop",
-    "link_campaigns",
-    "link_hosts",
-    "merge_partials",
-    "message_lifetimes",
-    "message_sessions",
-    "message_themes",
-    "parse_event_time",
-    "partition_health",
-    "raw_variants",
-    "rebuild_store",
-    "reconcile_store",
-    "rekey_store",
-    "repair_late_windows",
-    "repeat_prediction",
-    "repost_origins",
-    "result_scan",
-    "resume_from_offsets",
-    "retry_limit_sweep",
-    "running_message_totals",
-    "salvage_records",
-    "sink_translate",
-    "sliding_repeat_counts",
-    "snapshot_counters",
-    "snapshot_first_row",
-    "snapshot_source",
-    "source_translate",
-    "strip_hash_sign",
-    "strip_newlines",
-    "strip_quotes",
-    "strip_retweet_marker",
-    "strip_urls",
-    "suppress_repeats",
-    "top_repeated_messages",
-    "top_stored_messages",
-    "topic_exactly_once",
-    "topic_sink",
-    "topic_source",
-    "trending_hashtags",
-    "trim_whitespace",
-    "tumbling_window",
-    "upsert_composite_key",
-    "upsert_sink",
-    "validate_store",
-    "view_insert",
-    "volume_case_correlation",
-    "volume_forecast",
-    "volume_rollup",
-    "volume_with_counters",
-    "watch_term_counts",
-    "watermark_closed_windows",
-    "watermark_delay_sweep",
-    "window_history_upsert",
-]
+__all__ = sorted(name for name, value in globals().items() if inspect.isfunction(value))

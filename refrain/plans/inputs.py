@@ -12,8 +12,6 @@ from refrain.sources.replay import Replay
 from refrain.sources.tables import read_table, stream_table
 from refrain.storage import Folder
 
-SEED = "seed"
-
 # The column that says when each table's rows arrived.
 _ARRIVAL = {
     "raw_lines": "received_at",
@@ -53,5 +51,6 @@ def landed_snapshots(spark: SparkSession, data_dir: str) -> Snapshots:
 def seeded_store(data_dir: str, folder: Folder) -> KeyedTable:
     """The job's own store. The recorded documents are copied into it once, so a rerun does not reset it."""
     store = KeyedTable(folder / "store", DOCUMENT, ["hash"])
-    store.upsert(read_table(folder.spark, data_dir, "stored_documents"), SEED)
+    if store.is_new():
+        store.upsert(read_table(folder.spark, data_dir, "stored_documents"))
     return store

@@ -1,12 +1,14 @@
 """Following single messages through the stream."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.operators.events import usable_events
 from refrain.plans.inputs import ordered_replay, streamed_events
-from refrain.schemas import EVENT_ORDER
-from refrain.sources.tables import read_table
+from refrain.schemas import EVENT_ORDER, TABLES
+from refrain.sources.tables import table_source
 from refrain.storage import job_folder
 from refrain.streaming.filters import start_first_seen, start_throttle
 from refrain.streaming.reposts import start_repost_matching
@@ -55,7 +57,9 @@ def first_seen_messages(spark: SparkSession, data_dir: str, out_dir: str | None
     """The first copy of each message that the store does not know yet."""
     folder = job_folder(spark, "first-seen", out_dir)
     replay = ordered_replay(data_dir, "message_events", folder)
-    stored = read_table(spark, data_dir, "stored_documents").selectExpr("hash AS tweet_hash")
+    # Without a bound on its micro-batches, the whole store is known before the first event.
+    store = replace(table_source(data_dir, "stored_documents"), options={})
+    stored = store.stream(spark, TABLES["stored_documents"]).selectExpr("hash AS tweet_hash")
     events = usable_events(replay.stream()).select("tweet_hash", "event_id", "arrived_at", "tweet", "event_time")
     with replay, StreamRunner(folder / "progress") as runner:
         firsts = start_first_seen(events, EVENT_ORDER, stored, folder / "messages", runner)

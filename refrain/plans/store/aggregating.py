@@ -12,7 +12,7 @@ from refrain.settings import folder_settings
 from refrain.sinks.keyed import KeyedTable
 from refrain.sources.snapshots import open_snapshots
 from refrain.sources.tables import read_table, table_source
-from refrain.storage import cached, job_folder
+from refrain.storage import job_folder, materialize, release
 from refrain.streaming.aggregate import start_window_history
 from refrain.streaming.runner import StreamRunner
 
@@ -21,12 +21,7 @@ def aggregate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Replay the topic day by day through the aggregate job, into the existing store, and return that store."""
     folder = job_folder(spark, "aggregate", out_dir)
     store, replay = seeded_store(data_dir, folder), daily_replay(data_dir, "topic_records", folder)
-    settings = folder_settings(
-        folder,
-        topic=replay.source,
-        snapshots=table_source(data_dir, "stat_snapshots"),
-        aggregate={"content_hashes": False},
-    )
+    settings = folder_settings(folder, topic=replay.source, snapshots=table_source(data_dir, "stat_snapshots"))
     with replay, running(spark, settings, "aggregate") as jobs:
         replay.play(jobs.drain)
     return store.read()
@@ -36,7 +31,12 @@ def end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Replay the raw lines through both jobs, joined by a topic, and return the store that they fill."""
     folder = job_folder(spark, "both-jobs", out_dir)
     replay = ordered_replay(data_dir, "raw_lines", folder)
-    settings = folder_settings(folder, lines=replay.source, snapshots=table_source(data_dir, "stat_snapshots"))
+    settings = folder_settings(
+        folder,
+        lines=replay.source,
+        snapshots=table_source(data_dir, "stat_snapshots"),
+        aggregate={"content_hashes": True},
+    )
     with replay, running(spark, settings) as jobs:
         replay.play(jobs.drain)
     return document_store(spark, settings).read()
@@ -68,8 +68,10 @@ def rebuild_store(spark: SparkSession, data_dir: str, out_dir: str | None = None
     store = KeyedTable(folder / "store", DOCUMENT, ["hash"])
     if not store.is_new():
         raise FileExistsError(f"{store.folder.path} holds a store already; rebuild into another folder")
-    with cached(decode_records(drop_retries(read_table(spark, data_dir, "topic_records")))) as decoded:
-        bad = rejected(decoded)
-        KeyedTable(folder / "quarantine", bad.schema, ["record_id"]).upsert(bad)
-        store.upsert(documents_from_events(accepted(decoded), RECORD_ORDER, landed_snapshots(spark, data_dir)))
+    records = drop_retries(read_table(spark, data_dir, "topic_records").drop("topic_partition", "topic_offset"))
+    decoded = materialize(decode_records(records.drop("source_id")))
+    bad = rejected(decoded)
+    KeyedTable(folder / "quarantine", bad.schema, ["record_id"]).upsert(bad)
+    store.upsert(documents_from_events(accepted(decoded), RECORD_ORDER, landed_snapshots(spark, data_dir)))
+    release(decoded)
     return store.read()

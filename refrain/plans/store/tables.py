@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from refrain.functions.lists import entries_to_map
 from refrain.operators.documents import to_documents
 from refrain.operators.enrich import with_counters
-from refrain.plans.inputs import SEED, ordered_replay, seeded_store
+from refrain.plans.inputs import ordered_replay, seeded_store
 from refrain.schemas import DOCUMENT, DOCUMENT_FIELDS, TABLES
-from refrain.sinks.batches import BATCH
-from refrain.sinks.catalog import declare_external_table, table_name_for
+from refrain.sinks.catalog import declare_external_table, job_table_name, table_name_for
 from refrain.sinks.keyed import KeyedTable
 from refrain.sinks.store import insert_stream, upsert_stream
 from refrain.sources.tables import read_table, stream_table
@@ -20,16 +19,19 @@ from refrain.streaming.runner import StreamRunner
 def upsert_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the enriched window results into the existing store, and say what became of each hash."""
     folder = job_folder(spark, "upsert", out_dir)
-    store = seeded_store(data_dir, folder)
+    stored = read_table(spark, data_dir, "stored_documents")
+    store = KeyedTable(folder / "store", f"{DOCUMENT}, write_id bigint", ["hash"])
+    if store.is_new():
+        store.upsert(stored.withColumn("write_id", F.lit(None)))
     replay = ordered_replay(data_dir, "enriched_windows", folder)
     documents = to_documents(with_counters(replay.stream()), "write_id", "ok", "stats")
     with replay, StreamRunner(folder / "progress") as runner:
         upsert_stream(documents, store, ["write_id"], folder / "quarantine", runner, valid=F.col("ok"))
         replay.play(runner.drain)
 
-    seeded = F.col(BATCH).endswith(SEED)
-    outcome = F.when(F.bool_and(seeded), "untouched").when(F.bool_or(seeded), "replaced").otherwise("inserted")
-    return store.read().join(store.writes().groupBy("hash").agg(outcome.alias("outcome")), "hash")
+    outcome = "CASE WHEN write_id IS NULL THEN 'untouched' WHEN was_stored THEN 'replaced' ELSE 'inserted' END"
+    traced = store.read().join(stored.selectExpr("hash", "true AS was_stored"), "hash", "left")
+    return traced.select(*DOCUMENT_FIELDS, F.expr(outcome).alias("outcome"))
 
 
 def upsert_composite_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,39 +48,38 @@ def upsert_composite_key(spark: SparkSession, data_dir: str, out_dir: str | None
 def append_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert every good window result, through a view, into a table without a key, so that none is replaced."""
     folder = job_folder(spark, "append", out_dir)
-    table = table_name_for(folder, "all_documents")
-    declare_external_table(table, DOCUMENT, folder / "documents")
     results = stream_table(spark, data_dir, "enriched_windows")
     checked = with_counters(results)
-    with StreamRunner(folder / "progress") as runner:
-        insert_stream(to_documents(checked.where("ok")), f"{table}_incoming", table, runner)
-        runner.to_files("quarantine", checked.where("NOT ok").select(*results.columns), folder / "quarantine")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    with job_table_name(folder, "all_documents") as table:
+        declare_external_table(table, DOCUMENT, folder / "documents")
+        with StreamRunner(folder / "progress") as runner:
+            insert_stream(to_documents(checked.where("ok")), f"{table}_incoming", table, runner)
+            runner.to_files("quarantine", checked.where("NOT ok").select(*results.columns), folder / "quarantine")
+        spark.catalog.refreshTable(table)
+        return spark.table(table)
 
 
 def view_insert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expose the stream of partial window results as a view, and insert it unchanged into a declared table."""
     folder = job_folder(spark, "view-insert", out_dir)
-    table = table_name_for(folder, "partials")
-    declare_external_table(table, TABLES["window_partials"], folder / "partials")
-    with StreamRunner(folder / "progress") as runner:
-        insert_stream(stream_table(spark, data_dir, "window_partials"), f"{table}_incoming", table, runner)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    with job_table_name(folder, "partials") as table:
+        declare_external_table(table, TABLES["window_partials"], folder / "partials")
+        with StreamRunner(folder / "progress") as runner:
+            insert_stream(stream_table(spark, data_dir, "window_partials"), f"{table}_incoming", table, runner)
+        spark.catalog.refreshTable(table)
+        return spark.table(table)
 
 
 def declare_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Declare and fill a table of every supported type, declare it anew, and return the rows that it kept."""
     folder = job_folder(spark, "typed-table", out_dir)
-    table, location = table_name_for(folder, "typed_records"), folder / "records"
     records = read_table(spark, data_dir, "typed_records")
     with_map = records.withColumn("m", entries_to_map("m", "k", "v"))
-
-    declare_external_table(table, with_map.schema, location)
-    with_map.join(spark.table(table), "typed_id", "left_anti").write.insertInto(table)
-    declare_external_table(table, with_map.schema, location, recreate=True)
-    return spark.table(table).withColumn("m", F.sort_array(F.map_entries("m")).cast(records.schema["m"].dataType))
+    with job_table_name(folder, "typed_records") as table:
+        declare_external_table(table, with_map.schema, folder / "records")
+        with_map.join(spark.table(table), "typed_id", "left_anti").write.insertInto(table)
+        declare_external_table(table, with_map.schema, folder / "records", recreate=True)
+        return spark.table(table).withColumn("m", F.sort_array(F.map_entries("m")).cast(records.schema["m"].dataType))
 
 
 def result_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

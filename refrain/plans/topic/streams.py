@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from refrain.endpoint import Endpoint
 from refrain.functions.lists import length_of
 from refrain.functions.text import content_hash
-from refrain.operators.events import decode_records, salvaged
+from refrain.operators.events import accepted, decode_records, salvaged
 from refrain.plans.inputs import ordered_replay
 from refrain.reports.topic import archive_summary
 from refrain.schemas import EVENT, EVENT_FIELDS
@@ -93,8 +93,8 @@ def archive_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None
     folder = job_folder(spark, "archive", out_dir)
     records = stream_table(spark, data_dir, "topic_records")
     with StreamRunner(folder / "progress") as runner:
-        archive = start_archive(records, folder / "archive", folder / "quarantine", runner)
-    return archive_summary(archive.read())
+        archive = start_archive(records, folder / "archive", runner)
+    return archive_summary(accepted(archive.read()))
 
 
 def _rehash(events: DataFrame) -> dict[str, Column]:

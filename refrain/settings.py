@@ -1,7 +1,7 @@
 """Settings of the collect and aggregate jobs, layered from TOML files."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, is_dataclass
 from functools import reduce
 from importlib.resources import files
@@ -34,8 +34,9 @@ class Settings:
     store: Endpoint
     collect: CollectOptions
     aggregate: AggregateOptions
-    table_name: str
     trigger_seconds: float
+    table_name: str | None = None
+    store_key: Sequence[str] = ("hash",)
     work_dir: str | None = None
     spark: Mapping[str, str] = field(default_factory=dict)
 
@@ -63,7 +64,7 @@ def folder_settings(folder: Folder, **changes: Any) -> Settings:
         "work_dir": (folder / "work").path,
         "topic": {"path": (folder / "topic").path},
         "store": {"path": (folder / "store").path},
-        "table_name": table_name_for(folder, "messages"),
+        "table_name": None if folder.made_by_this_run else table_name_for(folder, "messages"),
         "trigger_seconds": 0,
     }
     plain = {key: asdict(value) if is_dataclass(value) else value for key, value in changes.items()}

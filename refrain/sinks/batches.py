@@ -35,7 +35,7 @@ class BatchTable:
         token = token or uuid.uuid4().hex
         batches = self.batches()
         if token not in map(_token_of, batches):
-            number = int(batches[-1].partition("-")[0]) + 1 if batches else 0
+            number = number_of(batches[-1]) + 1 if batches else 0
             self.publish(rows, f"{number:010d}-{token}")
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -71,6 +71,10 @@ class BatchTable:
             rows.write.save(batch.path, self.file_format, partitionBy=self.partition_by)
         self._written[name] = batch
 
+    def size(self, batch: str) -> int:
+        """The bytes that the named batch takes on disk."""
+        return (self.folder / f"{BATCH}={batch}").size()
+
     def discard(self, batches: Sequence[str]) -> None:
         """Remove those of the named batches that this very object wrote. Those of earlier runs stay."""
         for name in batches:
@@ -86,5 +90,10 @@ class HandOver(BatchTable):
         self.discard(self.batches()[:-2])
 
 
+def number_of(batch: str) -> int:
+    """The place of a batch's write among all writes, from 0."""
+    return int(batch.partition("-")[0])
+
+
 def _token_of(batch: str) -> str:
     return batch.partition("-")[2].partition(".")[0]

@@ -1,6 +1,8 @@
 """Declaring sink tables in the session's catalog."""
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import types as T
 
@@ -66,6 +68,17 @@ def table_name_for(folder: Folder, stem: str) -> str:
     return f"{stem}_{hashlib.blake2s(folder.uri.encode(), digest_size=6).hexdigest()}"
 
 
+@contextmanager
+def job_table_name(folder: Folder, stem: str) -> Iterator[str]:
+    """The name for a job's table. If the folder is scratch, the name leaves the catalog after the block."""
+    name = table_name_for(folder, stem)
+    try:
+        yield name
+    finally:
+        if folder.made_by_this_run:
+            folder.spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
+
+
 def quoted(*parts: str) -> str:
     """A SQL name made of the given parts, each quoted."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

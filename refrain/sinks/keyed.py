@@ -1,5 +1,6 @@
 """Upserts on plain Parquet: every write is appended, and readers take the newest row per key."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,21 +8,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from refrain.operators.groups import last_per_key
-from refrain.operators.rows import no_rows, span_of
+from refrain.operators.rows import near_values_of, no_rows
 from refrain.schemas import Schema, as_struct
-from refrain.sinks.batches import BATCH, BatchTable
+from refrain.sinks.batches import BATCH, BatchTable, number_of
 from refrain.sinks.catalog import check_supported, quoted
 from refrain.storage import Folder
 
 _REMOVED = "_removed"
-_COMPACTED = ".compacted"
+
+# A batch that sums up several writes is named after the last of them: with the first one's number, or as a base.
+_MERGED, _COMPACTED = ".merged-from-", ".compacted"
+_IS_BASE = f"({BATCH} LIKE '0000000000-%' OR {BATCH} LIKE '%{_COMPACTED}')"
 
 
 class KeyedTable:
     """A table with a primary key of one or more never-null columns, in which a later write wins.
 
-    A write costs as much as its own rows, however large the table is. After ``compact_after`` writes the
-    current rows are saved whole, and reads start from there. Tokens work as in ``BatchTable``.
+    It is a base and the changes since. Once there are more than ``merge_after`` batches of changes, the small
+    ones are merged with each other. The base is rewritten only when they have grown to ``rewrite_share`` of its
+    size, so writing costs in proportion to what changes. A batch that this object wrote and that was superseded
+    ``grace_seconds`` ago is removed; allow the longest query that much time. Tokens work as in ``BatchTable``,
+    for the last write.
     """
 
     def __init__(
@@ -30,15 +37,18 @@ class KeyedTable:
         schema: Schema,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
-        compact_after: int = 200,
+        merge_after: int = 24,
+        rewrite_share: float = 0.5,
+        grace_seconds: float = 600,
     ):
         self.folder = folder
         self.schema = as_struct(schema)
         self.keys = list(keys)
         if not self.keys or not set(self.keys) <= set(self.schema.names):
             raise ValueError(f"the key {self.keys} must name some of the columns {self.schema.names}")
-        self.compact_after = compact_after
+        self.merge_after, self.rewrite_share, self.grace_seconds = max(merge_after, 1), rewrite_share, grace_seconds
         self._log = BatchTable(folder, StructType([*self.schema, StructField(_REMOVED, BooleanType())]), partition_by)
+        self._superseded_at: dict[str, float] = {}
 
     def upsert(
         self, rows: DataFrame, token: str | None = None, order: Sequence[str] = (), remove: Column | bool = False
@@ -50,8 +60,12 @@ class KeyedTable:
         if order:
             rows = last_per_key(rows, self.keys, order)
         self._log.append(rows.withColumn(_REMOVED, F.lit(remove).eqNullSafe(True)), token)
-        if len(self._live()) > self.compact_after:
-            self.compact()
+        batches = self._log.batches()
+        base, *changes = _live(batches)
+        if len(changes) > self.merge_after:
+            self._consolidate(base, changes)
+            batches = self._log.batches()
+        self._discard_expired(_superseded(batches))
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -60,12 +74,12 @@ class KeyedTable:
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as the write with that token found them.
 
-        Only the changes are sorted by key. The oldest batch, which holds the bulk, just loses their keys.
+        Only the changes are sorted by key. The base just loses their keys.
         """
-        live = self._live(before)
-        bulk, changes = self._log.load(live[:1]), self._log.load(live[1:])
+        live = _live(self._log.batches(before))
+        base, changes = self._log.load(live[:1]), self._log.load(live[1:])
         newest = changes if len(live) <= 2 else last_per_key(changes, self.keys, [BATCH])
-        return self._present(bulk.join(changes, self.keys, "left_anti").unionByName(newest))
+        return self._present(base.join(changes, self.keys, "left_anti").unionByName(newest))
 
     def matching(
         self, rows: DataFrame, on: Sequence[str] = (), before: str | None = None, where: Column | None = None
@@ -73,80 +87,98 @@ class KeyedTable:
         """The current rows that agree with one of ``rows`` in the key, or in its columns ``on``.
 
         ``where`` narrows the scan; if it keeps an old version of a row, it must keep the newer ones too.
-        By default, a leading key that is a time or a number narrows it to the range that ``rows`` cover.
+        By default, a leading key that is a time or a number narrows it to the stretches that ``rows`` touch.
         """
-        on, live = list(on or self.keys), self._live(before)
+        on, live = list(on or self.keys), _live(self._log.batches(before))
         if not live:
             return no_rows(rows.sparkSession, self.schema)
         if where is None:
             ranged = isinstance(self.schema[on[0]].dataType, LongType | TimestampType)
-            where = F.col(on[0]).between(*span_of(rows, on[0])) if ranged else F.lit(True)
+            where = near_values_of(rows, on[0]) if ranged else F.lit(True)
         found = self._log.load(live).where(where).join(rows.select(*on).distinct(), on, "left_semi")
         return self._present(found if len(live) == 1 else last_per_key(found, self.keys, [BATCH]))
 
-    def absent(self, rows: DataFrame, before: str | None = None) -> DataFrame:
-        """Those of ``rows`` whose key the table does not hold."""
-        return rows.join(self.matching(rows, before=before), self.keys, "left_anti")
-
-    def writes(self) -> DataFrame:
-        """Every row that was upserted and is still on disk, with the name of its write in ``BATCH``."""
-        upserts = [name for name in self._log.batches() if not name.endswith(_COMPACTED)]
-        return self._log.load(upserts).where(f"NOT {_REMOVED}").drop(_REMOVED)
-
     def compact(self) -> None:
-        """Save the current rows whole. They sort right behind the last write, so newer writes still win."""
-        live = self._live()
+        """Save the current rows as a new base. It sorts right behind the last write, so newer writes still win."""
+        live = _live(self._log.batches())
         if len(live) > 1:
-            current = last_per_key(self._log.load(live), self.keys, [BATCH]).where(f"NOT {_REMOVED}")
-            self._log.publish(current, live[-1] + _COMPACTED)
+            # One removed row lets SQL see the new base even if the table has become empty.
+            marker = self.folder.spark.sql(f"SELECT true AS {_REMOVED}")
+            current = self.read().withColumn(_REMOVED, F.lit(False)).unionByName(marker, allowMissingColumns=True)
+            self._log.publish(current, _last_write(live[-1]) + _COMPACTED)
 
     def superseded(self) -> list[str]:
-        """The folders that no read or retry needs any more, oldest first, for a retention job to remove."""
-        return [f"{self.folder.path}/{BATCH}={name}" for name in self._superseded()]
+        """The folders that no read or retry needs any more. Those of earlier runs are for the user to remove."""
+        return [f"{self.folder.path}/{BATCH}={name}" for name in _superseded(self._log.batches())]
 
     def declare(self, name: str, recreate: bool = False) -> None:
         """Make the table queryable by ``name`` in SQL. Every query sees the writes finished by then.
 
-        An existing declaration is kept unless ``recreate`` is set, which never touches the rows.
+        An existing declaration is kept unless ``recreate`` is set, which never touches the rows. Over a scratch
+        folder the name lasts only as long as the session.
         """
         check_supported(self.schema)
+        spark, view = self.folder.spark, quoted(*name.split("."))
         if self.is_new():
-            self.upsert(no_rows(self.folder.spark, self.schema))
-        create = "CREATE OR REPLACE VIEW" if recreate else "CREATE VIEW IF NOT EXISTS"
+            self.upsert(no_rows(spark, self.schema))
+        if spark.catalog.tableExists(view) and not recreate:
+            return
         files = quoted("parquet", self.folder.uri)
-        self.folder.spark.sql(
+        columns, keys = (", ".join(map(quoted, names)) for names in (self.schema.names, self.keys))
+        base_name = f"(SELECT max({BATCH}) FROM stored WHERE {_IS_BASE})"
+        spark.sql(
             f"""
-            {create} {quoted(*name.split("."))} AS
-            SELECT {", ".join(map(quoted, self.schema.names))}
-            FROM (
-                SELECT *, row_number() OVER (
-                    PARTITION BY {", ".join(map(quoted, self.keys))} ORDER BY {BATCH} DESC) AS _recency
-                FROM {files}
-                WHERE {BATCH} >= (SELECT coalesce(max({BATCH}), '') FROM {files} WHERE {BATCH} LIKE '%{_COMPACTED}'))
-            WHERE _recency = 1 AND NOT {_REMOVED}
+            CREATE OR REPLACE {"TEMPORARY" if self.folder.made_by_this_run else ""} VIEW {view} AS
+            WITH stored AS (SELECT * FROM {files}),
+                base AS (SELECT * FROM stored WHERE {_IS_BASE} AND {BATCH} = {base_name}),
+                changes AS (SELECT * FROM stored WHERE NOT {_IS_BASE} AND {BATCH} > coalesce({base_name}, '')),
+                ranked AS (
+                    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {BATCH} DESC) AS _recency FROM changes)
+            SELECT {columns} FROM base ANTI JOIN changes USING ({keys}) WHERE NOT {_REMOVED}
+            UNION ALL
+            SELECT {columns} FROM ranked WHERE _recency = 1 AND NOT {_REMOVED}
             """
         )
 
-    def _live(self, before: str | None = None) -> list[str]:
-        return _from_last_compaction(self._log.batches(before))
+    def _consolidate(self, base: str, changes: list[str]) -> None:
+        sizes = list(map(self._log.size, changes))
+        if sum(sizes) >= self.rewrite_share * self._log.size(base):
+            self.compact()
+            return
+        # A batch is merged again only once as much has come after it, so a row is copied a logarithmic number of times.
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+        merged = last_per_key(self._log.load(changes[first:]), self.keys, [BATCH])
+        self._log.publish(merged, f"{_last_write(changes[-1])}{_MERGED}{_first_number(changes[first])}")
 
-    def _superseded(self) -> list[str]:
-        batches = self._log.batches()
-        needed = len(_from_last_compaction(batches[:-1])) + 1
-        return batches[:-needed]
+    def _discard_expired(self, superseded: list[str]) -> None:
+        now = time.monotonic()
+        self._superseded_at = {name: self._superseded_at.get(name, now) for name in superseded}
+        self._log.discard([name for name, since in self._superseded_at.items() if now - since >= self.grace_seconds])
 
     def _present(self, versions: DataFrame) -> DataFrame:
         return versions.where(f"NOT {_REMOVED}").select(*self.schema.names)
 
 
-class KeyedState(KeyedTable):
-    """A keyed table that only its own stream reads, and which can therefore drop what it has compacted."""
+def _last_write(batch: str) -> str:
+    return batch.partition(".")[0]
 
-    def compact(self) -> None:
-        super().compact()
-        self._log.discard(self._superseded())
+
+def _first_number(batch: str) -> int:
+    """The number of the first write that a batch stands for."""
+    return 0 if batch.endswith(_COMPACTED) else int(batch.partition(_MERGED)[2] or number_of(batch))
+
+
+def _live(batches: list[str]) -> list[str]:
+    """The fewest batches that stand for all writes, oldest first. The first is the base."""
+    live = []
+    for batch in sorted(batches, key=lambda name: (-number_of(name), _first_number(name))):
+        if not live or number_of(batch) < _first_number(live[-1]):
+            live.append(batch)
+    return live[::-1]
 
 
-def _from_last_compaction(batches: list[str]) -> list[str]:
-    start = max((place for place, name in enumerate(batches) if name.endswith(_COMPACTED)), default=0)
-    return batches[start:]
+def _superseded(batches: list[str]) -> list[str]:
+    """The batches that neither a read nor a retry of the last write needs."""
+    before_last = [batch for batch in batches if number_of(batch) < number_of(batches[-1])]
+    needed = {*_live(batches), *_live(before_last)}
+    return [batch for batch in batches if batch not in needed]

@@ -6,9 +6,6 @@ from refrain.endpoint import Endpoint
 from refrain.functions.json_values import encode_object
 from refrain.operators.user_code import RecordMapping, translate
 from refrain.schemas import Schema
-from refrain.session import run_together
-from refrain.sinks.batches import BatchTable
-from refrain.storage import Folder, cached
 from refrain.streaming.runner import StreamRunner
 
 
@@ -30,24 +27,3 @@ def publish(
     """
     values = to_values(translate(rows, mapping, schema))
     runner.start("publish", values.writeStream.format(topic.format).options(**topic.options), topic.path)
-
-
-def publish_once(rows: DataFrame, identity: str, topic: Folder, runner: StreamRunner) -> None:
-    """Publish one row per value of the column ``identity``, however far apart its copies come.
-
-    The published identities are kept in a table, of which a micro-batch reads only the range that it
-    covers. Each micro-batch appears in the topic whole and once, also when it is retried.
-    """
-    values = BatchTable(topic.create(), "value string", file_format="text")
-    published = runner.keyed_state("published", rows.select(identity).schema, [identity])
-
-    def publish_new(batch: DataFrame, token: str) -> None:
-        with cached(batch.distinct()) as distinct:
-            new = published.absent(distinct, before=token)
-            run_together(
-                runner.spark,
-                lambda: values.append(to_values(new), token),
-                lambda: published.upsert(new, token),
-            )
-
-    runner.each_batch("publish-once", rows, publish_new)

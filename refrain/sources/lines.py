@@ -6,6 +6,9 @@ from refrain.endpoint import Endpoint
 from refrain.operators.user_code import RecordMapping, translate
 from refrain.schemas import TABLES, Schema
 
+# Plain lines get their micro-batch's time. This bound keeps a backlog from becoming one huge window.
+PLAIN_BATCH_BYTES = 64 * 2**20
+
 _WITHOUT_FINAL_RETURN = "if(endswith(value, chr(13)), left(value, length(value) - 1), value)"
 
 
@@ -19,7 +22,8 @@ def read_lines(
     format holds landed lines, which also have a ``line_id``, a ``feed_id`` and ``received_at``.
     """
     if source.format == "text":
-        lines = source.stream(spark, lineSep="\n").selectExpr(f"{_WITHOUT_FINAL_RETURN} AS value")
+        lines = source.stream(spark, lineSep="\n", maxBytesPerTrigger=PLAIN_BATCH_BYTES)
+        lines = lines.selectExpr(f"{_WITHOUT_FINAL_RETURN} AS value")
     elif source.format == "socket":
         lines = source.stream(spark, includeTimestamp=True).withColumnRenamed("timestamp", "received_at")
     else:

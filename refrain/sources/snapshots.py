@@ -2,16 +2,18 @@
 
 import json
 import time
+from dataclasses import dataclass
 from pkgutil import resolve_name
 from typing import Protocol
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.endpoint import Endpoint
 from refrain.operators.enrich import Snapshots
 from refrain.operators.user_code import Service
 from refrain.schemas import TABLES
+from refrain.sinks.keyed import KeyedTable
 
 
 class SnapshotFeed(Protocol):
@@ -20,6 +22,20 @@ class SnapshotFeed(Protocol):
     def current(self) -> Snapshots: ...
 
 
+@dataclass(frozen=True)
+class TableWithCounters:
+    """A live table whose rows get the counters as of their ``time`` on reading, so a later snapshot always shows."""
+
+    table: KeyedTable
+    snapshots: SnapshotFeed
+    time: Column | str
+    counters: tuple[str, ...]
+
+    def read(self) -> DataFrame:
+        rows = self.table.read()
+        return self.snapshots.current().attach_as_of(rows, self.time).select(*rows.columns, *self.counters)
+
+
 def open_snapshots(spark: SparkSession, source: Endpoint) -> SnapshotFeed:
     """The feed at ``source``. For the format ``service``, the option ``client`` names a ``module:factory``."""
     if source.format == "service":

@@ -57,6 +57,10 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if the folder is missing."""
         if not self.exists():

@@ -6,20 +6,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refrain.functions.text import content_hash
 from refrain.operators.documents import STORED_NAMES, to_documents
 from refrain.operators.events import accepted, decode_records, rejected
 from refrain.operators.groups import last_per_key
+from refrain.operators.rows import require
 from refrain.operators.windows import TWENTY_SECONDS, Tumbling, in_latest_window, spell_out_copies
-from refrain.schemas import DOCUMENT
+from refrain.schemas import COUNTERS
 from refrain.session import run_together
 from refrain.sinks.batches import BatchTable
 from refrain.sinks.keyed import KeyedTable
 from refrain.sinks.store import Store
-from refrain.sources.snapshots import SnapshotFeed
+from refrain.sources.snapshots import SnapshotFeed, TableWithCounters
 from refrain.storage import Folder, cached
 from refrain.streaming.gate import WindowGate
 from refrain.streaming.runner import StreamRunner
 
+_HISTORY = "window_end timestamp, hash string, content array<string>, timestamp string"
+
 
 @dataclass(frozen=True)
 class AggregateOptions:
@@ -30,6 +34,7 @@ class AggregateOptions:
         delay_seconds: How long a window waits for disordered events.
         idle_seconds: If set, windows close by the slowest partition heard from within this time.
         content_hashes: The collect job made the events, so an open window can keep a count instead of a list.
+            An event whose hash is not that of its text then fails the job.
         identity: If set, the JSON field by which repeated deliveries of one event are counted once.
         strict: Fail on a bad record instead of setting it aside.
     """
@@ -59,13 +64,19 @@ def start_aggregate(
     if options.identity:
         records = records.withColumn("identity", F.get_json_object("value", f"$['{options.identity}']"))
     decoded = decode_records(records, options.strict)
+    by_hash = list(store.keys) == ["hash"]
 
     def summarize(events: DataFrame) -> DataFrame:
+        if options.content_hashes:
+            complaint = F.format_string("%s is no content hash; turn content_hashes off", "tweet_hash")
+            events = require(events, content_hash("tweet") == F.col("tweet_hash"), complaint)
         if options.identity:
             events = windows.once_each(events, "identity")
         return windows.count_texts(events) if options.content_hashes else windows.list_texts(events, order)
 
     def latest(results: DataFrame) -> DataFrame:
+        if not by_hash:
+            return spell_out_copies(results) if options.content_hashes else results
         if options.content_hashes:
             return spell_out_copies(last_per_key(results, ["tweet_hash"], ["window_start"]))
         return in_latest_window(results)
@@ -73,7 +84,8 @@ def start_aggregate(
     def save(results: DataFrame, token: str) -> None:
         with cached(results):
             if results.count():
-                store.upsert(to_documents(snapshots.current().attach_newest(latest(results))), token)
+                documents = to_documents(snapshots.current().attach_newest(latest(results)), "window_start")
+                store.upsert(documents, token, order=() if by_hash else ("window_start", "hash"))
 
     if options.idle_seconds is None:
         runner.each_batch("aggregate", summarize(accepted(decoded)), save)
@@ -92,13 +104,13 @@ def start_window_history(
     quarantine: Folder,
     runner: StreamRunner,
     windows: Tumbling = TWENTY_SECONDS,
-) -> KeyedTable:
+) -> TableWithCounters:
     """Keep a document per hash and window, and extend it whenever more of its events arrive.
 
-    No window ever closes, so the store itself is the state. A micro-batch reads back only the stretch of
+    No window ever closes, so the store itself is the state. A micro-batch reads back only the stretches of
     time that it touches. Micro-batches must come in arrival order.
     """
-    history = KeyedTable(folder, f"window_end timestamp, {DOCUMENT}", ["window_end", "hash"])
+    history = KeyedTable(folder, _HISTORY, ["window_end", "hash"])
     decoded = decode_records(records)
     rejects = BatchTable(quarantine, rejected(decoded).schema)
     is_new = F.isnull("stored.content")
@@ -109,14 +121,15 @@ def start_window_history(
 
     def extend(batch: DataFrame, token: str) -> None:
         arrived = windows.list_texts(accepted(batch), order).withColumnsRenamed(STORED_NAMES)
-        stored = history.matching(arrived, before=token)
+        touched = accepted(batch).select(windows.end().alias("window_end"), F.col("tweet_hash").alias("hash"))
+        stored = history.matching(touched, before=token)
         earlier = stored.select(*history.keys, F.struct("content", "timestamp").alias("stored"))
         whole = arrived.join(earlier, history.keys, "left").withColumns(extended)
         run_together(
             runner.spark,
-            lambda: history.upsert(snapshots.current().attach_as_of(whole, "window_end"), token),
+            lambda: history.upsert(whole, token),
             lambda: rejects.append(rejected(batch), token),
         )
 
     runner.each_batch("history", decoded, extend, reused=True)
-    return history
+    return TableWithCounters(history, snapshots, "window_end", tuple(COUNTERS))

@@ -4,23 +4,22 @@ from pyspark.sql import DataFrame
 
 from refrain.endpoint import Endpoint
 from refrain.operators.events import lines_to_events
-from refrain.sinks.topic import publish, publish_once
-from refrain.storage import Folder
+from refrain.sinks.topic import publish
 from refrain.streaming.runner import StreamRunner
 
 
 def start_collect(lines: DataFrame, topic: Endpoint, runner: StreamRunner, exactly_once: bool = False) -> None:
     """Clean, hash and time every line and publish it. This needs neither a shuffle nor state.
 
-    With ``exactly_once``, events carry their ``line_id``, and a folder gets each id a single time. Spark has
-    no transactions for Kafka, so there it is the readers who must count an id once, as the aggregate job does
-    with its ``identity`` option. Equal texts under different ids are never merged.
+    With ``exactly_once``, events carry their ``line_id``, and Spark's state store remembers every id, however far
+    apart its copies come. A folder then gets each id a single time. Spark has no transactions for Kafka, so after
+    a crash it is the readers who must count an id once, as the aggregate job does with its ``identity`` option.
+    Equal texts under different ids are never merged.
     """
     if not exactly_once:
         publish(lines_to_events(lines), topic, runner)
     elif "line_id" not in lines.columns:
         raise ValueError("publishing exactly once needs landed lines with a line_id")
-    elif topic.format == "text":
-        publish_once(lines_to_events(lines, "line_id"), "line_id", Folder(runner.spark, topic.path), runner)
     else:
-        publish(lines_to_events(lines, "line_id"), topic, runner)
+        first_copies = lines.where("value IS NOT NULL").dropDuplicates(["line_id"])
+        publish(lines_to_events(first_copies, "line_id"), topic, runner)

@@ -4,27 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.times import utc_day, utc_hour
-from refrain.operators.events import accepted, decode_records, rejected
+from refrain.operators.events import decode_records
 from refrain.operators.groups import broadcast_if_small, last_per_key
 from refrain.schemas import EVENT_FIELDS
 from refrain.sinks.keyed import KeyedTable
-from refrain.storage import Folder, materialize
+from refrain.storage import Folder, materialize, release
 from refrain.streaming.runner import FileTable, StreamRunner
 
 STARTING_POINTS = ("committed", "earliest")
 _POSITIONS = "group_name string, topic_partition bigint, next_offset bigint"
 
+# The positions of so many partitions become constants, by which a scan skips what was read before.
+_PUSHED_POSITIONS = 128
 
-def start_archive(records: DataFrame, archive: Folder, quarantine: Folder, runner: StreamRunner) -> FileTable:
-    """Archive each good record in the subfolder of its event's day and hour, and set the others aside.
 
-    Rebalancing gathers an hour's stragglers into few files and splits an hour that is too large for one.
+def start_archive(records: DataFrame, archive: Folder, runner: StreamRunner) -> FileTable:
+    """Archive each good record under ``status=ok``, in the subfolder of its event's day and hour.
+
+    The others are quarantined beside them under their own status, with their raw value, so the topic is decoded
+    once. Rebalancing gathers an hour's stragglers into few files and splits an hour that is too large for one.
     """
-    decoded = decode_records(records)
-    layout = {"event_day": utc_day("event_ts"), "event_hour": utc_hour("event_ts")}
-    runner.to_files("quarantine", rejected(decoded), quarantine)
-    events = accepted(decoded).withColumns(layout).hint("rebalance", *layout)
-    return runner.to_files("archive", events, archive, partition_by=list(layout))
+    layout = {"status": F.col("status"), "event_day": utc_day("event_ts"), "event_hour": utc_hour("event_ts")}
+    placed = decode_records(records).withColumns(layout).hint("rebalance", *layout)
+    return runner.to_files("archive", placed, archive, partition_by=list(layout))
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:
@@ -33,6 +35,17 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return last.select("group_name", "topic_partition", "next_offset")
 
 
+def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records at or after their ``topic_partition``'s ``position``, and all of a partition without one."""
+    furthest = positions.orderBy(F.desc("position")).take(_PUSHED_POSITIONS)
+    bounds = [f"(topic_partition != {row.topic_partition} OR topic_offset >= {row.position})" for row in furthest]
+    records = records.where(" AND ".join(bounds) or "true")
+    if len(furthest) < _PUSHED_POSITIONS:
+        return records
+    placed = records.join(broadcast_if_small(positions, positions.count()), "topic_partition", "left")
+    return placed.where("position IS NULL OR topic_offset >= position").drop("position")
+
+
 def take_over(
     records: DataFrame, commits: DataFrame, group: str, folder: Folder, start: str = "committed"
 ) -> FileTable:
@@ -48,12 +61,12 @@ def take_over(
     positions = materialize(
         known.where(F.col("group_name") == group).groupBy("topic_partition").agg(F.max("next_offset").alias("position"))
     )
-    placed = records.join(broadcast_if_small(positions, positions.count()), "topic_partition", "left")
-    unread = decode_records(placed.where("position IS NULL OR topic_offset >= position"))
-
     with StreamRunner(folder / "progress") as runner:
+        decoded = decode_records(from_positions(records, positions))
         columns = ["topic_partition", "topic_offset", "status", *EVENT_FIELDS]
-        table = runner.to_files("consume", unread.select(*columns), folder / "records")
-    reached = table.read().groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("next_offset"))
+        table = runner.to_files("consume", decoded.select(*columns), folder / "records")
+    new = from_positions(table.read(), positions)
+    reached = new.groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("next_offset"))
     saved.upsert(reached.withColumn("group_name", F.lit(group)))
+    release(positions)
     return table

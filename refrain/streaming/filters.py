@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from refrain.operators import throttle
-from refrain.operators.groups import top_per_group
 from refrain.operators.redeliveries import RETRY_SECONDS, drop_retries, recent_sightings
 from refrain.session import run_together
 from refrain.sinks.batches import BatchTable
-from refrain.sinks.keyed import KeyedTable
 from refrain.storage import Folder, cached
 from refrain.streaming.runner import StreamRunner
 
@@ -35,35 +34,35 @@ def start_retry_filter(
 
 def start_first_seen(
     events: DataFrame, order: Sequence[str], known: DataFrame, folder: Folder, runner: StreamRunner
-) -> KeyedTable:
-    """Append the first event of every ``tweet_hash`` that is neither ``known`` nor in the table already."""
-    firsts = KeyedTable(folder, events.schema, ["tweet_hash"])
-
-    def append_new(batch: DataFrame, token: str) -> None:
-        with cached(top_per_group(batch, ["tweet_hash"], order, 1)) as candidates:
-            familiar = known.join(candidates, "tweet_hash", "left_semi")
-            firsts.upsert(firsts.absent(candidates, before=token).join(familiar, "tweet_hash", "left_anti"), token)
+) -> BatchTable:
+    """Append the first event of every ``tweet_hash`` that the stream ``known`` has not brought by then.
 
-    runner.each_batch("first-seen", events, append_new)
+    Both streams feed one aggregation, so copies are combined before the shuffle and hashes are looked up in
+    Spark's state store. A hash is new if all its rows have the same micro-batch's time.
+    """
+    firsts = BatchTable(folder, events.schema)
+    sightings = events.select("tweet_hash", F.struct(*order).alias("arrival"), F.struct("*").alias("event"))
+    sightings = sightings.unionByName(known.select("tweet_hash"), allowMissingColumns=True)
+    hashes = sightings.withColumn("batch_ts", F.current_timestamp()).groupBy("tweet_hash").agg(
+        F.min_by("event", "arrival").alias("event"),
+        F.expr("bool_and(event IS NOT NULL) AND min(batch_ts) = max(batch_ts)").alias("is_new"),
+    )
+    runner.each_batch("first-seen", hashes.where("is_new").select("event.*"), firsts.append, mode="update")
     return firsts
 
 
-def start_throttle(
-    events: DataFrame,
-    folder: Folder,
-    runner: StreamRunner,
-    pause_seconds: int = 20,
-    flood_copies: int = throttle.FLOOD_COPIES,
-) -> BatchTable:
-    """Append a copy of each message, then none for ``pause_seconds`` of arrival time."""
+def start_throttle(events: DataFrame, folder: Folder, runner: StreamRunner, pause_seconds: int = 20) -> BatchTable:
+    """Append a copy of each message, then none for ``pause_seconds`` of arrival time.
+
+    Only the pauses that are still running or hold copies back are remembered.
+    """
     passed = BatchTable(folder, "event_id bigint, tweet_hash string, arrived_at timestamp, suppressed_before bigint")
-    pauses = runner.keyed_state("pauses", throttle.PAUSE, ["tweet_hash"])
+    pauses = runner.carried_state("pauses", throttle.PAUSE)
 
     def pass_some(batch: DataFrame, token: str) -> None:
-        earlier = pauses.matching(batch, before=token)
-        with cached(throttle.throttle(batch, earlier, pause_seconds, flood_copies)) as walked:
+        with cached(throttle.throttle(batch, pauses.read_last(before=token), pause_seconds)) as walked:
             passed.append(throttle.passed_events(walked), token)
-            pauses.upsert(throttle.open_pauses(walked), token)
+            pauses.append(throttle.still_needed(throttle.open_pauses(walked), pause_seconds), token)
 
-    runner.each_batch("throttle", events.select("tweet_hash", "event_id", "arrived_at"), pass_some, reused=True)
+    runner.each_batch("throttle", events.select("tweet_hash", "event_id", "arrived_at"), pass_some)
     return passed

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from refrain.schemas import Schema
 from refrain.session import default_options, is_local
 from refrain.sinks.batches import HandOver
-from refrain.sinks.keyed import KeyedState
 from refrain.storage import Folder, cached
 
 # Gets a micro-batch and a token that is the same each time this micro-batch is tried.
@@ -117,10 +116,6 @@ class StreamRunner:
         """A table, kept with the progress, for rows that each micro-batch hands to the next."""
         return HandOver(self.progress / "tables" / name, schema)
 
-    def keyed_state(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedState:
-        """A table, kept with the progress, for state that micro-batches look up by key."""
-        return KeyedState(self.progress / "tables" / name, schema, keys)
-
     def _launch(self, name: str, writer: DataStreamWriter, go: Callable[[DataStreamWriter], StreamingQuery]) -> None:
         options = dict(_STREAM_OPTIONS)
         if self.progress.uri.startswith("file:"):

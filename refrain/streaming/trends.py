@@ -10,47 +10,37 @@ from refrain.functions.text import mentions
 from refrain.functions.times import HOUR, period_start, plus_seconds
 from refrain.operators.groups import top_per_group
 from refrain.operators.sketches import FREQUENT_ITEMS, add_to_frequent_items
-from refrain.session import run_together
 from refrain.sinks.batches import HandOver
 from refrain.sinks.keyed import KeyedTable
-from refrain.sources.snapshots import SnapshotFeed
-from refrain.storage import Folder, cached
+from refrain.sources.snapshots import SnapshotFeed, TableWithCounters
+from refrain.storage import Folder
 from refrain.streaming.runner import StreamRunner
 
 HEALTH_TERMS = ("fever", "mask", "vaccine")
 
 _RANKING = "hour_start timestamp, place int, hashtag string, line_count bigint"
-_TAG_COUNTS = "hour_start timestamp, hashtag string, line_count bigint"
-_TERM_COUNTS = "hour_start timestamp, term string, event_count bigint, message_count bigint, new_cases_count bigint"
-_MENTIONS = "hour_start timestamp, term string, tweet_hash string"
+_TERM_COUNTS = "hour_start timestamp, term string, event_count bigint, message_count bigint"
 
 
 def start_trending_hashtags(lines: DataFrame, folder: Folder, runner: StreamRunner, places: int = 10) -> KeyedTable:
     """Keep each hour's most used hashtags, counting a line once however often it is landed.
 
-    Counts only grow, so an hour's new leaders are among its old leaders and the tags that just changed.
+    Spark's state store has the ids and the counts. Counts only grow, so an hour's new leaders are among its old
+    leaders and the tags that just changed.
     """
     ranking = KeyedTable(folder, _RANKING, ["hour_start", "place"])
-    counts = runner.keyed_state("tag-counts", _TAG_COUNTS, ["hour_start", "hashtag"])
-    counted_lines = runner.keyed_state("counted-lines", "line_id bigint", ["line_id"])
     tagged = lines.where(F.col("value").contains("#")).select(
         "line_id", period_start("received_at", HOUR).alias("hour_start"), hashtags(F.col("value")).alias("hashtags")
     )
+    uses = tagged.dropDuplicates(["line_id"]).select("hour_start", F.explode("hashtags").alias("hashtag"))
+    counts = uses.groupBy(*uses.columns).agg(F.count("*").alias("line_count"))
 
     def rerank(changed: DataFrame, token: str) -> None:
         leaders = ranking.matching(changed, ["hour_start"], before=token).drop("place")
-        contenders = changed.unionByName(leaders).groupBy(*counts.keys).agg(F.max("line_count").alias("line_count"))
+        contenders = changed.unionByName(leaders).groupBy(*uses.columns).agg(F.max("line_count").alias("line_count"))
         ranking.upsert(top_per_group(contenders, ["hour_start"], [F.desc("line_count"), "hashtag"], places), token)
 
-    def count(batch: DataFrame, token: str) -> None:
-        with cached(batch.distinct()) as distinct:
-            new = counted_lines.absent(distinct, before=token)
-            uses = new.selectExpr("hour_start", "explode(hashtags) AS hashtag", "1L AS line_count")
-            with cached(_add_up(uses, counts, token, "line_count")) as changed:
-                counts.upsert(changed, token)
-                run_together(runner.spark, lambda: rerank(changed, token), lambda: counted_lines.upsert(new, token))
-
-    runner.each_batch("hashtags", tagged, count)
+    runner.each_batch("hashtags", counts, rerank, mode="update", reused=True)
     return ranking
 
 
@@ -60,28 +50,32 @@ def start_term_watch(
     folder: Folder,
     runner: StreamRunner,
     terms: Sequence[str] = HEALTH_TERMS,
-) -> KeyedTable:
-    """Keep how many events and distinct messages mention each term per hour, next to the new cases by then."""
+) -> TableWithCounters:
+    """Keep how many events and distinct messages mention each term per hour, next to the new cases by then.
+
+    A mention is counted in Spark's state store under its message and, with a null hash, under the hour's total.
+    A message is new to the hour if all its mentions have the same micro-batch's time.
+    """
     results = KeyedTable(folder, _TERM_COUNTS, ["hour_start", "term"])
-    counted = runner.keyed_state("counted-messages", _MENTIONS, ["hour_start", "term", "tweet_hash"])
     found = F.array(*[F.when(mentions(F.col("tweet"), term), term) for term in dict.fromkeys(terms)])
     hits = events.select(
         period_start("event_ts", HOUR).alias("hour_start"),
         F.explode(found.cast("array<string>")).alias("term"),
         "tweet_hash",
+        F.current_timestamp().alias("batch_ts"),
     ).where("term IS NOT NULL")
+    counted_twice = hits.withColumn("tweet_hash", F.expr("explode(array(tweet_hash, NULL))"))
+    changes = counted_twice.groupBy(*results.keys, "tweet_hash").agg(
+        F.count("*").alias("event_count"), F.expr("min(batch_ts) = max(batch_ts)").alias("is_new")
+    )
 
-    def count(batch: DataFrame, token: str) -> None:
-        with cached(batch.groupBy(*counted.keys).count()) as messages:
-            new = counted.absent(messages, before=token)
-            more_events = messages.selectExpr(*results.keys, "count AS event_count", "0L AS message_count")
-            more_messages = new.selectExpr(*results.keys, "0L AS event_count", "1L AS message_count")
-            totals = _add_up(more_events.unionByName(more_messages), results, token, "event_count", "message_count")
-            enriched = snapshots.current().attach_as_of(totals, plus_seconds("hour_start", HOUR))
-            run_together(runner.spark, lambda: results.upsert(enriched, token), lambda: counted.upsert(new, token))
+    def add_up(batch: DataFrame, token: str) -> None:
+        more = batch.selectExpr(*results.keys, "event_count", "bigint(tweet_hash IS NOT NULL) AS message_count")
+        totals = more.unionByName(results.matching(more, before=token)).groupBy(*results.keys)
+        results.upsert(totals.agg(F.max("event_count"), F.sum("message_count")).toDF(*results.schema.names), token)
 
-    runner.each_batch("terms", hits, count)
-    return results
+    runner.each_batch("terms", changes.where("tweet_hash IS NULL OR is_new"), add_up, mode="update", reused=True)
+    return TableWithCounters(results, snapshots, plus_seconds("hour_start", HOUR), ("new_cases_count",))
 
 
 def start_heavy_hitters(events: DataFrame, folder: Folder, runner: StreamRunner, capacity: int = 2_000) -> HandOver:
@@ -96,9 +90,3 @@ def start_heavy_hitters(events: DataFrame, folder: Folder, runner: StreamRunner,
 
     runner.each_batch("heavy-hitters", events.select(F.col("tweet_hash").alias("item")), absorb)
     return summaries
-
-
-def _add_up(increments: DataFrame, table: KeyedTable, token: str, *amounts: str) -> DataFrame:
-    """The new totals of the table's keys that ``increments`` touch."""
-    stored = table.matching(increments, before=token).select(*table.keys, *amounts)
-    return increments.unionByName(stored).groupBy(*table.keys).agg(*[F.sum(name).alias(name) for name in amounts])

@@ -5,8 +5,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from refrain.sources.replay import Replay
+from refrain.storage import Folder
 from tests.awkward_tables import write_rows
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -38,6 +41,11 @@ def check(spark: SparkSession, function: Callable[[Column], Column], cases: dict
     assert found == cases, {text: result for text, result in found.items() if result != cases[text]}
 
 
+def in_equal_parts(rows: DataFrame, column: str, folder: Folder) -> Replay:
+    """A replay in five deliveries, which are cut also between rows of one instant."""
+    return Replay(rows, F.ntile(5).over(Window.orderBy(column, rows.columns[0])), folder)
+
+
 class Inbox:
     """A folder that a test fills file by file, and the stream that watches it."""
 

@@ -121,6 +121,40 @@ def test_plain_lines_get_the_wall_clock_and_are_read_once(spark, folder, tmp_pat
     assert all(began <= datetime.fromisoformat(f"{event.event_time}Z") <= datetime.now(UTC) for event in events)
 
 
+def test_a_backlog_of_plain_lines_takes_several_micro_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr("refrain.sources.lines.PLAIN_BATCH_BYTES", 500)
+    inbox = Path((folder / "text").create().path)
+    for number in range(3):
+        (inbox / f"{number}.txt").write_text("flood\n" * 50)
+    settings = folder_settings(folder, lines=Endpoint("text", str(inbox)))
+    drain(spark, settings, "collect")
+    per_time = read_published(spark, settings.topic, EVENT).groupBy("event_time").count()
+    assert [row["count"] for row in per_time.collect()] == [50] * 3
+
+
+def test_live_jobs_need_a_work_folder(spark):
+    with pytest.raises(ValueError, match="work_dir"):
+        drain(spark, load_settings("dev"), "all")
+
+
+@pytest.mark.parametrize(("store_key", "windows"), [(["hash"], 1), (["hash", "timestamp"], 2)])
+def test_aggregate_job_keeps_differing_texts_under_one_hash(spark, folder, sources, store_key, windows):
+    sent = [("early", 0), ("a", 21), ("b", 22), ("a", 23), ("open", 40)]
+    values = [json.dumps({"tweet_hash": "h", "tweet": text, "event_time": time_text(second)}) for text, second in sent]
+    Path((folder / "topic").create().path, "values.txt").write_text("\n".join(values))
+    settings = folder_settings(folder, store_key=store_key, **sources)
+    drain(spark, settings, "aggregate")
+    stored = rows_of(document_store(spark, settings).read().select("content"))
+    assert stored == [(("a", "b", "a"),), (("early",),)][:windows]
+
+
+def test_counting_by_content_hash_refuses_other_hashes(spark, folder, sources):
+    value = json.dumps({"tweet_hash": "h", "tweet": "a", "event_time": time_text(1)})
+    Path((folder / "topic").create().path, "values.txt").write_text(value)
+    with pytest.raises(StreamingQueryException, match="no content hash"):
+        drain(spark, folder_settings(folder, aggregate={"content_hashes": True}, **sources), "aggregate")
+
+
 def test_exactly_once_needs_line_ids(spark, folder):
     settings = folder_settings(folder, lines=Endpoint("text", folder.path), collect={"exactly_once": True})
     with pytest.raises(ValueError, match="line_id"):

@@ -56,9 +56,8 @@ def test_group_totals_reach_every_row(spark):
     assert rows_of(totalled) == sorted((key, n, sizes[key], smallest[key]) for key, n in rows)
 
 
-@pytest.mark.parametrize("flood_copies", [0, 100, 10**6])
 @pytest.mark.parametrize("span_seconds", [15, 1_300, 30_000])
-def test_throttle_equals_one_walk_per_message(spark, flood_copies, span_seconds):
+def test_throttle_equals_one_walk_per_message(spark, span_seconds):
     rng = random.Random(span_seconds)
     events = [(rng.choice("hhhhhhab"), n, 595 + rng.randrange(2 * span_seconds) / 2) for n in range(700)]
     state = defaultdict(lambda: (None, 0), h=(590, 4), a=(10, 1))
@@ -76,13 +75,17 @@ def test_throttle_equals_one_walk_per_message(spark, flood_copies, span_seconds)
     walked = throttle.throttle(
         spark.createDataFrame(table, "tweet_hash string, event_id bigint, arrived_at timestamp"),
         spark.createDataFrame(pauses, throttle.PAUSE),
-        flood_copies=flood_copies,
     )
     assert rows_of(throttle.passed_events(walked)) == sorted(expected)
     left_open = throttle.open_pauses(walked).withColumn("passed_us", F.timestamp_micros("passed_us"))
     assert rows_of(left_open) == sorted((key, seen_at(second), held) for key, (second, held) in state.items())
 
 
+def test_throttle_forgets_pauses_that_are_over_and_hold_nothing(spark):
+    pauses = [("over", 0, 0), ("holding", 0, 2), ("running", 1, 0), ("newest", 20 * 10**6, 0)]
+    assert rows_of(throttle.still_needed(spark.createDataFrame(pauses, throttle.PAUSE))) == sorted(pauses[1:])
+
+
 @pytest.mark.parametrize("job", ["enrich_as_of", "resume_from_offsets", "hashtag_rank"])
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_data, monkeypatch, job):
     monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)

@@ -6,8 +6,10 @@ import pytest
 
 from refrain import plans
 from refrain.operators.groups import in_shared_groups
+from refrain.sinks.catalog import table_name_for
 from refrain.sinks.keyed import KeyedTable
 from refrain.storage import Folder
+from refrain.streaming.consumers import from_positions
 
 
 @pytest.fixture
@@ -23,16 +25,26 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def inputs_of(node):
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return [node.executedPlan()]
+    if node.nodeName().endswith("QueryStage"):
+        return [node.plan()]
+    return [node.children().apply(place) for place in range(node.children().size())]
+
+
 def rows_scanned(node):
     """The rows that an executed plan has read from Parquet."""
-    name = node.nodeName()
-    if name.startswith("Scan parquet"):
+    if node.nodeName().startswith("Scan parquet"):
         return node.metrics().apply("numOutputRows").value()
-    if name == "AdaptiveSparkPlan":
-        return rows_scanned(node.executedPlan())
-    if name.endswith("QueryStage"):
-        return rows_scanned(node.plan())
-    return sum(rows_scanned(node.children().apply(place)) for place in range(node.children().size()))
+    return sum(map(rows_scanned, inputs_of(node)))
+
+
+def operators_above(node, scanned_rows):
+    """The names of the operators through which a scan of at least so many rows has passed."""
+    if rows_scanned(node) < scanned_rows:
+        return []
+    return [node.nodeName(), *(name for below in inputs_of(node) for name in operators_above(below, scanned_rows))]
 
 
 @pytest.mark.parametrize(
@@ -92,6 +104,26 @@ def test_few_changes_do_not_shuffle_the_store(spark, folder, plan_of):
     assert shuffles(plan_of(table.read())) == 0
 
 
+def test_sql_over_the_store_neither_sorts_nor_shuffles_its_base(spark, folder):
+    table, name = KeyedTable(folder, "id bigint", ["id"]), table_name_for(folder, "ids")
+    for rows in (100_000, 5, 7):
+        table.upsert(spark.range(rows))
+        table.declare(name)
+        scan = spark.table(name)
+        assert len(scan.toArrow()) == 100_000
+        above_base = set(operators_above(scan._jdf.queryExecution().executedPlan(), scanned_rows=100_000))
+        assert above_base and not above_base & {"Exchange", "BroadcastExchange", "Sort", "Window"}
+
+
+def test_taking_over_near_the_tail_skips_the_rest_of_the_topic(spark, folder):
+    records = spark.range(0, 100_000, 1, 10).selectExpr("id div 50000 AS topic_partition", "id % 50000 AS topic_offset")
+    records.write.parquet((folder / "topic").path)
+    positions = spark.createDataFrame([(0, 49_990), (1, 50_000)], "topic_partition bigint, position bigint")
+    unread = from_positions(spark.read.parquet((folder / "topic").path), positions)
+    assert len(unread.collect()) == 10
+    assert rows_scanned(unread._jdf.queryExecution().executedPlan()) == 10_000
+
+
 @pytest.mark.parametrize("key", ["id", "timestamp_seconds(id)"])
 def test_lookup_skips_the_stretches_that_it_cannot_touch(spark, folder, key):
     session = spark.newSession()
@@ -99,9 +131,9 @@ def test_lookup_skips_the_stretches_that_it_cannot_touch(spark, folder, key):
     stored = session.range(0, 100_000, 1, 10).selectExpr(f"{key} AS key")
     table = KeyedTable(Folder(session, folder.path), stored.schema, ["key"])
     table.upsert(stored)
-    found = table.matching(session.range(55_000, 55_003).selectExpr(f"{key} AS key"))
-    assert len(found.collect()) == 3
-    assert rows_scanned(found._jdf.queryExecution().executedPlan()) == 10_000
+    found = table.matching(session.range(55_000, 55_003).union(session.range(7, 8)).selectExpr(f"{key} AS key"))
+    assert len(found.collect()) == 4
+    assert rows_scanned(found._jdf.queryExecution().executedPlan()) == 20_000
 
 
 def test_join_with_a_hot_group_is_split(spark, plan_of):

@@ -1,11 +1,11 @@
 """Jobs give the same results after crashes, on a second run, and however their streams are cut."""
 
+import shutil
 import threading
 from collections import Counter
+from pathlib import Path
 
 import pytest
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from refrain import plans
 from refrain.plans.statements import statements
@@ -13,7 +13,7 @@ from refrain.sinks.batches import BatchTable
 from refrain.sources import tables
 from refrain.sources.replay import Replay
 from tests.comparing import assert_same_table, run_sql
-from tests.helpers import side_by_side
+from tests.helpers import in_equal_parts, side_by_side
 
 STATEMENTS = statements()
 
@@ -32,7 +32,6 @@ WRITE_IN_STEPS = [
     "repost_origins",
     "running_message_totals",
     "suppress_repeats",
-    "topic_exactly_once",
     "trending_hashtags",
     "upsert_composite_key",
     "upsert_sink",
@@ -72,8 +71,12 @@ IGNORE_CUTS = [
 ]
 
 
-def in_equal_parts(rows, column, folder):
-    return Replay(rows, F.ntile(5).over(Window.orderBy(column, rows.columns[0])), folder)
+def forget_last_commits(folder):
+    """Leave each stream as a crash would, after its last micro-batch's writes and before that was recorded."""
+    for commits in folder.rglob("commits"):
+        last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 @pytest.fixture(scope="module")
@@ -112,10 +115,7 @@ def after_second_run(spark, awkward_data, tmp_path_factory):
 
     def run(session, job):
         getattr(plans, job)(session, awkward_data, str(out_dir / job))
-        for commits in (out_dir / job).rglob("commits"):
-            last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
-            for name in (str(last), f".{last}.crc"):
-                (commits / name).unlink(missing_ok=True)
+        forget_last_commits(out_dir / job)
         return getattr(plans, job)(session, awkward_data, str(out_dir / job)).toArrow()
 
     return side_by_side(spark, CAN_RUN_AGAIN, run)
@@ -139,6 +139,16 @@ def test_crashes_lose_and_double_nothing(after_crashes, awkward_data, job):
     assert_same_table(result, run_sql(awkward_data, STATEMENTS[job]))
 
 
+def test_each_line_is_published_once_despite_a_crash_after_every_delivery(spark, awkward_data, tmp_path):
+    landing = tmp_path / "data" / "raw_lines.parquet"
+    landing.mkdir(parents=True)
+    for file in sorted(Path(awkward_data, "raw_lines.parquet").iterdir()):
+        shutil.copy(file, landing)
+        published = plans.topic_exactly_once(spark, str(landing.parent), str(tmp_path / "out")).toArrow()
+        forget_last_commits(tmp_path / "out")
+    assert_same_table(published, run_sql(awkward_data, STATEMENTS["topic_exactly_once"]))
+
+
 @pytest.mark.parametrize("job", CAN_RUN_AGAIN)
 def test_second_run_changes_nothing(after_second_run, awkward_data, job):
     assert_same_table(after_second_run[job].result(), run_sql(awkward_data, STATEMENTS[job]))

@@ -5,13 +5,18 @@ import json
 import pytest
 
 from refrain import plans
+from refrain.endpoint import Endpoint
+from refrain.operators.events import accepted, decode_records
 from refrain.operators.windows import TWENTY_SECONDS, Tumbling
-from refrain.schemas import TABLES
+from refrain.schemas import COUNTER_COLUMNS, RECORD_ORDER, TABLES
+from refrain.sources.snapshots import open_snapshots
+from refrain.streaming.aggregate import start_window_history
 from refrain.streaming.consumers import take_over
 from refrain.streaming.gate import WindowGate
 from refrain.streaming.runner import StreamRunner
 from refrain.streaming.sessions import start_sessions
 from refrain.streaming.tallies import start_burst_alerts
+from refrain.streaming.trends import start_term_watch
 from tests.comparing import rows_of
 from tests.helpers import Inbox, at, seen_at, time_text
 
@@ -125,3 +130,17 @@ def test_saved_positions_keep_records_from_being_read_again(spark, folder, tmp_p
 def test_watched_terms_are_a_setting(spark, awkward_data):
     counts = plans.watch_term_counts(spark, awkward_data, terms=["up", "up", "nothing"])
     assert rows_of(counts.select("term").distinct()) == [("up",)]
+
+
+def test_a_snapshot_that_lands_after_the_last_event_still_shows(spark, folder, tmp_path):
+    topic = Inbox(spark, tmp_path / "topic", TABLES["topic_records"])
+    overviews = Inbox(spark, tmp_path / "overviews", TABLES["stat_snapshots"])
+    snapshots = open_snapshots(spark, Endpoint("parquet", str(overviews.folder)))
+    topic.add((1, 0, 1, at(1), None, json.dumps({"tweet_hash": "h", "tweet": "mask", "event_time": time_text(1)})))
+    with StreamRunner(folder / "progress") as runner:
+        terms = start_term_watch(accepted(decode_records(topic.stream)), snapshots, folder / "terms", runner)
+        history = start_window_history(topic.stream, RECORD_ORDER, snapshots, folder / "all", folder / "bad", runner)
+        for cases in (1, 2):
+            overviews.add((cases, at(10 * cases), 0, json.dumps(dict.fromkeys(COUNTER_COLUMNS, cases))))
+            runner.drain()
+            assert [table.read().first().new_cases_count for table in (terms, history)] == [cases, cases]

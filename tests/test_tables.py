@@ -1,3 +1,5 @@
+import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -6,12 +8,16 @@ from pyspark.sql import functions as F
 
 from refrain import plans, storage
 from refrain.endpoint import Endpoint
+from refrain.plans.statements import statements
+from refrain.plans.store import tables as store_tables
 from refrain.schemas import DOCUMENT, TABLES
 from refrain.sinks.batches import BatchTable, HandOver
 from refrain.sinks.catalog import declare_external_table, table_name_for
-from refrain.sinks.keyed import KeyedState, KeyedTable
+from refrain.sinks.keyed import KeyedTable
 from refrain.sinks.store import open_store
-from tests.comparing import rows_of, sql_rows
+from refrain.sources.replay import Replay
+from tests.comparing import assert_same_table, rows_of, run_sql, sql_rows
+from tests.helpers import in_equal_parts
 
 PAIR = "k string, v bigint"
 
@@ -49,38 +55,70 @@ def test_later_writes_replace_and_remove(folder, pairs):
     assert rows_of(table.read()) == [("a", 3), ("b", None), ("d", 1)]
     table.upsert(pairs(("c", 5)), "revive")
     assert rows_of(table.matching(pairs(("c", 0), ("x", 0)))) == [("c", 5)]
-    assert rows_of(table.absent(pairs(("a", 0), ("c", 0)), before="revive")) == [("c", 0)]
-
-
-def test_compaction_keeps_rows_and_the_last_retry(folder, pairs):
-    table = KeyedTable(folder, PAIR, ["k"], compact_after=2)
-    table.upsert(pairs(("gone", 0), ("kept", 0)), "first")
-    table.upsert(pairs(("gone", 0)), "second", remove=True)
-    for number in range(3):
-        assert not any("batch-0.compacted" in path for path in table.superseded())
-        table.upsert(pairs(("a", number)), f"batch-{number}")
-    table.upsert(pairs(("a", 99)), "batch-2")
-
-    assert rows_of(table.read()) == [("a", 2), ("kept", 0)]
-    assert rows_of(table.read(before="batch-2")) == [("a", 1), ("kept", 0)]
-    needed = table.read().inputFiles() + table.read(before="batch-2").inputFiles()
-    assert len(table.superseded()) == 3
+    assert rows_of(table.matching(pairs(("a", 0), ("c", 0)), before="revive")) == [("a", 3)]
+
+
+@pytest.mark.parametrize("rewrite_share", [0, 3, 1_000])
+def test_merging_keeps_the_rows_the_last_retry_and_the_declared_name(spark, folder, pairs, rewrite_share):
+    table = KeyedTable(folder, PAIR, ["k"], merge_after=2, rewrite_share=rewrite_share, grace_seconds=0)
+    name, rng, stored = table_name_for(folder, "pairs"), random.Random(1), {}
+    for number in range(8):
+        earlier, changes = sorted(stored.items()), {key: rng.choice([None, number]) for key in rng.sample("abcdef", 3)}
+        table.upsert(pairs(*changes.items()), f"batch-{number}", remove=F.isnull("v"))
+        table.declare(name)
+        stored = {key: value for key, value in (stored | changes).items() if value is not None}
+    table.upsert(pairs(("a", 99)), "batch-7")
+
+    assert rows_of(table.read()) == rows_of(spark.table(name)) == sorted(stored.items())
+    assert rows_of(table.read(before="batch-7")) == earlier
+    needed = table.read().inputFiles() + table.read(before="batch-7").inputFiles()
     assert not any(f"{path}/" in file for path in table.superseded() for file in needed)
 
 
-def test_state_tables_remove_only_their_own_old_writes(folder, pairs):
+def test_small_writes_never_rewrite_a_large_base_and_leave_little_behind(spark, folder, tmp_path):
+    table = KeyedTable(folder, "id bigint, v bigint", ["id"], merge_after=3, grace_seconds=0)
+    table.upsert(spark.range(100_000).selectExpr("id", "xxhash64(id) AS v"))
+    base = set(table.read().inputFiles())
+    for number in range(14):
+        table.upsert(spark.sql(f"SELECT {number}L AS id, 0L AS v"))
+    assert base < set(table.read().inputFiles()) and len(folder.names("write_batch=")) <= 7
+    assert spark.read.parquet(str(tmp_path)).count() <= 100_000 + 2 * 14
+    assert tuple(table.read().selectExpr("count(*)", "count_if(v = 0)").first()) == (100_000, 14)
+
+
+def test_tables_remove_only_their_own_old_writes(spark, folder, pairs):
     HandOver(folder / "carried", PAIR).append(pairs(("earlier run", 0)), "old")
-    carried, keyed = HandOver(folder / "carried", PAIR), KeyedState(folder / "keyed", PAIR, ["k"], compact_after=1)
+    KeyedTable(folder / "keyed", PAIR, ["k"]).upsert(pairs(("a", 0)), "old")
+    carried = HandOver(folder / "carried", PAIR)
+    keyed = KeyedTable(folder / "keyed", PAIR, ["k"], merge_after=1, grace_seconds=0)
+    name = table_name_for(folder, "own")
     for number in range(4):
         carried.append(pairs(("a", number)), f"batch{number}")
-        keyed.upsert(pairs((f"k{number % 3}", number)), f"batch{number}")
+        keyed.upsert(pairs(("a", number)), f"batch{number}", remove=True)
+    keyed.declare(name)
     assert [name.partition("-")[2] for name in carried.batches()] == ["old", "batch2", "batch3"]
-    assert len(keyed.folder.names("write_batch=")) == 3
-    assert rows_of(keyed.read(before="batch3")) == [("k0", 0), ("k1", 1), ("k2", 2)]
+    assert [path.rpartition("-")[2] for path in keyed.superseded()] == ["old"]
+    assert rows_of(spark.table(name)) == []
     with pytest.raises(PermissionError):
         carried.folder.discard()
 
 
+def test_upsert_outcomes_need_no_superseded_folder(spark, awkward_data, folder, monkeypatch):
+    always_rewritten = partial(KeyedTable, merge_after=1, rewrite_share=0, grace_seconds=0)
+    monkeypatch.setattr(store_tables, "KeyedTable", always_rewritten)
+    monkeypatch.setattr(Replay, "in_order", in_equal_parts)
+    outcomes = plans.upsert_sink(spark, awkward_data, folder.path).toArrow()
+    assert not (folder / "store").names("write_batch=0000000000")
+    assert_same_table(outcomes, run_sql(awkward_data, statements()["upsert_sink"]))
+
+
+def test_scratch_runs_leave_no_name_in_the_catalog(spark, empty_data):
+    before = spark.newSession().sql("SHOW TABLES").collect()
+    for job in (plans.result_scan, plans.append_sink, plans.view_insert, plans.declare_table, plans.aggregate_job):
+        assert job(spark, empty_data).count() == 0
+    assert spark.newSession().sql("SHOW TABLES").collect() == before
+
+
 def test_rows_must_have_all_columns(folder, pairs):
     with pytest.raises(ValueError, match="lack the columns"):
         BatchTable(folder, PAIR).append(pairs(("a", 1)).drop("v"))
