@@ -96,7 +96,8 @@ def packed(schema: pa.Schema, keys: np.ndarray, *columns: np.ndarray) -> pa.Reco
     order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
     heads = np.flatnonzero(run_heads(keys[order]))
     offsets = np.append(heads, len(keys))
-    return pa.record_batch([keys[order[heads]], *(lists_of(column[order], offsets) for column in columns)], schema=schema)
+    lists = [lists_of(column[order], offsets) for column in columns]
+    return pa.record_batch([keys[order[heads]], *lists], schema=schema)
 
 
 def run_heads(*columns: np.ndarray) -> np.ndarray:

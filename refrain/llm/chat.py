@@ -107,13 +107,14 @@ def format_segments(turns: DataFrame, template: Template = INSTRUCTIONS) -> Data
     role, state = F.col("role"), F.col("state")
     prefix, suffix = template.lookup(role, "prefix"), template.lookup(role, "suffix")
     before_role, before_text, after_text = map(F.lit, template.other)
+    spelled_out = F.concat(before_role, template.escaped(role), before_text)
     begin = F.when(state.isNull(), template.begin).otherwise("")
 
     def segment(text: Column, loss: Column) -> Column:
         return F.struct(text.alias("text"), F.coalesce(loss, F.lit(False)).alias("loss"))
 
     segments = F.array(
-        segment(F.concat(begin, F.coalesce(prefix, F.concat(before_role, template.escaped(role), before_text))), F.lit(False)),
+        segment(F.concat(begin, F.coalesce(prefix, spelled_out)), F.lit(False)),
         segment(template.escaped(F.col("text")), template.lookup(role, "loss")),
         segment(F.coalesce(suffix, after_text), template.lookup(role, "suffix_loss")),
     )

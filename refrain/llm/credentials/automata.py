@@ -10,6 +10,7 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ _END = len(_CLASSES) + 1
 SYMBOLS = _END + 1
 _LOG_CLASS_SIZE = np.log([*np.bincount(_SYMBOL), 1])
 _PSEUDO_COUNT = 0.01
+# Stretches up to this length are read side by side. The rare longer ones are faster one at a time.
+_SHORT_STRETCH = 512
 
 
 class Automaton(NamedTuple):
@@ -43,17 +46,19 @@ class Automaton(NamedTuple):
 
     def log_likelihoods(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each stretch of the bytes ``data``, how likely the automaton is to write just that."""
-        order = np.argsort(starts - ends)
-        starts, lengths = starts[order], (ends - starts)[order]
-        state, total = np.zeros(len(order), np.int64), np.zeros(len(order))
-        still_going = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-        for step, count in enumerate(still_going.tolist()):
-            move = state[:count] * SYMBOLS + _SYMBOL[data[starts[:count] + step]]
-            total[:count] += self.log_chance.take(move)
-            state[:count] = self.target.take(move)
-        result = np.empty(len(order))
-        result[order] = total + self.log_chance[state, _END]
-        return result
+        lengths = ends - starts
+        state, total = np.zeros(len(starts), np.int64), np.zeros(len(starts))
+        going = np.flatnonzero(lengths <= _SHORT_STRETCH)
+        for step in range(lengths[going].max(initial=0)):
+            going = going[lengths[going] > step]
+            move = state[going] * SYMBOLS + _SYMBOL[data[starts[going] + step]]
+            total[going] += self.log_chance.take(move)
+            state[going] = self.target.take(move)
+        for row in np.flatnonzero(lengths > _SHORT_STRETCH):
+            symbols, targets = _SYMBOL[data[starts[row] : ends[row]]], self.target.tolist()
+            states = list(accumulate(symbols.tolist(), lambda at, symbol: targets[at][symbol], initial=0))
+            state[row], total[row] = states[-1], self.log_chance[states[:-1], symbols].sum()
+        return total + self.log_chance[state, _END]
 
 
 class _State:
@@ -63,10 +68,10 @@ class _State:
 
 
 def infer_automaton(examples: Iterable[bytes], significance: float = 0.05) -> Automaton:
-    """Merge each state of the examples' prefix tree into the first kept state that a Hoeffding test cannot tell from it."""
+    """Merge each prefix-tree state into the first kept state that a Hoeffding test cannot tell from it."""
     kept = [_prefix_tree(examples)]
     tolerance = math.sqrt(math.log(2 / significance) / 2)
-    while fringe := [(state, symbol) for state in kept for symbol in sorted(state.next) if state.next[symbol] not in kept]:
+    while fringe := [(state, key) for state in kept for key in sorted(state.next) if state.next[key] not in kept]:
         parent, symbol = max(fringe, key=lambda move: move[0].counts[move[1]])
         child = parent.next[symbol]
         twin = next((state for state in kept if _compatible(state, child, tolerance)), None)

@@ -83,7 +83,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame:
     facing = using(_words("text"), lambda words: F.transform("alignments", lambda at: _with_facing_words(words, at)))
     compared = suspects.select("key", F.inline(facing)).join(broadcast_if_small(items, item_words), "item")
     same = F.zip_with("words", "facing", lambda expected, found: expected.eqNullSafe(found).cast("int"))
-    return compared.select("key", "item", F.explode(using(same, lambda flags: _verified(flags, seeds))).alias("overlap"))
+    overlaps = using(same, lambda flags: _verified(flags, seeds))
+    return compared.select("key", "item", F.explode(overlaps).alias("overlap"))
 
 
 def _words(text: str) -> Column:

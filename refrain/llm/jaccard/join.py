@@ -79,7 +79,8 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, block_sets: int) -> D
     grouped = sets.join(components, "digest", "left").select("key", "size", group)
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"].alias("leader")
     leaders = grouped.groupBy("group").agg(first, F.count("*").alias("rows")).where("rows > 1")
-    return grouped.join(sized_for_join(leaders), "group", "left").selectExpr("key", "size", "coalesce(leader, key) AS leader")
+    led = grouped.join(sized_for_join(leaders), "group", "left")
+    return led.selectExpr("key", "size", "coalesce(leader, key) AS leader")
 
 
 def _families(texts: DataFrame, described: DataFrame, similarity: Similarity) -> DataFrame:
@@ -88,7 +89,8 @@ def _families(texts: DataFrame, described: DataFrame, similarity: Similarity) ->
     (slots,) = arrays.numbers(popular.orderBy(F.desc("holders"), "slot").limit(_COMMON_SLOTS).toArrow(), "slot")
     shingles = described.where("slot IS NULL").agg(F.zeroifnull(F.sum("size"))).first()[0]
     buckets = max(shingles // _SHINGLES_PER_BUCKET, shuffle_partitions(texts.sparkSession))
-    signed = arrays.map_batches(texts.drop("key"), partial(_sign, similarity, slots.astype(np.int32), buckets), _SIGNATURES)
+    sign = partial(_sign, similarity, slots.astype(np.int32), buckets)
+    signed = arrays.map_batches(texts.drop("key"), sign, _SIGNATURES)
     return connected_components(signed.groupBy("bucket").applyInArrow(_tie_holders, "a long, b long").distinct())
 
 
@@ -180,7 +182,8 @@ def _sign(similarity: Similarity, common_slots: np.ndarray, buckets: int, batche
         owner, signature = similarity.signatures(sets, common[sets.slots()])
         node = sets.digests()[owner, 0]
         first, (holder, further) = _first_holders(signature, node)
-        signature, node = np.concatenate([signature[first], further, further]), np.concatenate([node[first], further, holder])
+        signature = np.concatenate([signature[first], further, further])
+        node = np.concatenate([node[first], further, holder])
         yield arrays.packed(_SIGNATURES, signature % buckets, signature, node)
 
 

@@ -22,7 +22,7 @@ SLOT_BITS = 24
 
 
 class ShingleSets:
-    """The sorted, distinct shingle hashes of some texts: set ``i`` lies from ``offsets[i]`` up to ``offsets[i + 1]``."""
+    """The sorted, distinct shingle hashes of some texts, one set after the other. Each starts at its ``offsets``."""
 
     def __init__(self, texts: pa.Array, shingle_words: int):
         words = Words(texts, lower_ascii=True)

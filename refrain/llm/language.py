@@ -71,16 +71,15 @@ def learn_languages(
     the most frequent features of each language and order, ``max_features`` in all, which bounds what the
     executors are sent. A feature that a language lacks counts as having ``unseen_frequency`` there.
     """
-    labelled = labelled.select("lang", "text").where("lang IS NOT NULL AND text != ''")
+    hashed = labelled.where("lang IS NOT NULL AND text != ''").select("lang", "text", F.xxhash64("text").alias("draw"))
+    drawn = materialize(top_per_group(hashed.select("lang", "draw").distinct(), ["lang"], ["draw"], docs_per_language))
     quota = max_features // (longest_gram + 1)
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(quota + 1).collect())
+    languages = sorted(row.lang for row in drawn.where("place = 1").take(quota + 1))
     if len(languages) > quota:
         raise ValueError(f"{max_features} features are too few for so many languages")
     if not languages:
         return LanguageModel([], longest_gram, {})
 
-    hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    drawn = top_per_group(hashed.select("lang", "draw").distinct(), ["lang"], ["draw"], docs_per_language)
     sample = hashed.join(broadcast_if_small(drawn, docs_per_language * len(languages)), ["lang", "draw"], "left_semi")
     sample = sample.dropDuplicates(["lang", "draw"]).repartition(shuffle_partitions(sample.sparkSession), "draw")
     language = F.array_position(F.lit(languages), F.col("lang")) - 1
@@ -93,7 +92,7 @@ def learn_languages(
     kept = kept.join(broadcast_if_small(totals, len(languages) * (longest_gram + 1)), ["language", "order"])
     gain = F.greatest(F.log(F.col("count") / F.col("total") / unseen_frequency), F.lit(0.0))
     table = kept.select("order", "feature", F.col("language").cast("int"), gain.cast("float").alias("gain")).toArrow()
-    release(counts)
+    release(drawn, counts)
 
     table = table.sort_by([("feature", "ascending"), ("language", "ascending")])
     orders, *columns = arrays.numbers(table, "order", "feature", "language", "gain")
@@ -191,6 +190,7 @@ class _Scorer:
             known = np.bincount(owner, minlength=len(unscored))
             hit, place = arrays.spread(count[row])
             entry, word = first[row][hit] + place, owner[hit]
-            sums += np.bincount(words.text[unscored][word] * width + language[entry], gain[entry] / known[word], len(sums))
+            cell = words.text[unscored][word] * width + language[entry]
+            sums += np.bincount(cell, gain[entry] / known[word], len(sums))
             unscored = unscored[known == 0]
         return sums.reshape(-1, width)

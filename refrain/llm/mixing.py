@@ -67,14 +67,17 @@ def plan_mix(docs: DataFrame, weigh: Weigher, volume: float = 1.5, max_epochs: f
     return summed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "row_hash")
 
 
-def mix_sources(docs: DataFrame, weigh: Weigher, volume: float = 1.5, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weigh: Weigher, volume: float = 1.5, max_epochs: float = 2.0, seed: int = 0
+) -> DataFrame:
     """The mix that ``plan_mix`` decides on: each document, with all its columns, once per copy.
 
     Rows that agree in id, source and text are drawn each on their own, and one of them supplies all the copies.
     """
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
     plan = plan_mix(docs, weigh, volume, max_epochs, seed).where("copies > 0")
-    drawn = plan.select(F.struct("doc_id", "row_hash").alias(key), F.explode(F.sequence(F.lit(1), "copies")).alias(copy))
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    drawn = plan.select(F.struct("doc_id", "row_hash").alias(key), each_copy.alias(copy))
     keyed = docs.withColumn(key, F.struct("doc_id", _row_hash(docs).alias("row_hash"))).dropDuplicates([key])
     return keyed.join(drawn, key).drop(key, copy)
 
@@ -98,7 +101,9 @@ def source_targets(sources: DataFrame, volume: float, max_epochs: float) -> Data
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def with_sum_before(rows: DataFrame, value: Column, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+def with_sum_before(
+    rows: DataFrame, value: Column, order: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``before``, the sum of ``value`` over the earlier rows of the same group.
 
     The rows are cut into ranges of even size, whatever the sizes of the groups. Each range is summed on its own,

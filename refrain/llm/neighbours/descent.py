@@ -46,7 +46,9 @@ class NeighbourGraph:
     width: int
 
 
-def build_graph(embeddings: DataFrame, degree: int = 32, max_rounds: int = 12, min_gain: float = 0.02) -> NeighbourGraph:
+def build_graph(
+    embeddings: DataFrame, degree: int = 32, max_rounds: int = 12, min_gain: float = 0.02
+) -> NeighbourGraph:
     """Link each usable vector (see ``usable_vectors``) to about its ``degree`` nearest, and to those that link to it.
 
     A node's *circle* is itself and its neighbours in both directions; the first circles are random. Each round
@@ -97,7 +99,9 @@ def _member_vectors(circles: DataFrame, nodes: DataFrame, degree: int) -> DataFr
     return needed.join(nodes.select("id", "vector", floor.alias("floor")), "id")
 
 
-def _introduce(blocks: int, width: int, degree: int, offers: int, circles: pa.Table, members: pa.Table) -> pa.RecordBatch:
+def _introduce(
+    blocks: int, width: int, degree: int, offers: int, circles: pa.Table, members: pa.Table
+) -> pa.RecordBatch:
     """Offer each member of a circle its nearest fellow members."""
     ids, floor = arrays.numbers(members, "id", "floor")
     vectors, sizes = matrix_of(members, width), lengths_of(circles, "members")

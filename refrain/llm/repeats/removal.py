@@ -14,12 +14,13 @@ from refrain.llm.arrays import Batches
 from refrain.llm.tokens import Tokens
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_RESULT = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("spans", pa.list_(_SPAN)), ("kept", pa.binary())])
+_SPANS = pa.list_(_SPAN)
+_RESULT = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("spans", _SPANS), ("kept", pa.binary())])
 _CHUNK_BYTES = 2**20
 
 
 def cut_out(texts: DataFrame, ranges: DataFrame, tokenize: Callable[[pa.Array], Tokens]) -> DataFrame:
-    """Per row of ``texts``: ``doc_id``, ``n_tokens``, the maximal ``spans`` that its ranges cover, and the ``kept`` bytes."""
+    """Per text: ``doc_id``, ``n_tokens``, the maximal ``spans`` that its ranges cover, and the ``kept`` bytes."""
     marked = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("ranges"))
     return arrays.map_batches(texts.join(marked, "key", "left"), partial(_cut_out, tokenize), _RESULT)
 

@@ -35,8 +35,11 @@ _FURNITURE_WORDS = frozenset(
 # Whole ids and classes that outweigh those words, as in "post comments-open".
 _ARTICLE_NAMES = frozenset("article entry main post story".split())
 
+# A comment, a declaration, or a tag with its slash, name and attributes.
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?)""", re.S
+    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|"
+    r"""(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?)""",
+    re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LETTERS = re.compile("[A-Z]?[a-z]+|[A-Z]+")

@@ -54,9 +54,10 @@ class Slot:
 
     def _absorb(self, other: Slot, matching: Matching) -> None:
         self.pages += other.pages
-        for text, seen in other.texts.items():
-            known = self.texts.get(text)
-            self.texts[text] = (known[0] + seen[0], sorted({*known[1], *seen[1]})[:TEMPLATE_ARTICLES]) if known else seen
+        for text, (pages, articles) in other.texts.items():
+            if known := self.texts.get(text):
+                pages, articles = known[0] + pages, sorted({*known[1], *articles})[:TEMPLATE_ARTICLES]
+            self.texts[text] = pages, articles
         if len(self.texts) > 4 * _MAX_TEXTS:
             self.texts = dict(nlargest(_MAX_TEXTS, self.texts.items(), key=lambda item: item[1][0]))
 

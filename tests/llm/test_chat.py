@@ -16,18 +16,17 @@ TURNS = "conv_id long, turn long, role string, text string"
 def test_turns_and_loss_survive_the_round_trip(spark):
     rng = random.Random(1)
     template = chat.INSTRUCTIONS
-    bits = [*template.controls, template.escape, f"{template.escape}0", f"{template.escape}a", *"<[/s>]0a\n😷", "[INST", "é "]
+    escapes = [template.escape + code for code in ("", "0", "a")]
+    bits = [*template.controls, *escapes, *"<[/s>]0a\n😷", "[INST", "é "]
     roles = ["user", "assistant", "assistant", "system", "tool", "[INST]", "critic", "", None]
     numbers = [None, -1, 0, 1, 1, 2, chat.TURNS_PER_SLICE - 1, chat.TURNS_PER_SLICE, 10**12]
-    rows = [
-        (rng.choice([None, *range(30)]), rng.choice(numbers), rng.choice(roles), "".join(rng.choices(bits, k=rng.randrange(9))))
-        for _ in range(300)
-    ]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(9))) for _ in range(300)]
+    rows = [(rng.choice([None, *range(30)]), rng.choice(numbers), rng.choice(roles), text) for text in texts]
     rows += [*rows[:9], (1, 5, "assistant", None), (40, 0, "assistant", "long </s>" * 100_000)]
 
     expected = {}
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for of, turn, role, text in rows if of == conv_id)
+        own = sorted((n is None, n or 0, role or "", text or "") for of, n, role, text in rows if of == conv_id)
         listed = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         expected[conv_id] = len(own), sha256(listed.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
@@ -44,7 +43,11 @@ def test_the_machine_judges_the_order_of_roles_across_slices(spark):
         "uasua": (False, True),
         "uax": (False, False),
     }
-    rows = [(number, 700 * turn, names[role], "hi") for number, roles in enumerate(verdicts) for turn, role in enumerate(roles)]
+    rows = [
+        (number, 700 * turn, names[role], "hi")
+        for number, roles in enumerate(verdicts)
+        for turn, role in enumerate(roles)
+    ]
     judged = chat.assemble(chat.format_segments(table(spark, rows, TURNS))).orderBy("conv_id")
     assert [(row.valid, row.complete) for row in judged.collect()] == list(verdicts.values())
 
@@ -66,7 +69,9 @@ def test_a_template_declares_markers_and_loss(spark):
     ]
 
 
-@pytest.mark.parametrize("change", [{"escape": "["}, {"escape": "ab"}, {"begin": "[INST]]"}, {"begin": "##"}, {"begin": ""}])
+@pytest.mark.parametrize(
+    "change", [{"escape": "["}, {"escape": "ab"}, {"begin": "[INST]]"}, {"begin": "##"}, {"begin": ""}]
+)
 def test_ambiguous_templates_are_refused(change):
     with pytest.raises(ValueError):
         replace(chat.INSTRUCTIONS, **change)

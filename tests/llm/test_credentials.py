@@ -24,8 +24,13 @@ def vendor_key(rng):
 
 
 def spans_by_hand(text):
-    matches = ((kind, match, least) for kind, (pattern, least) in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text or ""))
-    return sorted(((kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least), key=lambda span: span[1])
+    spans = [
+        (kind, *match.span(1))
+        for kind, (pattern, least) in PLAIN_PATTERNS.items()
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= least
+    ]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -49,12 +54,14 @@ def test_compatible_states_merge_into_a_loop():
 
 def test_pattern_matches_are_exact(spark):
     rng = random.Random(2)
-    bits = ["PassWord", "api_key", "toKen", "ſecret", "=", ": ", " ", '"', "\n", "😷é", "AKIA", "B2" * 6, "c0" * 8, "c0" * 15, "f"]
+    bits = ["PassWord", "api_key", "toKen", "ſecret", "=", ": ", " ", '"', "\n", "😷é"]
+    bits += ["AKIA", "B2" * 6, "c0" * 8, "c0" * 15, "f"]
     texts = ["".join(rng.choices(bits, k=14)) for _ in range(600)]
     texts += [None, "", "token=1234567", "token=12345678", "é " * 10**6 + "a" * 32, "b" * 300_000]
     rows = [*enumerate(texts), (0, texts[0])]
     found = scan.find_secrets(table(spark, rows), scan.learn_formats(table(spark, [], EXAMPLES))).collect()
-    assert sorted((row.doc_id, list(map(tuple, row.spans))) for row in found) == sorted((n, spans_by_hand(text)) for n, text in rows)
+    expected = sorted((doc_id, spans_by_hand(text)) for doc_id, text in rows)
+    assert sorted((row.doc_id, list(map(tuple, row.spans))) for row in found) == expected
 
 
 def test_unseen_keys_of_a_learned_format_are_added_and_long_words_are_not(spark, formats):
@@ -66,7 +73,8 @@ def test_unseen_keys_of_a_learned_format_are_added_and_long_words_are_not(spark,
 
 def test_a_corpus_teaches_the_formats_of_its_own_assignments(spark):
     rng = random.Random(4)
-    texts = [f"secret: {vendor_key(rng)}" for _ in range(100)] + [" ".join(prose(rng, 60, string.ascii_lowercase)) for _ in range(100)]
+    texts = [f"secret: {vendor_key(rng)}" for _ in range(100)]
+    texts += [" ".join(prose(rng, 60, string.ascii_lowercase)) for _ in range(100)]
     docs = table(spark, [*enumerate([*texts, None]), (None, f"bare {vendor_key(rng)}")])
     found = scan.find_secrets(docs, scan.learn_formats(scan.label_examples(docs))).selectExpr("doc_id", "inline(spans)")
     assert bag(found.where("kind != 'assign'")) == {(None, scan.LEARNED, 5, 36): 1}

@@ -28,23 +28,27 @@ def test_overlaps_equal_those_of_all_alignments(spark, monkeypatch, broadcast_by
     monkeypatch.setattr(groups, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(1)
     long, exact, short, tiny = (prose(rng, count) for count in (30, 13, 8, 5))
-    items = [(1, " ".join(long)), (1, " ".join(long)), (None, " ".join(exact)), (3, " ".join(short)), (4, " ".join(tiny))]
-    items += [(5, None), (6, "")]
+    items = [(1, " ".join(long)), (1, " ".join(long)), (None, " ".join(exact)), (3, " ".join(short))]
+    items += [(4, " ".join(tiny)), (5, None), (6, "")]
 
-    passages = [["changed" if at in pair else word for at, word in enumerate(exact)] for pair in combinations(range(13), 2)]
-    passages += [edited(rng, long, changes) for changes in range(12)] + [edited(rng, exact, 3), short, edited(rng, short, 1), tiny]
+    pairs = combinations(range(13), 2)
+    passages = [["changed" if at in pair else word for at, word in enumerate(exact)] for pair in pairs]
+    passages += [edited(rng, long, changes) for changes in range(12)]
+    passages += [edited(rng, exact, 3), short, edited(rng, short, 1), tiny]
     texts = [" ".join(prose(rng, rng.randrange(9)) + passage + prose(rng, rng.randrange(9))) for passage in passages]
     texts += [None, "", "?!", " ".join(long[:12]), " ".join(long[17:]), ",\n".join(long).upper()]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[-1])]
 
     found = find_overlaps(table(spark, rows), table(spark, items, ITEMS)).select("doc_id", "item_id")
-    assert bag(found) == {(doc_id, item_id): 1 for doc_id, text in rows for item_id, item in items if overlap_by_hand(text, item)}
+    expected = [(doc_id, item_id) for doc_id, text in rows for item_id, item in items if overlap_by_hand(text, item)]
+    assert bag(found) == dict.fromkeys(expected, 1)
 
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_placed_and_its_document_dropped(spark):
     item = prose(random.Random(2), 20)
     leaked = "filler " * 200_000 + " ".join([*item[:9], "changed", *item[10:]])
-    docs, benchmark = table(spark, [(1, leaked), (1, "clean"), (None, None)]), table(spark, [(7, " ".join(item))], ITEMS)
+    docs = table(spark, [(1, leaked), (1, "clean"), (None, None)])
+    benchmark = table(spark, [(7, " ".join(item))], ITEMS)
     assert bag(find_overlaps(docs, benchmark)) == {(1, 7, 20, 19, 200_000, 200_020): 1}
     assert bag(drop_contaminated(docs, benchmark)) == bag(docs.where("text IS NULL OR text = 'clean'"))
 

@@ -45,7 +45,8 @@ def related_texts(rng):
 
 def awkward_documents():
     rng = random.Random(3)
-    texts = [*related_texts(rng), None, "", " \n", "Two WORDS", "two\twords", "É", "é", "la " * 100_000, "la la la la la"]
+    texts = [*related_texts(rng), None, "", " \n", "Two WORDS", "two\twords", "É", "é"]
+    texts += ["la " * 100_000, "la la la la la"]
     rows = list(zip(rng.sample(range(-9, 999), len(texts)), texts))
     return [*rows, rows[80], (rows[80][0], "another text"), (None, "two words"), (None, "nameless"), (None, "NAMELESS")]
 
@@ -77,7 +78,8 @@ def test_groups_equal_those_of_all_pairs(spark, similarity, block_sets):
 
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(random.Random(2), 100))
-    rows = [(5, text), (5, text), (None, text), (7, f"{text} more"), (8, "other"), (None, "alone"), (9, None), (9, None)]
+    rows = [(5, text), (5, text), (None, text), (7, f"{text} more")]
+    rows += [(8, "other"), (None, "alone"), (9, None), (9, None)]
     docs = table(spark, rows)
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns

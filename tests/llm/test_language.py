@@ -12,7 +12,8 @@ LABELLED = "lang string, text string"
 
 
 def test_held_out_documents_get_their_language(spark, medium_data):
-    rows = language_id(spark, medium_data).join(read_corpus(spark, medium_data, "documents").drop("text"), "doc_id").collect()
+    labels = read_corpus(spark, medium_data, "documents").select("doc_id", "lang")
+    rows = language_id(spark, medium_data).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in rows)
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert sum(right) >= 0.99 * len(right) > 0
@@ -21,7 +22,8 @@ def test_held_out_documents_get_their_language(spark, medium_data):
 def test_words_come_first_and_unseen_words_back_off_to_grams(spark):
     rng = random.Random(1)
     # Made-up languages. "abcabcabcab" is spelled like "one" but is a word of "two" only.
-    labelled = [("one", " ".join(prose(rng, 500, "abc"))), ("two", " ".join(prose(rng, 500, "жzé") + ["abcabcabcab"] * 9))]
+    labelled = [("one", " ".join(prose(rng, 500, "abc")))]
+    labelled += [("two", " ".join(prose(rng, 500, "жzé") + ["abcabcabcab"] * 9))]
     labelled += [("three", " ".join(prose(rng, 500, "mno"))), labelled[0], (None, "abc"), ("none", None), ("none", "")]
     model = learn_languages(table(spark, labelled, LABELLED))
     assert model.languages == ["one", "three", "two"]

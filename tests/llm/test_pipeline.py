@@ -9,9 +9,11 @@ from refrain.llm.tables import COLUMNS
 from tests.awkward_tables import write_rows
 from tests.llm.corpus import edited, prose
 
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
 
 def data_folder(folder, documents, benchmark):
-    write_rows(folder / "documents.parquet", "doc_id long, text string, lang string, source string, n_chars long", documents)
+    write_rows(folder / "documents.parquet", DOCUMENTS, documents)
     write_rows(folder / "benchmark.parquet", "item_id long, text string", benchmark)
     return str(folder)
 
@@ -20,9 +22,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rng = random.Random(1)
     clean = [prose(rng, 120, letters) for letters in ("ghij", "mnop", "uvwx") * 6]
     item = prose(rng, 20, "ghij")
-    planted = [clean[0], edited(rng, clean[1], 1), prose(rng, 50, "ghij") + edited(rng, item, 1), ["1", "2"], ["漢字"]]
+    planted = [clean[0], edited(rng, clean[1], 1), prose(rng, 50, "ghij") + edited(rng, item, 1)]
+    planted += [["1", "2"], ["漢字"]]
     texts = [" ".join(words) for words in [*clean, ["ghij", "hig", "jig", "password=ghij1234"], *planted]] + [None]
-    rows = [(number, text, "abc"[number % 3] if number < 18 else None, None, text and len(text)) for number, text in enumerate(texts)]
+    rows = [(n, text, "abc"[n % 3] if n < 18 else None, None, text and len(text)) for n, text in enumerate(texts)]
 
     mixed = corpus_pipeline.run(spark, data_folder(tmp_path, [*rows, rows[2]], [(1, " ".join(item))]))
     assert tuple(mixed.columns) == COLUMNS["documents"]

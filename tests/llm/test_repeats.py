@@ -40,7 +40,8 @@ def bytes_by_hand(rows, window):
     seen = Counter(text[at : at + window] for _, text in texts for at in range(len(text) - window + 1))
     for doc_id, text in texts:
         starts = [at for at in range(len(text) - window + 1) if seen[text[at : at + window]] > 1]
-        covered = set().union(*(range(at, min(at + window, following)) for at, following in zip(starts, [*starts[1:], len(text)])))
+        ends = [min(at + window, following) for at, following in zip(starts, [*starts[1:], len(text)])]
+        covered = set().union(*map(range, starts, ends))
         yield doc_id, len(text), spans_of(covered), bytes(byte for at, byte in enumerate(text) if at not in covered)
 
 
@@ -89,9 +90,11 @@ def test_the_threshold_is_exact_also_deep_in_very_long_texts(spark):
 
 def test_very_long_texts_lose_only_the_shared_words(spark):
     words = [f"w{number}" for number in range(200_000)]
-    rows = [(1, " ".join(words[65_500:65_550] + ["|"] + words[:49])), (2, "\n".join(words)), (3, "la " * 60), (4, "la " * 10**6)]
+    rows = [(1, " ".join(words[65_500:65_550] + ["|"] + words[:49])), (2, "\n".join(words))]
+    rows += [(3, "la " * 60), (4, "la " * 10**6)]
     spans = remove_repeated_passages(table(spark, rows)).select("doc_id", "spans").collect()
-    assert {row.doc_id: list(map(tuple, row.spans)) for row in spans} == {1: [], 2: [(65_500, 65_550)], 3: [], 4: [(0, 10**6)]}
+    expected = {1: [], 2: [(65_500, 65_550)], 3: [], 4: [(0, 10**6)]}
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in spans} == expected
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])

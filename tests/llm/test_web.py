@@ -13,6 +13,7 @@ from refrain.llm.web.wrappers import Slot
 from tests.llm.corpus import bag, table
 
 PAGES = "page_id long, url string, html string"
+SOUP = "<p> </p> <div> </div> <li> <a> <nav> <main> <svg> <!-- < > ' = x &#0; &".split()
 
 
 def unmarked_page(number):
@@ -32,10 +33,10 @@ def unmarked_page(number):
         ("<nav>menu</nav><div class=ad>buy</div><article><h1>T</h1><p><b>text<br></article><footer>c", ["T", "text"]),
         ("<article><header><h1>T</h1>by me</header>text<aside>x</aside><div id='userComments'>y</div>", ["T", "text"]),
         ("<form><div class='with-sidebar'><main><p>text</p><form>search</form></main><div>box</div>", ["text"]),
-        ("<div class='has-sidebar'><div><h1>T</h1><p>the long text</div><div class=sidebar>box</div>", ["T", "the long text"]),
+        ("<div class='has-sidebar'><div><h1>T</h1><p>text</div><div class=sidebar>box</div>", ["T", "text"]),
         ("<article class='post comments-open'><p>the long text</article><p class=comment>reply", ["the long text"]),
         ("<p>a <button>go</button><span class=share>s</span><svg><g>i</g></svg>b<p hidden>c", ["a b"]),
-        ("<ul><li><a>Home</a><li><a>News</a></ul><p>see <a>this</a><ul><li>one<li>two</ul>", ["see this", "one", "two"]),
+        ("<ul><li><a>Home</a></ul><p>see <a>this</a><ul><li>one<li>two</ul>", ["see this", "one", "two"]),
         ("<article><table><tr><td>a<td>b<tr><td>a</table><p>a<p>a", ["a", "b", "a", "a", "a"]),
         pytest.param("<div>" * 5_000 + "deep", ["deep"], id="deep"),
         ("plain text", ["plain text"]),
@@ -47,7 +48,7 @@ def test_one_page(html, blocks):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> <nav> <main> <svg> <!-- < > ' = x &#0; &".split())).map("".join))
+@given(st.lists(st.sampled_from(SOUP)).map("".join))
 def test_any_soup_aligns_with_itself(html):
     wrapper = Slot.of_page(parse(html), "first")
     for article in ("second", "third"):
@@ -59,8 +60,8 @@ def test_any_soup_aligns_with_itself(html):
 
 def test_constant_blocks_are_template_and_varying_ones_content(spark):
     cases = [(f"https://Plain.example:80/{number}", *unmarked_page(number)) for number in range(12)]
-    cases += [(f"http://copies.example/{n}", f"<p class=ad>advert {n}</p><p>The one story.</p>", "The one story.") for n in range(5)]
-    cases += [(f"http://near.example/{n}", f"<article><p>The one story.<p>{n}", f"The one story.\n{n}") for n in range(5)]
+    cases += [(f"http://copies.example/{n}", f"<p class=ad>advert {n}</p><p>Story.</p>", "Story.") for n in range(5)]
+    cases += [(f"http://near.example/{n}", f"<article><p>Story.<p>{n}", f"Story.\n{n}") for n in range(5)]
     cases += [(f"http://other.example/{n}", f"<p>Story {n}.</p>", f"Story {n}.") for n in range(4)]
     cases += [("http://other.example/quote", "<p>Please subscribe.</p>", "Please subscribe.")]
     cases += [(None, "<p>nowhere", "nowhere"), ("http://plain.example/", None, ""), ("?", "", "")]
