@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for the work inside tasks. Ragged data is one flat array plus offsets."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -96,7 +97,7 @@ def packed(schema: pa.Schema, keys: np.ndarray, *columns: np.ndarray) -> pa.Reco
     order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
     heads = np.flatnonzero(run_heads(keys[order]))
     offsets = np.append(heads, len(keys))
-    lists = [lists_of(column[order], offsets) for column in columns]
+    lists = [lists_of(column[order].ravel(), offsets * math.prod(column.shape[1:])) for column in columns]
     return pa.record_batch([keys[order[heads]], *lists], schema=schema)
 
 

@@ -64,6 +64,20 @@ def matrix_of(rows: pa.Table, width: int) -> np.ndarray:
     return np.ascontiguousarray(matrix[:, :width])
 
 
+def floors_of(scores: np.ndarray, offsets: np.ndarray, capacity: int) -> np.ndarray:
+    """For ranked lists, the score that a newcomer has to reach: the last one of a full list, else any."""
+    floors, full = np.full(len(offsets) - 1, -np.inf), np.diff(offsets) == capacity
+    floors[full] = scores[offsets[1:][full] - 1]
+    return floors
+
+
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of positions without repeats, in order."""
+    pairs = np.sort(first << 32 | second)
+    pairs = pairs[arrays.run_heads(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 class Scored(NamedTuple):
     """Each ``owner`` has a ``score`` for an ``other`` id."""
 

@@ -21,6 +21,8 @@ from refrain.llm.neighbours.blocks import (
     Scored,
     block_of,
     by_block,
+    distinct_pairs,
+    floors_of,
     lengths_of,
     matrix_of,
     usable_vectors,
@@ -29,6 +31,8 @@ from refrain.storage import materialize, release
 
 _NODES = pa.schema([("block", pa.int64()), ("id", pa.int64()), ("vector", SCORES), ("near", IDS), ("scores", SCORES)])
 _CIRCLES = pa.schema([("block", pa.int64()), ("id", pa.int64()), ("members", IDS)])
+_REQUESTS = pa.schema([("block", pa.int64()), ("asker", IDS), ("ids", IDS)])
+_MEMBERS = pa.schema([("block", pa.int64()), ("ids", IDS), ("floors", SCORES), ("vectors", SCORES)])
 
 # What the vectors of one block's circles take at most, which is when no two circles share a member.
 _BLOCK_BYTES = 2**27
@@ -70,7 +74,9 @@ def build_graph(
     written, means = vectors, []
     for number in range(max_rounds):
         introduce = partial(_introduce, blocks, width, degree, _OFFERS_PER_CIRCLE if number else degree)
-        offers = by_block(circles, _member_vectors(circles, nodes, degree), introduce, OFFERS)
+        requests = arrays.map_batches(circles, partial(_request_members, blocks), _REQUESTS)
+        members = by_block(requests, nodes.drop("near"), partial(_send_members, width, degree), _MEMBERS)
+        offers = by_block(circles, members, introduce, OFFERS)
         nodes = materialize(by_block(nodes, offers, partial(_keep_best, degree), _NODES))
         release(written, circles)
         written, lists = nodes, nodes.drop("vector")
@@ -92,19 +98,30 @@ def _random_circles(vectors: DataFrame, circles: int) -> DataFrame:
     return dealt.groupBy("id").agg(F.sort_array(F.collect_list("member")).alias("members"))
 
 
-def _member_vectors(circles: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
-    """Once per block that needs it: a node's vector, and the ``floor`` that an offer to it has to reach."""
-    needed = circles.select("block", F.explode("members").alias("id")).distinct()
-    floor = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf))
-    return needed.join(nodes.select("id", "vector", floor.alias("floor")), "id")
+def _request_members(blocks: int, batches: Batches) -> Batches:
+    """Ask the blocks of the circles' members for them."""
+    for circles in batches:
+        asker = np.repeat(circles["block"].to_numpy(), lengths_of(circles, "members"))
+        wanted = pd.DataFrame({"asker": asker, "id": arrays.flattened(circles, "members")[0]}).drop_duplicates()
+        asker, ids = wanted.to_numpy().T
+        yield arrays.packed(_REQUESTS, block_of(ids, blocks), asker, ids)
+
+
+def _send_members(width: int, degree: int, requests: pa.Table, nodes: pa.Table) -> pa.RecordBatch:
+    """Once per block that asks: a node's vector, and the floor that an offer to it has to reach."""
+    asker, wanted = arrays.flattened(requests, "asker", "ids")
+    ids = nodes["id"].to_numpy()
+    asker, node = distinct_pairs(asker, pd.Index(ids).get_indexer(wanted))
+    floors = floors_of(*arrays.flattened(nodes, "scores"), arrays.offsets_of(lengths_of(nodes, "scores")), degree)
+    return arrays.packed(_MEMBERS, asker, ids[node], floors[node], matrix_of(nodes, width)[node])
 
 
 def _introduce(
     blocks: int, width: int, degree: int, offers: int, circles: pa.Table, members: pa.Table
 ) -> pa.RecordBatch:
     """Offer each member of a circle its nearest fellow members."""
-    ids, floor = arrays.numbers(members, "id", "floor")
-    vectors, sizes = matrix_of(members, width), lengths_of(circles, "members")
+    ids, floor, vectors = arrays.flattened(members, "ids", "floors", "vectors")
+    vectors, sizes = vectors.reshape(-1, width), lengths_of(circles, "members")
     seats = np.full((len(circles), sizes.max()), -1)
     seats[np.arange(sizes.max()) < sizes[:, None]] = pd.Index(ids).get_indexer(*arrays.flattened(circles, "members"))
     seats, own_seat = seats[np.argsort(circles["id"].to_numpy())], np.eye(sizes.max(), dtype=bool)
