@@ -36,7 +36,8 @@ _MEMBERS = pa.schema([("block", pa.int64()), ("ids", IDS), ("floors", SCORES), (
 
 # What the vectors of one block's circles take at most, which is when no two circles share a member.
 _BLOCK_BYTES = 2**27
-_MIN_BLOCKS = 4
+# Small graphs still get a few blocks, of at least so many nodes.
+_FEW_BLOCKS, _FEW_NODES = 4, 1024
 _CIRCLES_PER_PRODUCT = 32
 _OFFERS_PER_CIRCLE = 4
 
@@ -65,7 +66,7 @@ def build_graph(
     """
     vectors = materialize(usable_vectors(embeddings))
     count, width = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-    blocks = max(_MIN_BLOCKS, count * 2 * degree * width * 8 // _BLOCK_BYTES)
+    blocks = max(1, min(_FEW_BLOCKS, count // _FEW_NODES), count * 2 * degree * width * 8 // _BLOCK_BYTES)
     block = block_of(F.col("id"), blocks).alias("block")
 
     no_lists = F.array().cast("array<long>").alias("near"), F.array().cast("array<double>").alias("scores")

@@ -1,6 +1,6 @@
 """Greedy search in a neighbour graph, for all queries at once and without any task holding the whole graph."""
 
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,8 @@ from refrain.llm.neighbours.blocks import (
     Scored,
     block_of,
     by_block,
+    distinct_pairs,
+    floors_of,
     lengths_of,
     matrix_of,
     usable_vectors,
@@ -36,24 +38,24 @@ _PAIRS_PER_PRODUCT = 1024
 _QUERIES_PER_BLOCK = 512
 
 
-def nearest(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 192, stride: int = 48) -> DataFrame:
+def nearest(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 256, stride: int = 64, wave_size: int = 50_000
+) -> DataFrame:
     """The ``k`` nodes with the largest inner product found for each usable query ``(vec_id, embedding)``.
 
-    A query starts at some fixed nodes, and at its own if the graph has it. It keeps the best ``beam`` nodes seen.
-    In each round the best ``stride`` that it has not expanded yet give it their neighbours to score, until none
-    is left. A wider beam finds more and costs more. Many queries go in several waves, which bounds a task's load.
+    A query starts at some nodes of the block that its id falls in, among them its own if the graph has it. It
+    keeps the best ``beam`` nodes seen. In each round the best ``stride`` that it has not expanded yet give it their
+    neighbours to score, until none is left. A wider beam finds more and costs more. Queries go in waves of about
+    ``wave_size``, which bounds a task's load even if they all head for one hub.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and the exact ``score``. A node
     with the query's own id is never returned. Without queries or nodes the result is empty.
     """
     beam = max(beam, k + 1)
-    entries = [row.id for row in graph.nodes.select("id").orderBy(F.xxhash64("id")).take(max(stride, k + 1))]
-    asked = materialize(usable_vectors(queries))
-    waves = asked.count() // (_QUERIES_PER_BLOCK * graph.blocks) + 1
-    beams = None
-    for wave in range(waves):
-        walked = _walk(graph, asked.where(F.pmod(F.xxhash64("id"), F.lit(waves)) == wave), entries, beam, stride)
-        beams = walked if beams is None else beams.union(walked)
+    asked = materialize(usable_vectors(queries).withColumn("block", block_of(F.col("id"), graph.blocks)))
+    waves = asked.count() // min(wave_size, _QUERIES_PER_BLOCK * graph.blocks) + 1
+    wave = F.pmod(F.xxhash64("id"), F.lit(waves))
+    beams = reduce(DataFrame.union, [_walk(graph, asked.where(wave == each), beam, stride) for each in range(waves)])
     release(asked)
 
     others = F.filter(F.arrays_zip("near", "scores"), lambda found: found["near"] != F.col("id"))
@@ -62,29 +64,16 @@ def nearest(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int =
     )
 
 
-def _walk(graph: NeighbourGraph, queries: DataFrame, entries: list[int], beam: int, stride: int) -> DataFrame:
+def _walk(graph: NeighbourGraph, queries: DataFrame, beam: int, stride: int) -> DataFrame:
     """The queries' final beams."""
-    set_out = partial(_set_out, graph.blocks, graph.width)
-    score = partial(_score, graph.blocks, graph.width, beam)
-    follow_links = partial(_follow_links, graph.blocks, graph.width)
-
-    def advanced(beams: DataFrame, visits: DataFrame) -> DataFrame:
-        offers = by_block(visits, graph.nodes.drop("members"), score, OFFERS)
-        return materialize(by_block(beams, offers, partial(_advance, beam, stride), _BEAMS))
-
-    empty = queries.select(
-        block_of(F.col("id"), graph.blocks).alias("block"),
-        "*",
-        F.lit(-np.inf).alias("floor"),
-        F.array().cast("array<long>").alias("near"),
-        F.array().cast("array<double>").alias("scores"),
-        F.array().cast("array<boolean>").alias("expanded"),
-        F.array("id", *map(F.lit, entries)).alias("next"),
-    )
-    beams = advanced(empty, arrays.map_batches(empty, set_out, _VISITS))
+    layout = graph.blocks, graph.width
+    vectors, links = graph.nodes.drop("members"), graph.nodes.drop("vector")
+    beams = materialize(by_block(queries, vectors, partial(_enter, graph.width, beam, stride), _BEAMS))
     while not (active := beams.where(F.size("next") > 0).select("id", "vector", "floor", "next")).isEmpty():
-        expanding = arrays.map_batches(active, set_out, _VISITS)
-        earlier, beams = beams, advanced(beams, by_block(expanding, graph.nodes.drop("vector"), follow_links, _VISITS))
+        expanding = arrays.map_batches(active, partial(_set_out, *layout), _VISITS)
+        visits = by_block(expanding, links, partial(_follow_links, *layout), _VISITS)
+        offers = by_block(visits, vectors, partial(_score, *layout, beam), OFFERS)
+        earlier, beams = beams, materialize(by_block(beams, offers, partial(_advance, beam, stride), _BEAMS))
         release(earlier)
     return beams
 
@@ -96,6 +85,14 @@ class _Queries(NamedTuple):
     floors: np.ndarray
     vectors: np.ndarray
 
+    def scoring(self, query: np.ndarray, node: np.ndarray, nodes: pa.Table) -> Scored:
+        """Those pairs of a position here and one among ``nodes`` whose inner product reaches the query's floor."""
+        vectors, score = matrix_of(nodes, self.vectors.shape[1]), np.empty(len(node))
+        for first in range(0, len(node), _PAIRS_PER_PRODUCT):
+            some = slice(first, first + _PAIRS_PER_PRODUCT)
+            score[some] = np.einsum("ij,ij->i", self.vectors.take(query[some], 0), vectors.take(node[some], 0))
+        return Scored(self.ids[query], nodes["id"].to_numpy()[node], score).take(score >= self.floors[query])
+
     def visiting(self, query: np.ndarray, node: np.ndarray, blocks: int) -> pa.RecordBatch:
         """Send each query, by its position here, to the blocks of its nodes. Its vector goes once per block."""
         block = block_of(node, blocks)
@@ -119,9 +116,8 @@ def _arrivals(visits: pa.Table, nodes: pa.Table, width: int) -> tuple[_Queries,
     ids, floors, vectors, counts, wanted = arrays.flattened(visits, *_VISITS.names[1:])
     ids, first, query = np.unique(ids, return_index=True, return_inverse=True)
     node = pd.Index(nodes["id"].to_numpy()).get_indexer(wanted)
-    pairs = np.sort((np.repeat(query, counts) << 32 | node)[node >= 0])
-    pairs = pairs[arrays.run_heads(pairs)]
-    return _Queries(ids, floors[first], vectors.reshape(len(floors), width)[first]), pairs >> 32, pairs & 0xFFFFFFFF
+    queries = _Queries(ids, floors[first], vectors.reshape(-1, width)[first])
+    return queries, *distinct_pairs(np.repeat(query, counts), node)
 
 
 def _set_out(blocks: int, width: int, batches: Batches) -> Batches:
@@ -139,30 +135,35 @@ def _follow_links(blocks: int, width: int, visits: pa.Table, nodes: pa.Table) ->
 
 def _score(blocks: int, width: int, beam: int, visits: pa.Table, nodes: pa.Table) -> pa.RecordBatch:
     queries, query, node = _arrivals(visits, nodes, width)
-    vectors, score = matrix_of(nodes, width), np.empty(len(node))
-    for first in range(0, len(node), _PAIRS_PER_PRODUCT):
-        some = slice(first, first + _PAIRS_PER_PRODUCT)
-        score[some] = np.einsum("ij,ij->i", queries.vectors.take(query[some], 0), vectors.take(node[some], 0))
-    found = Scored(queries.ids[query], nodes["id"].to_numpy()[node], score).take(score >= queries.floors[query])
+    found = queries.scoring(query, node, nodes)
     return found.take(found.best(beam)).as_offers(blocks)
 
 
+def _enter(width: int, beam: int, stride: int, asked: pa.Table, nodes: pa.Table) -> pa.RecordBatch:
+    """The first beams: the ``stride`` nodes of the block that follow each query's id."""
+    nodes, ids = nodes.sort_by("id"), asked["id"].to_numpy()
+    query, step = arrays.spread(np.full(len(asked), min(stride, len(nodes))))
+    node = (np.searchsorted(nodes["id"].to_numpy(), ids)[query] + step) % max(len(nodes), 1)
+    found = _Queries(ids, np.full(len(ids), -np.inf), matrix_of(asked, width)).scoring(query, node, nodes)
+    return _best_beams(beam, stride, asked, found, np.zeros(0, bool))
+
+
 def _advance(beam: int, stride: int, beams: pa.Table, offers: pa.Table) -> pa.RecordBatch:
-    beams = beams.sort_by("id")
     seen = Scored.joined([Scored.of_lists(beams), Scored.of_offers(offers)])
-    rows = seen.best(beam)
-    (expanded,) = arrays.flattened(beams, "expanded")
-    kept, waiting = seen.take(rows), ~np.pad(expanded, (0, len(seen.owner) - len(expanded)))[rows]
+    return _best_beams(beam, stride, beams, seen, *arrays.flattened(beams, "expanded"))
+
 
+def _best_beams(beam: int, stride: int, queries: pa.Table, seen: Scored, expanded: np.ndarray) -> pa.RecordBatch:
+    """The beams of the best nodes ``seen``. The first of these may have been ``expanded``; the rest are new."""
+    beams, rows = queries.sort_by("id"), seen.best(beam)
+    kept, waiting = seen.take(rows), ~np.pad(expanded, (0, len(seen.owner) - len(expanded)))[rows]
     offsets = kept.offsets(beams["id"].to_numpy())
     waiting_before = arrays.offsets_of(waiting)
     chosen = waiting & (waiting_before[:-1] - np.repeat(waiting_before[offsets[:-1]], np.diff(offsets)) < stride)
-    floor, full = np.full(len(beams), -np.inf), np.diff(offsets) == beam
-    floor[full] = kept.score[offsets[1:][full] - 1]
     return arrays.batch_of(
         _BEAMS,
         **{name: beams[name].combine_chunks() for name in ("block", "id", "vector")},
-        floor=floor,
+        floor=floors_of(kept.score, offsets, beam),
         near=arrays.lists_of(kept.other, offsets),
         scores=arrays.lists_of(kept.score, offsets),
         expanded=arrays.lists_of(chosen | ~waiting, offsets),
