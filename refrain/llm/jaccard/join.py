@@ -19,7 +19,6 @@ from refrain.llm.arrays import ROW_KEY, Batches
 from refrain.llm.documents import counted_for_join, keyed_bytes, row_key, sized_for_join, spare_name
 from refrain.llm.jaccard.signatures import SLOT_BITS, ShingleSets, Similarity
 from refrain.operators.components import connected_components, smallest_connected
-from refrain.operators.groups import top_per_group
 from refrain.session import shuffle_partitions
 from refrain.storage import materialize, release
 
@@ -107,8 +106,10 @@ def _verified_components(members: DataFrame, similarity: Similarity, block_sets:
         return connected_components(links_within(blocked.withColumnRenamed("family", "group")))
 
     # A few sets visit every block of their family, which connects the blocks of a dense family at once.
-    pivots = top_per_group(split, ["family"], ["digest"], _PIVOTS).drop("place")
-    visited = blocked.unionByName(pivots.withColumn("block", _each_below(F.col("blocks"))))
+    lanes = split.groupBy("family", "blocks", F.pmod("node", F.lit(_PIVOTS)))
+    pivots = lanes.agg(F.min(F.struct("digest", "text")).alias("pivot"))
+    visitors = pivots.select("family", "pivot.*", _each_below(F.col("blocks")).alias("block"))
+    visited = blocked.select(*visitors.columns).union(visitors)
     found = connected_components(links_within(visited.withColumn("group", F.xxhash64("family", "block"))))
     labelled = split.drop("block", "blocks").join(counted_for_join(found.toDF("digest", "component")), "digest", "left")
     more = links_within(_unconnected_blocks(labelled, block_sets))
