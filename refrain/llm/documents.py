@@ -22,6 +22,13 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(docs).alias("key"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
 
+def with_lists(texts: DataFrame, items: DataFrame, name: str, how: str) -> DataFrame:
+    """Join to each text, as the sorted list ``name``, the distinct rows of ``items`` that have its ``key``."""
+    lists = items.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*items.drop("key").columns))).alias(name))
+    # A shuffle of its own on this side lets adaptive execution split the join at a row that repeats very often.
+    return texts.join(lists.hint("rebalance"), "key", how)
+
+
 def counted_for_join(written: DataFrame) -> DataFrame:
     """Count the rows of a narrow table, so that a join broadcasts them only if they are few.
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from refrain.llm import arrays
 from refrain.llm.arrays import ROW_KEY, Batches
+from refrain.llm.documents import with_lists
 from refrain.llm.tokens import Tokens, excerpts
 from refrain.storage import materialize, release
 
@@ -84,8 +85,8 @@ def repeated_ranges(
         raise ValueError("a window needs a token and a group needs four pieces")
     layout = Layout(tokenize, window, reach=max(1, window * 16 // 25))
     filed = materialize(arrays.map_batches(texts, partial(_file_documents, layout), _PIECES).drop("text"))
-    wanted = _in_groups(filed, group_pieces).groupBy("key").agg(F.collect_set(F.struct("parts", *_PLACE)).alias("at"))
-    pieces = arrays.map_batches(texts.join(wanted, "key"), partial(_fetch_texts, layout), _with_parts(_PIECES))
+    wanted = with_lists(texts, _in_groups(filed, group_pieces), "at", "inner")
+    pieces = arrays.map_batches(wanted, partial(_fetch_texts, layout), _with_parts(_PIECES))
 
     found = []
     while True:

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from refrain.llm import arrays
 from refrain.llm.arrays import Batches
+from refrain.llm.documents import with_lists
 from refrain.llm.tokens import Tokens
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -21,8 +21,8 @@ _CHUNK_BYTES = 2**20
 
 def cut_out(texts: DataFrame, ranges: DataFrame, tokenize: Callable[[pa.Array], Tokens]) -> DataFrame:
     """Per text: ``doc_id``, ``n_tokens``, the maximal ``spans`` that its ranges cover, and the ``kept`` bytes."""
-    marked = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("ranges"))
-    return arrays.map_batches(texts.join(marked, "key", "left"), partial(_cut_out, tokenize), _RESULT)
+    marked = with_lists(texts, ranges.select("key", "start", "length"), "ranges", "left")
+    return arrays.map_batches(marked, partial(_cut_out, tokenize), _RESULT)
 
 
 def _cut_out(tokenize: Callable[[pa.Array], Tokens], batches: Batches) -> Batches:

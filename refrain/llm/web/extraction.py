@@ -33,7 +33,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """
     sited = pages.select(_host().alias("host"), "html").where("host != '' AND html != ''")
     partial_wrappers = arrays.map_batches(sited.withColumn("html", F.make_valid_utf8("html")), _fold_pages, _WRAPPERS)
-    lanes = partial_wrappers.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_LANES)))
+    lanes = partial_wrappers.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).repartition("host", "lane")
     merged = arrays.map_batches(lanes.sortWithinPartitions("host", "wrapper"), partial(_merge, False), _WRAPPERS)
     hosts = merged.repartition("host").sortWithinPartitions("host", "wrapper")
     return materialize(arrays.map_batches(hosts, partial(_merge, True), _WRAPPERS))
