@@ -28,14 +28,17 @@ def aggregate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the raw lines through both jobs, joined by a topic, and return the store that they fill."""
+    """Replay the raw lines through both jobs, joined by a topic, and return the store that they fill.
+
+    Only the collect job writes to that topic, so it needs no quarantine and windows can count their copies.
+    """
     folder = job_folder(spark, "both-jobs", out_dir)
     replay = ordered_replay(data_dir, "raw_lines", folder)
     settings = folder_settings(
         folder,
         lines=replay.source,
         snapshots=table_source(data_dir, "stat_snapshots"),
-        aggregate={"content_hashes": True},
+        aggregate={"content_hashes": True, "strict": True},
     )
     with replay, running(spark, settings) as jobs:
         replay.play(jobs.drain)

@@ -88,12 +88,14 @@ def start_aggregate(
                 store.upsert(documents, token, order=() if by_hash else ("window_start", "hash"))
 
     if options.idle_seconds is None:
+        # Bad records have no time and cannot pass Spark's windows, so a stream of their own sets them aside.
         runner.each_batch("aggregate", summarize(accepted(decoded)), save)
+        if not options.strict:
+            runner.to_files("quarantine", rejected(decoded), quarantine)
     else:
+        rejects = BatchTable(quarantine, rejected(decoded).schema)
         gate = WindowGate(windows, options.idle_seconds)
-        gate.start(accepted(decoded), lambda events, token: save(summarize(events), token), runner)
-    if not options.strict:
-        runner.to_files("quarantine", rejected(decoded), quarantine)
+        gate.start(decoded, lambda events, token: save(summarize(events), token), runner, on_untimed=rejects.append)
 
 
 def start_window_history(

@@ -19,7 +19,7 @@ _CLOCK = "lane bigint, newest_us bigint, heard_us bigint, previous_us bigint, wa
 
 
 def _ignore(_events: DataFrame, _token: str) -> None:
-    """Let late events go."""
+    """Let these events go."""
 
 
 @dataclass(frozen=True)
@@ -35,19 +35,25 @@ class WindowGate:
     idle_seconds: float | None = None
 
     def start(
-        self, events: DataFrame, on_closed: BatchHandler, runner: StreamRunner, on_late: BatchHandler = _ignore
+        self,
+        events: DataFrame,
+        on_closed: BatchHandler,
+        runner: StreamRunner,
+        on_late: BatchHandler = _ignore,
+        on_untimed: BatchHandler = _ignore,
     ) -> None:
         """Give ``on_closed`` the events of the windows that each micro-batch closes, as a plain table.
 
         Their ``closed_at`` is the stream's own time then: the last append or, without partitions, the newest
         event. ``on_late`` gets the events whose window had closed before, with their ``window_end`` and the
-        ``watermark_ts`` that they missed.
+        ``watermark_ts`` that they missed. ``on_untimed`` gets the rows without an ``event_ts``, which move no clock.
         """
         events = events.withColumn("window_end", self.windows.end())
         clocks = runner.carried_state("clocks", _CLOCK)
         waiting = runner.carried_state("waiting", events.schema)
 
-        def route(batch: DataFrame, token: str) -> None:
+        def route(arrived: DataFrame, token: str) -> None:
+            batch, untimed = arrived.where("event_ts IS NOT NULL"), arrived.where("event_ts IS NULL").drop("window_end")
             with cached(self._advance(clocks.read_last(before=token), batch)) as advanced:
                 previous, watermark, now = _readings(advanced, "previous_us", "watermark_us", "heard_us")
                 late = batch.where(_closed_by(previous)).withColumn("watermark_ts", previous)
@@ -57,6 +63,7 @@ class WindowGate:
                     runner.spark,
                     lambda: on_closed(closing, token),
                     lambda: on_late(late, token),
+                    lambda: on_untimed(untimed, token),
                     lambda: waiting.append(on_time.where(~_closed_by(watermark)), token),
                     lambda: clocks.append(advanced, token),
                 )
