@@ -98,7 +98,7 @@ def format_segments(turns: DataFrame, template: Template = INSTRUCTIONS) -> Data
     """Write each row ``(conv_id, turn, role, text)`` as three segments: its prefix, escaped text and suffix.
 
     Returns ``conv_id``, ``segment`` (its position in the conversation, from 0), ``role``, ``text``, ``loss``, and
-    two verdicts of the state machine: ``in_order`` (the role may speak here) and ``may_end`` (the conversation
+    two findings of the state machine: ``in_order`` (the role may speak here) and ``may_end`` (the conversation
     may stop after this turn). Turns that are out of order are flagged and still written.
 
     Rows are ordered by turn, null last, then by role and text; a repeated row is written again. A null text or

@@ -53,13 +53,13 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), block
 
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = 1024) -> DataFrame:
     """Of each group of ``similar_groups``, one row with the smallest id, with all its columns."""
-    verdict = spare_name(docs, "verdict")
+    fate = spare_name(docs, "fate")
     rows = _with_leaders(docs, similarity, block_sets).where("size > 0")
     by_key = rows.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
-    affected = sized_for_join(by_key.where("NOT leads OR count > 1").select(F.struct("key", "leads").alias(verdict)))
-    judged = docs.join(affected, row_key(docs) == affected[verdict]["key"], "left")
-    repeated_leaders = judged.where(F.col(verdict)["leads"]).dropDuplicates([verdict])
-    return judged.where(F.col(verdict).isNull()).unionByName(repeated_leaders).drop(verdict)
+    affected = sized_for_join(by_key.where("NOT leads OR count > 1").select(F.struct("key", "leads").alias(fate)))
+    judged = docs.join(affected, row_key(docs) == affected[fate]["key"], "left")
+    repeated_leaders = judged.where(F.col(fate)["leads"]).dropDuplicates([fate])
+    return judged.where(F.col(fate).isNull()).unionByName(repeated_leaders).drop(fate)
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:

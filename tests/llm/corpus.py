@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING = "key size seed words position spans group block slice state verdict copy item count id host draw".split()
+CLASHING = "key size seed words position spans group block slice state fate copy item count id host draw".split()
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], ddl: str = "doc_id long, text string") -> DataFrame:

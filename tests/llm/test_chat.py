@@ -35,7 +35,7 @@ def test_turns_and_loss_survive_the_round_trip(spark):
 
 def test_the_machine_judges_the_order_of_roles_across_slices(spark):
     names = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "x": None}
-    verdicts = {
+    findings = {
         "suatta": (True, True),
         "uau": (True, False),
         "a": (False, True),
@@ -45,11 +45,11 @@ def test_the_machine_judges_the_order_of_roles_across_slices(spark):
     }
     rows = [
         (number, 700 * turn, names[role], "hi")
-        for number, roles in enumerate(verdicts)
+        for number, roles in enumerate(findings)
         for turn, role in enumerate(roles)
     ]
     judged = chat.assemble(chat.format_segments(table(spark, rows, TURNS))).orderBy("conv_id")
-    assert [(row.valid, row.complete) for row in judged.collect()] == list(verdicts.values())
+    assert [(row.valid, row.complete) for row in judged.collect()] == list(findings.values())
 
 
 def test_a_template_declares_markers_and_loss(spark):

@@ -66,7 +66,8 @@ def test_pattern_matches_are_exact(spark):
 
 def test_unseen_keys_of_a_learned_format_are_added_and_long_words_are_not(spark, formats):
     rng = random.Random(3)
-    rows = [(number, f"😷 ({vendor_key(rng)}. {' '.join(prose(rng, 50))}") for number in range(100)]
+    texts = [" ".join(prose(rng, 50)) for _ in range(100)]
+    rows = [(number, f"😷 ({vendor_key(rng)}. {text} {text.upper()}") for number, text in enumerate(texts)]
     found = scan.find_secrets(table(spark, rows), formats).collect()
     assert [list(map(tuple, row.spans)) for row in found] == [[(scan.LEARNED, 3, 34)]] * 100
 
