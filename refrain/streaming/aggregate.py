@@ -64,12 +64,12 @@ def start_aggregate(
     if options.identity:
         records = records.withColumn("identity", F.get_json_object("value", f"$['{options.identity}']"))
     decoded = decode_records(records, options.strict)
+    if options.content_hashes:
+        complaint = F.format_string("%s is no content hash; turn content_hashes off", "tweet_hash")
+        decoded = require(decoded, F.isnull("event_ts") | (content_hash("tweet") == F.col("tweet_hash")), complaint)
     by_hash = list(store.keys) == ["hash"]
 
     def summarize(events: DataFrame) -> DataFrame:
-        if options.content_hashes:
-            complaint = F.format_string("%s is no content hash; turn content_hashes off", "tweet_hash")
-            events = require(events, content_hash("tweet") == F.col("tweet_hash"), complaint)
         if options.identity:
             events = windows.once_each(events, "identity")
         return windows.count_texts(events) if options.content_hashes else windows.list_texts(events, order)
