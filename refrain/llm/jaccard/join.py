@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from refrain.llm import arrays
 from refrain.llm.arrays import ROW_KEY, Batches
@@ -26,6 +27,7 @@ _SETS = pa.schema(
     [("key", ROW_KEY), ("size", pa.int64()), ("node", pa.int64()), ("digest", pa.binary()), ("slot", pa.int64())]
 )
 _SIGNATURES = pa.schema([("bucket", pa.int64()), ("signature", pa.list_(pa.int64())), ("node", pa.list_(pa.int64()))])
+_TIES = pa.schema([("bucket", pa.int64()), ("holder", pa.list_(pa.int64())), ("further", pa.list_(pa.int64()))])
 _LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
 _CHUNK_BYTES = 2**21
@@ -90,7 +92,8 @@ def _families(texts: DataFrame, described: DataFrame, similarity: Similarity) ->
     buckets = max(shingles // _SHINGLES_PER_BUCKET, shuffle_partitions(texts.sparkSession))
     sign = partial(_sign, similarity, slots.astype(np.int32), buckets)
     signed = arrays.map_batches(texts.drop("key"), sign, _SIGNATURES)
-    return connected_components(signed.groupBy("bucket").applyInArrow(_tie_holders, "a long, b long").distinct())
+    ties = signed.groupBy("bucket").applyInArrow(lambda rows: _tie_holders(buckets, rows), from_arrow_schema(_TIES))
+    return connected_components(ties.groupBy("bucket").applyInArrow(_distinct_ties, "a long, b long"))
 
 
 def _verified_components(members: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
@@ -197,15 +200,23 @@ def _first_holders(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray,
     heads = arrays.run_heads(signature[shared])
     first = np.ones(len(node), bool)
     first[shared] = heads
-    pairs = np.stack([np.repeat(node[shared[heads]], holders[holders > 1]), node[shared]])
-    pairs = pairs[:, pairs[0] != pairs[1]]
+    return first, _distinct_pairs(np.repeat(node[shared[heads]], holders[holders > 1]), node[shared])
+
+
+def _distinct_pairs(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    pairs = np.stack([one, other])[:, one != other]
     pairs = pairs[:, np.lexsort(pairs)]
-    return first, pairs[:, arrays.run_heads(*pairs)]
+    return pairs[:, arrays.run_heads(*pairs)]
+
+
+def _tie_holders(buckets: int, signed: pa.Table) -> pa.Table:
+    """Near copies meet under many signatures, so their ties stay packed until the repeats are gone."""
+    _, (holder, further) = _first_holders(*arrays.flattened(signed, "signature", "node"))
+    return pa.table(arrays.packed(_TIES, further % buckets, holder, further))
 
 
-def _tie_holders(bucket: pa.Table) -> pa.Table:
-    _, (holder, further) = _first_holders(*arrays.flattened(bucket, "signature", "node"))
-    return pa.table({"a": holder, "b": further})
+def _distinct_ties(ties: pa.Table) -> pa.Table:
+    return pa.table(list(_distinct_pairs(*arrays.flattened(ties, "holder", "further"))), ["a", "b"])
 
 
 def _verify(similarity: Similarity, batches: Batches) -> Batches:
