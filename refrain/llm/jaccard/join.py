@@ -30,7 +30,7 @@ _SIGNATURES = pa.schema([("bucket", pa.int64()), ("signature", pa.list_(pa.int64
 _TIES = pa.schema([("bucket", pa.int64()), ("holder", pa.list_(pa.int64())), ("further", pa.list_(pa.int64()))])
 _LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 _COMMON_SLOTS = 2**20
 _SHINGLES_PER_BUCKET = 2**20
 _CELLS_PER_PRODUCT = 2**22
@@ -39,7 +39,7 @@ _SHINGLES_PER_PLACE = 1024
 _PIVOTS = 8
 
 
-def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = 1024) -> DataFrame:
+def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = 512) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle has one
@@ -53,7 +53,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), block
     )
 
 
-def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = 1024) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = 512) -> DataFrame:
     """Of each group of ``similar_groups``, one row with the smallest id, with all its columns."""
     fate = spare_name(docs, "fate")
     rows = _with_leaders(docs, similarity, block_sets).where("size > 0")
@@ -160,7 +160,7 @@ def _unconnected_blocks(members: DataFrame, block_sets: int) -> DataFrame:
 
 def _describe_sets(similarity: Similarity, batches: Batches) -> Batches:
     """Yield a row per document, and one per ``slot`` that several different sets of a chunk hold, with their number."""
-    for chunk in arrays.text_chunks(batches, 2 * _CHUNK_BYTES):
+    for chunk in arrays.text_chunks(batches, 4 * _CHUNK_BYTES):
         sets = ShingleSets(chunk["text"], similarity.shingle_words)
         digests = sets.digests()
         packed = [digest.tobytes() for digest in digests]

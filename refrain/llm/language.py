@@ -82,6 +82,7 @@ def learn_languages(
 
     sample = hashed.join(broadcast_if_small(drawn, docs_per_language * len(languages)), ["lang", "draw"], "left_semi")
     sample = sample.dropDuplicates(["lang", "draw"]).repartition(shuffle_partitions(sample.sparkSession), "draw")
+    sample = sample.sortWithinPartitions("lang")
     language = F.array_position(F.lit(languages), F.col("lang")) - 1
     sample = sample.select(language.alias("language"), F.col("text").cast("binary"))
 
@@ -147,12 +148,16 @@ class _LetterWords:
 
 
 def _count_features(longest_gram: int, batches: Batches) -> Batches:
-    for chunk in arrays.text_chunks(batches, 4 * _CHUNK_BYTES):
+    for chunk in arrays.text_chunks(batches, 2 * _CHUNK_BYTES):
         languages = chunk["language"].to_numpy()
         for language in np.unique(languages):
             words = _LetterWords(chunk["text"].filter(languages == language))
+            hashes, _ = words.features(_WHOLE_WORD, np.arange(len(words.text)))
+            _, distinct, uses = np.unique(hashes, return_index=True, return_counts=True)
             for order in range(longest_gram + 1):
-                feature, count = np.unique(words.features(order, np.arange(len(words.text)))[0], return_counts=True)
+                hashes, word = words.features(order, distinct)
+                feature, which = np.unique(hashes, return_inverse=True)
+                count = np.bincount(which, uses[word]).astype(np.int64)
                 labels = {"language": np.full(len(count), language), "order": np.full(len(count), order)}
                 yield arrays.batch_of(_COUNTS, feature=feature, count=count, **labels)
 
