@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refrain.session import default_options, is_local
 
-# Once a step is written, nothing reads its shuffle files again.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_OPTIONS = {
+    # Once a step is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
@@ -125,7 +129,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Folder.scratch(spark, "step")
-    with default_options(spark, _FREE_SHUFFLE_FILES):
+    with default_options(spark, _STEP_OPTIONS):
         rows.write.parquet((folder / "rows").path)
     step = spark.read.schema(rows.schema).parquet((folder / "rows").path)
     _STEP_FOLDERS[step] = folder
