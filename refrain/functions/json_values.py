@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refrain.functions.lists import using
 
-_FRAME = "refrain_json_frame"
+_FRAME = "_"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -15,7 +15,7 @@ _STANDARD_JSON = {
 }
 
 # A quick test for a number with a fraction or an exponent, and a scan that finds each one outside the strings.
-_MAY_HAVE_FRACTION = r'(?:"\s*:|[\[,])\s*-?\d+[.eE]'
+_MAY_HAVE_FRACTION = r"[:\[,]\s*+-?\d++[.eE][-+.eE\d]*+\s*+[,\]}]"
 _NEXT_FRACTION = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
@@ -41,10 +41,12 @@ def parse_object(text: Column | str, fields: str) -> Column:
     is the text's own digest, which the text cannot contain.
     """
     schema = f"{_FRAME} array<struct<{fields}, {_FRAME} string>>, damage string"
+    text = F.col(text) if isinstance(text, str) else text
 
     def between(mark: Column) -> Column:
-        item = F.concat(F.lit(f'{{"{_FRAME}":"'), mark, F.lit('"}'))
-        framed = F.concat(F.lit(f'{{"{_FRAME}":['), item, F.lit(","), text, F.lit(","), item, F.lit("]}"))
+        opening, closing = f'{{"{_FRAME}":"', '"}'
+        parts = f'{{"{_FRAME}":[{opening}', mark, f"{closing},", text, f",{opening}", mark, f"{closing}]}}"
+        framed = F.concat(*map(F.lit, parts))
 
         def middle_item(parsed: Column) -> Column:
             items = parsed[_FRAME]
@@ -53,7 +55,7 @@ def parse_object(text: Column | str, fields: str) -> Column:
 
         return using(F.from_json(framed, schema, _STANDARD_JSON), middle_item)
 
-    return using(F.md5(text), between)
+    return using(F.substring(F.md5(text), 1, 20), between)
 
 
 def parse_texts(text: Column, names: Sequence[str]) -> Column:

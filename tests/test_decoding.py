@@ -53,15 +53,15 @@ def test_record_statuses(spark):
         f"{{{good}}}": ("ok", "h", None),
         f' {{"x":{{"tweet":"inner"}},"tweet":"a","tweet":" \\u00e9",{good}}}\n': ("ok", "h", " é"),
         f'{{{good},"tweet_hash":-12,"tweet":[1, {{"a": null}}]}}': ("ok", "-12", '[1,{"a":null}]'),
-        f'{{{good},"refrain_json_frame":"x"}}': ("ok", "h", None),
-        f'{{{good},"refrain_json_frame":[1]}}': ("ok", "h", None),
+        f'{{{good},"_":"x"}}': ("ok", "h", None),
+        f'{{{good},"_":[1]}}': ("ok", "h", None),
         f'{{{good},"tweet_hash":1e400,"tweet":"\\":1.5, [2.50]"}}': ("ok", "1e400", '":1.5, [2.50]'),
         f'{{{good},"tweet_hash" : 12345678901234567890.5 }}': ("ok", "12345678901234567890.5", None),
         f'{{{good},"tweet_hash":12345678901234567891.5}}': ("ok", "12345678901234567891.5", None),
         f'{{{good},"tweet":[-0.10, 7, "1.5", {{"a": 2E-3}}]}}': ("ok", "h", '[-0.10,7,"1.5",{"a":2E-3}]'),
         **dict.fromkeys([f'{{{good},"a":01.5}}', f'{{{good},"a":1.}}', f"{{{good},1.5:2}}"], ("bad_json", None, None)),
-        f'{{{good}}},{{"refrain_json_frame":true}}': ("bad_json", None, None),
-        f'{{}}],"refrain_json_frame":[{{}},{{{good}}}': ("bad_json", None, None),
+        f'{{{good}}},{{"_":true}}': ("bad_json", None, None),
+        f'{{}}],"_":[{{}},{{{good}}}': ("bad_json", None, None),
         '{"tweet_hash":"h","event_time":"yesterday"}': ("bad_time", "h", None),
         '{"Tweet_hash":"h","tweet":"t"}': ("no_hash", None, "t"),
         "{}": ("no_hash", None, None),
