@@ -8,6 +8,7 @@ from refrain.operators.events import accepted, decode_records, rejected
 from refrain.operators.redeliveries import drop_retries
 from refrain.plans.inputs import daily_replay, landed_snapshots, ordered_replay, seeded_store
 from refrain.schemas import DOCUMENT, DOCUMENT_FIELDS, RECORD_ORDER
+from refrain.session import run_together
 from refrain.settings import folder_settings
 from refrain.sinks.keyed import KeyedTable
 from refrain.sources.snapshots import open_snapshots
@@ -20,7 +21,9 @@ from refrain.streaming.runner import StreamRunner
 def aggregate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the topic day by day through the aggregate job, into the existing store, and return that store."""
     folder = job_folder(spark, "aggregate", out_dir)
-    store, replay = seeded_store(data_dir, folder), daily_replay(data_dir, "topic_records", folder)
+    store, replay = run_together(
+        spark, lambda: seeded_store(data_dir, folder), lambda: daily_replay(data_dir, "topic_records", folder)
+    )
     settings = folder_settings(folder, topic=replay.source, snapshots=table_source(data_dir, "stat_snapshots"))
     with replay, running(spark, settings, "aggregate") as jobs:
         replay.play(jobs.drain)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,9 +43,8 @@ def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at the same time, wait for all, and raise the first failure."""
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time, wait for all, and give their results or the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
