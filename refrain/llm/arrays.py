@@ -6,19 +6,31 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 Batches = Iterable[pa.RecordBatch]
 
 ROW_KEY = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The multipliers of SplitMix64.
 _GOLDEN, _FIRST_MIXER, _SECOND_MIXER = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless its owner has. Each is held several times over, outside the heap.
+
+    The setting has to stay, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` with the result's schema in Arrow's terms."""
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 _WHOLE_WORD = 0
 _COUNTS = pa.schema([("language", pa.int64()), ("order", pa.int64()), ("feature", pa.int64()), ("count", pa.int64())])
 _GUESS = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("has_letter", pa.bool_())])
-_CHUNK_BYTES = 2**19
+_CHUNK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,7 @@ class LanguageModel:
                 guesses = [scorer.guess(texts[part]) for part in arrays.text_slices(texts, _CHUNK_BYTES)]
                 yield pa.chunked_array(guesses, _GUESS).combine_chunks()
 
+        arrays.use_small_batches(SparkSession.active())
         return identify_language(text.cast("binary"))
 
 
@@ -148,7 +149,7 @@ class _LetterWords:
 
 
 def _count_features(longest_gram: int, batches: Batches) -> Batches:
-    for chunk in arrays.text_chunks(batches, 2 * _CHUNK_BYTES):
+    for chunk in arrays.text_chunks(batches, 4 * _CHUNK_BYTES):
         languages = chunk["language"].to_numpy()
         for language in np.unique(languages):
             words = _LetterWords(chunk["text"].filter(languages == language))
