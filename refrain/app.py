@@ -33,8 +33,9 @@ class RunningJobs:
 
 
 def document_store(spark: SparkSession, settings: Settings) -> Store:
-    """The store of one document per key."""
-    return open_store(spark, settings.store, DOCUMENT, settings.store_key)
+    """The store of documents, or of what the store's mapping makes of them."""
+    mapping = settings.mappings.store_sink
+    return open_store(spark, settings.store, mapping.schema if mapping else DOCUMENT, settings.store_key)
 
 
 @contextmanager
@@ -58,7 +59,14 @@ def running(spark: SparkSession, settings: Settings, job: str = "all") -> Iterat
 
 
 def _start_collect(settings: Settings, _work: Folder, runner: StreamRunner) -> None:
-    start_collect(read_lines(runner.spark, settings.lines), settings.topic, runner, settings.collect.exactly_once)
+    start_collect(
+        read_lines(runner.spark, settings.lines),
+        settings.topic,
+        runner,
+        settings.collect.exactly_once,
+        settings.mappings.line_source,
+        settings.mappings.topic_sink,
+    )
 
 
 def _start_aggregate(settings: Settings, work: Folder, runner: StreamRunner) -> None:
@@ -73,4 +81,6 @@ def _start_aggregate(settings: Settings, work: Folder, runner: StreamRunner) ->
         work / "quarantine",
         runner,
         settings.aggregate,
+        settings.mappings.topic_source,
+        settings.mappings.store_sink,
     )

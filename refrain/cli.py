@@ -93,7 +93,7 @@ def _compact(options: argparse.Namespace) -> None:
     settings = _settings(options)
     store = document_store(build_session("refrain compact", settings.spark), settings)
     if not isinstance(store, KeyedTable):
-        raise SystemExit(f"a {settings.store.format} store looks after its own files")
+        raise SystemExit("only a Parquet store with a key has old versions to compact")
     store.compact()
     for path in store.superseded():
         print(path)

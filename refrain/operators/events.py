@@ -8,6 +8,7 @@ from refrain.functions.json_values import parse_texts
 from refrain.functions.text import clean, content_hash
 from refrain.functions.times import format_time, parse_foreign_time, parse_time
 from refrain.operators.rows import require, with_costly_column
+from refrain.operators.user_code import TypedMapping
 from refrain.schemas import EVENT_FIELDS
 
 
@@ -33,15 +34,19 @@ def lines_to_events(lines: DataFrame, *keep: str) -> DataFrame:
     return with_clean_text(lines.where("value IS NOT NULL")).select(*keep, "tweet_hash", "tweet", event_time_of(lines))
 
 
-def decode_records(records: DataFrame, strict: bool = False) -> DataFrame:
+def decode_records(records: DataFrame, strict: bool = False, mapping: TypedMapping | None = None) -> DataFrame:
     """Add the event in each record's JSON ``value``, its ``event_ts`` and a ``status``.
 
     The status is ``bad_json``, ``no_hash``, ``bad_time`` or ``ok``. Only bad records keep their raw
-    ``value``. With ``strict``, they fail the job.
+    ``value``. With ``strict``, they fail the job. A ``mapping`` sees each event before it is judged, so it can
+    also mend one.
     """
     parsed = with_costly_column(records, "_event", parse_texts(F.col("value"), EVENT_FIELDS))
     fields = parsed.select("*", *[f"_event.{name}" for name in EVENT_FIELDS])
-    timed = with_costly_column(fields, "event_ts", F.when(F.isnotnull("tweet_hash"), parse_time("event_time")))
+    if mapping:
+        fields = mapping.overlay(fields)
+    keyed = F.isnotnull("_event") & F.isnotnull("tweet_hash")
+    timed = with_costly_column(fields, "event_ts", F.when(keyed, parse_time("event_time")))
     status = (
         F.when(F.isnull("_event"), "bad_json")
         .when(F.isnull("tweet_hash"), "no_hash")

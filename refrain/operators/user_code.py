@@ -23,11 +23,28 @@ RecordMapping = Callable[[DataFrame], Mapping[str, Column] | Column]
 _ROWS_PER_BATCH = 10_000
 
 
+@dataclass(frozen=True)
+class TypedMapping:
+    """A caller's mapping together with the ``schema`` of the fields that it gives."""
+
+    fields: RecordMapping
+    schema: Schema
+
+    def replace(self, records: DataFrame, *keep: Column | str) -> DataFrame:
+        """The declared fields of every record, and no others but those to ``keep``."""
+        return records.select(*_typed(self.fields(records), self.schema), *keep)
+
+    def overlay(self, records: DataFrame) -> DataFrame:
+        """Every record with the declared fields set. Its other fields, such as its time and place, stay."""
+        declared = as_struct(self.schema).names
+        return self.replace(records, *(name for name in records.columns if name not in declared))
+
+
 def translate(records: DataFrame, mapping: RecordMapping | None = None, schema: Schema | None = None) -> DataFrame:
     """Map every record to one record of the declared ``schema``. Unless both are given, nothing changes."""
     if mapping is None or schema is None:
         return records
-    return records.select(*_typed(mapping(records), schema))
+    return TypedMapping(mapping, schema).replace(records)
 
 
 def python_function(function: Callable[[Any], Any], output_type: DataType | str) -> Callable[[Column | str], Column]:

@@ -6,9 +6,11 @@ from dataclasses import asdict, dataclass, field, is_dataclass
 from functools import reduce
 from importlib.resources import files
 from pathlib import Path
+from pkgutil import resolve_name
 from typing import Any
 
 from refrain.endpoint import Endpoint
+from refrain.operators.user_code import TypedMapping
 from refrain.sinks.catalog import table_name_for
 from refrain.storage import Folder
 from refrain.streaming.aggregate import AggregateOptions
@@ -24,6 +26,16 @@ class CollectOptions:
     exactly_once: bool = False
 
 
+@dataclass(frozen=True)
+class JobMappings:
+    """The caller's own mappings at the source and the sink of the collect job, and then of the aggregate job."""
+
+    line_source: TypedMapping | None = None
+    topic_sink: TypedMapping | None = None
+    topic_source: TypedMapping | None = None
+    store_sink: TypedMapping | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """Where the jobs read and write, and how they run. ``config/base.toml`` explains the fields."""
@@ -37,6 +49,7 @@ class Settings:
     trigger_seconds: float
     table_name: str | None = None
     store_key: Sequence[str] = ("hash",)
+    mappings: JobMappings = JobMappings()
     work_dir: str | None = None
     spark: Mapping[str, str] = field(default_factory=dict)
 
@@ -49,12 +62,13 @@ def load_settings(environment: str = "local", *overrides: Mapping[str, Any], con
     if environment not in environments:
         raise ValueError(f"unknown environment {environment!r}; choose from {', '.join(environments)}")
     layers = [tomllib.loads(found[name].read_text("utf-8")) for name in (_BASE, environment) if name in found]
-    values = reduce(_overlay, [*layers, *overrides], {"collect": {}, "aggregate": {}})
+    values = reduce(_overlay, [*layers, *overrides], {"collect": {}, "aggregate": {}, "mappings": {}})
     try:
         values |= {name: Endpoint(**values.get(name, {})) for name in _ENDPOINTS}
         values |= {"collect": CollectOptions(**values["collect"]), "aggregate": AggregateOptions(**values["aggregate"])}
+        values["mappings"] = JobMappings(**{place: _mapping(given) for place, given in values["mappings"].items()})
         return Settings(**values)
-    except TypeError as error:
+    except (TypeError, ImportError, AttributeError) as error:
         raise ValueError(f"bad settings for the environment {environment!r}: {error}") from error
 
 
@@ -71,6 +85,13 @@ def folder_settings(folder: Folder, **changes: Any) -> Settings:
     return load_settings("local", own_places, plain)
 
 
+def _mapping(given: TypedMapping | str) -> TypedMapping:
+    mapping = resolve_name(given) if isinstance(given, str) else given
+    if not isinstance(mapping, TypedMapping):
+        raise TypeError(f"{given!r} is no TypedMapping")
+    return mapping
+
+
 def _overlay(base: Mapping[str, Any], top: Mapping[str, Any]) -> dict[str, Any]:
     merged = dict(base)
     for key, value in top.items():

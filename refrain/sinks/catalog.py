@@ -63,20 +63,30 @@ def declare_external_table(name: str, schema: Schema, folder: Folder, recreate:
     spark.catalog.createTable(name, folder.create().uri, "parquet", schema)
 
 
+def declare_view(name: str, query: str, folder: Folder, recreate: bool = False) -> None:
+    """Declare a view over the files of ``folder``, unless the name is taken and ``recreate`` is not set.
+
+    Over a scratch folder the name lasts only as long as the session.
+    """
+    view = quoted(*name.split("."))
+    if recreate or not folder.spark.catalog.tableExists(view):
+        folder.spark.sql(f"CREATE OR REPLACE {'TEMPORARY' if folder.made_by_this_run else ''} VIEW {view} AS {query}")
+
+
 def table_name_for(folder: Folder, stem: str) -> str:
     """A table name that is the same for one folder and differs between folders."""
     return f"{stem}_{hashlib.blake2s(folder.uri.encode(), digest_size=6).hexdigest()}"
 
 
 @contextmanager
-def job_table_name(folder: Folder, stem: str) -> Iterator[str]:
-    """The name for a job's table. If the folder is scratch, the name leaves the catalog after the block."""
+def job_table_name(folder: Folder, stem: str, kind: str = "TABLE") -> Iterator[str]:
+    """The name for a job's table or ``VIEW``. If the folder is scratch, the name leaves the catalog after the block."""
     name = table_name_for(folder, stem)
     try:
         yield name
     finally:
         if folder.made_by_this_run:
-            folder.spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
+            folder.spark.sql(f"DROP {kind} IF EXISTS {quoted(name)}")
 
 
 def quoted(*parts: str) -> str:

@@ -11,7 +11,7 @@ from refrain.operators.groups import last_per_key
 from refrain.operators.rows import near_values_of, no_rows
 from refrain.schemas import Schema, as_struct
 from refrain.sinks.batches import BATCH, BatchTable, number_of
-from refrain.sinks.catalog import check_supported, quoted
+from refrain.sinks.catalog import check_supported, declare_view, quoted
 from refrain.storage import Folder
 
 _REMOVED = "_removed"
@@ -118,17 +118,12 @@ class KeyedTable:
         folder the name lasts only as long as the session.
         """
         check_supported(self.schema)
-        spark, view = self.folder.spark, quoted(*name.split("."))
         if self.is_new():
-            self.upsert(no_rows(spark, self.schema))
-        if spark.catalog.tableExists(view) and not recreate:
-            return
+            self.upsert(no_rows(self.folder.spark, self.schema))
         files = quoted("parquet", self.folder.uri)
         columns, keys = (", ".join(map(quoted, names)) for names in (self.schema.names, self.keys))
         base_name = f"(SELECT max({BATCH}) FROM stored WHERE {_IS_BASE})"
-        spark.sql(
-            f"""
-            CREATE OR REPLACE {"TEMPORARY" if self.folder.made_by_this_run else ""} VIEW {view} AS
+        current = f"""
             WITH stored AS (SELECT * FROM {files}),
                 base AS (SELECT * FROM stored WHERE {_IS_BASE} AND {BATCH} = {base_name}),
                 changes AS (SELECT * FROM stored WHERE NOT {_IS_BASE} AND {BATCH} > coalesce({base_name}, '')),
@@ -138,7 +133,7 @@ class KeyedTable:
             UNION ALL
             SELECT {columns} FROM ranked WHERE _recency = 1 AND NOT {_REMOVED}
             """
-        )
+        declare_view(name, current, self.folder, recreate)
 
     def _consolidate(self, base: str, changes: list[str]) -> None:
         sizes = list(map(self._log.size, changes))

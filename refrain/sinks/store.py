@@ -1,16 +1,20 @@
 """Writing streams into tables, with or without a primary key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.endpoint import Endpoint
+from refrain.operators.rows import no_rows
 from refrain.operators.user_code import RecordMapping, translate
 from refrain.schemas import Schema
 from refrain.session import run_together
 from refrain.sinks.batches import BatchTable
+from refrain.sinks.catalog import check_supported, declare_view, quoted
 from refrain.sinks.keyed import KeyedTable
 from refrain.sinks.mongodb import MongoCollection
 from refrain.storage import Folder
@@ -18,7 +22,7 @@ from refrain.streaming.runner import StreamRunner
 
 
 class Store(Protocol):
-    """What the streaming jobs need from a table with a primary key."""
+    """What the streaming jobs need from a table. With no ``keys``, no row replaces another."""
 
     keys: list[str]
 
@@ -29,8 +33,33 @@ class Store(Protocol):
     def declare(self, name: str, recreate: bool = False) -> None: ...
 
 
+class KeylessTable(BatchTable):
+    """A store that keeps every row. A retried write is known by its token and adds nothing."""
+
+    def __init__(self, folder: Folder, schema: Schema, partition_by: Sequence[str] = ()):
+        super().__init__(folder, schema, partition_by)
+        self.keys: list[str] = []
+
+    def upsert(self, rows: DataFrame, token: str | None = None, order: Sequence[str] = ()) -> None:
+        self.append(rows, token)
+
+    def declare(self, name: str, recreate: bool = False) -> None:
+        """Make the table queryable by ``name`` in SQL, as ``KeyedTable.declare`` does."""
+        columns = ", ".join(map(quoted, check_supported(self.schema).names))
+        if not self.batches():
+            self.append(no_rows(self.folder.spark, self.schema))
+        declare_view(name, f"SELECT {columns} FROM {quoted('parquet', self.folder.uri)}", self.folder, recreate)
+
+
+def lacks_key(store: Store) -> Column:
+    """Whether a row has a null in the store's key."""
+    return reduce(or_, map(F.isnull, store.keys), F.lit(False))
+
+
 def open_store(spark: SparkSession, location: Endpoint, schema: Schema, keys: Sequence[str]) -> Store:
-    """The store at ``location``, a ``parquet`` folder or a ``mongodb`` collection."""
+    """The store at ``location``, a ``parquet`` folder or a ``mongodb`` collection, with any or no ``keys``."""
+    if location.format == "parquet" and not keys:
+        return KeylessTable(Folder(spark, location.path), schema, **location.options)
     if location.format == "parquet":
         return KeyedTable(Folder(spark, location.path), schema, keys, **location.options)
     if location.format == "mongodb":

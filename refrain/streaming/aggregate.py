@@ -11,17 +11,19 @@ from refrain.operators.documents import STORED_NAMES, to_documents
 from refrain.operators.events import accepted, decode_records, rejected
 from refrain.operators.groups import last_per_key
 from refrain.operators.rows import require
+from refrain.operators.user_code import TypedMapping
 from refrain.operators.windows import TWENTY_SECONDS, Tumbling, in_latest_window, spell_out_copies
 from refrain.schemas import COUNTERS
 from refrain.session import run_together
 from refrain.sinks.batches import BatchTable
 from refrain.sinks.keyed import KeyedTable
-from refrain.sinks.store import Store
+from refrain.sinks.store import Store, lacks_key
 from refrain.sources.snapshots import SnapshotFeed, TableWithCounters
 from refrain.storage import Folder, cached
 from refrain.streaming.gate import WindowGate
 from refrain.streaming.runner import StreamRunner
 
+_CLOSING_ORDER = "_closing_order"
 _HISTORY = "window_end timestamp, hash string, content array<string>, timestamp string"
 
 
@@ -55,19 +57,24 @@ def start_aggregate(
     quarantine: Folder,
     runner: StreamRunner,
     options: AggregateOptions = AggregateOptions(),
+    source_mapping: TypedMapping | None = None,
+    sink_mapping: TypedMapping | None = None,
 ) -> None:
     """Upsert a document for each window that closes, with the counters that are newest at that moment.
 
     ``order`` names the columns that give the records' arrival order. Bad records go to ``quarantine``.
+    ``source_mapping`` sets fields of each event as it is decoded. ``sink_mapping`` turns each document into the
+    store's row; rows to which it gives a null key go to the folder ``<quarantine>-documents``.
     """
     windows = Tumbling(options.window_seconds, options.delay_seconds)
     if options.identity:
         records = records.withColumn("identity", F.get_json_object("value", f"$['{options.identity}']"))
-    decoded = decode_records(records, options.strict)
+    decoded = decode_records(records, options.strict, source_mapping)
     if options.content_hashes:
         complaint = F.format_string("%s is no content hash; turn content_hashes off", "tweet_hash")
         decoded = require(decoded, F.isnull("event_ts") | (content_hash("tweet") == F.col("tweet_hash")), complaint)
-    by_hash = list(store.keys) == ["hash"]
+    # Only then is it certain that a hash's latest window replaces all its earlier ones.
+    by_hash = list(store.keys) == ["hash"] and not sink_mapping
 
     def summarize(events: DataFrame) -> DataFrame:
         if options.identity:
@@ -81,11 +88,20 @@ def start_aggregate(
             return spell_out_copies(last_per_key(results, ["tweet_hash"], ["window_start"]))
         return in_latest_window(results)
 
+    def with_whole_keys(rows: DataFrame, token: str) -> DataFrame:
+        keyless = rows.where(lacks_key(store))
+        if not keyless.isEmpty():
+            BatchTable(Folder(runner.spark, f"{quarantine.path}-documents"), sink_mapping.schema).append(keyless, token)
+        return rows.where(~lacks_key(store))
+
     def save(results: DataFrame, token: str) -> None:
         with cached(results):
             if results.count():
-                documents = to_documents(snapshots.current().attach_newest(latest(results)), "window_start")
-                store.upsert(documents, token, order=() if by_hash else ("window_start", "hash"))
+                ranked = latest(results).withColumn(_CLOSING_ORDER, F.struct("window_start", "tweet_hash"))
+                documents = to_documents(snapshots.current().attach_newest(ranked), _CLOSING_ORDER)
+                if sink_mapping:
+                    documents = with_whole_keys(sink_mapping.replace(documents, _CLOSING_ORDER), token)
+                store.upsert(documents, token, order=() if by_hash else (_CLOSING_ORDER,))
 
     if options.idle_seconds is None:
         # Bad records have no time and cannot pass Spark's windows, so a stream of their own sets them aside.

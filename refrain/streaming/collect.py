@@ -4,22 +4,36 @@ from pyspark.sql import DataFrame
 
 from refrain.endpoint import Endpoint
 from refrain.operators.events import lines_to_events
+from refrain.operators.user_code import TypedMapping
 from refrain.sinks.topic import publish
 from refrain.streaming.runner import StreamRunner
 
 
-def start_collect(lines: DataFrame, topic: Endpoint, runner: StreamRunner, exactly_once: bool = False) -> None:
+def start_collect(
+    lines: DataFrame,
+    topic: Endpoint,
+    runner: StreamRunner,
+    exactly_once: bool = False,
+    source_mapping: TypedMapping | None = None,
+    sink_mapping: TypedMapping | None = None,
+) -> None:
     """Clean, hash and time every line and publish it. This needs neither a shuffle nor state.
 
     With ``exactly_once``, events carry their ``line_id``, and Spark's state store remembers every id, however far
     apart its copies come. A folder then gets each id a single time. Spark has no transactions for Kafka, so after
     a crash it is the readers who must count an id once, as the aggregate job does with its ``identity`` option.
     Equal texts under different ids are never merged.
+
+    ``source_mapping`` sets fields of each line before cleaning, and ``sink_mapping`` of each event before it is
+    published.
     """
+    if source_mapping:
+        lines = source_mapping.overlay(lines)
     if not exactly_once:
-        publish(lines_to_events(lines), topic, runner)
+        events = lines_to_events(lines)
     elif "line_id" not in lines.columns:
         raise ValueError("publishing exactly once needs landed lines with a line_id")
     else:
         first_copies = lines.where("value IS NOT NULL").dropDuplicates(["line_id"])
-        publish(lines_to_events(first_copies, "line_id"), topic, runner)
+        events = lines_to_events(first_copies, "line_id")
+    publish(sink_mapping.overlay(events) if sink_mapping else events, topic, runner)
