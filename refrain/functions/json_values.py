@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from refrain.functions.lists import using
+from refrain.functions.lists import entries_to_map, using
 
 _FRAME = "_"
 _STANDARD_JSON = {
@@ -21,6 +21,10 @@ _NEXT_FRACTION = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
 )
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A value's first character -> its type, once strings have been made to start with "s". Any other starts a number.
+_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
 
 def encode_object(*fields: Column | str) -> Column:
     """One JSON object with the given fields. Null fields are written as ``null``, never left out."""
@@ -79,3 +83,24 @@ def parse_texts(text: Column, names: Sequence[str]) -> Column:
         return using(using(prepared, lambda value: parse_object(value, fields)), restored)
 
     return using(F.when(text.rlike(_MAY_HAVE_FRACTION), F.md5(text)), guarded_by)
+
+
+def field_types(text: Column | str, expected: Sequence[str] = ()) -> Column:
+    """A map from each top-level name of a valid JSON object to its JSON type. Of a repeated name, the last counts.
+
+    An ``expected`` name that the object lacks is ``absent``. The parser gives every value as text, so a letter is
+    put at the start of each string first, which tells ``"1"`` from ``1``.
+    """
+
+    def entry(name: Column, kind: Column) -> Column:
+        return F.struct(name.alias("name"), kind.alias("kind"))
+
+    def typed(field: Column) -> Column:
+        kind = F.when(field["value"].isNull(), "null")
+        for first, name in _TYPES.items():
+            kind = kind.when(field["value"].startswith(first), name)
+        return entry(F.substr(field["key"], F.lit(2)), kind.otherwise("number"))
+
+    sent = F.map_entries(F.from_json(F.regexp_replace(text, _STRING, '"s$1"'), "map<string,string>"))
+    absent = [F.array(entry(F.lit(name), F.lit("absent"))) for name in expected]
+    return entries_to_map(F.concat(*absent, F.transform(sent, typed)), "name", "kind")

@@ -36,6 +36,11 @@ def max_before(value: Column) -> Measure:
     return _running(value, F.max, F.greatest)
 
 
+def min_before(value: Column) -> Measure:
+    """The least ``value`` among all earlier rows, or null."""
+    return _running(value, F.min, F.least)
+
+
 def count_before() -> Measure:
     """The number of earlier rows."""
     return _running(F.lit(1), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))

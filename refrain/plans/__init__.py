@@ -71,6 +71,7 @@ from refrain.plans.live.trends import approx_heavy_hitters, trending_hashtags, w
 from refrain.plans.store.aggregating import (
     aggregate_job,
     backfill_documents,
+    configured_jobs,
     end_to_end,
     rebuild_store,
     window_history_upsert,
@@ -79,6 +80,7 @@ from refrain.plans.store.tables import (
     append_sink,
     declare_table,
     result_scan,
+    store_change_feed,
     upsert_composite_key,
     upsert_sink,
     view_insert,
@@ -92,7 +94,14 @@ from refrain.plans.store.upkeep import (
     top_stored_messages,
     validate_store,
 )
-from refrain.plans.topic.monitoring import approx_delay_quantiles, consumer_lag, partition_health, retry_limit_sweep
+from refrain.plans.topic.monitoring import (
+    approx_delay_quantiles,
+    consumer_lag,
+    partition_health,
+    retry_limit_sweep,
+    topic_schema_drift,
+    trace_records,
+)
 from refrain.plans.topic.streams import (
     archive_topic,
     dedupe_redeliveries,

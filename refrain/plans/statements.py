@@ -13,6 +13,7 @@ _PLANS = Path(__file__).parent
 _SHARED = (
     "cleaning_stages",
     "cleaned_lines",
+    "spaced_lines",
     "line_markup",
     "timed_events",
     "usable_events",

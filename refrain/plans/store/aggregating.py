@@ -1,7 +1,12 @@
 """The jobs that turn messages into stored documents, as streams and as batch runs."""
 
+from contextlib import ExitStack
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from refrain import mappings
 from refrain.app import document_store, running
 from refrain.operators.documents import documents_from_events, documents_from_lines
 from refrain.operators.events import accepted, decode_records, rejected
@@ -10,6 +15,7 @@ from refrain.plans.inputs import daily_replay, landed_snapshots, ordered_replay,
 from refrain.schemas import DOCUMENT, DOCUMENT_FIELDS, RECORD_ORDER
 from refrain.session import run_together
 from refrain.settings import folder_settings
+from refrain.sinks.catalog import job_table_name
 from refrain.sinks.keyed import KeyedTable
 from refrain.sources.snapshots import open_snapshots
 from refrain.sources.tables import read_table, table_source
@@ -17,6 +23,8 @@ from refrain.storage import job_folder, materialize, release
 from refrain.streaming.aggregate import start_window_history
 from refrain.streaming.runner import StreamRunner
 
+_STORE_KEYS = {"daily": ["hash", "event_day"], "log": []}
+
 
 def aggregate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the topic day by day through the aggregate job, into the existing store, and return that store."""
@@ -48,6 +56,43 @@ def end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return document_store(spark, settings).read()
 
 
+def configured_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run both jobs with typed mappings at all four ends, into one store with a two-column key and one with none.
+
+    One collect job feeds an aggregate job per store. ``daily`` keeps each message's last window of each day, and
+    ``log`` every closed window. Both are read back through their SQL names.
+    """
+    folder = job_folder(spark, "configured", out_dir)
+    replay = ordered_replay(data_dir, "raw_lines", folder)
+    collecting = folder_settings(
+        folder,
+        lines=replay.source,
+        mappings={"line_source": mappings.SPACED_LINES, "topic_sink": mappings.LABELLED_HASHES},
+    )
+    with replay, running(spark, collecting, "collect") as collect, ExitStack() as stack:
+        tables, aggregates = {}, []
+        for name, key in _STORE_KEYS.items():
+            tables[name] = stack.enter_context(job_table_name(folder, name, "VIEW"))
+            aggregating = folder_settings(
+                folder / name,
+                topic=collecting.topic,
+                snapshots=table_source(data_dir, "stat_snapshots"),
+                aggregate={"strict": True},
+                mappings={"topic_source": mappings.EMPTY_AS_NULL, "store_sink": mappings.DOCUMENT_SUMMARY},
+                store_key=key,
+                table_name=tables[name],
+            )
+            aggregates.append(stack.enter_context(running(spark, aggregating, "aggregate")))
+
+        def drain() -> None:
+            collect.drain()
+            run_together(spark, *(job.drain for job in aggregates))
+
+        replay.play(drain)
+        stores = [spark.table(table).select(F.lit(name).alias("store_name"), "*") for name, table in tables.items()]
+        return reduce(DataFrame.unionByName, stores)
+
+
 def window_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a document for every window of every message, and rewrite it when late events come."""
     folder = job_folder(spark, "history", out_dir)

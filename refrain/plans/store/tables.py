@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refrain.endpoint import Endpoint
 from refrain.functions.lists import entries_to_map
 from refrain.operators.documents import to_documents
 from refrain.operators.enrich import with_counters
@@ -12,7 +13,9 @@ from refrain.sinks.catalog import declare_external_table, job_table_name, table_
 from refrain.sinks.keyed import KeyedTable
 from refrain.sinks.store import insert_stream, upsert_stream
 from refrain.sources.tables import read_table, stream_table
+from refrain.sources.topic import read_published
 from refrain.storage import job_folder
+from refrain.streaming.changes import CHANGE, open_tracked_store, start_change_feed
 from refrain.streaming.runner import StreamRunner
 
 
@@ -34,6 +37,22 @@ def upsert_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return traced.select(*DOCUMENT_FIELDS, F.expr(outcome).alias("outcome"))
 
 
+def store_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the enriched window results into the existing store, and publish and return each change that they make.
+
+    A change names the fields that differ and holds the whole new document. A write that changes nothing has none.
+    """
+    folder = job_folder(spark, "change-feed", out_dir)
+    store = open_tracked_store(folder / "store", read_table(spark, data_dir, "stored_documents"))
+    topic = (folder / "changes").create()
+    replay = ordered_replay(data_dir, "enriched_windows", folder)
+    writes = to_documents(with_counters(replay.stream()), "write_id", "ok", "stats")
+    with replay, StreamRunner(folder / "progress") as runner:
+        start_change_feed(writes, F.col("ok"), store, topic, folder / "quarantine", runner)
+        replay.play(runner.drain)
+    return read_published(spark, Endpoint("text", topic.path), CHANGE)
+
+
 def upsert_composite_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert typed records under the two-column key of name and day, and return each key's last record."""
     folder = job_folder(spark, "composite-key", out_dir)

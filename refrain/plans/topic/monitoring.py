@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refrain.reports.drift import daily_field_types
+from refrain.reports.fates import record_fates
 from refrain.reports.topic import arrival_delays, hourly_partition_load, lag_at_commits, retries_by_pause
 from refrain.sources.tables import read_table
 
@@ -24,3 +26,13 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many producer retries each candidate memory span would catch and miss, to choose one."""
     return retries_by_pause(read_table(spark, data_dir, "topic_records"))
+
+
+def trace_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the aggregate job stores each topic record, or why the store does not hold it."""
+    return record_fates(read_table(spark, data_dir, "topic_records"))
+
+
+def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that producers send each day, and when each first appeared."""
+    return daily_field_types(read_table(spark, data_dir, "topic_records"))

@@ -20,6 +20,7 @@ STATEMENTS = statements()
 WRITE_IN_STEPS = [
     "aggregate_job",
     "burst_alerts",
+    "configured_jobs",
     "dedupe_redeliveries",
     "end_to_end",
     "enrich_latest",
@@ -31,6 +32,7 @@ WRITE_IN_STEPS = [
     "repair_late_windows",
     "repost_origins",
     "running_message_totals",
+    "store_change_feed",
     "suppress_repeats",
     "trending_hashtags",
     "upsert_composite_key",
@@ -44,16 +46,19 @@ CAN_RUN_AGAIN = [
     "backfill_documents",
     "checkpoint_resume",
     "collect_job",
+    "configured_jobs",
     "declare_table",
     "expire_documents",
     "fill_missing_counters",
     "rekey_store",
     "repair_late_windows",
     "resume_from_offsets",
+    "store_change_feed",
     "topic_exactly_once",
 ]
 IGNORE_CUTS = [
     "burst_alerts",
+    "configured_jobs",
     "dedupe_redeliveries",
     "end_to_end",
     "first_seen_messages",
@@ -61,6 +66,7 @@ IGNORE_CUTS = [
     "repost_origins",
     "running_message_totals",
     "sliding_repeat_counts",
+    "store_change_feed",
     "suppress_repeats",
     "topic_exactly_once",
     "trending_hashtags",
