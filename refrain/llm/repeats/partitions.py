@@ -12,6 +12,7 @@ A group that is too large is searched in parts. What those leave open is filed a
 every group fits. Hashes only route the pieces; the searches compare the tokens themselves.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -36,6 +37,7 @@ _PIECES = pa.schema([("key", ROW_KEY), *((name, pa.int64()) for name in _PLACE),
 _CHUNK_BYTES = 2**20
 _WINDOWS_PER_SLAB = 2**16
 _FAN_OUT = 4
+_KEYS_IN_MEMORY = 2**16
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ def repeated_ranges(
 
     found = []
     while True:
-        part = F.pmod(F.xxhash64("key", "start", F.lit(len(found))), F.col("parts"))
+        # Any cut into parts is valid. The task's number spreads rows that repeat whole, and a retry keeps it.
+        part = F.pmod(F.xxhash64("key", "start", F.lit(len(found)), F.spark_partition_id()), F.col("parts"))
         grouped = pieces.withColumn("group", F.xxhash64("prefix", part)).repartition("group")
         searched = materialize(
             arrays.map_batches(grouped.sortWithinPartitions("group"), partial(_search_groups, layout, search), _PIECES)
@@ -169,8 +172,21 @@ def _echoes(codes: np.ndarray, first: np.ndarray, count: np.ndarray, alike: np.n
     return echoes
 
 
+def _at_most_twice(batches: Batches) -> Batches:
+    """Thin out rows that repeat whole. Two prove every repeat, and all get their ranges through the shared key."""
+    seen = Counter()
+    for batch in batches:
+        if len(seen) > _KEYS_IN_MEMORY:
+            seen.clear()
+        needed = np.empty(len(batch), bool)
+        for row, key in enumerate(zip(*(field.to_pylist() for field in batch["key"].flatten()))):
+            seen[key] += 1
+            needed[row] = seen[key] <= 2
+        yield batch if needed.all() else batch.filter(needed)
+
+
 def _fetch_texts(layout: Layout, batches: Batches) -> Batches:
-    for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
+    for chunk in arrays.text_chunks(_at_most_twice(batches), _CHUNK_BYTES):
         tokens = layout.tokenize(chunk["text"])
         doc, _ = arrays.spread(pc.list_value_length(chunk["at"]).to_numpy())
         places = pa.RecordBatch.from_struct_array(chunk["at"].flatten())

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from refrain.llm.repeats import suffix_array
 from refrain.llm.repeats.suffix_array import radix_ranks, remove_repeated_bytes
 from refrain.llm.repeats.suffix_tree import Subtrees, remove_repeated_passages
 from refrain.llm.tokens import Words
@@ -76,6 +77,21 @@ def test_repeated_passages_stay_in_their_first_document(spark, window, group_pie
     assert outcomes(found, lambda kept: tuple(words_of(kept))) == Counter(passages_by_hand(rows, window))
 
 
+def test_a_row_that_repeats_whole_makes_no_large_group(spark, monkeypatch):
+    search = suffix_array._tied_suffixes
+
+    def bounded_search(suffixes):
+        if np.bincount(suffixes.group).max() > 200:
+            raise MemoryError("a group outgrew its bound")
+        return search(suffixes)
+
+    monkeypatch.setattr(suffix_array, "_tied_suffixes", bounded_search)
+    text = " ".join(prose(random.Random(5), 30))
+    rows = [(None, text)] * 3_000 + [(1, f"{text[:90]} and an ending of its own"), (2, text[::-1])]
+    found = remove_repeated_bytes(table(spark, rows), 40, group_pieces=50)
+    assert outcomes(found, bytes) == Counter(bytes_by_hand(rows, 40))
+
+
 def test_the_threshold_is_exact_also_deep_in_very_long_texts(spark):
     rng = random.Random(1)
     body = rng.randbytes(600_000).hex()
