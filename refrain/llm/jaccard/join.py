@@ -4,20 +4,31 @@
 2. Each set is tied to one other holder of each of its signatures. The connected sets form a *family*, and every
    link lies within a family.
 3. Families are verified in blocks of bounded size. Where a family has several, two blocks meet only if they hold
-   sets that are not yet connected, so a huge group of near copies costs linear time.
+   sets that are not yet connected, so a huge group of near copies costs linear time. In a sprawling family they must
+   also share a signature, so a long chain does too (see ``meetings``).
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from refrain.llm import arrays
 from refrain.llm.arrays import ROW_KEY, Batches
 from refrain.llm.documents import counted_for_join, keyed_bytes, row_key, sized_for_join, spare_name
+from refrain.llm.jaccard.meetings import (
+    Signer,
+    candidate_meetings,
+    each_below,
+    in_blocks,
+    missing_meetings,
+    pivot_meetings,
+    sprawling_families,
+)
 from refrain.llm.jaccard.signatures import SLOT_BITS, ShingleSets, Similarity
 from refrain.operators.components import connected_components, smallest_connected
 from refrain.session import shuffle_partitions
@@ -29,13 +40,13 @@ _SETS = pa.schema(
 _SIGNATURES = pa.schema([("bucket", pa.int64()), ("signature", pa.list_(pa.int64())), ("node", pa.list_(pa.int64()))])
 _TIES = pa.schema([("bucket", pa.int64()), ("holder", pa.list_(pa.int64())), ("further", pa.list_(pa.int64()))])
 _LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+_HELD = pa.schema([("digest", pa.binary()), ("signature", pa.int64())])
+_LINK_COUNTS = pa.schema([("digest", pa.binary()), ("links", pa.int64())])
 
 _CHUNK_BYTES = 2**20
 _COMMON_SLOTS = 2**20
 _SHINGLES_PER_BUCKET = 2**20
 _CELLS_PER_PRODUCT = 2**22
-# A set takes one place in its block for every so many shingles or part thereof.
-_SHINGLES_PER_PLACE = 1024
 _PIVOTS = 8
 
 
@@ -64,16 +75,33 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity(), b
     return judged.where(F.col(fate).isNull()).unionByName(repeated_leaders).drop(fate)
 
 
+def count_links(docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = 512) -> DataFrame:
+    """Per row of ``docs``: ``doc_id`` and ``n_links``, the number of other rows that it links to, copies included.
+
+    Texts, nulls and repeated rows count as in ``similar_groups``. Equal sets are compared once and no pair becomes a
+    row, but here every candidate has to be verified, so different near copies cost the square of their number.
+    """
+    sets, members, sign = _candidates(docs, similarity)
+    copies = sets.where("size > 0").groupBy("digest").agg(F.count("*").alias("copies"))
+    copies = sized_for_join(copies.where("copies > 1"))
+    unknown = F.lit(None).cast("binary")
+    blocked = in_blocks(members, "family", block_sets).join(copies, "digest", "left").fillna({"copies": 1})
+    housed = blocked.withColumns({"home": F.xxhash64("family", "block"), "component": unknown, "core": unknown})
+    whole = housed.where("blocks = 1").withColumns({"other": F.col("home"), "group": F.col("home")})
+    meetings = whole.unionByName(candidate_meetings(housed.where("blocks > 1"), sign))
+    ordered = _by_group(meetings, "home", "other", "copies")
+    counts = arrays.map_batches(ordered, partial(_count, similarity), _LINK_COUNTS)
+    links = sized_for_join(counts.groupBy("digest").agg(F.sum("links").alias("links")))
+    release(members)
+    counted = sets.join(copies, "digest", "left").join(links, "digest", "left")
+    return counted.selectExpr("key.doc_id", "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
+
+
 def _with_leaders(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     """Per row: its ``key``, the ``size`` of its set, and the key of its group's ``leader``."""
-    texts = keyed_bytes(docs)
-    described = materialize(arrays.map_batches(texts, partial(_describe_sets, similarity), _SETS))
-    sets = described.where("slot IS NULL").drop("slot")
-
-    families = counted_for_join(_families(texts, described, similarity).toDF("node", "family"))
-    chosen = sets.join(families, "node").groupBy("digest", "node", "size", "family").agg(F.min("key").alias("key"))
-    members = materialize(texts.join(sized_for_join(chosen), "key").drop("key").dropDuplicates(["digest"]))
-    components = counted_for_join(_verified_components(members, similarity, block_sets).toDF("digest", "component"))
+    sets, members, sign = _candidates(docs, similarity)
+    verified = _verified_components(members, sign, similarity, block_sets)
+    components = counted_for_join(verified.toDF("digest", "component"))
     release(members)
 
     group = F.when(F.col("size") > 0, F.coalesce("component", "digest")).alias("group")
@@ -84,26 +112,40 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, block_sets: int) -> D
     return led.selectExpr("key", "size", "coalesce(leader, key) AS leader")
 
 
-def _families(texts: DataFrame, described: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each ``node`` that shares a signature with another."""
+def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, Signer]:
+    """Each row's set, one member for each set that has a family, and the means to sign members again."""
+    texts = keyed_bytes(docs)
+    described = materialize(arrays.map_batches(texts, partial(_describe_sets, similarity), _SETS))
+    sets = described.where("slot IS NULL").drop("slot")
     popular = described.where("slot IS NOT NULL").groupBy("slot").agg(F.sum("size").alias("holders"))
-    (slots,) = arrays.numbers(popular.orderBy(F.desc("holders"), "slot").limit(_COMMON_SLOTS).toArrow(), "slot")
-    shingles = described.where("slot IS NULL").agg(F.zeroifnull(F.sum("size"))).first()[0]
+    common = popular.orderBy(F.desc("holders"), "slot").limit(_COMMON_SLOTS)
+    (slots,) = arrays.numbers(common.select(F.col("slot").cast("int")).toArrow(), "slot")
+
+    def sign(members: DataFrame) -> DataFrame:
+        return arrays.map_batches(members.select("digest", "text"), partial(_sign_each, similarity, slots), _HELD)
+
+    families = counted_for_join(_families(texts, sets, similarity, slots).toDF("node", "family"))
+    chosen = sets.join(families, "node").groupBy("digest", "node", "size", "family").agg(F.min("key").alias("key"))
+    return sets, materialize(texts.join(sized_for_join(chosen), "key").drop("key").dropDuplicates(["digest"])), sign
+
+
+def _families(texts: DataFrame, sets: DataFrame, similarity: Similarity, common_slots: np.ndarray) -> DataFrame:
+    """The ``component`` of each ``node`` that shares a signature with another."""
+    shingles = sets.agg(F.zeroifnull(F.sum("size"))).first()[0]
     buckets = max(shingles // _SHINGLES_PER_BUCKET, shuffle_partitions(texts.sparkSession))
-    sign = partial(_sign, similarity, slots.astype(np.int32), buckets)
+    sign = partial(_sign, similarity, common_slots, buckets)
     signed = arrays.map_batches(texts.drop("key"), sign, _SIGNATURES)
     ties = signed.groupBy("bucket").applyInArrow(lambda rows: _tie_holders(buckets, rows), from_arrow_schema(_TIES))
     return connected_components(ties.groupBy("bucket").applyInArrow(_distinct_ties, "a long, b long"))
 
 
-def _verified_components(members: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+def _verified_components(members: DataFrame, sign: Signer, similarity: Similarity, block_sets: int) -> DataFrame:
     """The ``component`` of each digest, as ``node``, that has a link."""
 
     def links_within(groups: DataFrame) -> DataFrame:
-        ordered = groups.select("group", "digest", "text").repartition("group").sortWithinPartitions("group")
-        return arrays.map_batches(ordered, partial(_verify, similarity), _LINKS)
+        return arrays.map_batches(_by_group(groups), partial(_verify, similarity), _LINKS)
 
-    blocked = _in_blocks(members, "family", block_sets)
+    blocked = in_blocks(members, "family", block_sets)
     split = blocked.where("blocks > 1")
     if split.isEmpty():
         return connected_components(links_within(blocked.withColumnRenamed("family", "group")))
@@ -111,51 +153,27 @@ def _verified_components(members: DataFrame, similarity: Similarity, block_sets:
     # A few sets visit every block of their family, which connects the blocks of a dense family at once.
     lanes = split.groupBy("family", "blocks", F.pmod("node", F.lit(_PIVOTS)))
     pivots = lanes.agg(F.min(F.struct("digest", "text")).alias("pivot"))
-    visitors = pivots.select("family", "pivot.*", _each_below(F.col("blocks")).alias("block"))
+    visitors = pivots.select("family", "pivot.*", each_below(F.col("blocks")).alias("block"))
     visited = blocked.select(*visitors.columns).union(visitors)
     found = connected_components(links_within(visited.withColumn("group", F.xxhash64("family", "block"))))
-    labelled = split.drop("block", "blocks").join(counted_for_join(found.toDF("digest", "component")), "digest", "left")
-    more = links_within(_unconnected_blocks(labelled, block_sets))
-    return connected_components(more.union(found.select("component", "node")))
-
+    split = split.drop("block", "blocks")
 
-def _places() -> Column:
-    return F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
+    def labelled_by(components: DataFrame) -> DataFrame:
+        return split.join(counted_for_join(components.toDF("digest", "component")), "digest", "left")
 
+    def extended(components: DataFrame, meetings: DataFrame) -> DataFrame:
+        return connected_components(links_within(meetings).union(components.select("component", "node")))
 
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
+    labelled = labelled_by(found)
+    sprawling = sprawling_families(labelled, block_sets)
+    if sprawling is not None:
+        found = extended(found, pivot_meetings(split.join(sprawling, "family", "left_semi"), sign, block_sets))
+        labelled = labelled_by(found)
+    return extended(found, missing_meetings(labelled, sprawling, sign, block_sets))
 
 
-def _in_blocks(members: DataFrame, by: str, block_sets: int) -> DataFrame:
-    """Deal the sets with the same ``by`` into so many ``blocks`` that each ``block`` is of bounded size."""
-    needs = members.groupBy(by).agg(F.ceil(_places() / block_sets).alias("blocks"))
-    dealt = members.join(sized_for_join(needs.where("blocks > 1")), by, "left").fillna({"blocks": 1})
-    return dealt.withColumn("block", F.pmod("node", "blocks"))
-
-
-def _unconnected_blocks(members: DataFrame, block_sets: int) -> DataFrame:
-    """Put the sets of split families into a ``group`` for every two blocks between which a link may be missing.
-
-    A component that fills a block is a *unit* whose blocks need not meet. The rest of a family is one loose unit.
-    """
-    large = members.where("component IS NOT NULL").groupBy("component").agg(_places().alias("places"))
-    large = large.where(F.col("places") >= block_sets).select("component", F.col("component").alias("core"))
-    united = members.join(sized_for_join(large), "component", "left").withColumn("unit", F.struct("family", "core"))
-    blocked = _in_blocks(united, "unit", block_sets)
-
-    units = blocked.select("unit.family", "unit", "blocks").distinct()
-    others = units.selectExpr("family", "unit AS other_unit", "blocks AS other_blocks")
-    meetings = (
-        units.join(others, "family")
-        .where("unit < other_unit OR unit = other_unit AND unit.core IS NULL")
-        .withColumn("block", _each_below(F.col("blocks")))
-        .withColumn("other_block", _each_below(F.col("other_blocks")))
-        .where("unit < other_unit OR block < other_block OR blocks = 1")
-    )
-    sides = F.array(F.struct("unit", "block"), F.expr("struct(other_unit AS unit, other_block AS block)"))
-    invited = meetings.select(F.xxhash64(sides).alias("group"), F.inline(sides))
-    return blocked.join(sized_for_join(invited), ["unit", "block"])
+def _by_group(meetings: DataFrame, *columns: str) -> DataFrame:
+    return meetings.select("group", "digest", "text", *columns).repartition("group").sortWithinPartitions("group")
 
 
 def _describe_sets(similarity: Similarity, batches: Batches) -> Batches:
@@ -179,11 +197,7 @@ def _sign(similarity: Similarity, common_slots: np.ndarray, buckets: int, batche
 
     A chunk's further holders are tied to its first one by a private signature: their own node.
     """
-    common = np.zeros(2**SLOT_BITS, bool)
-    common[common_slots] = True
-    for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
-        sets = ShingleSets(chunk["text"], similarity.shingle_words)
-        owner, signature = similarity.signatures(sets, common[sets.slots()])
+    for _, sets, owner, signature in _signed_chunks(similarity, common_slots, batches):
         node = sets.digests()[owner, 0]
         first, (holder, further) = _first_holders(signature, node)
         signature = np.concatenate([signature[first], further, further])
@@ -191,6 +205,20 @@ def _sign(similarity: Similarity, common_slots: np.ndarray, buckets: int, batche
         yield arrays.packed(_SIGNATURES, signature % buckets, signature, node)
 
 
+def _sign_each(similarity: Similarity, common_slots: np.ndarray, batches: Batches) -> Batches:
+    for chunk, _, owner, signature in _signed_chunks(similarity, common_slots, batches):
+        yield arrays.batch_of(_HELD, digest=chunk["digest"].take(owner), signature=signature)
+
+
+def _signed_chunks(similarity: Similarity, common_slots: np.ndarray, batches: Batches) -> Iterator[tuple]:
+    """Each chunk of rows with its sets, and the set and value of each of their signatures."""
+    common = np.zeros(2**SLOT_BITS, bool)
+    common[common_slots] = True
+    for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
+        sets = ShingleSets(chunk["text"], similarity.shingle_words)
+        yield chunk, sets, *similarity.signatures(sets, common[sets.slots()])
+
+
 def _first_holders(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which rows have their signature's smallest node, and the distinct pairs of that node with another holder."""
     order = np.argsort(signature)
@@ -222,17 +250,34 @@ def _distinct_ties(ties: pa.Table) -> pa.Table:
 def _verify(similarity: Similarity, batches: Batches) -> Batches:
     """Yield for each group just enough links to connect what its links connect."""
     for chunk in arrays.group_chunks(batches, _CHUNK_BYTES):
-        sets = ShingleSets(chunk["text"], similarity.shingle_words)
         root = np.arange(len(chunk))
-        for first, count in zip(*arrays.run_lengths(arrays.run_heads(chunk["group"].to_numpy()))):
-            own, sizes = slice(*sets.offsets[[first, first + count]]), sets.sizes[first : first + count]
-            shared = _intersection_sizes(sets.owner[own] - first, sets.shingles[own], count)
-            linked = np.triu(similarity.links(shared, sizes[:, None], sizes), 1)
-            root[first : first + count] = first + smallest_connected(*np.nonzero(linked), count)
+        for rows, linked in _link_matrices(similarity, chunk):
+            root[rows] = rows.start + smallest_connected(*np.nonzero(np.triu(linked)), len(linked))
         moved = np.flatnonzero(root != np.arange(len(chunk)))
         yield arrays.batch_of(_LINKS, a=chunk["digest"].take(root[moved]), b=chunk["digest"].take(moved))
 
 
+def _count(similarity: Similarity, batches: Batches) -> Batches:
+    """Yield for each set of a meeting the documents that it links to in the ``other`` block."""
+    for chunk in arrays.group_chunks(batches, _CHUNK_BYTES):
+        home, other, copies = arrays.numbers(chunk, "home", "other", "copies")
+        links = np.zeros(len(chunk), np.int64)
+        for rows, linked in _link_matrices(similarity, chunk):
+            links[rows] = (linked & (other[rows, None] == home[rows])) @ copies[rows]
+        yield arrays.batch_of(_LINK_COUNTS, digest=chunk["digest"], links=links).filter(links > 0)
+
+
+def _link_matrices(similarity: Similarity, chunk: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
+    """The rows of each group, and which two different ones of them link."""
+    sets = ShingleSets(chunk["text"], similarity.shingle_words)
+    for first, count in zip(*arrays.run_lengths(arrays.run_heads(chunk["group"].to_numpy()))):
+        own, sizes = slice(*sets.offsets[[first, first + count]]), sets.sizes[first : first + count]
+        shared = _intersection_sizes(sets.owner[own] - first, sets.shingles[own], count)
+        linked = similarity.links(shared, sizes[:, None], sizes)
+        np.fill_diagonal(linked, False)
+        yield slice(first, first + count), linked
+
+
 def _intersection_sizes(owner: np.ndarray, shingles: np.ndarray, count: int) -> np.ndarray:
     """For every two of ``count`` sets, from products of their incidence matrix over the shingles that recur."""
     order = np.argsort(shingles)

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from refrain.llm.jaccard.join import keep_one_per_group, similar_groups
+from refrain.llm.jaccard import join, meetings
+from refrain.llm.jaccard.join import count_links, keep_one_per_group, similar_groups
 from refrain.llm.jaccard.signatures import ShingleSets, Similarity
 from tests.llm.corpus import bag, edited, prose, table, words_of
 
@@ -76,6 +77,33 @@ def test_groups_equal_those_of_all_pairs(spark, similarity, block_sets):
     assert bag(similar_groups(table(spark, rows), similarity, block_sets)) == Counter(groups_by_hand(rows, similarity))
 
 
+def test_a_long_chain_with_two_cores_is_connected_without_all_its_blocks_meeting(spark, monkeypatch):
+    rng = random.Random(4)
+    words = prose(rng, 3_060)
+    texts = [words[at : at + 60] for at in range(0, 3_000, 5) if at != 1_500]
+    texts += [texts[place] + prose(rng, 1) for place in (7, 9) for _ in range(300)]
+    rows = list(enumerate(map(" ".join, texts)))
+    sent = []
+
+    def counting(*arguments):
+        chosen = meetings.missing_meetings(*arguments)
+        sent.append(chosen.count())
+        return chosen
+
+    monkeypatch.setattr(join, "missing_meetings", counting)
+    groups = {row.doc_id: row.component_id for row in similar_groups(table(spark, rows), block_sets=4).collect()}
+    assert groups == {doc_id: 300 if 300 <= doc_id < 599 else 0 for doc_id, _ in rows}
+    assert 0 < sent[0] < 12 * len(rows)
+
+
+@pytest.mark.parametrize("block_sets", [1024, 9])
+def test_link_counts_equal_those_of_all_pairs(spark, block_sets):
+    rows = awkward_documents()
+    links = Counter(place for pair in links_by_hand([text for _, text in rows], Similarity()) for place in pair)
+    expected = Counter((doc_id, links[place]) for place, (doc_id, _) in enumerate(rows))
+    assert bag(count_links(table(spark, rows), block_sets=block_sets)) == expected
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(random.Random(2), 100))
     rows = [(5, text), (5, text), (None, text), (7, f"{text} more")]
@@ -86,5 +114,6 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept.select("doc_id", "text")) == Counter([rows[0], *rows[4:]])
 
 
-def test_empty_table(spark):
-    assert similar_groups(table(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [similar_groups, count_links])
+def test_empty_table(spark, operator):
+    assert operator(table(spark, [])).collect() == []
