@@ -11,7 +11,7 @@ from refrain.plans.inputs import ordered_replay, seeded_store
 from refrain.schemas import DOCUMENT, DOCUMENT_FIELDS, TABLES
 from refrain.sinks.catalog import declare_external_table, job_table_name, table_name_for
 from refrain.sinks.keyed import KeyedTable
-from refrain.sinks.store import insert_stream, upsert_stream
+from refrain.sinks.store import KeylessTable, insert_stream, upsert_stream
 from refrain.sources.tables import read_table, stream_table
 from refrain.sources.topic import read_published
 from refrain.storage import job_folder
@@ -67,15 +67,13 @@ def upsert_composite_key(spark: SparkSession, data_dir: str, out_dir: str | None
 def append_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert every good window result, through a view, into a table without a key, so that none is replaced."""
     folder = job_folder(spark, "append", out_dir)
-    results = stream_table(spark, data_dir, "enriched_windows")
-    checked = with_counters(results)
-    with job_table_name(folder, "all_documents") as table:
-        declare_external_table(table, DOCUMENT, folder / "documents")
-        with StreamRunner(folder / "progress") as runner:
-            insert_stream(to_documents(checked.where("ok")), f"{table}_incoming", table, runner)
-            runner.to_files("quarantine", checked.where("NOT ok").select(*results.columns), folder / "quarantine")
-        spark.catalog.refreshTable(table)
-        return spark.table(table)
+    store, table = KeylessTable(folder / "documents", DOCUMENT), table_name_for(folder, "all_documents")
+    store.declare(table)
+    checked = with_counters(stream_table(spark, data_dir, "enriched_windows"))
+    to_documents(checked, "write_id", "window_end", "ok", "stats").createOrReplaceTempView(f"{table}_incoming")
+    with StreamRunner(folder / "progress") as runner:
+        upsert_stream(spark.table(f"{table}_incoming"), store, (), folder / "quarantine", runner, valid=F.col("ok"))
+    return spark.table(table)
 
 
 def view_insert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

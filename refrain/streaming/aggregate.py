@@ -81,13 +81,6 @@ def start_aggregate(
             events = windows.once_each(events, "identity")
         return windows.count_texts(events) if options.content_hashes else windows.list_texts(events, order)
 
-    def latest(results: DataFrame) -> DataFrame:
-        if not by_hash:
-            return spell_out_copies(results) if options.content_hashes else results
-        if options.content_hashes:
-            return spell_out_copies(last_per_key(results, ["tweet_hash"], ["window_start"]))
-        return in_latest_window(results)
-
     def with_whole_keys(rows: DataFrame, token: str) -> DataFrame:
         keyless = rows.where(lacks_key(store))
         if not keyless.isEmpty():
@@ -95,23 +88,35 @@ def start_aggregate(
         return rows.where(~lacks_key(store))
 
     def save(results: DataFrame, token: str) -> None:
+        listed = spell_out_copies(results) if options.content_hashes else results
+        ranked = listed.withColumn(_CLOSING_ORDER, F.struct("window_start", "tweet_hash"))
+        documents = to_documents(snapshots.current().attach_newest(ranked), _CLOSING_ORDER)
+        if sink_mapping:
+            documents = with_whole_keys(sink_mapping.replace(documents, _CLOSING_ORDER), token)
+        store.upsert(documents, token, order=() if by_hash else (_CLOSING_ORDER,))
+
+    def latest(results: DataFrame) -> DataFrame:
+        if options.content_hashes:
+            return last_per_key(results, ["tweet_hash"], ["window_start"])
+        return in_latest_window(results)
+
+    def save_results(results: DataFrame, token: str) -> None:
         with cached(results):
             if results.count():
-                ranked = latest(results).withColumn(_CLOSING_ORDER, F.struct("window_start", "tweet_hash"))
-                documents = to_documents(snapshots.current().attach_newest(ranked), _CLOSING_ORDER)
-                if sink_mapping:
-                    documents = with_whole_keys(sink_mapping.replace(documents, _CLOSING_ORDER), token)
-                store.upsert(documents, token, order=() if by_hash else (_CLOSING_ORDER,))
-
-    if options.idle_seconds is None:
-        # Bad records have no time and cannot pass Spark's windows, so a stream of their own sets them aside.
-        runner.each_batch("aggregate", summarize(accepted(decoded)), save)
-        if not options.strict:
-            runner.to_files("quarantine", rejected(decoded), quarantine)
+                save(latest(results) if by_hash else results, token)
+
+    def save_events(events: DataFrame, token: str) -> None:
+        if not by_hash:
+            save_results(summarize(events), token)
+        elif not events.isEmpty():
+            save(summarize(in_latest_window(events.withColumn("window_start", windows.start()))), token)
+
+    if options.strict and options.idle_seconds is None:
+        runner.each_batch("aggregate", summarize(accepted(decoded)), save_results)
     else:
+        # Bad records have no time and cannot pass Spark's windows. The gate sets them aside in the same read.
         rejects = BatchTable(quarantine, rejected(decoded).schema)
-        gate = WindowGate(windows, options.idle_seconds)
-        gate.start(decoded, lambda events, token: save(summarize(events), token), runner, on_untimed=rejects.append)
+        WindowGate(windows, options.idle_seconds).start(decoded, save_events, runner, on_untimed=rejects.append)
 
 
 def start_window_history(

@@ -1,7 +1,7 @@
 """Closing windows by a watermark of our own, for what Spark's watermark cannot do.
 
 Spark follows the newest event of all partitions and drops late events unseen. The gate can follow the
-slowest active partition instead, and hands late events over.
+slowest active partition instead, and hands over late events and rows without a time.
 """
 
 from dataclasses import dataclass

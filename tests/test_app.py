@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from refrain import cli
 from refrain.app import document_store, running
 from refrain.endpoint import Endpoint
+from refrain.operators.user_code import TypedMapping
 from refrain.schemas import COUNTER_COLUMNS, EVENT, TABLES
 from refrain.settings import folder_settings, load_settings
 from refrain.sources.topic import arrival_order, from_kafka_rows, read_published
@@ -137,7 +139,7 @@ def test_live_jobs_need_a_work_folder(spark):
         drain(spark, load_settings("dev"), "all")
 
 
-@pytest.mark.parametrize(("store_key", "windows"), [(["hash"], 1), (["hash", "timestamp"], 2)])
+@pytest.mark.parametrize(("store_key", "windows"), [(["hash"], 1), (["hash", "timestamp"], 2), ([], 2)])
 def test_aggregate_job_keeps_differing_texts_under_one_hash(spark, folder, sources, store_key, windows):
     sent = [("early", 0), ("a", 21), ("b", 22), ("a", 23), ("open", 40)]
     values = [json.dumps({"tweet_hash": "h", "tweet": text, "event_time": time_text(second)}) for text, second in sent]
@@ -148,6 +150,34 @@ def test_aggregate_job_keeps_differing_texts_under_one_hash(spark, folder, sourc
     assert stored == [(("a", "b", "a"),), (("early",),)][:windows]
 
 
+def test_mappings_are_named_in_the_settings():
+    settings = load_settings("local", {"mappings": {"topic_sink": "refrain.mappings:LABELLED_HASHES"}})
+    assert settings.mappings.topic_sink.schema == "tweet_hash string" and settings.mappings.store_sink is None
+    for name in ("refrain.mappings:MISSING", "refrain.schemas:EVENT"):
+        with pytest.raises(ValueError, match="bad settings"):
+            load_settings("local", {"mappings": {"store_sink": name}})
+
+
+def test_mappings_can_mend_events_and_give_documents_other_keys(spark, folder, sources):
+    sent = [(None, "a", 1), (None, "b", 21), ("h", None, 22), ("h", "open", 40)]
+    values = [json.dumps({"tweet_hash": key, "tweet": text, "event_time": time_text(when)}) for key, text, when in sent]
+    Path((folder / "topic").create().path, "values.txt").write_text("\n".join([*values, "{bad"]))
+    mappings = {
+        "topic_source": TypedMapping(lambda _: {"tweet_hash": F.lit("h")}, "tweet_hash string"),
+        "store_sink": TypedMapping(lambda _: {"hash": F.element_at("content", -1)}, "hash string"),
+    }
+    settings = folder_settings(folder, mappings=mappings, **sources)
+    drain(spark, settings, "aggregate")
+    assert rows_of(spark.table(settings.table_name)) == [("a",)]
+    assert rows_of(spark.read.parquet(f"{settings.work_dir}/quarantine").select("value")) == [("{bad",)]
+    assert rows_of(spark.read.parquet(f"{settings.work_dir}/quarantine-documents").select("hash")) == [(None,)]
+
+
+def test_aggregate_job_reads_the_topic_once(spark, folder, sources):
+    with running(spark, folder_settings(folder, **sources), "aggregate") as jobs:
+        assert len(jobs.runners["aggregate"].queries) == 1
+
+
 def test_counting_by_content_hash_refuses_other_hashes(spark, folder, sources):
     value = json.dumps({"tweet_hash": "h", "tweet": "a", "event_time": time_text(1)})
     Path((folder / "topic").create().path, "values.txt").write_text(value)
