@@ -155,3 +155,48 @@ def test_counter_staleness(report):
     sent = events(("a", "", 19), ("a", "", 20), ("a", "", 1_839), ("a", "", 1_840))
     found = report(plans.counter_staleness, message_events=sent, stat_snapshots=snapshots((40, 1)))
     assert found == [(seen_at(0), 4, 1, 1, 1_820 * SECOND_US)]
+
+
+def test_records_are_traced_to_each_of_their_fates(report):
+    day = 86_400
+    sent = [(2, "a", 1), (1, "a", 19), (3, "b", 5), (4, "b", 20), (day, "a", 2), (day, "b", 40), (day, "a", None)]
+    values = [json.dumps({"tweet_hash": key, "event_time": second and time_text(second)}) for _, key, second in sent]
+    records = [(n, 0, n, at(appended), None, values[n]) for n, (appended, _, _) in enumerate(sent)]
+    first, second = at(0).date(), at(day).date()
+    assert report(plans.trace_records, topic_records=records) == [
+        (0, "a", seen_at(20), first, "stored", 2),
+        (1, "a", seen_at(20), first, "stored", 1),
+        (2, "b", seen_at(20), first, "overwritten", None),
+        (3, "b", seen_at(40), second, "stored", 1),
+        (4, "a", seen_at(20), first, "late", None),
+        (5, "b", seen_at(60), None, "open", None),
+        (6, "a", None, None, "quarantined", None),
+    ]
+
+
+def test_drift_takes_the_last_of_a_name_and_tells_quoted_digits_from_numbers(report):
+    odd = r'{"tweet": 1, "tw\u0065et": "1", "Tweet": 1e400, "": {"a": 1, "a": 2}, "q\"": ["}"], "n": null, "b": false}'
+    values = [(86_400, odd), (1, GOOD), (0, GOOD), (0, "[]")]
+    records = [(n, 0, n, at(appended), None, value) for n, (appended, value) in enumerate(values)]
+    first, second = at(0).date(), at(86_400).date()
+    good = {"event_time": "string", "tweet": "absent", "tweet_hash": "string"}
+    bad = {"": "object", "Tweet": "number", "b": "boolean", "event_time": "absent", "n": "null", 'q"': "array"}
+    bad |= {"tweet": "string", "tweet_hash": "absent"}
+    assert report(plans.topic_schema_drift, topic_records=records) == [
+        *((first, name, kind, True, 2, 0, 2, first) for name, kind in good.items()),
+        *((second, name, kind, name in good, 1, 1, 0, second) for name, kind in bad.items()),
+    ]
+
+
+def test_only_writes_that_differ_exactly_are_changes(report):
+    sent = [("old", ["a", None], "t", 1), ("old", [None, "a"], "t", 1), ("new", None, None, 1), ("new", [], None, 1)]
+    sent += [("new", [], None, 1), ("old", ["lost"], "t", "N/A"), ("old", [None, "a"], "u", 1)]
+    writes = [(n, at(20), key, texts, time, stats(value)) for n, (key, texts, time, value) in enumerate(sent)]
+    stored = [("old", ["a", None], "t", *[1] * 8)]
+    changes = report(plans.store_change_feed, enriched_windows=[*writes, writes[1]], stored_documents=stored)
+    assert [change[:5] for change in changes] == [
+        (1, "update", ("content",), "t", "old"),
+        (2, "insert", ("content", "timestamp", *COUNTER_COLUMNS.values()), None, "new"),
+        (3, "update", ("content",), None, "new"),
+        (6, "update", ("timestamp",), "t", "old"),
+    ]
