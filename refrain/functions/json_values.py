@@ -1,5 +1,6 @@
 """The JSON that travels through topics."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from refrain.functions.lists import entries_to_map, using
 
 _FRAME = "_"
+# Drawn anew in every run, so that no producer can put it into a value. No result depends on it.
+_MARK = secrets.token_hex(10)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,25 +44,18 @@ def parse_object(text: Column | str, fields: str) -> Column:
     """A struct holding ``fields`` (DDL), or null unless the text is exactly one standard JSON object.
 
     ``from_json`` stops at the first closing brace and cannot tell ``{}`` from rubbish. So the text is parsed
-    between two marks in a list, which has just these three items only if the text was one whole value. The mark
-    is the text's own digest, which the text cannot contain.
+    between two marks in a list, which has just these three items only if the text was one whole value.
     """
     schema = f"{_FRAME} array<struct<{fields}, {_FRAME} string>>, damage string"
-    text = F.col(text) if isinstance(text, str) else text
+    mark = f'{{"{_FRAME}":"{_MARK}"}}'
+    framed = F.concat(F.lit(f'{{"{_FRAME}":[{mark},'), text, F.lit(f",{mark}]}}"))
 
-    def between(mark: Column) -> Column:
-        opening, closing = f'{{"{_FRAME}":"', '"}'
-        parts = f'{{"{_FRAME}":[{opening}', mark, f"{closing},", text, f",{opening}", mark, f"{closing}]}}"
-        framed = F.concat(*map(F.lit, parts))
+    def middle_item(parsed: Column) -> Column:
+        items = parsed[_FRAME]
+        whole = parsed["damage"].isNull() & (F.get(items, 0)[_FRAME] == _MARK) & (F.get(items, 2)[_FRAME] == _MARK)
+        return F.when(whole, F.get(items, 1))
 
-        def middle_item(parsed: Column) -> Column:
-            items = parsed[_FRAME]
-            whole = parsed["damage"].isNull() & (F.get(items, 0)[_FRAME] == mark) & (F.get(items, 2)[_FRAME] == mark)
-            return F.when(whole, F.get(items, 1))
-
-        return using(F.from_json(framed, schema, _STANDARD_JSON), middle_item)
-
-    return using(F.substring(F.md5(text), 1, 20), between)
+    return using(F.from_json(framed, schema, _STANDARD_JSON), middle_item)
 
 
 def parse_texts(text: Column, names: Sequence[str]) -> Column:
@@ -67,22 +63,16 @@ def parse_texts(text: Column, names: Sequence[str]) -> Column:
 
     The parser would pass fractions through a double and lose digits, so they travel as marked strings.
     """
-    fields = ", ".join(f"`{name}` string" for name in names)
-
-    def guarded_by(mark: Column) -> Column:
-        quoted = F.regexp_replace(text, F.lit(_NEXT_FRACTION), F.format_string('$1"<%1$s$2>%1$s"', mark))
-        marks = F.format_string('"?<%1$s|>%1$s"?', mark)
-
-        def unmarked(value: Column) -> Column:
-            return F.when(mark.isNull(), value).otherwise(F.regexp_replace(value, marks, ""))
 
-        def restored(parsed: Column) -> Column:
-            return F.when(parsed.isNotNull(), F.struct(*(unmarked(parsed[name]).alias(name) for name in names)))
+    def unmarked(value: Column) -> Column:
+        return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?<{_MARK}|>{_MARK}"?', "")).otherwise(value)
 
-        prepared = F.when(mark.isNull(), text).otherwise(quoted)
-        return using(using(prepared, lambda value: parse_object(value, fields)), restored)
+    def restored(parsed: Column) -> Column:
+        return F.when(parsed.isNotNull(), F.struct(*(unmarked(parsed[name]).alias(name) for name in names)))
 
-    return using(F.when(text.rlike(_MAY_HAVE_FRACTION), F.md5(text)), guarded_by)
+    quoted = F.regexp_replace(text, _NEXT_FRACTION, f'$1"<{_MARK}$2>{_MARK}"')
+    prepared = F.when(text.rlike(_MAY_HAVE_FRACTION), quoted).otherwise(text)
+    return using(parse_object(prepared, ", ".join(f"`{name}` string" for name in names)), restored)
 
 
 def field_types(text: Column | str, expected: Sequence[str] = ()) -> Column:
