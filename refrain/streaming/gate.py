@@ -6,13 +6,15 @@ slowest active partition instead, and hands over late events and rows without a
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from refrain.functions.times import MICROS
 from refrain.operators.windows import TWENTY_SECONDS, Tumbling
 from refrain.session import run_together
-from refrain.storage import cached
 from refrain.streaming.runner import BatchHandler, StreamRunner
 
 _CLOCK = "lane bigint, newest_us bigint, heard_us bigint, previous_us bigint, watermark_us bigint"
@@ -54,46 +56,44 @@ class WindowGate:
 
         def route(arrived: DataFrame, token: str) -> None:
             batch, untimed = arrived.where("event_ts IS NOT NULL"), arrived.where("event_ts IS NULL").drop("window_end")
-            with cached(self._advance(clocks.read_last(before=token), batch)) as advanced:
-                previous, watermark, now = _readings(advanced, "previous_us", "watermark_us", "heard_us")
-                late = batch.where(_closed_by(previous)).withColumn("watermark_ts", previous)
-                on_time = batch.where(~_closed_by(previous)).unionByName(waiting.read_last(before=token))
-                closing = on_time.where(_closed_by(watermark)).drop("window_end").withColumn("closed_at", now)
-                run_together(
-                    runner.spark,
-                    lambda: on_closed(closing, token),
-                    lambda: on_late(late, token),
-                    lambda: on_untimed(untimed, token),
-                    lambda: waiting.append(on_time.where(~_closed_by(watermark)), token),
-                    lambda: clocks.append(advanced, token),
-                )
+            advanced = self._advance(clocks.read_last(before=token), batch)
+            previous, watermark, now = _readings(advanced, "previous_us", "watermark_us", "heard_us")
+            late = batch.where(_closed_by(previous)).withColumn("watermark_ts", previous)
+            on_time = batch.where(~_closed_by(previous)).unionByName(waiting.read_last(before=token))
+            closing = on_time.where(_closed_by(watermark)).drop("window_end").withColumn("closed_at", now)
+            run_together(
+                runner.spark,
+                lambda: on_closed(closing, token),
+                lambda: on_late(late, token),
+                lambda: on_untimed(untimed, token),
+                lambda: waiting.append(on_time.where(~_closed_by(watermark)), token),
+                lambda: clocks.append(runner.spark.createDataFrame(advanced).coalesce(1), token),
+            )
 
         runner.each_batch("gate", events, route, reused=True)
 
-    def _advance(self, clocks: DataFrame, batch: DataFrame) -> DataFrame:
+    def _advance(self, clocks: DataFrame, batch: DataFrame) -> pa.Table:
         """The clocks after ``batch``: one row per topic partition, each with the old and new watermark."""
         lane, heard = ("0L", "event_ts") if self.idle_seconds is None else ("topic_partition", "appended_at")
         ticks = batch.selectExpr(
             f"{lane} AS lane", "unix_micros(event_ts) AS newest_us", f"unix_micros({heard}) AS heard_us"
         )
-        lanes = (
-            ticks.unionByName(clocks, allowMissingColumns=True)
-            .groupBy("lane")
-            .agg(*[F.max(name).alias(name) for name in ("newest_us", "heard_us", "watermark_us")])
-        )
-        judged = lanes.selectExpr(
-            "*",
-            "max(watermark_us) OVER () AS previous_us",
-            f"heard_us >= max(heard_us) OVER () - {int((self.idle_seconds or 0) * MICROS)} AS active",
-        )
-        slowest = f"min(if(active, newest_us, NULL)) OVER () - {self.windows.delay_seconds * MICROS}"
-        return judged.withColumn("watermark_us", F.expr(f"greatest(previous_us, {slowest})"))
+        latest = [F.max(name).alias(name) for name in ("newest_us", "heard_us", "watermark_us")]
+        lanes = ticks.unionByName(clocks, allowMissingColumns=True).groupBy("lane").agg(*latest).collect()
+
+        previous = watermark = max((lane.watermark_us for lane in lanes if lane.watermark_us is not None), default=None)
+        if lanes:
+            active_since = max(lane.heard_us for lane in lanes) - int((self.idle_seconds or 0) * MICROS)
+            slowest = min(lane.newest_us for lane in lanes if lane.heard_us >= active_since)
+            reached = slowest - self.windows.delay_seconds * MICROS
+            watermark = reached if previous is None else max(previous, reached)
+        marks = {"previous_us": previous, "watermark_us": watermark}
+        return pa.Table.from_pylist([lane.asDict() | marks for lane in lanes], to_arrow_schema(clocks.schema))
 
 
-def _readings(clocks: DataFrame, *columns: str) -> list[Column]:
+def _readings(clocks: pa.Table, *columns: str) -> list[Column]:
     """The greatest value of each column, as a constant instant."""
-    values = clocks.select(*map(F.max, columns)).first()
-    return [F.timestamp_micros(F.lit(value).cast("bigint")) for value in values]
+    return [F.timestamp_micros(F.lit(pc.max(clocks[name]).as_py()).cast("bigint")) for name in columns]
 
 
 def _closed_by(watermark: Column) -> Column:
