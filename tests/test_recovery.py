@@ -77,6 +77,11 @@ IGNORE_CUTS = [
 ]
 
 
+def selected_jobs(request):
+    """The jobs of the tests in this run that use the requesting fixture."""
+    return [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+
 def forget_last_commits(folder):
     """Leave each stream as a crash would, after its last micro-batch's writes and before that was recorded."""
     for commits in folder.rglob("commits"):
@@ -86,7 +91,7 @@ def forget_last_commits(folder):
 
 
 @pytest.fixture(scope="module")
-def after_crashes(spark, awkward_data, tmp_path_factory):
+def after_crashes(request, spark, awkward_data, tmp_path_factory):
     """Each table's second write goes through and then kills its job, which is started again until it finishes."""
     out_dir, writes, lock = tmp_path_factory.mktemp("crashes"), Counter(), threading.Lock()
     publish = BatchTable.publish
@@ -111,11 +116,11 @@ def after_crashes(spark, awkward_data, tmp_path_factory):
         patch.setattr(BatchTable, "publish", publish_and_crash)
         patch.setattr(Replay, "in_order", in_equal_parts)
         patch.setattr(tables, "BACKLOG_BATCH_BYTES", 1)
-        return side_by_side(spark, WRITE_IN_STEPS, run)
+        return side_by_side(spark, selected_jobs(request), run)
 
 
 @pytest.fixture(scope="module")
-def after_second_run(spark, awkward_data, tmp_path_factory):
+def after_second_run(request, spark, awkward_data, tmp_path_factory):
     """Each job runs twice, and in between its streams forget that they finished their last micro-batch."""
     out_dir = tmp_path_factory.mktemp("reruns")
 
@@ -124,17 +129,17 @@ def after_second_run(spark, awkward_data, tmp_path_factory):
         forget_last_commits(out_dir / job)
         return getattr(plans, job)(session, awkward_data, str(out_dir / job)).toArrow()
 
-    return side_by_side(spark, CAN_RUN_AGAIN, run)
+    return side_by_side(spark, selected_jobs(request), run)
 
 
 @pytest.fixture(scope="module")
-def after_other_cuts(spark, awkward_data):
+def after_other_cuts(request, spark, awkward_data):
     """Ordered streams are cut into equal parts, also between rows of one instant, and the others file by file."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Replay, "in_order", in_equal_parts)
         patch.setattr(tables, "BACKLOG_BATCH_BYTES", 1)
         return side_by_side(
-            spark, IGNORE_CUTS, lambda session, job: getattr(plans, job)(session, awkward_data).toArrow()
+            spark, selected_jobs(request), lambda session, job: getattr(plans, job)(session, awkward_data).toArrow()
         )
 
 
