@@ -3,7 +3,7 @@
 Short texts share too few words to be clustered as they are. So messages are first placed along the main
 directions of the graph between messages and words (regularized spectral clustering) and clustered there. Those
 clusters then teach a naive Bayes model, which assigns the themes. The vocabulary is a table throughout, so it
-may be of any size.
+may be of any size: the commonest words are broadcast, and only the uses of the others are shuffled to meet theirs.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refrain.functions.text import clean
 from refrain.functions.times import HOUR, period_start, plus_seconds
 from refrain.operators.enrich import Snapshots
 from refrain.operators.events import usable_events
-from refrain.operators.groups import top_per_group
+from refrain.operators.groups import BROADCAST_BYTES, top_per_group
 from refrain.session import shuffle_partitions
 from refrain.storage import cached, materialize, release
 
@@ -28,6 +28,9 @@ _WORD = r"[\p{L}\p{M}]{2,}"
 _SPARE_DIRECTIONS = 4
 _STEPS_PER_ROUND = 4
 _SMOOTHING = 0.1
+_USES_PER_TASK = 2**20
+# What a broadcast word takes besides its numbers.
+_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -77,18 +80,27 @@ def fit_theme_model(messages: DataFrame, themes: int = 16, options: ThemeOptions
     """
     texts = messages.select("message").distinct()
     most_messages = max(options.fewest_messages, texts.count() * options.greatest_share)
-    uses = _word_uses(texts)
-    telling = uses.groupBy("word").count().where(F.col("count").between(options.fewest_messages, most_messages))
-    uses = materialize(uses.join(telling.hint("rebalance"), "word").withColumnRenamed("count", "of_word"))
-    use_count, word_count, text_count = uses.select(F.count("*"), *map(F.count_distinct, ("word", "text"))).first()
+    every_use = materialize(_word_uses(texts))
+    of_words = every_use.groupBy("word").agg(F.count("*").alias("of_word"))
+    telling = materialize(of_words.where(F.col("of_word").between(options.fewest_messages, most_messages)))
+    word_count, use_count = telling.select(F.count("*"), F.sum("of_word")).first()
     if word_count < 2:
+        release(every_use, telling)
         return None
+    common = _commonest(telling, "of_word", themes + _SPARE_DIRECTIONS)
+    uses = _with_words(every_use, telling, common)
+    text_count = uses.select("text").distinct().count()
 
     # Adding the mean degree on both sides keeps small islands of messages from taking over the main directions.
-    lengths = uses.groupBy("text").agg(F.count("*").alias("of_text"))
     weight = f"pow((of_word + {use_count / word_count}D) * (of_text + {use_count / text_count}D), -0.5) AS weight"
-    edges = materialize(uses.join(lengths, "text").selectExpr("text", "xxhash64(word) AS word", weight))
-    places = _main_directions(edges, themes, options)
+    tasks = max(messages.sparkSession.sparkContext.defaultParallelism, use_count // _USES_PER_TASK)
+    hashed = F.xxhash64("word").alias("word")
+    edges = uses.select("text", hashed, "of_word").repartition(tasks, "text")
+    edges = edges.withColumn("of_text", F.count("*").over(Window.partitionBy("text"))).selectExpr("text", "word", weight)
+    with cached(edges):
+        # Once the cache is filled, the planner knows that each text's edges lie together, and leaves them there.
+        edges.count()
+        places = _main_directions(edges, common and common.select(hashed), tasks, themes, options)
 
     # A fixed layout of the rows makes the seeded clustering repeatable.
     places = places.repartition(shuffle_partitions(messages.sparkSession), "text").sortWithinPartitions("text")
@@ -98,7 +110,7 @@ def fit_theme_model(messages: DataFrame, themes: int = 16, options: ThemeOptions
     with cached(points):
         clusters = k_means.fit(points)
         counts = materialize(uses.join(clusters.transform(points), "text").groupBy("word", "theme").count())
-    release(uses, edges)
+    release(every_use, telling)
     return ThemeModel(counts)
 
 
@@ -112,13 +124,15 @@ def with_theme(messages: DataFrame, model: ThemeModel | None, keyword_count: int
     totals = dict(model.counts.groupBy("theme").sum("count").collect())
     in_theme = {theme: f"sum(if(theme = {theme}, count, 0)) AS in_{theme}" for theme in totals}
     words = model.counts.groupBy("word").agg(F.sum("count").alias("overall"), *map(F.expr, in_theme.values()))
+    words = materialize(words)
     smoothed_words = _SMOOTHING * words.count()
 
     def fit(theme: int, total: int) -> str:
         return f"ln({total}) + sum(ln((in_{theme} + {_SMOOTHING}D) / {total + smoothed_words}D))"
 
     likelihoods = ", ".join(f"struct({fit(theme, total)} AS fit, {theme} AS theme)" for theme, total in totals.items())
-    known = _word_uses(messages.select("message").distinct()).join(words.hint("rebalance"), "word")
+    common = _commonest(words, "overall", len(totals) + 1)
+    known = _with_words(_word_uses(messages.select("message").distinct()), words, common)
     assigned = known.groupBy("text").agg(F.expr(f"array_max(array({likelihoods})).theme").alias("theme"))
 
     share = F.col("count") / F.get(F.lit([totals.get(theme, 1) for theme in range(max(totals) + 1)]), "theme")
@@ -147,25 +161,56 @@ def _word_uses(texts: DataFrame) -> DataFrame:
     return texts.select(F.xxhash64("message").alias("text"), F.explode(words).alias("word"))
 
 
-def _main_directions(edges: DataFrame, count: int, options: ThemeOptions) -> DataFrame:
+def _commonest(words: DataFrame, uses: str, numbers: int) -> DataFrame | None:
+    """Each ``word`` with the most ``uses`` that fits a broadcast with so many numbers; ``None`` if all of them do."""
+    size = F.sum(F.octet_length("word") + _WORD_BYTES + 8 * numbers)
+    room = BROADCAST_BYTES
+    # There are fewer different counts than the root of twice all uses.
+    for count, needed in sorted(words.groupBy(uses).agg(size).collect(), reverse=True):
+        if (room := room - needed) < 0:
+            return words.where(F.col(uses) > count).select("word")
+    return None
+
+
+def _with_words(uses: DataFrame, words: DataFrame, common: DataFrame | None, tasks: int | None = None) -> DataFrame:
+    """Join each use to the row of its word. The uses of the ``common`` words (see ``_commonest``) stay in place.
+
+    If the uses are dealt to so many ``tasks`` by their text, the others return there.
+    """
+    if common is None:
+        return uses.join(F.broadcast(words), "word")
+    staying = uses.join(F.broadcast(words.join(F.broadcast(common), "word", "left_semi")), "word")
+    moving = uses.join(F.broadcast(common), "word", "left_anti").join(words.hint("rebalance"), "word")
+    return staying.unionByName(moving.repartition(tasks, "text") if tasks else moving)
+
+
+def _main_directions(
+    edges: DataFrame, common: DataFrame | None, tasks: int, count: int, options: ThemeOptions
+) -> DataFrame:
     """Each ``text`` with its coordinates along the first singular vectors of ``(text, word, weight)``.
 
-    Random vectors over the words are multiplied back and forth, and made orthonormal after every round.
+    Random vectors over the words are multiplied back and forth, and made orthonormal after every round. The edges
+    are dealt to so many ``tasks`` by their text, so a step moves the words' vectors and leaves the texts' in place.
     """
 
-    def across(vectors: DataFrame, to: str) -> DataFrame:
-        side, *axes = vectors.columns
-        return edges.join(vectors, side).groupBy(to).agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
+    def sums(vectors: DataFrame) -> list[Column]:
+        return [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in vectors.columns[1:]]
+
+    def to_texts(words: DataFrame) -> DataFrame:
+        return _with_words(edges, words, common, tasks).groupBy("text").agg(*sums(words))
+
+    def to_words(texts: DataFrame) -> DataFrame:
+        return edges.join(texts.hint("shuffle_hash"), "text").groupBy("word").agg(*sums(texts))
 
     start = (f"hash(word, {options.seed}, {axis}) / 2e9 AS x{axis}" for axis in range(count + _SPARE_DIRECTIONS))
     words, written = edges.select("word").distinct().selectExpr("word", *start), []
     for _ in range(options.spectral_rounds):
         for _ in range(_STEPS_PER_ROUND):
-            words = across(across(words.hint("rebalance"), "text"), "word")
-        words = materialize(words)
-        release(*written)
-        words, written = _principal_axes(words, count + _SPARE_DIRECTIONS), [words]
-    texts = materialize(across(words, "text"))
+            words = materialize(to_words(to_texts(words)))
+            release(*written)
+            written = [words]
+        words = _principal_axes(words, count + _SPARE_DIRECTIONS)
+    texts = materialize(to_texts(words))
     release(*written)
     return _principal_axes(texts, count)
 

@@ -1,29 +1,17 @@
-"""Vectors dealt into blocks of bounded size, and ranked lists of scored ids, as a task holds them."""
-
-from __future__ import annotations
-
-from collections.abc import Callable
-from typing import NamedTuple
+"""Vectors dealt into blocks of bounded size, and the matrices in which a task holds a block."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from refrain.llm import arrays
 
-IDS, SCORES = pa.list_(pa.int64()), pa.list_(pa.float64())
-OFFERS = pa.schema([("block", pa.int64()), ("owner", IDS), ("other", IDS), ("score", SCORES)])
-
-# A prime, and a multiplier that scatters the remainders by it. Spark and NumPy get the same block from them.
-_PRIME, _SCATTER = 2**31 - 1, 1_103_515_245
 
-
-def block_of(ids: Column | np.ndarray, blocks: int) -> Column | np.ndarray:
-    """The block of each id."""
-    return (ids % _PRIME + _PRIME) % _PRIME * _SCATTER % _PRIME % blocks
+def block_of(ids: Column, blocks: int) -> Column:
+    """The block of each id. The hash is salted, so that ids which were chosen by their hash spread too."""
+    return F.pmod(F.xxhash64(F.lit("block"), ids), F.lit(blocks)).cast("int")
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -38,19 +26,6 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.max(vector).alias("vector"))
 
 
-def by_block(
-    left: DataFrame, right: DataFrame, function: Callable[[pa.Table, pa.Table], pa.RecordBatch], schema: pa.Schema
-) -> DataFrame:
-    """Join two tables on ``block``, and give ``function`` both sides of each block that has rows on the left."""
-
-    def apply(one: pa.Table, other: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([function(one, other)] if len(one) else [], schema)
-
-    # New column identities let both sides stem from one table.
-    right = right.toDF(*right.columns)
-    return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(apply, from_arrow_schema(schema))
-
-
 def lengths_of(rows: pa.Table, name: str) -> np.ndarray:
     """The length of each list in a column."""
     return pc.list_value_length(rows[name]).to_numpy()
@@ -64,61 +39,14 @@ def matrix_of(rows: pa.Table, width: int) -> np.ndarray:
     return np.ascontiguousarray(matrix[:, :width])
 
 
-def floors_of(scores: np.ndarray, offsets: np.ndarray, capacity: int) -> np.ndarray:
-    """For ranked lists, the score that a newcomer has to reach: the last one of a full list, else any."""
-    floors, full = np.full(len(offsets) - 1, -np.inf), np.diff(offsets) == capacity
-    floors[full] = scores[offsets[1:][full] - 1]
-    return floors
-
-
-def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of positions without repeats, in order."""
-    pairs = np.sort(first << 32 | second)
-    pairs = pairs[arrays.run_heads(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-class Scored(NamedTuple):
-    """Each ``owner`` has a ``score`` for an ``other`` id."""
-
-    owner: np.ndarray
-    other: np.ndarray
-    score: np.ndarray
-
-    @classmethod
-    def joined(cls, parts: list[Scored]) -> Scored:
-        empty = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        return cls(*map(np.concatenate, zip(empty, *parts)))
-
-    @classmethod
-    def of_lists(cls, rows: pa.Table) -> Scored:
-        """From the rows ``(id, near, scores)``."""
-        owner = np.repeat(rows["id"].to_numpy(), lengths_of(rows, "near"))
-        return cls(owner, *arrays.flattened(rows, "near", "scores"))
-
-    @classmethod
-    def of_offers(cls, offers: pa.Table) -> Scored:
-        return cls(*arrays.flattened(offers, *cls._fields))
-
-    def as_offers(self, blocks: int) -> pa.RecordBatch:
-        """Packed for the owners' blocks."""
-        return arrays.packed(OFFERS, block_of(self.owner, blocks), *self)
-
-    def take(self, rows: np.ndarray) -> Scored:
-        return Scored(*(column[rows] for column in self))
-
-    def best(self, count: int) -> np.ndarray:
-        """The rows of each owner's ``count`` best others, by owner, then best first, then by id.
+def seats_of(positions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Consecutive lists of positions as the rows of a matrix, filled with -1."""
+    seats = np.full((len(lengths), lengths.max()), -1, np.int32)
+    seats[np.arange(seats.shape[1]) < lengths[:, None]] = positions
+    return seats
 
-        Of rows with the same owner and other, the first one counts.
-        """
-        owner, other = (np.unique(column, return_inverse=True)[1] for column in self[:2])
-        rows = np.unique(owner * len(other) + other, return_index=True)[1]
-        worse = np.unique(-self.score[rows], return_inverse=True)[1]
-        rows = rows[np.argsort(owner[rows] * len(rows) + worse, kind="stable")]
-        _, place = arrays.spread(arrays.run_lengths(arrays.run_heads(owner[rows]))[1])
-        return rows[place < count]
 
-    def offsets(self, owners: np.ndarray) -> np.ndarray:
-        """Where the rows of each of the sorted ``owners`` start, given that the rows are sorted by owner."""
-        return np.append(np.searchsorted(self.owner, owners), len(self.owner))
+def scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The vectors with no component beyond 1, scaled together or, with ``axis=1``, each on its own."""
+    largest = np.abs(vectors).max(axis=axis, keepdims=True)
+    return vectors / np.where(largest > 0, largest, 1)

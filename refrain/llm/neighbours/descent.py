@@ -3,48 +3,39 @@
 The method is from Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction" (2011).
 """
 
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.llm import arrays
-from refrain.llm.arrays import Batches
-from refrain.llm.neighbours.blocks import (
-    IDS,
-    OFFERS,
-    SCORES,
-    Scored,
-    block_of,
-    by_block,
-    distinct_pairs,
-    floors_of,
-    lengths_of,
-    matrix_of,
-    usable_vectors,
-)
+from refrain.llm.neighbours.blocks import block_of, matrix_of, scaled, seats_of, usable_vectors
 from refrain.storage import materialize, release
 
-_NODES = pa.schema([("block", pa.int64()), ("id", pa.int64()), ("vector", SCORES), ("near", IDS), ("scores", SCORES)])
-_CIRCLES = pa.schema([("block", pa.int64()), ("id", pa.int64()), ("members", IDS)])
-_REQUESTS = pa.schema([("block", pa.int64()), ("asker", IDS), ("ids", IDS)])
-_MEMBERS = pa.schema([("block", pa.int64()), ("ids", IDS), ("floors", SCORES), ("vectors", SCORES)])
+_NODES = "block int, id long, vector array<double>, original long, members array<long>, entry boolean"
 
-# What the vectors of one block's circles take at most, which is when no two circles share a member.
-_BLOCK_BYTES = 2**27
+# A block has about so many nodes, and so many bytes of vectors, at most.
+_BLOCK_NODES, _BLOCK_BYTES = 2**15, 2**26
 # Small graphs still get a few blocks, of at least so many nodes.
 _FEW_BLOCKS, _FEW_NODES = 4, 1024
-_CIRCLES_PER_PRODUCT = 32
+_CIRCLES_PER_PRODUCT, _CIRCLES_PER_MERGE = 32, 8192
 _OFFERS_PER_CIRCLE = 4
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has a row ``(block, id, vector, members)`` per vector; ``members`` are the ids that it links to."""
+    """``nodes`` has a row ``(block, id, vector, original, members, entry)`` per vector.
+
+    ``members`` are the ids that a node links to, all in its own block, and searches start at the ``entry`` nodes.
+    Equal vectors of a block are reached through their ``original``, the one with the smallest id.
+    """
 
     nodes: DataFrame
     blocks: int
@@ -54,115 +45,137 @@ class NeighbourGraph:
 def build_graph(
     embeddings: DataFrame, degree: int = 32, max_rounds: int = 12, min_gain: float = 0.02
 ) -> NeighbourGraph:
-    """Link each usable vector (see ``usable_vectors``) to about its ``degree`` nearest, and to those that link to it.
+    """Link each usable vector (see ``usable_vectors``) to about the ``degree`` nearest of its block, and back.
+
+    The vectors are dealt at random into blocks of bounded size. Links stay within a block, so a vector is shuffled
+    to its block once however many rounds follow, and the work grows in proportion to the table.
 
     A node's *circle* is itself and its neighbours in both directions; the first circles are random. Each round
-    joins the circles with their members' vectors, introduces the members of a circle to each other, and lets
-    every node keep the best that it was offered. It stops after ``max_rounds``, or when a round brings less than
-    the share ``min_gain`` of all improvement so far. A hub's circle takes only its ``degree`` nearest followers,
-    so no task's load depends on how popular a vector is.
+    introduces the members of a circle to each other, and lets every node keep the best that it was offered. It
+    stops after ``max_rounds``, or when a round brings less than the share ``min_gain`` of all improvement so far.
+    A hub's circle takes only its ``degree`` nearest followers, so no task's load depends on how popular a vector is.
 
     Shorter vectors are filled with zeros. An empty table gives an empty graph.
     """
     vectors = materialize(usable_vectors(embeddings))
     count, width = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-    blocks = max(1, min(_FEW_BLOCKS, count // _FEW_NODES), count * 2 * degree * width * 8 // _BLOCK_BYTES)
-    block = block_of(F.col("id"), blocks).alias("block")
+    needed = math.ceil(count * max(1 / _BLOCK_NODES, width * 8 / _BLOCK_BYTES))
+    blocks = max(1, min(_FEW_BLOCKS, count // _FEW_NODES), needed)
 
-    no_lists = F.array().cast("array<long>").alias("near"), F.array().cast("array<double>").alias("scores")
-    nodes = vectors.select(block, "*", *no_lists)
-    circles = materialize(_random_circles(vectors, count // degree + 1).select(block, "*"))
-    written, means = vectors, []
-    for number in range(max_rounds):
-        introduce = partial(_introduce, blocks, width, degree, _OFFERS_PER_CIRCLE if number else degree)
-        requests = arrays.map_batches(circles, partial(_request_members, blocks), _REQUESTS)
-        members = by_block(requests, nodes.drop("near"), partial(_send_members, width, degree), _MEMBERS)
-        offers = by_block(circles, members, introduce, OFFERS)
-        nodes = materialize(by_block(nodes, offers, partial(_keep_best, degree), _NODES))
-        release(written, circles)
-        written, lists = nodes, nodes.drop("vector")
-        followers = arrays.map_batches(lists, partial(_followers, blocks, degree), OFFERS)
-        circles = materialize(by_block(lists, followers, partial(_form_circles, degree), _CIRCLES))
-        means.append(lists.agg(F.zeroifnull(F.avg(F.array_min("scores")))).first()[0])
-        if number and means[-1] - means[-2] <= min_gain * (means[-1] - min(means)):
-            break
+    def link(nodes: pa.Table) -> pa.Table:
+        return _linked(nodes.sort_by("id"), width, degree, max_rounds, min_gain)
 
-    graph = materialize(nodes.select("block", "id", "vector").join(circles.drop("block"), "id"))
-    release(written, circles)
+    dealt = vectors.select(block_of(F.col("id"), blocks).alias("block"), "*").repartitionById(blocks, "block")
+    graph = materialize(dealt.groupBy("block").applyInArrow(link, _NODES))
+    release(vectors)
     return NeighbourGraph(graph, blocks, width)
 
 
-def _random_circles(vectors: DataFrame, circles: int) -> DataFrame:
-    """Deal the nodes into so many circles twice over. The two deals overlap, which connects everything."""
-    deals = F.array(*(2 * F.pmod(F.xxhash64("id", F.lit(deal)), F.lit(circles)) + deal for deal in range(2)))
-    dealt = vectors.select(F.col("id").alias("member"), F.explode(deals).alias("id"))
-    return dealt.groupBy("id").agg(F.sort_array(F.collect_list("member")).alias("members"))
-
-
-def _request_members(blocks: int, batches: Batches) -> Batches:
-    """Ask the blocks of the circles' members for them."""
-    for circles in batches:
-        asker = np.repeat(circles["block"].to_numpy(), lengths_of(circles, "members"))
-        wanted = pd.DataFrame({"asker": asker, "id": arrays.flattened(circles, "members")[0]}).drop_duplicates()
-        asker, ids = wanted.to_numpy().T
-        yield arrays.packed(_REQUESTS, block_of(ids, blocks), asker, ids)
+class _Links(NamedTuple):
+    """Each ``owner`` has a single-precision ``score`` for an ``other`` node. Nodes are positions in a block."""
+
+    owner: np.ndarray
+    other: np.ndarray
+    score: np.ndarray
+
+    def plus(self, *more: _Links) -> _Links:
+        return _Links(*map(np.concatenate, zip(self, *more)))
+
+    def best(self, count: int) -> _Links:
+        """Each owner's ``count`` best others without repeats: by owner, then best first, then by position.
+
+        A link is packed into one integer, with 16 bits for each node, because integers sort fastest.
+        """
+        worse = _descending(self.score.view(np.uint32))
+        keys = np.sort(self.owner.astype(np.uint64) << 48 | self.other.astype(np.uint64) << 32 | worse)
+        keys = keys[arrays.run_heads(keys >> 32)]
+        keys = np.sort(keys >> 48 << 48 | (keys & 0xFFFFFFFF) << 16 | keys >> 32 & 0xFFFF)
+        keys = np.concatenate([keys[:count], keys[count:][(keys[count:] ^ keys[:-count]) >> 48 > 0]])
+        score = _descending((keys >> 16).astype(np.uint32)).view(np.float32)
+        return _Links((keys >> 48).astype(np.int32), (keys & 0xFFFF).astype(np.int32), score)
+
+    def floors(self, nodes: int, degree: int) -> np.ndarray:
+        """For ranked lists, the score that a newcomer has to reach: the last one of a full list, else any."""
+        floors, sizes = np.full(nodes, -np.inf, np.float32), np.bincount(self.owner, minlength=nodes)
+        floors[sizes == degree] = self.score[np.cumsum(sizes)[sizes == degree] - 1]
+        return floors
+
+    def circles(self, nodes: int, degree: int) -> np.ndarray:
+        """The seats of each node's circle: itself, its list and its ``degree`` nearest followers."""
+        own = np.arange(nodes, dtype=np.int32)
+        links = self.plus(_Links(self.other, self.owner, self.score).best(degree), _Links(own, own, own))
+        pairs = np.sort(links.owner.astype(np.uint32) << 16 | links.other.astype(np.uint32))
+        pairs = pairs[arrays.run_heads(pairs)]
+        return seats_of(pairs & 0xFFFF, np.bincount(pairs >> 16))
+
+
+def _descending(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of floats into integers that sort the greatest float first, or back."""
+    return bits ^ ((bits >> 31) - 1) >> 1
+
+
+def _linked(nodes: pa.Table, width: int, degree: int, max_rounds: int, min_gain: float) -> pa.Table:
+    """A block's nodes, which are sorted by id, with their links."""
+    ids, vectors = nodes["id"].to_numpy(), matrix_of(nodes, width)
+    _, first, kind = np.unique(vectors.view(f"V{8 * width}").ravel(), return_index=True, return_inverse=True)
+    originals = np.sort(first)
+    near = _descend(vectors[originals], degree, max_rounds, min_gain)
+    seats = near.circles(len(originals), degree)
+
+    # A node is an entry if it draws a smaller lot than all on its list. So every island of the graph has one.
+    lots, entry, sizes = arrays.mix(ids[originals]), np.zeros(len(ids), bool), np.zeros(len(ids), np.int64)
+    entry[np.delete(originals, near.owner[lots[near.other] < lots[near.owner]])] = True
+    sizes[originals] = (seats >= 0).sum(axis=1)
+    members = arrays.lists_of(ids[originals][seats[seats >= 0]], arrays.offsets_of(sizes))
+    unchanged = {name: nodes[name] for name in ("block", "id", "vector")}
+    return pa.table({**unchanged, "original": ids[first[kind]], "members": members, "entry": entry})
+
+
+def _descend(vectors: np.ndarray, degree: int, max_rounds: int, min_gain: float) -> _Links:
+    """The ranked list of each vector."""
+    # A vector's own length does not change the order of its list.
+    nodes, owners, others = len(vectors), scaled(vectors, axis=1), scaled(vectors)
+    if nodes > 2**16:
+        raise ValueError(f"{nodes} ids hash to one block, which is over twice its share")
+    near, means = _Links(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32)), []
+    for number in range(max_rounds):
+        seats = near.circles(nodes, degree) if number else _random_circles(nodes, degree + 1)
+        offers = _OFFERS_PER_CIRCLE if number else degree
+        for first in range(0, len(seats), _CIRCLES_PER_MERGE):
+            seated, floors = seats[first : first + _CIRCLES_PER_MERGE], near.floors(nodes, degree)
+            near = near.plus(*_introduce(seated, owners, others, floors, offers)).best(degree)
+        starts, sizes = arrays.run_lengths(arrays.run_heads(near.owner))
+        means.append(near.score[starts + sizes - 1].sum(dtype=np.float64) / nodes)
+        if number and means[-1] - means[-2] <= min_gain * (means[-1] - min(means)):
+            break
+    return near
 
 
-def _send_members(width: int, degree: int, requests: pa.Table, nodes: pa.Table) -> pa.RecordBatch:
-    """Once per block that asks: a node's vector, and the floor that an offer to it has to reach."""
-    asker, wanted = arrays.flattened(requests, "asker", "ids")
-    ids = nodes["id"].to_numpy()
-    asker, node = distinct_pairs(asker, pd.Index(ids).get_indexer(wanted))
-    floors = floors_of(*arrays.flattened(nodes, "scores"), arrays.offsets_of(lengths_of(nodes, "scores")), degree)
-    return arrays.packed(_MEMBERS, asker, ids[node], floors[node], matrix_of(nodes, width)[node])
+def _random_circles(nodes: int, size: int) -> np.ndarray:
+    """Deal the nodes into circles twice over. The two deals overlap, which connects everything."""
+    rng, empty = np.random.default_rng(0), np.full(-nodes % size, -1)
+    deals = [np.append(rng.permutation(nodes), empty).reshape(size, -1).T for _ in range(2)]
+    return np.concatenate(deals).astype(np.int32)
 
 
 def _introduce(
-    blocks: int, width: int, degree: int, offers: int, circles: pa.Table, members: pa.Table
-) -> pa.RecordBatch:
-    """Offer each member of a circle its nearest fellow members."""
-    ids, floor, vectors = arrays.flattened(members, "ids", "floors", "vectors")
-    vectors, sizes = vectors.reshape(-1, width), lengths_of(circles, "members")
-    seats = np.full((len(circles), sizes.max()), -1)
-    seats[np.arange(sizes.max()) < sizes[:, None]] = pd.Index(ids).get_indexer(*arrays.flattened(circles, "members"))
-    seats, own_seat = seats[np.argsort(circles["id"].to_numpy())], np.eye(sizes.max(), dtype=bool)
-
-    found = []
+    seats: np.ndarray, owners: np.ndarray, others: np.ndarray, floors: np.ndarray, offers: int
+) -> Iterator[_Links]:
+    """Offer each member of a circle its nearest fellow members, as far as they reach its floor.
+
+    A score is given as its difference from the owner's for itself, so single precision tells near copies apart.
+    """
+    size, own_scores = seats.shape[1], np.einsum("ij,ij->i", owners, others)
     for first in range(0, len(seats), _CIRCLES_PER_PRODUCT):
         seated = seats[first : first + _CIRCLES_PER_PRODUCT]
-        scores = vectors[seated] @ vectors[seated].transpose(0, 2, 1)
-        np.copyto(scores, -np.inf, where=own_seat | (seated < 0)[:, None, :])
+        scores = owners.take(seated, 0) @ others.take(seated, 0).transpose(0, 2, 1)
+        scores.transpose(0, 2, 1)[seated < 0] = -np.inf
+        scores[:, np.arange(size), np.arange(size)] = -np.inf
+        scores, seated, asking = scores.reshape(-1, size), seated.ravel(), np.arange(seated.size)
         for _ in range(offers):
-            seat = scores.argmax(axis=2, keepdims=True)
-            score, other = np.take_along_axis(scores, seat, 2)[..., 0], np.take_along_axis(seated, seat[..., 0], 1)
-            good = (seated >= 0) & (score > -np.inf) & (score >= floor[seated])
-            found.append(Scored(ids[seated[good]], ids[other[good]], score[good]))
-            np.put_along_axis(scores, seat, -np.inf, 2)
-    offered = Scored.joined(found)
-    return offered.take(offered.best(degree)).as_offers(blocks)
-
-
-def _keep_best(degree: int, nodes: pa.Table, offers: pa.Table) -> pa.RecordBatch:
-    nodes = nodes.sort_by("id")
-    known = Scored.joined([Scored.of_lists(nodes), Scored.of_offers(offers)])
-    kept = known.take(known.best(degree))
-    offsets = kept.offsets(nodes["id"].to_numpy())
-    unchanged = {name: nodes[name].combine_chunks() for name in ("block", "id", "vector")}
-    lists = {"near": arrays.lists_of(kept.other, offsets), "scores": arrays.lists_of(kept.score, offsets)}
-    return arrays.batch_of(_NODES, **unchanged, **lists)
-
-
-def _followers(blocks: int, degree: int, batches: Batches) -> Batches:
-    for batch in batches:
-        follower, followed, score = Scored.of_lists(batch)
-        links = Scored(followed, follower, score)
-        yield links.take(links.best(degree)).as_offers(blocks)
-
-
-def _form_circles(degree: int, nodes: pa.Table, followers: pa.Table) -> pa.RecordBatch:
-    block, ids = arrays.numbers(nodes.sort_by("id"), "block", "id")
-    following = Scored.of_offers(followers)
-    links = Scored.joined([Scored(ids, ids, ids), Scored.of_lists(nodes), following.take(following.best(degree))])
-    # With equal scores, the best are all of them, in the order of their ids.
-    members = links.take(links._replace(score=np.zeros(len(links.score))).best(2 * degree + 1))
-    return arrays.batch_of(_CIRCLES, block=block, id=ids, members=arrays.lists_of(members.other, members.offsets(ids)))
+            seat, owner = scores.argmax(axis=1), seated[asking]
+            score = (scores[np.arange(len(seat)), seat] - own_scores.take(owner)).astype(np.float32)
+            good = np.flatnonzero((owner >= 0) & (score > -np.inf) & (score >= floors.take(owner)))
+            scores, asking, seat = scores.take(good, 0), asking[good], seat[good]
+            yield _Links(owner[good], seated[asking // size * size + seat], score[good])
+            scores[np.arange(len(seat)), seat] = -np.inf

@@ -1,6 +1,7 @@
-"""Greedy search in a neighbour graph, for all queries at once and without any task holding the whole graph."""
+"""Greedy search in a neighbour graph, block by block and without any task holding the whole graph."""
+
+from __future__ import annotations
 
-from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -8,34 +9,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from refrain.llm import arrays
-from refrain.llm.arrays import Batches
-from refrain.llm.neighbours.blocks import (
-    IDS,
-    OFFERS,
-    SCORES,
-    Scored,
-    block_of,
-    by_block,
-    distinct_pairs,
-    floors_of,
-    lengths_of,
-    matrix_of,
-    usable_vectors,
-)
+from refrain.llm.neighbours.blocks import block_of, lengths_of, matrix_of, scaled, seats_of, usable_vectors
 from refrain.llm.neighbours.descent import NeighbourGraph
+from refrain.operators.groups import top_per_group
 from refrain.storage import materialize, release
 
-# A query's beam: the ``near`` nodes found so far, whether each was ``expanded``, and those to expand ``next``.
-_LISTS = [("near", IDS), ("scores", SCORES), ("expanded", pa.list_(pa.bool_())), ("next", IDS)]
-_BEAMS = pa.schema([("block", pa.int64()), ("id", pa.int64()), ("vector", SCORES), ("floor", pa.float64()), *_LISTS])
-# Some queries on their way to a block, each with so many of the ``nodes`` there.
-_VISITS = pa.schema(
-    [("block", pa.int64()), ("ids", IDS), ("floors", SCORES), ("vectors", SCORES), ("counts", IDS), ("nodes", IDS)]
-)
-_PAIRS_PER_PRODUCT = 1024
+_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 _QUERIES_PER_BLOCK = 512
+# A beam whose single-precision scores lie within this share of each other is walked again in double precision.
+_ROUNDING = 1e-5
 
 
 def nearest(
@@ -43,129 +28,103 @@ def nearest(
 ) -> DataFrame:
     """The ``k`` nodes with the largest inner product found for each usable query ``(vec_id, embedding)``.
 
-    A query starts at some nodes of the block that its id falls in, among them its own if the graph has it. It
-    keeps the best ``beam`` nodes seen. In each round the best ``stride`` that it has not expanded yet give it their
-    neighbours to score, until none is left. A wider beam finds more and costs more. Queries go in waves of about
-    ``wave_size``, which bounds a task's load even if they all head for one hub.
+    A query walks every block of the graph, so recall does not fall as the graph grows, and its cost grows with the
+    number of blocks. It starts at the block's entries and keeps the best ``beam`` nodes seen. In each round the best
+    ``stride`` that it has not expanded yet give it their neighbours to score, until none is left. A wider beam finds
+    more and costs more. Queries go in waves of at most about ``wave_size``, and a task holds one wave and one block.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and the exact ``score``. A node
     with the query's own id is never returned. Without queries or nodes the result is empty.
     """
-    beam = max(beam, k + 1)
-    asked = materialize(usable_vectors(queries).withColumn("block", block_of(F.col("id"), graph.blocks)))
-    waves = asked.count() // min(wave_size, _QUERIES_PER_BLOCK * graph.blocks) + 1
-    wave = F.pmod(F.xxhash64("id"), F.lit(waves))
-    beams = reduce(DataFrame.union, [_walk(graph, asked.where(wave == each), beam, stride) for each in range(waves)])
+    beam, blocks, width = max(beam, k + 1), graph.blocks, graph.width
+    asked = materialize(usable_vectors(queries))
+    waves = asked.count() // min(wave_size, _QUERIES_PER_BLOCK * blocks) + 1
+
+    def to_meetings(rows: DataFrame, other_side: str, count: int) -> DataFrame:
+        copies = rows.withColumn(other_side, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        numbered = copies.withColumn("meeting", F.col("wave") * blocks + F.col("block"))
+        return numbered.repartitionById(waves * blocks, "meeting")
+
+    def search(wave: pa.Table, nodes: pa.Table) -> pa.Table:
+        if not len(wave) or not len(nodes):
+            return _FOUND.empty_table()
+        return _Block.of(nodes.sort_by("id"), width, beam).search(wave, k, beam, stride)
+
+    visitors = to_meetings(asked.withColumn("wave", block_of(F.col("id"), waves)), "block", blocks)
+    meetings = visitors.groupBy("meeting").cogroup(to_meetings(graph.nodes, "wave", waves).groupBy("meeting"))
+    found = meetings.applyInArrow(search, from_arrow_schema(_FOUND))
+    best = materialize(top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k))
     release(asked)
+    return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
-    others = F.filter(F.arrays_zip("near", "scores"), lambda found: found["near"] != F.col("id"))
-    return beams.select("id", F.posexplode(F.slice(others, 1, k)).alias("place", "found")).selectExpr(
-        "id AS query_id", "place + 1 AS rank", "found.near AS vec_id", "found.scores AS score"
-    )
-
-
-def _walk(graph: NeighbourGraph, queries: DataFrame, beam: int, stride: int) -> DataFrame:
-    """The queries' final beams."""
-    layout = graph.blocks, graph.width
-    vectors, links = graph.nodes.drop("members"), graph.nodes.drop("vector")
-    beams = materialize(by_block(queries, vectors, partial(_enter, graph.width, beam, stride), _BEAMS))
-    while not (active := beams.where(F.size("next") > 0).select("id", "vector", "floor", "next")).isEmpty():
-        expanding = arrays.map_batches(active, partial(_set_out, *layout), _VISITS)
-        visits = by_block(expanding, links, partial(_follow_links, *layout), _VISITS)
-        offers = by_block(visits, vectors, partial(_score, *layout, beam), OFFERS)
-        earlier, beams = beams, materialize(by_block(beams, offers, partial(_advance, beam, stride), _BEAMS))
-        release(earlier)
-    return beams
 
+class _Block(NamedTuple):
+    """A block's nodes by position. The ``rough`` vectors steer a walk, and the exact ones rank what it finds.
 
-class _Queries(NamedTuple):
-    """Queries with the ``floors`` that a node has to reach to enter their beams."""
+    ``copies`` lists the nodes by their original and then by id; those of each original begin at its ``offsets``.
+    """
 
     ids: np.ndarray
-    floors: np.ndarray
     vectors: np.ndarray
-
-    def scoring(self, query: np.ndarray, node: np.ndarray, nodes: pa.Table) -> Scored:
-        """Those pairs of a position here and one among ``nodes`` whose inner product reaches the query's floor."""
-        vectors, score = matrix_of(nodes, self.vectors.shape[1]), np.empty(len(node))
-        for first in range(0, len(node), _PAIRS_PER_PRODUCT):
-            some = slice(first, first + _PAIRS_PER_PRODUCT)
-            score[some] = np.einsum("ij,ij->i", self.vectors.take(query[some], 0), vectors.take(node[some], 0))
-        return Scored(self.ids[query], nodes["id"].to_numpy()[node], score).take(score >= self.floors[query])
-
-    def visiting(self, query: np.ndarray, node: np.ndarray, blocks: int) -> pa.RecordBatch:
-        """Send each query, by its position here, to the blocks of its nodes. Its vector goes once per block."""
-        block = block_of(node, blocks)
-        order = np.argsort(block.astype(np.min_scalar_type(blocks)), kind="stable")
-        block, query, node = block[order], query[order], node[order]
-        visits, counts = arrays.run_lengths(arrays.run_heads(block, query))
-        offsets = np.append(np.flatnonzero(arrays.run_heads(block[visits])), len(visits))
-        return arrays.batch_of(
-            _VISITS,
-            block=block[visits[offsets[:-1]]],
-            ids=arrays.lists_of(self.ids[query[visits]], offsets),
-            floors=arrays.lists_of(self.floors[query[visits]], offsets),
-            vectors=arrays.lists_of(self.vectors[query[visits]].ravel(), offsets * self.vectors.shape[1]),
-            counts=arrays.lists_of(counts, offsets),
-            nodes=arrays.lists_of(node, arrays.offsets_of(counts)[offsets]),
-        )
-
-
-def _arrivals(visits: pa.Table, nodes: pa.Table, width: int) -> tuple[_Queries, np.ndarray, np.ndarray]:
-    """The visiting queries, and the distinct pairs of a query's position among them and a node's among ``nodes``."""
-    ids, floors, vectors, counts, wanted = arrays.flattened(visits, *_VISITS.names[1:])
-    ids, first, query = np.unique(ids, return_index=True, return_inverse=True)
-    node = pd.Index(nodes["id"].to_numpy()).get_indexer(wanted)
-    queries = _Queries(ids, floors[first], vectors.reshape(-1, width)[first])
-    return queries, *distinct_pairs(np.repeat(query, counts), node)
-
-
-def _set_out(blocks: int, width: int, batches: Batches) -> Batches:
-    for beams in batches:
-        queries = _Queries(*arrays.numbers(beams, "id", "floor"), matrix_of(beams, width))
-        yield queries.visiting(arrays.spread(lengths_of(beams, "next"))[0], *arrays.flattened(beams, "next"), blocks)
-
-
-def _follow_links(blocks: int, width: int, visits: pa.Table, nodes: pa.Table) -> pa.RecordBatch:
-    queries, query, node = _arrivals(visits, nodes, width)
-    circles = nodes.select(["members"]).take(node)
-    query = np.repeat(query, lengths_of(circles, "members"))
-    return queries.visiting(query, *arrays.flattened(circles, "members"), blocks)
-
-
-def _score(blocks: int, width: int, beam: int, visits: pa.Table, nodes: pa.Table) -> pa.RecordBatch:
-    queries, query, node = _arrivals(visits, nodes, width)
-    found = queries.scoring(query, node, nodes)
-    return found.take(found.best(beam)).as_offers(blocks)
-
-
-def _enter(width: int, beam: int, stride: int, asked: pa.Table, nodes: pa.Table) -> pa.RecordBatch:
-    """The first beams: the ``stride`` nodes of the block that follow each query's id."""
-    nodes, ids = nodes.sort_by("id"), asked["id"].to_numpy()
-    query, step = arrays.spread(np.full(len(asked), min(stride, len(nodes))))
-    node = (np.searchsorted(nodes["id"].to_numpy(), ids)[query] + step) % max(len(nodes), 1)
-    found = _Queries(ids, np.full(len(ids), -np.inf), matrix_of(asked, width)).scoring(query, node, nodes)
-    return _best_beams(beam, stride, asked, found, np.zeros(0, bool))
-
-
-def _advance(beam: int, stride: int, beams: pa.Table, offers: pa.Table) -> pa.RecordBatch:
-    seen = Scored.joined([Scored.of_lists(beams), Scored.of_offers(offers)])
-    return _best_beams(beam, stride, beams, seen, *arrays.flattened(beams, "expanded"))
-
-
-def _best_beams(beam: int, stride: int, queries: pa.Table, seen: Scored, expanded: np.ndarray) -> pa.RecordBatch:
-    """The beams of the best nodes ``seen``. The first of these may have been ``expanded``; the rest are new."""
-    beams, rows = queries.sort_by("id"), seen.best(beam)
-    kept, waiting = seen.take(rows), ~np.pad(expanded, (0, len(seen.owner) - len(expanded)))[rows]
-    offsets = kept.offsets(beams["id"].to_numpy())
-    waiting_before = arrays.offsets_of(waiting)
-    chosen = waiting & (waiting_before[:-1] - np.repeat(waiting_before[offsets[:-1]], np.diff(offsets)) < stride)
-    return arrays.batch_of(
-        _BEAMS,
-        **{name: beams[name].combine_chunks() for name in ("block", "id", "vector")},
-        floor=floors_of(kept.score, offsets, beam),
-        near=arrays.lists_of(kept.other, offsets),
-        scores=arrays.lists_of(kept.score, offsets),
-        expanded=arrays.lists_of(chosen | ~waiting, offsets),
-        next=arrays.lists_of(kept.other[chosen], arrays.offsets_of(chosen)[offsets]),
-    )
+    rough: np.ndarray
+    links: np.ndarray
+    entries: np.ndarray
+    copies: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table, width: int, beam: int) -> _Block:
+        """From rows that are sorted by id. Besides the marked entries it takes enough nodes to fill a beam."""
+        ids, original, entry = arrays.numbers(nodes, "id", "original", "entry")
+        position, vectors = pd.Index(ids).get_indexer, matrix_of(nodes, width)
+        links = seats_of(position(*arrays.flattened(nodes, "members")), lengths_of(nodes, "members"))
+        entries = np.union1d(np.flatnonzero(entry), np.flatnonzero(ids == original)[:beam])
+        offsets = arrays.offsets_of(np.bincount(position(original), minlength=len(ids)))
+        copies = np.argsort(original, kind="stable")
+        return cls(ids, vectors, scaled(vectors).astype(np.float32), links, entries, copies, offsets)
+
+    def search(self, wave: pa.Table, k: int, beam: int, stride: int) -> pa.Table:
+        """Each query's best ``k`` in this block."""
+        ids, vectors, found = wave["id"].to_numpy(), matrix_of(wave, self.vectors.shape[1]), []
+        at_entries = self.rough[self.entries]
+        for own_id, vector, rough in zip(ids, vectors, scaled(vectors, axis=1).astype(np.float32)):
+            near, scores = self._walk(rough, self.rough, at_entries, beam, stride)
+            if len(near) > k and scores[k] - scores[-1] <= _ROUNDING * abs(scores[k]):
+                near, _ = self._walk(vector, self.vectors, self.vectors[self.entries], beam, stride)
+            found.append(self._best(own_id, vector, near, k))
+        near, scores = zip(*found)
+        return pa.table([np.repeat(ids, list(map(len, near))), np.concatenate(near), np.concatenate(scores)], _FOUND)
+
+    def _walk(
+        self, query: np.ndarray, vectors: np.ndarray, at_entries: np.ndarray, beam: int, stride: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes and scores of a query's final beam, best first."""
+        near, scores = self.entries, at_entries @ query
+        # The extra place stands for the empty seats among the links.
+        unseen, waiting = np.ones(len(self.ids) + 1, bool), np.ones(len(self.ids), bool)
+        unseen[near] = unseen[-1] = False
+        while True:
+            kept = np.argsort(-scores)[:beam]
+            near, scores = near[kept], scores[kept]
+            expanding = near[waiting[near]][:stride]
+            if not len(expanding):
+                return near, scores
+            waiting[expanding] = False
+            new = self.links.take(expanding, 0).ravel()
+            new = np.sort(new.compress(unseen.take(new)))
+            new = new.compress(arrays.run_heads(new)).astype(np.intp)
+            unseen[new] = False
+            new_scores = vectors.take(new, 0) @ query
+            good = np.flatnonzero(new_scores >= scores[-1])
+            near, scores = np.concatenate([near, new[good]]), np.concatenate([scores, new_scores[good]])
+
+    def _best(self, own_id: int, query: np.ndarray, near: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact scores of the best ``k`` among the ``near`` nodes and their copies."""
+        scores = np.einsum("ij,j->i", self.vectors.take(near, 0), query)
+        best = np.lexsort((near, -scores))[: k + 1]
+        first, end = self.offsets[near[best]], self.offsets[near[best] + 1]
+        original, place = arrays.spread(np.minimum(end - first, k + 1))
+        ids, scores = self.ids[self.copies[first[original] + place]], scores[best][original]
+        order = np.lexsort((ids, -scores))
+        order = order[ids[order] != own_id][:k]
+        return ids[order], scores[order]

@@ -1,5 +1,6 @@
 """Times, scripted streams, and running many small jobs side by side."""
 
+import uuid
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
@@ -68,3 +69,18 @@ def side_by_side[Case: Hashable](
 
     with ThreadPoolExecutor(4) as pool:
         return {case: pool.submit(in_new_session, case) for case in cases}
+
+
+def shuffled_bytes[Result](spark: SparkSession, action: Callable[[], Result]) -> tuple[Result, int]:
+    """The result of ``action``, and the bytes that its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(store.lastStageAttempt, filter(tracker.getStageInfo, stages))
+    return result, sum(attempt.shuffleWriteBytes() for attempt in attempts)

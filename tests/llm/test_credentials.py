@@ -25,7 +25,7 @@ def vendor_key(rng):
 
 def spans_by_hand(text):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in PLAIN_PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -64,6 +64,12 @@ def test_pattern_matches_are_exact(spark):
     assert sorted((row.doc_id, list(map(tuple, row.spans))) for row in found) == expected
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, formats):
+    rows = [(1, "😷 my_Token = 'abcd1234' ok"), (2, f"api_key:{'ab' * 16}"), (3, "password=1234567")]
+    found = scan.find_secrets(table(spark, rows), formats).selectExpr("doc_id", "inline(spans)")
+    assert bag(found) == {(1, "assign", 5, 22): 1, (2, "assign", 0, 40): 1, (2, "hex", 8, 40): 1}
+
+
 def test_unseen_keys_of_a_learned_format_are_added_and_long_words_are_not(spark, formats):
     rng = random.Random(3)
     texts = [" ".join(prose(rng, 50)) for _ in range(100)]

@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from refrain.llm.neighbours import descent
 from refrain.llm.neighbours.descent import build_graph
 from refrain.llm.neighbours.search import nearest
+from tests.helpers import shuffled_bytes
 from tests.llm.corpus import table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -28,6 +30,43 @@ def test_recall_with_unequal_lengths_and_a_third_of_the_vectors_alike(spark):
     assert len(true & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(true)
 
 
+def recall_of(spark, vectors):
+    embeddings = table(spark, enumerate(vectors.tolist()), VECTORS)
+    found = nearest(build_graph(embeddings), embeddings.where("vec_id % 20 = 0")).collect()
+    queries = np.arange(0, len(vectors), 20)
+    scores = np.einsum("ik,jk->ij", vectors[queries], vectors)
+    scores[np.arange(len(queries)), queries] = -np.inf
+    true = {(query, other) for query, row in zip(queries, scores) for other in np.argsort(-row, kind="stable")[:20]}
+    assert len(found) == len(true)
+    return len(true & {(row.query_id, row.vec_id) for row in found}) / len(true)
+
+
+def test_vectors_are_not_shuffled_again_in_every_round(spark):
+    vectors = np.random.default_rng(2).normal(size=(5_000, 64))
+    recall, shuffled = shuffled_bytes(spark, lambda: recall_of(spark, vectors))
+    assert recall >= 0.9
+    assert vectors.nbytes < shuffled < 5 * vectors.nbytes
+
+
+def test_islands_are_found_in_every_block(spark, monkeypatch):
+    monkeypatch.setattr(descent, "_BLOCK_BYTES", 2**17)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(20, 16)).repeat(300, axis=0) + 0.05 * rng.normal(size=(6_000, 16))
+    assert recall_of(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)) >= 0.9
+
+
+def test_near_copies_that_single_precision_cannot_tell_apart(spark):
+    vectors = np.random.default_rng(4).normal(size=(4_000, 16))
+    vectors[:3_000] = vectors[-1] + 1e-5 * vectors[:3_000]
+    assert recall_of(spark, 1e60 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)) >= 0.9
+
+
+def test_a_single_vector_has_only_its_copies_as_neighbours(spark):
+    embeddings = table(spark, [(number, [1.0, 2.0]) for number in range(50)], VECTORS)
+    found = nearest(build_graph(embeddings), embeddings.where("vec_id = 1"), k=3)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0, 5.0), (1, 2, 2, 5.0), (1, 3, 3, 5.0)]
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(20 * (number + 1), vector) for number, vector in enumerate(broken)] + [(None, [9.0, 9.0])]

@@ -17,6 +17,7 @@ from refrain.learning.models import load_model, save_model
 from refrain.plans.analysis.models import CUTOFF
 from tests.awkward_tables import write_tables
 from tests.comparing import rows_of, sql_rows
+from tests.helpers import shuffled_bytes
 
 NOON = CUTOFF.replace(tzinfo=None) + timedelta(hours=12)
 WINDOWS = """SELECT tweet_hash, window_start, count(*),
@@ -112,3 +113,33 @@ def test_themes_are_found_in_the_rare_words_of_a_large_vocabulary(spark):
     assert model.counts.select("word").distinct().count() > 30_000
     largest = themes.with_theme(messages, model).groupBy("planted", "theme").count().orderBy(F.desc("count")).take(4)
     assert len({row.theme for row in largest}) == 4 and sum(row["count"] for row in largest) >= 0.95 * len(rows)
+
+
+@pytest.fixture(scope="module")
+def themed_messages(spark):
+    rng = random.Random(6)
+    endings = ["".join(letters) for letters in product("abcdefgh", repeat=2)]
+    # Made-up texts: ten common words of a theme and a rarer one.
+    rows = [
+        (" ".join(stem + ending for ending in rng.sample(endings[:40], 10) + rng.sample(endings[40:], 1)),)
+        for stem in ["sea", "farm", "hill", "sky"] * 5_000
+    ]
+    return spark.createDataFrame(rows, "message string")
+
+
+def test_a_further_round_does_not_shuffle_the_messages_again(spark, themed_messages):
+    def shuffled(rounds):
+        options = themes.ThemeOptions(spectral_rounds=rounds)
+        return shuffled_bytes(spark, lambda: themes.fit_theme_model(themed_messages, 4, options))[1]
+
+    assert 0 < shuffled(2) < 1.2 * shuffled(1)
+
+
+def test_words_that_do_not_fit_a_broadcast_count_all_the_same(themed_messages, monkeypatch):
+    def outcome():
+        model = themes.fit_theme_model(themed_messages, 4, themes.ThemeOptions(spectral_rounds=1))
+        return rows_of(model.counts), rows_of(themes.with_theme(themed_messages, model))
+
+    expected = outcome()
+    monkeypatch.setattr(themes, "BROADCAST_BYTES", 15_000)
+    assert outcome() == expected
