@@ -1,5 +1,7 @@
 """Vectors dealt into blocks of bounded size, and the matrices in which a task holds a block."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,3 +52,13 @@ def scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     """The vectors with no component beyond 1, scaled together or, with ``axis=1``, each on its own."""
     largest = np.abs(vectors).max(axis=axis, keepdims=True)
     return vectors / np.where(largest > 0, largest, 1)
+
+
+def descending(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of floats into integers that sort the greatest float first, or back."""
+    return bits ^ ((bits >> 31) - 1) >> 1
+
+
+def parts_of(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The rows in consecutive parts of at most ``size``."""
+    return (rows[first : first + size] for first in range(0, len(rows), size))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.llm import arrays
-from refrain.llm.neighbours.blocks import block_of, matrix_of, scaled, seats_of, usable_vectors
+from refrain.llm.neighbours.blocks import block_of, descending, matrix_of, parts_of, scaled, seats_of, usable_vectors
 from refrain.storage import materialize, release
 
 _NODES = "block int, id long, vector array<double>, original long, members array<long>, entry boolean"
@@ -86,12 +86,12 @@ class _Links(NamedTuple):
 
         A link is packed into one integer, with 16 bits for each node, because integers sort fastest.
         """
-        worse = _descending(self.score.view(np.uint32))
+        worse = descending(self.score.view(np.uint32))
         keys = np.sort(self.owner.astype(np.uint64) << 48 | self.other.astype(np.uint64) << 32 | worse)
         keys = keys[arrays.run_heads(keys >> 32)]
         keys = np.sort(keys >> 48 << 48 | (keys & 0xFFFFFFFF) << 16 | keys >> 32 & 0xFFFF)
         keys = np.concatenate([keys[:count], keys[count:][(keys[count:] ^ keys[:-count]) >> 48 > 0]])
-        score = _descending((keys >> 16).astype(np.uint32)).view(np.float32)
+        score = descending((keys >> 16).astype(np.uint32)).view(np.float32)
         return _Links((keys >> 48).astype(np.int32), (keys & 0xFFFF).astype(np.int32), score)
 
     def floors(self, nodes: int, degree: int) -> np.ndarray:
@@ -109,11 +109,6 @@ class _Links(NamedTuple):
         return seats_of(pairs & 0xFFFF, np.bincount(pairs >> 16))
 
 
-def _descending(bits: np.ndarray) -> np.ndarray:
-    """Turn the bits of floats into integers that sort the greatest float first, or back."""
-    return bits ^ ((bits >> 31) - 1) >> 1
-
-
 def _linked(nodes: pa.Table, width: int, degree: int, max_rounds: int, min_gain: float) -> pa.Table:
     """A block's nodes, which are sorted by id, with their links."""
     ids, vectors = nodes["id"].to_numpy(), matrix_of(nodes, width)
@@ -165,9 +160,10 @@ def _introduce(
 
     A score is given as its difference from the owner's for itself, so single precision tells near copies apart.
     """
-    size, own_scores = seats.shape[1], np.einsum("ij,ij->i", owners, others)
-    for first in range(0, len(seats), _CIRCLES_PER_PRODUCT):
-        seated = seats[first : first + _CIRCLES_PER_PRODUCT]
+    sizes, own_scores = (seats >= 0).sum(axis=1), np.einsum("ij,ij->i", owners, others)
+    for circles in parts_of(np.argsort(sizes, kind="stable"), _CIRCLES_PER_PRODUCT):
+        size = sizes[circles[-1]]
+        seated = seats[circles, :size]
         scores = owners.take(seated, 0) @ others.take(seated, 0).transpose(0, 2, 1)
         scores.transpose(0, 2, 1)[seated < 0] = -np.inf
         scores[:, np.arange(size), np.arange(size)] = -np.inf

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from refrain.llm import arrays
-from refrain.llm.neighbours.blocks import block_of, lengths_of, matrix_of, scaled, seats_of, usable_vectors
+from refrain.llm.neighbours.blocks import block_of, lengths_of, matrix_of, parts_of, scaled, seats_of, usable_vectors
 from refrain.llm.neighbours.descent import NeighbourGraph
+from refrain.llm.neighbours.walks import Walks
 from refrain.operators.groups import top_per_group
 from refrain.storage import materialize, release
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-_QUERIES_PER_BLOCK = 512
+_QUERIES_PER_BLOCK, _QUERIES_IN_STEP, _QUERIES_PER_RANKING = 512, 4096, 8
 # A beam whose single-precision scores lie within this share of each other is walked again in double precision.
 _ROUNDING = 1e-5
 
@@ -86,45 +88,32 @@ class _Block(NamedTuple):
     def search(self, wave: pa.Table, k: int, beam: int, stride: int) -> pa.Table:
         """Each query's best ``k`` in this block."""
         ids, vectors, found = wave["id"].to_numpy(), matrix_of(wave, self.vectors.shape[1]), []
-        at_entries = self.rough[self.entries]
-        for own_id, vector, rough in zip(ids, vectors, scaled(vectors, axis=1).astype(np.float32)):
-            near, scores = self._walk(rough, self.rough, at_entries, beam, stride)
-            if len(near) > k and scores[k] - scores[-1] <= _ROUNDING * abs(scores[k]):
-                near, _ = self._walk(vector, self.vectors, self.vectors[self.entries], beam, stride)
-            found.append(self._best(own_id, vector, near, k))
-        near, scores = zip(*found)
-        return pa.table([np.repeat(ids, list(map(len, near))), np.concatenate(near), np.concatenate(scores)], _FOUND)
-
-    def _walk(
-        self, query: np.ndarray, vectors: np.ndarray, at_entries: np.ndarray, beam: int, stride: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes and scores of a query's final beam, best first."""
-        near, scores = self.entries, at_entries @ query
-        # The extra place stands for the empty seats among the links.
-        unseen, waiting = np.ones(len(self.ids) + 1, bool), np.ones(len(self.ids), bool)
-        unseen[near] = unseen[-1] = False
-        while True:
-            kept = np.argsort(-scores)[:beam]
-            near, scores = near[kept], scores[kept]
-            expanding = near[waiting[near]][:stride]
-            if not len(expanding):
-                return near, scores
-            waiting[expanding] = False
-            new = self.links.take(expanding, 0).ravel()
-            new = np.sort(new.compress(unseen.take(new)))
-            new = new.compress(arrays.run_heads(new)).astype(np.intp)
-            unseen[new] = False
-            new_scores = vectors.take(new, 0) @ query
-            good = np.flatnonzero(new_scores >= scores[-1])
-            near, scores = np.concatenate([near, new[good]]), np.concatenate([scores, new_scores[good]])
-
-    def _best(self, own_id: int, query: np.ndarray, near: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best ``k`` among the ``near`` nodes and their copies."""
-        scores = np.einsum("ij,j->i", self.vectors.take(near, 0), query)
-        best = np.lexsort((near, -scores))[: k + 1]
-        first, end = self.offsets[near[best]], self.offsets[near[best] + 1]
+        for walking in np.array_split(np.argsort(ids), math.ceil(len(ids) / _QUERIES_IN_STEP)):
+            beams = self._walk(scaled(vectors[walking], axis=1), k, beam, stride)
+            for part, near in zip(parts_of(walking, _QUERIES_PER_RANKING), parts_of(beams, _QUERIES_PER_RANKING)):
+                found.append(self._best(ids[part], vectors[part], near, k))
+        return pa.table(list(map(np.concatenate, zip(*found))), _FOUND)
+
+    def _walk(self, queries: np.ndarray, k: int, beam: int, stride: int) -> np.ndarray:
+        """The nodes of each query's final beam."""
+        walks = Walks(queries.astype(np.float32), np.zeros(len(queries), np.float32), self.rough, self.links)
+        near, scores = walks.beams(self.entries, beam, stride)
+        if near.shape[1] > k and (blurred := scores[:, k] - scores[:, -1] <= _ROUNDING * abs(scores[:, k])).any():
+            queries, vectors = queries[blurred], scaled(self.vectors)
+            bases = np.einsum("ij,ij->i", queries, vectors[near[blurred, k]])
+            near[blurred], _ = Walks(queries, bases, vectors, self.links).beams(self.entries, beam, stride)
+        return near
+
+    def _best(self, own_ids: np.ndarray, queries: np.ndarray, near: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The query's id, the id and the exact score of the best ``k`` among each one's ``near`` nodes and copies."""
+        scores = np.einsum("qij,qj->qi", self.vectors.take(near, 0), queries)
+        least = np.sort(scores)[:, -min(k + 1, near.shape[1])]
+        query, seat = np.nonzero(~(scores < least[:, None]))
+        first, end = self.offsets[near[query, seat]], self.offsets[near[query, seat] + 1]
         original, place = arrays.spread(np.minimum(end - first, k + 1))
-        ids, scores = self.ids[self.copies[first[original] + place]], scores[best][original]
-        order = np.lexsort((ids, -scores))
-        order = order[ids[order] != own_id][:k]
-        return ids[order], scores[order]
+        ids = self.ids[self.copies[first[original] + place]]
+        query, scores = query[original], scores[query, seat][original]
+        order = np.lexsort((ids, -scores, query))
+        order = order[ids[order] != own_ids[query[order]]]
+        order = order[arrays.spread(np.bincount(query[order]))[1] < k]
+        return own_ids[query[order]], ids[order], scores[order]
