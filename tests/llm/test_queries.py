@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,6 +21,13 @@ def recorded(data_dir, name, *columns):
     return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def folder_with(texts, folder):
+    columns = {"doc_id": range(len(texts)), "text": texts, "n_chars": [len(text or "") for text in texts]}
+    labels = dict.fromkeys(["lang", "source"], ["any"] * len(texts))
+    pq.write_table(pa.table(columns | labels), folder / "documents.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def documents(small_data):
     return recorded(small_data, "documents", "doc_id", "text")
@@ -53,6 +61,23 @@ def test_secret_scan(spark, small_data, documents):
     assert bag(queries.secret_scan(spark, small_data)) == expected
 
 
+def test_secret_scan_digests_whole_matches_in_odd_texts(spark, tmp_path):
+    # Every credential here is made up for the test.
+    cases = {
+        None: "",
+        "😷\0 API_key' : 'abcd1234'": "assign:3:23",
+        f"passwd=AKIA{'1' * 32}": "assign:0:43,access:7:43,hex:11:43",
+        f"AKIA{'Z' * 11} AKIA{'Z' * 12} {'a' * 31}": "access:16:32",
+        "token=token: abcd1234": "",
+        "token=secret=abcd1234": "assign:0:21",
+    }
+    expected = Counter(
+        (doc_id, *map(listed.count, ["assign", "access", "hex"]), sha256(listed.encode()).hexdigest())
+        for doc_id, listed in enumerate(cases.values())
+    )
+    assert bag(queries.secret_scan(spark, folder_with(list(cases), tmp_path)).drop("spans")) == expected
+
+
 def test_html_extraction(spark, medium_data):
     expected = Counter()
     for page_id, url, page in recorded(medium_data, "pages", "page_id", "url", "html"):
