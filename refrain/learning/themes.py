@@ -78,9 +78,9 @@ def fit_theme_model(messages: DataFrame, themes: int = 16, options: ThemeOptions
 
     Gives ``None`` if the messages share too few words to have themes.
     """
-    texts = messages.select("message").distinct()
-    most_messages = max(options.fewest_messages, texts.count() * options.greatest_share)
-    every_use = materialize(_word_uses(texts))
+    message_count = messages.select(F.xxhash64("message")).distinct().count()
+    most_messages = max(options.fewest_messages, message_count * options.greatest_share)
+    every_use = materialize(_word_uses(messages.select("message").distinct()))
     of_words = every_use.groupBy("word").agg(F.count("*").alias("of_word"))
     telling = materialize(of_words.where(F.col("of_word").between(options.fewest_messages, most_messages)))
     word_count, use_count = telling.select(F.count("*"), F.sum("of_word")).first()
@@ -96,7 +96,8 @@ def fit_theme_model(messages: DataFrame, themes: int = 16, options: ThemeOptions
     tasks = max(messages.sparkSession.sparkContext.defaultParallelism, use_count // _USES_PER_TASK)
     hashed = F.xxhash64("word").alias("word")
     edges = uses.select("text", hashed, "of_word").repartition(tasks, "text")
-    edges = edges.withColumn("of_text", F.count("*").over(Window.partitionBy("text"))).selectExpr("text", "word", weight)
+    of_text = F.count("*").over(Window.partitionBy("text"))
+    edges = edges.withColumn("of_text", of_text).selectExpr("text", "word", weight)
     with cached(edges):
         # Once the cache is filled, the planner knows that each text's edges lie together, and leaves them there.
         edges.count()

@@ -135,6 +135,15 @@ def test_a_further_round_does_not_shuffle_the_messages_again(spark, themed_messa
     assert 0 < shuffled(2) < 1.2 * shuffled(1)
 
 
+def test_fitting_shuffles_the_texts_only_once(spark):
+    rng = random.Random(7)
+    # Made-up texts of digits. They have no words, so the texts are all there is to shuffle.
+    messages = spark.createDataFrame([(str(rng.getrandbits(3_000)),) for _ in range(500)], "message string")
+    _, once = shuffled_bytes(spark, messages.distinct().count)
+    _, fitting = shuffled_bytes(spark, lambda: themes.fit_theme_model(messages))
+    assert 0 < fitting < 1.2 * once
+
+
 def test_words_that_do_not_fit_a_broadcast_count_all_the_same(themed_messages, monkeypatch):
     def outcome():
         model = themes.fit_theme_model(themed_messages, 4, themes.ThemeOptions(spectral_rounds=1))
