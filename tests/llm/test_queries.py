@@ -1,6 +1,7 @@
 """The queries' digests of the recorded tables agree with plain Python."""
 
 import html
+import random
 import re
 from collections import Counter
 from hashlib import sha256
@@ -40,6 +41,15 @@ def test_suffix_array_dedup(spark, small_data, documents):
     )
 
 
+def test_suffix_array_dedup_judges_a_passage_by_its_bytes_and_not_its_words(spark, tmp_path):
+    rng = random.Random(1)
+    # Made-up passages of 80 words.
+    short, long = (" ".join(rng.randbytes(2).hex() for _ in range(80)) + end for end in ("", "."))
+    data = folder_with([f"({short})", f"[{short}]", f"({long})", f"[{long}]"], tmp_path)
+    found = queries.suffix_array_dedup(spark, data).select("doc_id", "n_bytes", "n_removed")
+    assert bag(found) == Counter([(0, 401, 0), (1, 401, 0), (2, 402, 400), (3, 402, 400)])
+
+
 def test_substring_dedup(spark, small_data, documents):
     assert bag(queries.substring_dedup(spark, small_data)) == Counter(
         (doc_id, size, size - len(kept), sha256(b" ".join(kept)).hexdigest())
