@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import string
 from collections import Counter
 from hashlib import sha256
 
@@ -12,8 +13,8 @@ import pytest
 
 from refrain.llm import queries
 from refrain.llm.jaccard.signatures import Similarity
-from tests.llm.corpus import bag
-from tests.llm.test_credentials import spans_by_hand
+from tests.llm.corpus import bag, prose
+from tests.llm.test_credentials import spans_by_hand, vendor_key
 from tests.llm.test_jaccard import groups_by_hand
 from tests.llm.test_repeats import bytes_by_hand, passages_by_hand
 
@@ -88,6 +89,17 @@ def test_secret_scan_digests_whole_matches_in_odd_texts(spark, tmp_path):
     assert bag(queries.secret_scan(spark, folder_with(list(cases), tmp_path)).drop("spans")) == expected
 
 
+def test_secret_scan_keeps_learned_spans_out_of_its_counts_and_digest(spark, tmp_path):
+    rng = random.Random(4)
+    # Every credential here is made up for the test.
+    texts = [f"secret: {vendor_key(rng)}" for _ in range(100)]
+    texts += [" ".join(prose(rng, 60, string.ascii_lowercase)) for _ in range(100)]
+    mixed = f"😷 Token=abcd1234 {vendor_key(rng)} AKIA{'Z' * 12} {'a' * 32}"
+    found = queries.secret_scan(spark, folder_with([mixed, *texts], tmp_path)).where("doc_id = 0")
+    digest = sha256(b"assign:2:16,access:49:65,hex:66:98").hexdigest()
+    assert bag(found) == {(0, 1, 1, 1, digest, "assign:2:16,learned:17:48,access:49:65,hex:66:98"): 1}
+
+
 def test_html_extraction(spark, medium_data):
     expected = Counter()
     for page_id, url, page in recorded(medium_data, "pages", "page_id", "url", "html"):
